@@ -1,0 +1,39 @@
+"""Cutting a cloud into compact tiles of bounded size, for work that a task does in memory."""
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from octgrove.functions.cells import MAX_DEPTH, cell_key
+from octgrove.operators.octree import Octree
+
+_HASH_DIGITS = 15
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """The leaves of an octree that can split even a pile.
+
+    Below ``cell_depth``, keys go on with the digits of a hash of the row's unique ``id``.
+    """
+
+    tree: Octree
+    cell_depth: int
+
+    @classmethod
+    def of(cls, points: DataFrame, tile_rows: int, cell_depth: int = MAX_DEPTH) -> "Tiling":
+        key = partial(_tile_key, cell_depth)
+        return cls(Octree.grow(points, tile_rows, cell_depth + _HASH_DIGITS, key=key), cell_depth)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tile`` of each row, which need not be one of the tiled points."""
+        return self.tree.locate(rows, _tile_key(self.cell_depth, self.tree.deepest_leaf), "tile")
+
+
+def _tile_key(cell_depth: int, depth: int) -> Column:
+    if depth <= cell_depth:
+        return cell_key(depth)
+    digits = f"lpad(conv(pmod(xxhash64(id), {8**_HASH_DIGITS}), 10, 8), {_HASH_DIGITS}, '0')"
+    return F.concat(cell_key(cell_depth), F.expr(f"left({digits}, {depth - cell_depth})"))

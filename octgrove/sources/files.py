@@ -1,0 +1,53 @@
+"""The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._hadoop_path(self.location).getFileSystem(settings)
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._resolve(name))
+
+    def make(self, name: str) -> None:
+        self._system.mkdirs(self._resolve(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a new file, which appears complete or not at all."""
+        unfinished = f"{name}.{uuid.uuid4().hex}.tmp"
+        stream = self._system.create(self._resolve(unfinished), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(unfinished, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; it never replaces one that exists."""
+        source, target = self._resolve(name), self._resolve(new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"cannot rename {self.path(name)} to {self.path(new_name)}")
+
+    def remove_file(self, name: str) -> None:
+        self._system.delete(self._resolve(name), False)
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(self.path(name))
