@@ -18,7 +18,7 @@ def summarize(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``variance`` and ``stdev`` are population figures.
     """
     sums = weighted.groupBy(*by).agg(
-        F.expr("coalesce(sum(weight), 0) AS n"),
+        F.expr("coalesce(sum(nvl2(value, weight, 0)), 0) AS n"),
         F.expr("sum(bigint(value) * weight) AS total"),
         F.expr("sum(cast(value AS decimal(38, 0)) * value * weight) AS squares"),
         F.expr("bigint(min(value)) AS lowest"),
