@@ -51,17 +51,20 @@ def cell_key(depth: int) -> Column:
 def wrapped_key(depth: int) -> Column:
     """The key of the row's position, with coordinates outside [0, 1) wrapping around."""
     check_depth(depth)
-    return grid_key(depth, per_axis(_truncated(f"{{0}} * {2**depth}D")))
+    scaled = _truncated(f"{{0}} * {2**depth}D")
+    return grid_key(depth, per_axis(f"{scaled} & {2**depth - 1}L"))
 
 
 def grid_key(depth: int, indexes: Sequence[str] = GRID_AXES) -> Column:
-    """The key of a grid position, of which only the lowest ``depth`` bits count."""
-    blocks = []
-    for remaining in range(depth, 0, -MAX_CODE_DEPTH):
-        width = min(remaining, MAX_CODE_DEPTH)
-        shifted = [f"shiftright({index}, {remaining - width})" for index in indexes]
-        blocks.append(f"substring(hex({_code(shifted, width)}), 2)")
-    return F.expr(" || ".join(blocks) or "''")
+    """The key of a position on the grid of this depth."""
+    rest = depth - MAX_CODE_DEPTH
+    codes = [_code(indexes, depth)]
+    if rest > 0:
+        codes = [
+            _code([f"shiftright({index}, {rest})" for index in indexes], MAX_CODE_DEPTH),
+            _code([f"({index}) & {2**rest - 1}L" for index in indexes], rest),
+        ]
+    return F.expr(" || ".join(f"substring(hex({code}), 2)" for code in codes))
 
 
 def cell_code(depth: int, position: str = "{0}") -> Column:
@@ -130,7 +133,7 @@ def is_well_formed(cell: str = "cell") -> Column:
 
 
 def _clamped_indexes(depth: int, position: str = "{0}") -> list[str]:
-    return per_axis(f"bigint(least(greatest({position} * {2**depth}D, 0D), {2**depth - 1}D))")
+    return per_axis(f"floor(least(greatest({position} * {2**depth}D, 0D), {2**depth - 1}D))")
 
 
 def _decoded_indexes(cell: str) -> list[str]:
@@ -146,11 +149,17 @@ def _truncated(value: str) -> str:
 
 
 def _code(indexes: Sequence[str], depth: int) -> str:
+    """Interleave three indexes, in as little generated code as possible.
+
+    The JVM does not compile methods above 8000 bytes, and interprets them ten times slower. An
+    expression that cannot be null needs no null checks, and joins do not copy it into filters.
+    """
     terms = [f"{16**depth}L"]
     for bit, index in enumerate(indexes):
-        spread = f"(({index}) & {2**depth - 1}L)"
+        spread = f"coalesce({index}, 0L)"
         for shift, mask in _SPREAD_STEPS:
-            # Multiplying is `v | v << shift` here, and mentions `v` only once.
-            spread = f"(({spread} * {1 + 2**shift}L) & {mask}L)"
+            if 3 * depth > shift:
+                # Multiplying is `v | v << shift` here, and mentions `v` only once.
+                spread = f"(({spread} * {1 + 2**shift}L) & {mask}L)"
         terms.append(f"shiftleft({spread}, {bit})")
     return " | ".join(terms)

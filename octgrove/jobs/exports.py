@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from octgrove.operators import layouts
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS
+from octgrove.plans.checkpoints import materialize
 from octgrove.sources.tables import publish
 
 
@@ -17,9 +18,9 @@ def export_tiles(index: DataFrame, location: str, tile_depth: int = 2) -> DataFr
     """
     tiled = index.selectExpr("*", f"left(cell, {tile_depth}) AS tile")
     written = publish(tiled, f"{location}/tiles", ("cell", "id"), folder="'r' || tile")
-    folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
+    folder = "url_decode(replace(regexp_replace(file_path, '/[^/]*$', ''), '+', '%2B'))"
     manifest = (
-        written.groupBy("tile", "cell", "_metadata")
+        written.groupBy("tile", "cell", "_metadata.file_path")
         .agg(F.expr("count(*) AS n"), F.expr("min(id) AS min_id"), F.expr("max(id) AS max_id"))
         .groupBy("tile", F.expr(f"{folder} AS folder"))
         .agg(
@@ -50,5 +51,5 @@ def export_levels(
     points: DataFrame, location: str, capacity: int = DEFAULT_CAPACITY, max_levels: int = DEFAULT_LEVELS
 ) -> DataFrame:
     """Publish and return levels of detail, in one folder per depth labelled ``0``, ``1``, ...."""
-    levels = layouts.level_of_detail(points, capacity, max_levels)
+    levels = materialize(layouts.level_of_detail(points, capacity, max_levels))
     return publish(levels, location, ("cell", "id"), folder="string(length(cell))")

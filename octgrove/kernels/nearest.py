@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
+_QUERIES_AT_ONCE = 1024
 # The most distances that are computed at once.
 _DISTANCE_BUDGET = 1_000_000
 
@@ -21,7 +22,7 @@ class NearestIndex:
         is_stand_in = np.diff(site_of_slot, prepend=-1) == 0
         padded, slots, self.boxes = sites[:, site_of_slot], np.arange(n_slots)[None], []
         for level in range(height + 1):
-            held = padded[:, slots]
+            held = padded.take(slots, axis=1)
             low, high = held.min(axis=2), held.max(axis=2)
             self.boxes.append((low, high))
             if level < height:
@@ -36,11 +37,11 @@ class NearestIndex:
 
         They are sorted by query, then distance, then id.
         """
-        step = max(1, _DISTANCE_BUDGET // (16 * self.sites.shape[1]))
+        cuts = range(_QUERIES_AT_ONCE, len(reach), _QUERIES_AT_ONCE)
         found = [
             part
-            for chunk in np.split(np.arange(len(reach)), range(step, len(reach), step))
-            for part in self._search(queries[:, chunk], reach[chunk], chunk)
+            for chunk in np.split(np.arange(len(reach)), cuts)
+            for part in self._search(queries.take(chunk, axis=1), reach[chunk], chunk)
         ]
         return [np.concatenate(column) for column in zip(*found)]
 
@@ -49,17 +50,18 @@ class NearestIndex:
         query, node = np.arange(len(reach)), np.zeros(len(reach), dtype=np.intp)
         for level in range(1, len(self.boxes)):
             query, node = query.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
-            in_reach = self._gap(queries[:, query], level, node) <= reach[query]
+            in_reach = self._gap(queries.take(query, axis=1), level, node) <= reach[query]
             query, node = query[in_reach], node[in_reach]
             if len(query) * self.sites.shape[1] > _DISTANCE_BUDGET and len(reach) > 1:
                 for half in np.array_split(np.arange(len(reach)), 2):
                     yield from self._search(queries[:, half], reach[half], numbers[half])
                 return
-        distances = _norm(queries[:, query, None] - self.buckets[:, node])
+        distances = _norm(self.buckets.take(node, axis=1) - queries[:, query, None])
         pair, slot = np.nonzero(distances <= reach[query, None])
         query, site, distances = query[pair], self.sites[node[pair], slot], distances[pair, slot]
-        order = np.lexsort((self.ids[site], distances, query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < self.k]
+        order = _ranking(query, distances, self.ids[site])
+        first_of_query = np.searchsorted(query, np.arange(len(reach)))
+        best = order[np.arange(len(query)) - first_of_query[query] < self.k]
         yield numbers[query[best]], site[best], distances[best]
 
     def _first_guess(self, queries: np.ndarray) -> np.ndarray | float:
@@ -70,12 +72,24 @@ class NearestIndex:
         for level in range(1, len(self.boxes)):
             first, second = (self._gap(queries, level, 2 * node + child) for child in (0, 1))
             node = 2 * node + (second < first)
-        distances = _norm(queries[:, :, None] - self.buckets[:, node])
+        distances = _norm(self.buckets.take(node, axis=1) - queries[:, :, None])
         return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
 
     def _gap(self, queries: np.ndarray, level: int, node: np.ndarray) -> np.ndarray:
         low, high = self.boxes[level]
-        return _norm(queries - np.clip(queries, low[:, node], high[:, node]))
+        nearest = np.minimum(np.maximum(queries, low.take(node, axis=1)), high.take(node, axis=1))
+        return _norm(queries - nearest)
+
+
+def _ranking(query: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order of ``lexsort`` by query, distance and id, which only the ties need in full."""
+    order = np.argsort(distances)
+    order = order[np.argsort(query[order].astype(np.uint16), kind="stable")]
+    is_repeat = (np.diff(distances[order]) == 0) & (np.diff(query[order]) == 0)
+    places = np.flatnonzero(np.r_[False, is_repeat] | np.r_[is_repeat, False])
+    tied = order[places]
+    order[places] = tied[np.lexsort((ids[tied], distances[tied], query[tied]))]
+    return order
 
 
 def _norm(offsets: np.ndarray) -> np.ndarray:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.functions.geometry import distance
 from octgrove.functions.times import MICROS_PER_SECOND, micros_between
-from octgrove.operators.tracks import Tracks
+from octgrove.operators.tracks import with_earlier_samples
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.joins import lookup
+from octgrove.plans.sequences import Sequences
 
 _HISTORY = ("back1", "back2", "back3", "back4")
 _TERMS = ("drift1", "drift2", "drift3", "pull", "swirl")
@@ -23,7 +24,7 @@ _CONSTANT_VELOCITY = np.array([1.0, 0, 0, 0, 0])
 _REWEIGHTINGS = 3
 
 
-def predict_last_positions(tracks: Tracks) -> DataFrame:
+def predict_last_positions(tracks: Sequences) -> DataFrame:
     """Predict the last position of each track with at least five samples, without seeing any.
 
     Returns ``id, sampled_at`` and the predicted ``x, y, z``. For scoring, ``error`` is the distance
@@ -52,7 +53,7 @@ def median_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _examples(tracks: Tracks) -> DataFrame:
+def _examples(tracks: Sequences) -> DataFrame:
     """For each sample with a full history: its displacement, and the terms known before it."""
     minutes_ago = {
         f"{name}_ago": micros_between(f"{name}.sampled_at", "sampled_at") / (60 * MICROS_PER_SECOND)
@@ -71,7 +72,8 @@ def _examples(tracks: Tracks) -> DataFrame:
     ]
     swirl = ("-y_drift1 * back2_ago", "x_drift1 * back2_ago", "0D")
     return (
-        tracks.with_earlier(_HISTORY)
+        with_earlier_samples(tracks, _HISTORY)
+        .rows()
         .where(f"{_HISTORY[-1]} IS NOT NULL")
         .withColumns(minutes_ago)
         .selectExpr("id", "sampled_at", "back2_ago", *itertools.chain(*map(per_axis, templates)))

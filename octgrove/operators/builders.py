@@ -110,7 +110,7 @@ def _checked_key(out_of_range: OutOfRange) -> Callable[[int], Column]:
 
 def _or_raise(usable: Column, key: Column, complaint: str) -> Column:
     error = f"raise_error('the position ' || string(array(x, y, z)) || ' {complaint}')"
-    return F.when(usable, key).otherwise(F.expr(error))
+    return F.when(usable, key).otherwise(F.expr(f"coalesce({error}, '')"))
 
 
 def _cell_first(index: DataFrame) -> DataFrame:

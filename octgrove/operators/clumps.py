@@ -14,8 +14,8 @@ from octgrove.functions.cells import (
 )
 from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.functions.geometry import BOUNDS, distance, enclosing_bounds, gap
-from octgrove.operators.pairs import as_group_pairs, contact_distance, member_pairs, nearby_pairs
-from octgrove.plans.checkpoints import Sized, counted, materialize
+from octgrove.operators.pairs import contact_distance, group_pair, member_pairs, nearby_pairs
+from octgrove.plans.checkpoints import Sized, counted, materialize, measured
 from octgrove.plans.components import connected_components
 from octgrove.plans.joins import broadcast_if_small, lookup
 
@@ -31,53 +31,35 @@ def linked_groups(points: DataFrame, link: float | None = None) -> DataFrame:
     and each has a bounded number of neighbours, however dense the cloud. Bounds and one sample
     point settle most pairs of grains; the points are compared only for the others.
     """
-    n_points = points.count()
-    link = link or contact_distance(n_points)
+    link = link or contact_distance(points.count())
     side = link / _GRAINS_PER_LINK
-    placed = points.selectExpr(
-        "id", *AXES, *(f"floor({axis} / {side!r}D) AS {name}" for axis, name in zip(AXES, GRID_AXES))
-    )
-    grains = counted(
+    grain = [f"floor({axis} / {side!r}D) AS {index}" for axis, index in zip(AXES, GRID_AXES)]
+    placed = points.selectExpr("id", *AXES, *grain)
+    grains, seen = measured(
         placed.groupBy(*GRID_AXES).agg(
             F.expr("min(id) AS group"),
             F.expr("count(*) AS n"),
             *map(F.expr, per_axis("min_by({0}, id) AS {0}")),
             *enclosing_bounds(),
-        )
-    )
-    names = Sized(grains.rows.select(*GRID_AXES, "group"), grains.size)
-    members = materialize(lookup(placed, names, GRID_AXES).drop(*GRID_AXES))
-
-    labels = connected_components(_grain_links(grains, Sized(members, n_points), link))
-    linked = labels.rows.toDF("group", "component").join(grains.rows.select("group", "n"), "group")
-    totals = linked.groupBy("component").agg(
-        F.expr("min(group) AS group_id"), F.expr("sum(n) AS group_size")
+        ),
+        size="count(*)",
+        n_shared="count_if(n > 1)",
     )
-    named = lookup(labels.rows.toDF("group", "component"), Sized(totals, labels.size), ["component"])
-    groups = grains.rows.join(broadcast_if_small(Sized(named, labels.size)), "group", "left").selectExpr(
-        "group", "coalesce(group_id, group) AS group_id", "coalesce(group_size, n) AS group_size"
-    )
-    return lookup(members, Sized(groups, grains.size), ["group"]).select("id", "group_id", "group_size")
-
+    # Most grains hold just the point that they are named after; only the rest need a join.
+    shared = Sized(grains.where("n > 1").select(*GRID_AXES, "group"), seen["n_shared"])
+    others = materialize(lookup(placed, shared, GRID_AXES).where("id != group").drop(*GRID_AXES))
+    sites = grains.select("group", *AXES).union(others.select("group", *AXES).distinct())
 
-def _grain_links(grains: Sized, members: Sized, link: float) -> DataFrame:
-    """Edges ``a, b, place`` between the grains that have a linked pair of points."""
-    edge = ["a.group AS a", "b.group AS b"]
-    place = cell_code(MAX_CODE_DEPTH, "a.{0}").alias("place")
-    near = materialize(
-        nearby_pairs(Sized(grains.rows.drop(*GRID_AXES, "n"), grains.size), link, BOUNDS)
-        .where("a.group < b.group")
-        .where(gap(BOUNDS.of("a"), BOUNDS.of("b")) <= link)
-        .selectExpr("struct(a.*) AS a", "struct(b.*) AS b")
+    boxes = Sized(grains.drop(*GRID_AXES, "n"), seen["size"])
+    labels = connected_components(_grain_links(boxes, sites, link))
+    groups = _with_component_totals(grains.selectExpr("group AS node", "n AS n_points"), labels)
+    groups = materialize(
+        groups.selectExpr("node AS group", "first_node AS group_id", "all_points AS group_size", "n_points")
     )
-    is_certain = distance("a.{0}", "b.{0}") <= link
-    sites = Sized(members.rows.drop("id").distinct(), members.size)
-    checked = (
-        member_pairs(counted(as_group_pairs(near.where(~is_certain))), sites, link)
-        .groupBy("group_a", "group_b")
-        .agg(F.min(place))
+    of_others = lookup(others, Sized(groups.where("n_points > 1"), shared.size), ["group"])
+    return groups.selectExpr("group AS id", "group_id", "group_size").union(
+        of_others.select("id", "group_id", "group_size")
     )
-    return near.where(is_certain).select(*map(F.expr, edge), place).union(checked)
 
 
 def dense_regions(points: DataFrame, min_points: int = 4, depth: int | None = None) -> DataFrame:
@@ -102,13 +84,45 @@ def dense_regions(points: DataFrame, min_points: int = 4, depth: int | None = No
         .select("a", grid_code(depth).alias("b"), "place")
         .join(is_dense, "b", "left_semi")
     )
-    labelled = dense.rows.join(broadcast_if_small(connected_components(edges)), "node", "left")
-    labelled = labelled.selectExpr("node", "n_points", "coalesce(component, node) AS component")
-    regions = labelled.groupBy("component").agg(
-        key_of_code("min(node)").alias("region_cell"),
-        F.expr("count(*) AS region_size"),
-        F.expr("sum(n_points) AS region_points"),
+    return _with_component_totals(dense.rows, connected_components(edges)).select(
+        key_of_code("node").alias("cell"),
+        "n_points",
+        key_of_code("first_node").alias("region_cell"),
+        F.col("n_nodes").alias("region_size"),
+        F.col("all_points").alias("region_points"),
+    )
+
+
+def _grain_links(grains: Sized, sites: DataFrame, link: float) -> DataFrame:
+    """Edges ``a, b, place`` between the grains that have a linked pair of points."""
+    place = cell_code(MAX_CODE_DEPTH, "a.{0}").alias("place")
+    doubt = F.when(distance("a.{0}", "b.{0}") > link, group_pair())
+    near, seen = measured(
+        nearby_pairs(grains, link, BOUNDS)
+        .where("a.group < b.group")
+        .where(gap(BOUNDS.of("a"), BOUNDS.of("b")) <= link)
+        .select(F.expr("a.group AS a"), F.expr("b.group AS b"), place, doubt.alias("doubt")),
+        n_doubtful="count(doubt)",
+    )
+    doubtful = Sized(near.where("doubt IS NOT NULL").select("doubt.*"), seen["n_doubtful"])
+    confirmed = member_pairs(doubtful, sites, link).groupBy("group_a", "group_b").agg(F.min(place))
+    return near.where("doubt IS NULL").drop("doubt").union(confirmed)
+
+
+def _with_component_totals(nodes: DataFrame, labels: Sized) -> DataFrame:
+    """To ``node, n_points``, add the component's ``first_node``, ``n_nodes`` and ``all_points``."""
+    labelled = materialize(nodes.join(broadcast_if_small(labels), "node", "left"))
+    totals = (
+        labelled.where("component IS NOT NULL")
+        .groupBy("component")
+        .agg(F.expr("min(node) AS first"), F.expr("count(*) AS n"), F.expr("sum(n_points) AS total"))
     )
-    return lookup(labelled, Sized(regions, dense.size), ["component"]).select(
-        key_of_code("node").alias("cell"), "n_points", "region_cell", "region_size", "region_points"
+    # A node without edges is its own component; as nulls they would all land in one task.
+    keyed = labelled.withColumn("component", F.coalesce("component", "node"))
+    return lookup(keyed, totals, ["component"], "left").selectExpr(
+        "node",
+        "n_points",
+        "coalesce(first, node) AS first_node",
+        "coalesce(n, 1) AS n_nodes",
+        "coalesce(total, n_points) AS all_points",
     )

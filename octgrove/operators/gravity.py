@@ -31,13 +31,14 @@ from octgrove.operators.octree import Octree
 from octgrove.operators.reshaping import union_levels
 from octgrove.operators.tiling import Tiling
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import Sized, counted, materialize, measured
+from octgrove.plans.checkpoints import Sized, counted, materialize, measured, new_work_folder
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
 from octgrove.plans.joins import lookup
 
 _TILE_BODIES = 2048
 _LEAF_BODIES = 16
+_SOURCES_PER_TILE = 10_000
 _SOURCE_COLUMNS = ("mass", *AXES, *MOMENTS)
 
 
@@ -78,27 +79,27 @@ def approx_potential(
 
 def _potential_by_tree(bodies: Sized, softening: float, tolerance: float) -> DataFrame:
     spark = bodies.rows.sparkSession
-    # At this depth a cell's diagonal meets the bound of _is_acceptable even at distance 0.
+    # At this depth a cell's diagonal is so short that it never has to be opened.
     deepest = max(0, math.ceil(math.log2(math.sqrt(3) / (softening * (tolerance / 4) ** (1 / 3)))))
     check_depth(deepest, name="the depth that this softening needs")
 
     def sources() -> tuple[DataFrame, list[Sized]]:
         filed = materialize(Octree.grow(bodies.rows, _LEAF_BODIES, deepest).locate(bodies.rows))
-        return filed, _nodes_by_depth(filed)
+        return filed, _by_depth(_with_opening_distance(_nodes(filed), softening, tolerance))
 
     def targets() -> tuple[DataFrame, Sized]:
         tiled = Tiling.of(bodies.rows, _TILE_BODIES, deepest).assign(bodies.rows)
         return tiled, counted(tiled.groupBy("tile").agg(*enclosing_bounds()))
 
     (filed, levels), (tiled, tiles) = run_together(spark, sources, targets)
-    partitions = limits.partitions_for(spark, 16 * bodies.size)
-    acceptable = _is_acceptable(softening, tolerance)
+    partitions = limits.partitions_for(spark, _SOURCES_PER_TILE * tiles.size)
+    is_far = gap(POINT, BOUNDS) > F.col("opening_distance")
     front = tiles.rows.selectExpr("*", "'' AS parent").repartition(partitions, "tile")
     accepted, opened = [], []
     for level in levels:
         met = lookup(front, level, ["parent"])
-        accepted.append(met.where(acceptable).select("tile", *_SOURCE_COLUMNS))
-        too_near = met.where(~acceptable).select("tile", *BOUND_COLUMNS, "cell", "is_leaf")
+        accepted.append(met.where(is_far).select("tile", *_SOURCE_COLUMNS))
+        too_near = met.where(~is_far).select("tile", *BOUND_COLUMNS, "cell", "is_leaf")
         too_near, seen = measured(too_near, n_inner="count_if(NOT is_leaf)")
         opened.append(too_near.where("is_leaf").select("tile", "cell"))
         if not seen["n_inner"]:
@@ -115,8 +116,8 @@ def _potential_by_tree(bodies: Sized, softening: float, tolerance: float) -> Dat
     return map_cogroups(tiled, all_sources, ["tile"], evaluate, schema, partitions)
 
 
-def _nodes_by_depth(filed: DataFrame) -> list[Sized]:
-    """Each level's nodes, with their mass, centre, second moments and ``radius`` about the centre."""
+def _nodes(filed: DataFrame) -> DataFrame:
+    """All nodes, with their mass, centre, second moments and ``radius`` about the centre."""
     weighted = {axis: f"mass * {axis}" for axis in AXES} | {
         moment: f"mass * {moment[0]} * {moment[1]}" for moment in MOMENTS
     }
@@ -125,7 +126,7 @@ def _nodes_by_depth(filed: DataFrame) -> list[Sized]:
         *(F.expr(f"sum({term}) AS {name}") for name, term in weighted.items()),
         *enclosing_bounds(),
     )
-    nodes = materialize(
+    return (
         with_ancestors(leaves)
         .groupBy("ancestor")
         .agg(
@@ -143,24 +144,42 @@ def _nodes_by_depth(filed: DataFrame) -> list[Sized]:
             *_SOURCE_COLUMNS,
         )
     )
-    sizes = sorted(nodes.groupBy(F.length("cell")).count().collect())
-    return [Sized(nodes.where(f"length(cell) = {depth}"), size) for depth, size in sizes]
 
 
-def _is_acceptable(softening: float, tolerance: float) -> Column:
-    """Whether a node's expansion is within the tolerance everywhere in a tile's bounds.
+def _with_opening_distance(nodes: DataFrame, softening: float, tolerance: float) -> DataFrame:
+    """Add the distance from a node's centre beyond which its expansion is within the tolerance.
 
-    With ``s`` the softened distance to the centre and ``v`` the mean squared offset of the mass,
-    the terms left out sum to at most ``mass * v * radius / (s³ * (s - radius))``, and the node's
-    true potential is at least ``mass / sqrt(s² + v)``. If the node may hold the body itself, the
-    bound must hold for the other bodies' mass alone, and does with ``2 * radius²`` for ``v``.
+    With ``s`` the softened distance and ``v`` the mean squared offset of the mass, the terms left
+    out sum to at most ``mass * v * radius / (s³ * (s - radius))``, and the true potential is at
+    least ``mass / sqrt(s² + v)``. So ``s² * (s - radius)`` must reach a certain ``need``; a Newton
+    step from above gives an ``s`` that does. Within its radius a node may hold the body itself.
+    The bound must then hold for the other bodies alone, and does with ``2 * radius²`` for ``v``.
     """
-    overlaps = "startswith(tile, cell) OR startswith(cell, tile)"
-    v = F.expr(f"if({overlaps}, 2 * radius * radius, abs(xx + yy + zz) / mass)")
-    apart, radius = gap(POINT, BOUNDS), F.col("radius")
-    s_squared = apart * apart + softening**2
-    s = F.sqrt(s_squared)
-    return v * radius * F.sqrt(s_squared + v) <= tolerance * s_squared * s * (s - radius)
+
+    def need(v: str) -> str:
+        least_s = f"greatest(cbrt({v} * radius / {tolerance!r}D), radius, {softening!r}D)"
+        return f"{v} * radius / {tolerance!r}D * sqrt(1 + {v} / pow({least_s}, 2))"
+
+    is_point_like = f"{softening**2!r}D * ({softening!r}D - radius) >= {need('2 * radius * radius')}"
+    unsoftened = f"sqrt(greatest(s * s - {softening**2!r}D, 0))"
+    return (
+        nodes.selectExpr("*", f"{need('abs(xx + yy + zz) / mass')} AS need")
+        .selectExpr("*", "cbrt(need) + radius AS s")
+        .withColumn("s", F.expr("s - try_divide(s * s * (s - radius) - need, s * (3 * s - 2 * radius))"))
+        .selectExpr("*", f"if({is_point_like}, -1, greatest({unsoftened}, radius)) AS opening_distance")
+        .drop("need", "s", "radius")
+    )
+
+
+def _by_depth(nodes: DataFrame) -> list[Sized]:
+    """Store the nodes so that each level can be read alone."""
+    spark = nodes.sparkSession
+    folder = new_work_folder(spark)
+    with_depth = nodes.withColumn("depth", F.length("cell"))
+    with_depth.write.partitionBy("depth").parquet(folder)
+    stored = spark.read.schema(with_depth.schema).parquet(folder)
+    sizes = sorted(stored.groupBy("depth").count().collect())
+    return [Sized(stored.where(f"depth = {depth}").drop("depth"), size) for depth, size in sizes]
 
 
 def _tile_potential(softening: float, bodies: pa.Table, sources: pa.Table) -> pa.Table:

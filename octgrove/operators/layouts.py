@@ -1,26 +1,26 @@
 """Arranging a cloud for readers: equal shards along the Z-order curve, and levels of detail."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import MAX_DEPTH, ancestor_code, cell_code, cell_key, key_of_code
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS, check_capacity
 from octgrove.operators.reshaping import union_levels
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import counted, materialize
+from octgrove.plans.checkpoints import Sized, counted
 from octgrove.plans.groups import map_whole_groups
 from octgrove.plans.joins import HotKeys, lookup
 from octgrove.plans.ranking import global_rank
 
 _LEVELS_PER_BAND = 3
-_BATCHES_PER_HEAT = 200
+_BATCHES_AT_ONCE = 200
 
 
 def zorder_shards(points: DataFrame, n_shards: int = 64) -> DataFrame:
@@ -37,28 +37,32 @@ def level_of_detail(
 ) -> DataFrame:
     """Add the ``cell`` that takes each point, when every cell takes the lowest ids left in it.
 
-    From the root down, cells take ``capacity`` points each, and the deepest take the rest.
-    Levels are settled in bands of three. The last id that a filled cell at the bottom of a band
-    takes tells which of its points go on to the next band.
+    From the root down, cells take ``capacity`` points each, and the deepest take the rest. A
+    subtree that fits a task is settled there at once. Of a crowded one, only the top three
+    levels are; the last ids that they take tell which points go on to the subtrees below.
     """
     check_capacity(capacity)
     waiting = points.withColumns({"_code": cell_code(max_levels), "_level": F.lit(max_levels)})
+    task_rows = max(limits.group_rows(points.sparkSession), capacity * 8**_LEVELS_PER_BAND)
     settled = []
     for top in range(0, max_levels, _LEVELS_PER_BAND):
-        band = _Band(range(top, min(top + _LEVELS_PER_BAND, max_levels)), capacity, max_levels)
-        settled.append(materialize(band.take_from(waiting)))
-        bottom = band.depths[-1]
-        filled = counted(
-            settled[-1]
-            .where(f"_level = {bottom}")
-            .groupBy(band.cell_at(bottom))
-            .agg(F.expr("max(id) AS _last_id"), F.expr("count(*) AS _n_taken"))
-            .where(f"_n_taken = {capacity}")
-        )
-        in_filled = lookup(waiting.select("*", band.cell_at(bottom)), filled, ["_cell"])
-        waiting = in_filled.where("id > _last_id").select(*waiting.columns)
-        if not filled.size:
+        below = _Levels(range(top, max_levels + 1), capacity, max_levels)
+        band = replace(below, depths=range(top, min(top + _LEVELS_PER_BAND, max_levels)))
+        waiting = below.with_cell(waiting, top)
+        if top == 0:
+            entrants = counted(band.take_per_partition(waiting))
+        elif crowded := HotKeys.find(waiting, ["_cell"], task_rows):
+            few, waiting = crowded.split(waiting)
+            settled.append(below.take_per_cell(few))
+            entrants = counted(band.take_per_heat(waiting, crowded))
+        else:
+            waiting = below.take_per_cell(waiting)
             break
+        while crowded := HotKeys.find(entrants, ["_cell"], task_rows):
+            entrants = counted(band.take_per_heat(entrants.rows, crowded))
+        taken = counted(band.take_per_cell(entrants.rows))
+        settled.append(taken.rows)
+        waiting = band.passed_over(waiting, taken)
     return (
         union_levels(*settled, waiting)
         .withColumn("_code", ancestor_code("_code", f"{max_levels} - _level"))
@@ -67,46 +71,54 @@ def level_of_detail(
 
 
 @dataclass(frozen=True)
-class _Band:
-    """A few consecutive levels, which each cell at the top of them settles for its subtree.
+class _Levels:
+    """Consecutive levels that take points from the subtrees named in ``_cell``, setting ``_level``.
 
-    A point that the band would not take from a part of the rows, it will not take from all of
-    them. So a crowded cell is thinned out in parallel heats until the rest fits one task.
+    A point that they would not take from a part of the rows, they will not take from all rows.
+    So taking per partition or per heat thins a crowded subtree out without changing the result.
     """
 
     depths: range
     capacity: int
-    code_depth: int
-
-    def cell_at(self, depth: int) -> Column:
-        return ancestor_code("_code", str(self.code_depth - depth)).alias("_cell")
-
-    def take_from(self, waiting: DataFrame) -> DataFrame:
-        rows = waiting.select("*", self.cell_at(self.depths[0]))
-        if self.depths[0] == 0:
-            rows = materialize(rows.mapInArrow(self._take_within_partition, rows.schema))
-        heat_rows = max(limits.group_rows(rows.sparkSession), self.capacity * 8 ** len(self.depths))
-        finalists = []
-        while crowded := HotKeys.find(rows, ["_cell"], heat_rows):
-            few, many = crowded.split(rows)
-            finalists.append(few)
-            heats = crowded.scatter(many, "_heat")
-            winners = map_whole_groups(heats, ["_cell", "_heat"], self._take, heats.schema)
-            rows = materialize(winners.drop("_heat"))
-        final = union_levels(rows, *finalists)
-        return map_whole_groups(final, ["_cell"], self._take, final.schema).drop("_cell")
-
-    def _take_within_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while heat := list(islice(batches, _BATCHES_PER_HEAT)):
-            yield from self._take(pa.Table.from_batches(heat)).to_batches()
+    deepest: int
+
+    def with_cell(self, rows: DataFrame, depth: int) -> DataFrame:
+        return rows.withColumn("_cell", ancestor_code("_code", str(self.deepest - depth)))
+
+    def take_per_cell(self, rows: DataFrame) -> DataFrame:
+        return map_whole_groups(rows, ["_cell"], self._take, rows.schema)
+
+    def take_per_heat(self, rows: DataFrame, crowded: HotKeys) -> DataFrame:
+        heats = crowded.scatter(rows, "_heat")
+        return map_whole_groups(heats, ["_heat", "_cell"], self._take, heats.schema).drop("_heat")
+
+    def take_per_partition(self, rows: DataFrame) -> DataFrame:
+        def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while held := list(islice(batches, _BATCHES_AT_ONCE)):
+                yield from self._take(pa.Table.from_batches(held)).to_batches()
+
+        return rows.mapInArrow(take, rows.schema)
+
+    def passed_over(self, rows: DataFrame, taken: Sized) -> DataFrame:
+        """The rows whose cell at the last of the levels filled up before reaching them."""
+        filled = (
+            self.with_cell(taken.rows.where(f"_level = {self.depths[-1]}"), self.depths[-1])
+            .groupBy("_cell")
+            .agg(F.expr("max(id) AS _last_id"), F.expr("count(*) AS _n_taken"))
+            .where(f"_n_taken = {self.capacity}")
+        )
+        keyed = self.with_cell(rows, self.depths[-1])
+        in_filled = lookup(keyed, Sized(filled, taken.size // self.capacity), ["_cell"])
+        return in_filled.where("id > _last_id").select(*rows.columns)
 
     def _take(self, rows: pa.Table) -> pa.Table:
         codes = rows["_code"].to_numpy()
         level = np.full(len(rows), -1, dtype=np.int32)
         left = np.argsort(rows["id"].to_numpy())
         for depth in self.depths:
-            cells = pd.Series(codes[left] >> 4 * (self.code_depth - depth))
-            has_room = cells.groupby(cells, sort=False).cumcount().to_numpy() < self.capacity
+            cells = pd.Series(codes[left] >> 4 * (self.deepest - depth))
+            place = cells.groupby(cells, sort=False).cumcount().to_numpy()
+            has_room = (place < self.capacity) | (depth == self.deepest)
             level[left[has_room]] = depth
             left = left[~has_room]
         position = rows.schema.get_field_index("_level")

@@ -16,11 +16,12 @@ from octgrove.kernels.nearest import NearestIndex
 from octgrove.operators.tiling import Tiling
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized, counted, materialize, measured
+from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
-from octgrove.plans.joins import HotKeys, lookup
+from octgrove.plans.joins import HotKeys, fits_broadcast, lookup
 from octgrove.plans.ranking import lowest_per_group
 
-_SMALLEST_TILE = 4096
+_SMALLEST_TILE = 8192
 _LEVELS_PER_STEP = 2
 
 
@@ -91,26 +92,31 @@ def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """
     spark = points.sparkSession
     points, n_points = counted(points)
-    partitions = limits.partitions_for(spark, n_points)
-    tile_rows = min(limits.group_rows(spark), max(_SMALLEST_TILE, n_points // (2 * partitions)))
+    partitions = limits.partitions_for(spark, k * n_points)
+    tile_rows = min(limits.group_rows(spark), max(_SMALLEST_TILE, n_points // (8 * partitions)))
     tiling = Tiling.of(points, tile_rows)
     tiled = tiling.assign(points)
 
-    unbounded = queries.selectExpr("id", *AXES, "double('inf') AS reach")
-    at_home = _search_tiles(tiling.assign(unbounded), tiled, k, partitions)
-    reach = F.expr(f"coalesce(get(neighbors, {k - 1}).distance, double('inf'))")
-    at_home = materialize(at_home.withColumn("reach", reach))
-    unsettled = at_home.where(~_stays_in_tile())
+    def search_at_home() -> DataFrame:
+        unbounded = tiling.assign(queries.selectExpr("id", *AXES, "double('inf') AS reach"))
+        found = _search_tiles(unbounded, HotKeys.find(unbounded, ["tile"]), tiled, k, partitions)
+        reach = F.expr(f"coalesce(get(neighbors, {k - 1}).distance, double('inf'))")
+        return materialize(found.withColumn("reach", reach).withColumn("is_settled", _stays_in_tile()))
 
-    visits = materialize(_tiles_in_reach(unsettled, tiled, tiling.tree.deepest_leaf, k))
+    def describe_tiles() -> Sized:
+        return counted(tiled.groupBy("tile").agg(F.expr("count(*) AS n"), *enclosing_bounds()))
+
+    at_home, tiles = run_together(spark, search_at_home, describe_tiles)
+    unsettled = at_home.where("NOT is_settled")
+    visits = counted(_tiles_in_reach(unsettled, tiles, tiling.tree.deepest_leaf, k))
     merged = (
-        _search_tiles(visits, tiled, k, partitions)
+        _search_tiles(visits.rows, HotKeys.find(visits, ["tile"]), tiled, k, partitions)
         .where("size(neighbors) > 0")
-        .unionByName(unsettled)
+        .unionByName(unsettled.drop("is_settled"))
         .groupBy("id")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors"))
     )
-    return at_home.where(_stays_in_tile()).select("id", "neighbors").unionByName(merged)
+    return at_home.where("is_settled").select("id", "neighbors").unionByName(merged)
 
 
 def _stays_in_tile() -> Column:
@@ -124,25 +130,25 @@ def _stays_in_tile() -> Column:
     return F.expr(" AND ".join([f"length(tile) <= {MAX_DEPTH}", *faces]))
 
 
-def _tiles_in_reach(queries: DataFrame, tiled: DataFrame, deepest: int, k: int) -> DataFrame:
+def _tiles_in_reach(queries: DataFrame, tiles: Sized, deepest: int, k: int) -> DataFrame:
     """Pair each query with the other tiles that may hold one of its neighbours.
 
     Queries descend the tree of tiles by joins, leaving out branches whose bounds are beyond
     their reach. A branch with ``k`` points also caps the reach at its far corner, which keeps a
     query in empty space from spreading over the whole cloud.
     """
-    tiles = counted(tiled.groupBy("tile").agg(F.expr("count(*) AS n"), *enclosing_bounds()))
     carried = ["id", *AXES, "reach", "home"]
     front = queries.withColumnRenamed("tile", "home").selectExpr(*carried, "'' AS parent")
+    in_reach = gap(POINT, BOUNDS) <= F.col("reach")
     cap = F.least("reach", F.when(F.col("n") >= k, span(POINT, BOUNDS)))
     for top in range(0, deepest, _LEVELS_PER_STEP):
         depth = top + _LEVELS_PER_STEP
         branches = tiles.rows.groupBy(
             F.expr(f"left(tile, {top}) AS parent"), F.expr(f"left(tile, {depth}) AS branch")
         ).agg(F.expr("sum(n) AS n"), *enclosing_bounds(BOUNDS))
-        in_reach = gap(POINT, BOUNDS) <= F.col("reach")
+        level = Sized(branches, min(tiles.size, 8**depth))
         front = (
-            lookup(front, Sized(branches, min(tiles.size, 8**depth)), ["parent"])
+            lookup(front if fits_broadcast(level) else materialize(front), level, ["parent"])
             .where(in_reach)
             .withColumn("reach", F.min(cap).over(Window.partitionBy("id")))
             .where(in_reach)
@@ -151,9 +157,10 @@ def _tiles_in_reach(queries: DataFrame, tiled: DataFrame, deepest: int, k: int)
     return front.where("parent != home").selectExpr("id", *AXES, "reach", "parent AS tile")
 
 
-def _search_tiles(queries: DataFrame, tiled: DataFrame, k: int, partitions: int) -> DataFrame:
+def _search_tiles(
+    queries: DataFrame, busy: HotKeys, tiled: DataFrame, k: int, partitions: int
+) -> DataFrame:
     """Add to each query its ``neighbors`` within ``reach`` among the points of its ``tile``."""
-    busy = HotKeys.find(queries, ["tile"])
     asking, offering = busy.scatter(queries, "_salt"), busy.replicate(tiled, "_salt")
     reported = tiled.select("id", *tiled.drop("id", "tile", *AXES).columns).schema
     neighbor = StructType([StructField("distance", DoubleType()), *reported])

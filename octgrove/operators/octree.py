@@ -57,8 +57,10 @@ class Octree:
         still full, so a pile deepens the tree without making the rest of the cloud pay.
         """
         check_capacity(capacity)
-        tree, full, top, bottom = None, None, 0, min(max_depth, _FIRST_PASS_DEPTH)
+        tree, full, top, bottom = None, None, 0, _FIRST_PASS_DEPTH
         for passes_done in itertools.count(1):
+            # A single level is not worth a pass of its own.
+            bottom = max_depth if bottom + 1 >= max_depth else bottom
             counts = _count_within(points.select(*by, key(bottom).alias("cell")), full, top)
             found, n_full, points_left = cls._settle(counts, capacity, max_depth, by, top, bottom)
             tree = tree._deepened(found) if tree else found
@@ -67,7 +69,7 @@ class Octree:
             children = found._children().where(f"length(cell) = {bottom} AND NOT is_leaf")
             full = Sized(children.select(*by, F.col("cell").alias("_full_cell")), n_full)
             step = max(_affordable_levels(tree.n_points, points_left, n_full), 3 * passes_done)
-            top, bottom = bottom, min(max_depth, bottom + step)
+            top, bottom = bottom, bottom + step
 
     @classmethod
     def from_counts(cls, counts: DataFrame, capacity: int, max_depth: int) -> "Octree":
@@ -169,8 +171,8 @@ def _count_within(keyed: DataFrame, full: Sized | None, depth: int) -> DataFrame
         return rows.groupBy(*keyed.columns).agg(F.expr("count(*) AS n_points"))
 
     def within(rows: DataFrame) -> DataFrame:
-        tagged = rows.withColumn("_full_cell", F.expr(f"left(cell, {depth})"))
-        return lookup(tagged, full, full.rows.columns, "left_semi").drop("_full_cell")
+        tagged = rows.withColumn("_full_cell", F.expr(f"substring(cell, 1, {depth})"))
+        return lookup(tagged, full, full.rows.columns).drop("_full_cell")
 
     if full is None:
         return count(keyed)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from octgrove.functions.cells import cell_code, check_depth, key_of_code
 from octgrove.functions.coordinates import AXES, per_axis
-from octgrove.operators.tracks import Tracks
+from octgrove.operators.tracks import with_earlier_samples
 from octgrove.plans.checkpoints import Sized, counted, materialize
 from octgrove.plans.components import connected_components
 from octgrove.plans.joins import lookup
+from octgrove.plans.sequences import Sequences
 
 # A gate packs the codes of both its cells into one number.
 _CODE_BITS = 32
@@ -34,17 +35,17 @@ class Routes(NamedTuple):
     paths: DataFrame
 
 
-def route_clusters(tracks: Tracks, depth: int = 4, min_tracks: int = 2) -> Routes:
+def route_clusters(tracks: Sequences, depth: int = 4, min_tracks: int = 2) -> Routes:
     """Group stretches of tracks into routes on the grid of the given depth."""
     check_depth(depth, _DEEPEST)
-    turns = materialize(_turns(tracks, depth))
-    gates = _ordered_gates(materialize(_links(turns, min_tracks)))
-
+    turns = _turns(tracks, depth).map(materialize)
+    gates = _ordered_gates(materialize(_links(turns.rows(), min_tracks)))
     links = Sized(gates.rows.select("previous_gate", "gate", "route_id"), gates.size)
-    on_links = lookup(turns, links, ["previous_gate", "gate"], "left")
-    leaves_route = F.expr("nvl2(route_id, 0, 1)")
     on_routes = materialize(
-        tracks.in_time_order.with_running_total(on_links, leaves_route, "stretch").dropna(subset="route_id")
+        turns.map(lambda rows: lookup(rows, links, ["previous_gate", "gate"], "left"))
+        .with_running_total(F.expr("nvl2(route_id, 0, 1)"), "stretch")
+        .rows()
+        .where("route_id IS NOT NULL")
     )
     stretches = (
         on_routes.groupBy("route_id", "id", "stretch")
@@ -75,25 +76,27 @@ def route_clusters(tracks: Tracks, depth: int = 4, min_tracks: int = 2) -> Route
     return Routes(stretches, paths)
 
 
-def _turns(tracks: Tracks, depth: int) -> DataFrame:
+def _turns(tracks: Sequences, depth: int) -> Sequences:
     """Each passing of a gate, halfway between two samples, with the passing ``before`` it."""
-    passings = (
-        tracks.with_earlier()
-        .where("previous IS NOT NULL")
-        .withColumns({"left": cell_code(depth, "previous.{0}"), "entered": cell_code(depth)})
-        .where("left != entered")
-        .selectExpr(
-            "id",
-            "sampled_at",
-            f"shiftleft(left, {_CODE_BITS}) | entered AS gate",
-            *per_axis("(double(previous.{0}) + {0}) / 2 AS {0}"),
+
+    def passings(steps: DataFrame) -> DataFrame:
+        return (
+            steps.where("previous IS NOT NULL")
+            .withColumns({"exited": cell_code(depth, "previous.{0}"), "entered": cell_code(depth)})
+            .where("exited != entered")
+            .selectExpr(
+                "id",
+                "sampled_at",
+                f"shiftleft(exited, {_CODE_BITS}) | entered AS gate",
+                *per_axis("(double(previous.{0}) + {0}) / 2 AS {0}"),
+            )
         )
-    )
-    passing = F.struct("gate", "sampled_at", *AXES)
+
     return (
-        tracks.in_time_order.with_earlier(passings, passing, ["before"])
-        .where("before IS NOT NULL")
-        .selectExpr("*", "before.gate AS previous_gate")
+        with_earlier_samples(tracks)
+        .map(passings)
+        .with_earlier(F.struct("gate", "sampled_at", *AXES), ["before"])
+        .map(lambda rows: rows.selectExpr("*", "before.gate AS previous_gate").dropna())
     )
 
 

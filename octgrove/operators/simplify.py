@@ -13,29 +13,29 @@ from octgrove.functions.times import EPOCH, micros_between
 from octgrove.kernels.arrays import matrix
 from octgrove.kernels.simplify import select_samples
 from octgrove.operators.reshaping import union_levels
-from octgrove.operators.tracks import Tracks
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import counted, materialize
 from octgrove.plans.groups import map_whole_groups
 from octgrove.plans.joins import lookup
+from octgrove.plans.sequences import Sequences
 
 _STRETCH = ["id", "stretch"]
 
 
-def simplify_tracks(tracks: Tracks, tolerance: float = 0.005) -> DataFrame:
+def simplify_tracks(tracks: Sequences, tolerance: float = 0.005) -> DataFrame:
     """The samples that Douglas-Peucker keeps, with errors measured at equal times.
 
     A stretch between two kept samples is cut at the sample farthest from its interpolated
     position, the earliest on ties, while that is farther than ``tolerance``. Stretches too long for
     a task are cut by distributed aggregates; tasks finish the rest.
     """
-    rows = tracks.samples.withColumn("stretch", F.lit(0).cast("long"))
-    if not tracks.in_time_order.long:
-        return _simplify_in_tasks(rows, tolerance)
-    short, long = tracks.in_time_order.long.split(rows)
+    uncut = tracks.map(lambda samples: samples.selectExpr("*", "0L AS stretch"))
+    kept = _simplify_in_tasks(uncut.short, ["id"], tolerance)
+    if uncut.long is None:
+        return kept
+    from_long = _simplify_in_tasks(_cut_until_short(uncut.long, tolerance), _STRETCH, tolerance)
     # Neighbouring stretches both hold the sample between them.
-    from_long = _simplify_in_tasks(_cut_until_short(long, tolerance), tolerance).distinct()
-    return _simplify_in_tasks(short, tolerance).unionByName(from_long)
+    return kept.unionByName(from_long.distinct())
 
 
 def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
@@ -68,9 +68,9 @@ def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
         rows = materialize(cut.select(*rows.columns))
 
 
-def _simplify_in_tasks(rows: DataFrame, tolerance: float) -> DataFrame:
+def _simplify_in_tasks(rows: DataFrame, by: list[str], tolerance: float) -> DataFrame:
     simplify = partial(_simplify_stretches, tolerance)
-    kept = map_whole_groups(rows, _STRETCH, simplify, rows.schema, ["sampled_at"])
+    kept = map_whole_groups(rows, by, simplify, rows.schema, ["sampled_at"])
     return kept.select("id", "sampled_at", *AXES)
 
 

@@ -6,6 +6,7 @@ of the leaves, so contouring them by marching tetrahedra leaves no cracks.
 """
 
 import itertools
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,6 @@ from octgrove.plans.checkpoints import Sized
 from octgrove.plans.joins import lookup
 
 _CORNERS = np.array([[corner >> bit & 1 for bit in range(3)] for corner in range(8)])
-_VERTICES = "abc"
 
 
 def density_isosurface(tree: Octree, overdensity: float = 8.0) -> DataFrame:
@@ -28,21 +28,22 @@ def density_isosurface(tree: Octree, overdensity: float = 8.0) -> DataFrame:
     A row has a dense leaf ``cell`` next to the triangle and the vertices ``a_x, a_y, ... c_z``,
     counter-clockwise seen from outside. The surface is closed also at the walls of the cube.
     """
-    level = overdensity * tree.n_points
-    dense_corners = " + ".join(f"if(corners[{n}].density > {level!r}D, {2**n}, 0)" for n in range(8))
-    cases = _sql_array([list(_triangles(mask)) for mask in range(256)])
-    triangles = _dual_cells(tree).selectExpr("corners", f"explode({cases}[{dense_corners}]) AS edges")
-
-    vertices = []
-    for number, name in enumerate(_VERTICES):
-        inner, outer = (f"corners[shiftright(edges, {6 * number + end}) & 7]" for end in (3, 0))
-        share = f"({inner}.density - {level!r}D) / ({inner}.density - {outer}.density)"
-        position = per_axis(f"{inner}.{{0}} + {share} * ({outer}.{{0}} - {inner}.{{0}}) AS {{0}}")
-        vertices.append(f"struct({', '.join(position)}) AS {name}")
+    level = f"{overdensity * tree.n_points!r}D"
+    dense_mask = " + ".join(f"if(corners[{n}].density > {level}, {2**n}, 0)" for n in range(8))
+    table = json.dumps([list(_triangles(mask)) for mask in range(256)])
+    cases = f"from_json('{table}', 'array<array<array<array<int>>>>')"
+    dense, sparse = "corners[edge[0]]", "corners[edge[1]]"
+    share = f"({dense}.density - {level}) / ({dense}.density - {sparse}.density)"
+    vertex = ", ".join(per_axis(f"{dense}.{{0}} + {share} * ({sparse}.{{0}} - {dense}.{{0}}) AS {{0}}"))
+    triangles = f"transform({cases}[{dense_mask}], edges -> transform(edges, edge -> ({vertex})))"
     return (
-        triangles.selectExpr("corners[shiftright(edges, 3) & 7].cell AS cell", *vertices)
-        .where("a != b AND b != c AND c != a")
-        .selectExpr("cell", *(f"{v}.{axis} AS {v}_{axis}" for v in _VERTICES for axis in AXES))
+        _dual_cells(tree)
+        .selectExpr("corners", f"explode({triangles}) AS v")
+        .where("v[0] != v[1] AND v[1] != v[2] AND v[2] != v[0]")
+        .selectExpr(
+            "array_max(transform(corners, corner -> (corner.density, corner.cell))).cell AS cell",
+            *(f"v[{n}].{axis} AS {name}_{axis}" for n, name in enumerate("abc") for axis in AXES),
+        )
     )
 
 
@@ -83,8 +84,8 @@ def _dual_cells(tree: Octree) -> DataFrame:
     )
 
 
-def _triangles(dense_mask: int) -> Iterator[int]:
-    """The triangles in a cube with these dense corners, as three octal pairs (dense, sparse).
+def _triangles(dense_mask: int) -> Iterator[list[tuple[int, int]]]:
+    """The triangles in a cube with these dense corners, as three edges (dense, sparse) each.
 
     The cube is cut into the six tetrahedra around its main diagonal, which cuts opposite faces
     alike, so neighbouring cubes agree.
@@ -97,10 +98,4 @@ def _triangles(dense_mask: int) -> Iterator[int]:
             edges = crossed[start : start + 3]
             p, q, r = (_CORNERS[a] + _CORNERS[b] for a, b in edges)
             outward = _CORNERS[edges[0][1]] - _CORNERS[edges[0][0]]
-            if np.linalg.det([q - p, r - p, outward]) < 0:
-                edges.reverse()
-            yield sum((8 * a + b) << 6 * number for number, (a, b) in enumerate(edges))
-
-
-def _sql_array(lists: list[list[int]]) -> str:
-    return f"from_json('{lists}', 'array<array<int>>')"
+            yield edges if np.linalg.det([q - p, r - p, outward]) > 0 else edges[::-1]

@@ -88,8 +88,9 @@ def _ranked_shared_cells(footprints: Sized) -> Sized:
     )
     sizes = rows.groupBy("id").agg(F.expr("count(*) AS size"))
     shared = lookup(rows, Sized(popularity, footprints.size // 2), ["code"])
-    by_rarity = Sequences(HotKeys.find(footprints, ["id"]), ["rarity", "code"], F.col("rarity"))
-    ranked = by_rarity.with_running_total(shared, F.lit(1), "rank")
+    long = HotKeys.find(footprints, ["id"])
+    by_rarity = Sequences.of(shared, long, ["rarity", "code"], F.col("rarity"))
+    ranked = by_rarity.with_running_total(F.lit(1), "rank").rows()
     return counted(lookup(ranked, sizes, ["id"]).drop("rarity"))
 
 

@@ -1,7 +1,6 @@
 """Trajectories: assembling them from unordered samples, and measuring them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,39 +33,28 @@ def kept_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Tracks:
-    """Each id's kept samples, with the means to look along them in time order.
+def assemble_tracks(samples: DataFrame) -> Sequences:
+    """Each id's kept samples in time order.
 
     A track that is too long for one task is cut at whole seconds. Times are distinct and count
     microseconds, so that bounds a piece however many samples the track has.
     """
+    long = HotKeys.find(samples, ["id"])
+    second = epoch_seconds("sampled_at")
+    return Sequences.of(samples, long, ["sampled_at"], second).map(kept_samples)
 
-    samples: DataFrame
-    in_time_order: Sequences
 
-    @classmethod
-    def of(cls, samples: DataFrame) -> "Tracks":
-        long = HotKeys.find(samples, ["id"])
-        # Without long tracks, one shuffle by id serves the deduplication and all later windows.
-        kept = kept_samples(samples if long else samples.repartition("id"))
-        return cls(kept, Sequences(long, ["sampled_at"], epoch_seconds("sampled_at")))
+def with_earlier_samples(tracks: Sequences, names: Sequence[str] = ("previous",)) -> Sequences:
+    """Add to each sample those 1, 2, ... places before it, as structs under ``names``."""
+    return tracks.with_earlier(F.struct("sampled_at", *AXES), names)
 
-    def with_earlier(self, names: Sequence[str] = ("previous",)) -> DataFrame:
-        """The samples, with those 1, 2, ... places before them as structs under ``names``."""
-        return self.in_time_order.with_earlier(self.samples, F.struct("sampled_at", *AXES), names)
 
-    def with_cells(self, depth: int) -> DataFrame:
-        """The samples with their ``cell`` and that of the sample before, ``previous_cell``."""
-        keyed = self.samples.withColumn("cell", cell_key(depth))
-        return self.in_time_order.with_earlier(keyed, F.col("cell"), ["previous_cell"])
-
-
-def track_segments(tracks: Tracks, depth: int = DEFAULT_LEVELS) -> DataFrame:
+def track_segments(tracks: Sequences, depth: int = DEFAULT_LEVELS) -> DataFrame:
     """Each pair of consecutive samples, with its length and the smallest ``cell`` around both."""
     ends = {"code": cell_code(depth), "previous_code": cell_code(depth, "previous.{0}")}
     return (
-        tracks.with_earlier()
+        with_earlier_samples(tracks)
+        .rows()
         .where("previous IS NOT NULL")
         .withColumns(ends)
         .withColumn("code", common_ancestor_code(*ends))
@@ -80,11 +68,12 @@ def track_segments(tracks: Tracks, depth: int = DEFAULT_LEVELS) -> DataFrame:
     )
 
 
-def track_summaries(tracks: Tracks) -> DataFrame:
+def track_summaries(tracks: Sequences) -> DataFrame:
     """Per track: its period, path length, displacement and greatest speed per second."""
     seconds = micros_between("previous.sampled_at", "sampled_at") / MICROS_PER_SECOND
     return (
-        tracks.with_earlier()
+        with_earlier_samples(tracks)
+        .rows()
         .withColumns({"length": distance("{0}", "previous.{0}"), "seconds": seconds})
         .groupBy("id")
         .agg(
@@ -98,32 +87,36 @@ def track_summaries(tracks: Tracks) -> DataFrame:
     )
 
 
-def cell_visits(tracks: Tracks, depth: int = 4) -> DataFrame:
+def cell_visits(tracks: Sequences, depth: int = 4) -> DataFrame:
     """Each run of consecutive samples in one cell, numbered from 1 within its track."""
     enters = F.expr("if(cell <=> previous_cell, 0, 1)")
     return (
-        tracks.in_time_order.with_running_total(tracks.with_cells(depth), enters, "visit_no")
+        _with_cells(tracks, depth)
+        .with_running_total(enters, "visit_no")
+        .rows()
         .groupBy("id", "visit_no", "cell")
         .agg(*period_and_count())
     )
 
 
-def cell_crossings(tracks: Tracks, depth: int = 3) -> DataFrame:
+def cell_crossings(tracks: Sequences, depth: int = 3) -> DataFrame:
     """``id, sampled_at, from_cell, to_cell`` for each sample in another cell than the one before."""
     return (
-        tracks.with_cells(depth)
+        _with_cells(tracks, depth)
+        .rows()
         .where("cell != previous_cell")
         .selectExpr("id", "sampled_at", "previous_cell AS from_cell", "cell AS to_cell")
     )
 
 
-def cell_flows(tracks: Tracks, depth: int = 3) -> DataFrame:
+def cell_flows(tracks: Sequences, depth: int = 3) -> DataFrame:
     """Per ordered pair of cells: the steps, the tracks that make them, and their share of all
     steps from the first cell. A step may stay in its cell.
     """
     all_steps = F.sum("n_steps").over(Window.partitionBy("from_cell"))
     return (
-        tracks.with_cells(depth)
+        _with_cells(tracks, depth)
+        .rows()
         .where("previous_cell IS NOT NULL")
         .groupBy(F.expr("previous_cell AS from_cell"), F.expr("cell AS to_cell"), "id")
         .count()
@@ -133,13 +126,14 @@ def cell_flows(tracks: Tracks, depth: int = 3) -> DataFrame:
     )
 
 
-def resample_tracks(tracks: Tracks, max_gap_seconds: int = 300) -> DataFrame:
+def resample_tracks(tracks: Sequences, max_gap_seconds: int = 300) -> DataFrame:
     """Each track's position at the whole minutes that it has a sample at or a short gap around."""
     is_bridged = f"gap <= {max_gap_seconds * MICROS_PER_SECOND}L"
     minutes_passed = "bigint(minute - previous_minute) div 60"
     blend = "previous.{0} + (double({0}) - previous.{0}) * (elapsed / gap)"
     return (
-        tracks.with_earlier()
+        with_earlier_samples(tracks)
+        .rows()
         .withColumns(
             {
                 "minute": clock_floor("sampled_at", 1),
@@ -203,3 +197,9 @@ def period_and_count() -> list[Column]:
         F.expr("max(sampled_at) AS last_at"),
         F.expr("count(*) AS n_samples"),
     ]
+
+
+def _with_cells(tracks: Sequences, depth: int) -> Sequences:
+    """Add each sample's ``cell`` and that of the sample before, ``previous_cell``."""
+    keyed = tracks.map(lambda samples: samples.withColumn("cell", cell_key(depth)))
+    return keyed.with_earlier(F.col("cell"), ["previous_cell"])

@@ -1,70 +1,95 @@
 """Window functions over ordered groups that may be too long for one task."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from octgrove.plans.checkpoints import materialize
 from octgrove.plans.joins import HotKeys, lookup
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Groups of rows, keyed by ``long.on``, each in a strict ``order``.
+    """Groups of rows, keyed by ``by``, each in a strict ``order``.
 
-    Ordinary groups go through a plain window. The ``long`` ones are cut into pieces, which are
-    handled in parallel and then joined up through their ends. ``piece`` numbers the pieces; it
-    must never fall along ``order``.
+    The ``short`` groups are shuffled once and go through plain windows. The ``long`` ones, if
+    there are any, are cut into pieces, which are handled in parallel and then joined up through
+    their ends. ``piece`` numbers the pieces; it must never fall along ``order``.
     """
 
-    long: HotKeys
+    short: DataFrame
+    long: DataFrame | None
+    by: Sequence[str]
     order: Sequence[str]
     piece: Column
 
-    def with_earlier(self, rows: DataFrame, value: Column, names: Sequence[str]) -> DataFrame:
-        """Add ``value`` as it was 1, 2, ... rows earlier, under ``names``; null before the start."""
+    @classmethod
+    def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str], piece: Column) -> "Sequences":
+        """Group rows by the columns of ``hot``, whose keys are the long groups."""
+        short, long = hot.split(rows) if hot else (rows, None)
+        return cls(short.repartition(*hot.on), long, hot.on, order, piece)
+
+    def rows(self) -> DataFrame:
+        return self.short if self.long is None else self.short.unionByName(self.long)
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "Sequences":
+        """Apply a step that treats each group by itself and keeps ``by`` and ``order``."""
+        return self._map(step, step)
+
+    def with_earlier(self, value: Column, names: Sequence[str]) -> "Sequences":
+        """Add ``value`` as it was 1, 2, ... rows earlier, under ``names``, or null."""
 
         def lags(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lag(value, n).over(window) for n, name in enumerate(names, 1)}
 
-        if not self.long:
-            return rows.withColumns(lags(self._window()))
-        short, pieces = self._cut(rows)
-        in_piece = self._window("_piece")
-        ends = {
-            "_is_head": F.row_number().over(in_piece) <= len(names),
-            "_is_tail": F.lead("_piece", len(names)).over(in_piece).isNull(),
-        }
-        pieces = pieces.withColumns(lags(in_piece) | ends)
-        # All that the first rows of a piece look back on is among the ends of the pieces.
-        heads = pieces.where("_is_head OR _is_tail").withColumns(lags(self._window()))
-        joined_up = pieces.where("NOT _is_head").unionByName(heads.where("_is_head"))
-        return short.withColumns(lags(self._window())).unionByName(joined_up.drop("_piece", *ends))
-
-    def with_running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        def in_pieces(long: DataFrame) -> DataFrame:
+            in_piece = self._window("_piece")
+            ends = {
+                "_is_head": F.row_number().over(in_piece) <= len(names),
+                "_is_tail": F.lead("_piece", len(names)).over(in_piece).isNull(),
+            }
+            pieces = materialize(self._cut(long).withColumns(lags(in_piece) | ends))
+            # All that the first rows of a piece look back on is among the ends of the pieces.
+            heads = whole(pieces.where("_is_head OR _is_tail")).where("_is_head")
+            return pieces.where("NOT _is_head").unionByName(heads).drop("_piece", *ends)
+
+        def whole(short: DataFrame) -> DataFrame:
+            return short.withColumns(lags(self._window()))
+
+        return self._map(whole, in_pieces)
+
+    def with_running_total(self, value: Column, name: str) -> "Sequences":
         """Add the sum of ``value`` from the start of the group up to and including each row."""
 
         def running(amount: Column | str, window: WindowSpec) -> Column:
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-        if not self.long:
-            return rows.withColumn(name, running(value, self._window()))
-        short, pieces = self._cut(rows)
-        on = [*self.long.on, "_piece"]
-        across = Window.partitionBy(*self.long.on).orderBy("_piece")
-        offsets = (
-            pieces.groupBy(*on)
-            .agg(F.sum(value).alias("_total"))
-            .select(*on, (running("_total", across) - F.col("_total")).alias("_offset"))
-        )
-        total = F.col("_offset") + running(value, self._window("_piece"))
-        joined_up = lookup(pieces, offsets, on).withColumn(name, total).drop("_piece", "_offset")
-        return short.withColumn(name, running(value, self._window())).unionByName(joined_up)
-
-    def _cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        short, long = self.long.split(rows)
-        return short, long.withColumn("_piece", self.piece)
+        def in_pieces(long: DataFrame) -> DataFrame:
+            pieces, on = self._cut(long), [*self.by, "_piece"]
+            across = Window.partitionBy(*self.by).orderBy("_piece")
+            offsets = (
+                pieces.groupBy(*on)
+                .agg(F.sum(value).alias("_total"))
+                .select(*on, (running("_total", across) - F.col("_total")).alias("_offset"))
+            )
+            total = F.col("_offset") + running(value, self._window("_piece"))
+            return lookup(pieces, offsets, on).withColumn(name, total).drop("_piece", "_offset")
+
+        def whole(short: DataFrame) -> DataFrame:
+            return short.withColumn(name, running(value, self._window()))
+
+        return self._map(whole, in_pieces)
+
+    def _map(
+        self, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame]
+    ) -> "Sequences":
+        long = None if self.long is None else on_long(self.long)
+        return replace(self, short=on_short(self.short), long=long)
+
+    def _cut(self, long: DataFrame) -> DataFrame:
+        return long.withColumn("_piece", self.piece)
 
     def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.long.on, *within).orderBy(*self.order)
+        return Window.partitionBy(*within, *self.by).orderBy(*self.order)

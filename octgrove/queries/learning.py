@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octgrove.models import kmeans, mixture, motion, species
-from octgrove.operators.tracks import Tracks
+from octgrove.operators.tracks import assemble_tracks
 from octgrove.plans.checkpoints import new_work_folder
 from octgrove.sources.datasets import read_cloud, read_dataset
 from octgrove.sources.tables import publish
@@ -33,7 +33,7 @@ def classify_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_track_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trajectory's predicted last position; the ``median_errors`` are stored as a report."""
-    tracks = Tracks.of(read_dataset(spark, data_dir, "track_samples"))
+    tracks = assemble_tracks(read_dataset(spark, data_dir, "track_samples"))
     predictions = motion.predict_last_positions(tracks)
     publish(motion.median_errors(predictions), f"{new_work_folder(spark)}/median_errors")
     return predictions.drop("error", "step")

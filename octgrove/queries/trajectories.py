@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from octgrove.jobs import upkeep
 from octgrove.operators import routes, simplify, track_pairs, tracks
 from octgrove.plans.checkpoints import new_work_folder
+from octgrove.plans.sequences import Sequences
 from octgrove.queries import sql
 from octgrove.sources.datasets import read_dataset
 from octgrove.sources.tables import Table
@@ -169,5 +170,5 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "track_samples")
 
 
-def _tracks(spark: SparkSession, data_dir: str) -> tracks.Tracks:
-    return tracks.Tracks.of(_samples(spark, data_dir))
+def _tracks(spark: SparkSession, data_dir: str) -> Sequences:
+    return tracks.assemble_tracks(_samples(spark, data_dir))

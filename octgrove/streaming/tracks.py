@@ -16,7 +16,7 @@ from octgrove.functions.coordinates import AXES, in_unit_cube, per_axis
 from octgrove.functions.geometry import BOUND_COLUMNS
 from octgrove.functions.times import as_instant, clock_floor, epoch_seconds
 from octgrove.operators.regions import BoxGrid
-from octgrove.operators.tracks import Tracks, cell_crossings, is_usable_sample, period_and_count
+from octgrove.operators.tracks import assemble_tracks, cell_crossings, is_usable_sample, period_and_count
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.concurrency import run_together
 from octgrove.sources.datasets import SCHEMAS
@@ -160,7 +160,7 @@ class CellCrossings(_InTimeOrder):
 
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
         continued = self.last_seen.read().unionByName(samples)
-        append_once(self.crossings, cell_crossings(Tracks.of(continued), self.depth), batch_id)
+        append_once(self.crossings, cell_crossings(assemble_tracks(continued), self.depth), batch_id)
         if complete_until is not None and lacks_batch(self.last_seen, batch_id):
             latest = F.expr("max(struct(sampled_at, -x AS x, -y AS y, -z AS z)) AS latest")
             last_seen = continued.groupBy("id").agg(latest)

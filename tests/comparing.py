@@ -1,10 +1,11 @@
-"""Comparing Spark results with DuckDB results."""
+"""Comparing Spark results with DuckDB results, and looking at plans."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from octgrove.sources.datasets import SCHEMAS
 
@@ -33,3 +34,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_array_equal(got, wanted, err_msg=field.name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), field.name
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]

@@ -14,6 +14,7 @@ from octgrove.sources.datasets import SCHEMAS
 
 # An hour before clocks skip an hour in the time zone of the test session.
 START = datetime(2025, 3, 9, 1, 0)
+POINT_SCHEMA = "id long, x double, y double, z double"
 PILE = (0.3, 0.6, 0.9)
 ODD_COORDINATES = [
     *(None, nan, inf, -inf, 1e30, -9999.0),
