@@ -33,8 +33,12 @@ def density_isosurface(tree: Octree, overdensity: float = 8.0) -> DataFrame:
     table = json.dumps([list(_triangles(mask)) for mask in range(256)])
     cases = f"from_json('{table}', 'array<array<array<array<int>>>>')"
     dense, sparse = "corners[edge[0]]", "corners[edge[1]]"
-    share = f"({dense}.density - {level}) / ({dense}.density - {sparse}.density)"
-    vertex = ", ".join(per_axis(f"{dense}.{{0}} + {share} * ({sparse}.{{0}} - {dense}.{{0}}) AS {{0}}"))
+    # Weighting by the leaves' sides puts a level halfway between two densities on their shared
+    # face. Plain interpolation would bulge into the larger leaf, which is usually the sparse one.
+    excess = f"({dense}.density - {level}) * {dense}.side"
+    share = f"{excess} / ({excess} + ({level} - {sparse}.density) * {sparse}.side)"
+    coordinate = f"{dense}.{{0}} + {share} * ({sparse}.{{0}} - {dense}.{{0}}) AS {{0}}"
+    vertex = ", ".join(per_axis(coordinate))
     triangles = f"transform({cases}[{dense_mask}], edges -> transform(edges, edge -> ({vertex})))"
     return (
         _dual_cells(tree)
@@ -76,7 +80,7 @@ def _dual_cells(tree: Octree) -> DataFrame:
     located = tree.locate(octants, grid_key(tree.deepest_leaf, inside))
     is_beyond = f"least(i, j, k) < 0 OR greatest(i, j, k) = {n_cells}"
     density = f"if({is_beyond}, 0, n_points * pow(8, length(cell))) AS density"
-    corner = f"struct(corner, cell, {density}, {', '.join(centre)})"
+    corner = f"struct(corner, cell, {density}, x_high - x_low AS side, {', '.join(centre)})"
     return (
         lookup(located, Sized(cubes, leaves.size), ["cell"])
         .groupBy(*vertex)

@@ -239,7 +239,9 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["index", f"{odd_dir}/raw_points.parquet", *where])
     cli.main(["audit", *where])
     n_points = stored(spark, tmp_path / "points").count()
-    assert f"|ok|{n_points}|" in capsys.readouterr().out.replace(" ", "")
+    # No octant of these points is full, so bottom-up merges them all into one overfull root.
+    assert stored(spark, tmp_path / "elsewhere").where("cell = ''").count() == n_points > 1000
+    assert f"|overfull|{n_points}|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(SystemExit):
         cli.main(["generate", "--capacity", "0", *where])
     assert stored(spark, tmp_path / "elsewhere").count() == n_points
