@@ -70,28 +70,38 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     on_store = argparse.ArgumentParser(add_help=False)
-    on_store.add_argument("--store", required=True, help="folder for tables, quarantine and reports")
+    on_store.add_argument(
+        "--store", required=True, help="folder for tables, quarantine and reports"
+    )
     on_store.add_argument("--points", help="location of the point table (default: STORE/points)")
     on_store.add_argument("--index", help="location of the index table (default: STORE/index)")
     with_capacity = argparse.ArgumentParser(add_help=False, parents=[on_store])
-    with_capacity.add_argument("--capacity", type=int, default=DEFAULT_CAPACITY, help="points per cell")
+    with_capacity.add_argument(
+        "--capacity", type=int, default=DEFAULT_CAPACITY, help="points per cell"
+    )
     from_reports = argparse.ArgumentParser(add_help=False, parents=[with_capacity])
     from_reports.add_argument("input", help="files with the columns id, x, y, z, seq")
     from_reports.add_argument("--format", default="parquet", help="their Spark data source")
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=parents
+        )
         added.set_defaults(run=run)
         return added
 
     command("index", _index, from_reports)
     command("compare", _compare, from_reports)
     generate = command("generate", _generate, with_capacity)
-    generate.add_argument("--size", type=int, default=indexing.DEFAULT_SIZE, help="number of points")
+    generate.add_argument(
+        "--size", type=int, default=indexing.DEFAULT_SIZE, help="number of points"
+    )
     generate.add_argument("--seed", type=int, default=0)
     command("rebuild", _rebuild, with_capacity)
     command("audit", _audit, with_capacity)
-    command("export", _export, on_store).add_argument("output", help="folder for tiles and manifest")
+    command("export", _export, on_store).add_argument(
+        "output", help="folder for tiles and manifest"
+    )
     load = command("load", _load)
     load.add_argument("input", help="folder of text files")
     load.add_argument("output", help="folder for the points and the quarantine")

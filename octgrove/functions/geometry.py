@@ -35,7 +35,9 @@ def distance(one: str, other: str) -> Column:
 
 def gap(one: Box, other: Box) -> Column:
     """The least distance between two boxes; 0 if they meet."""
-    return _norm(f"greatest(double({one.low}) - {other.high}, double({other.low}) - {one.high}, 0D)")
+    return _norm(
+        f"greatest(double({one.low}) - {other.high}, double({other.low}) - {one.high}, 0D)"
+    )
 
 
 def span(one: Box, other: Box) -> Column:

@@ -13,7 +13,7 @@ from octgrove.sources.tables import publish
 
 
 def check_delivery(reports: DataFrame, location: str) -> DataFrame:
-    """Validate reports; writes ``statuses``, which it returns, ``status_counts`` and ``quarantine``."""
+    """Write and return the reports' ``statuses``, with ``status_counts`` and a ``quarantine``."""
     statuses, _ = run_together(
         reports.sparkSession,
         lambda: publish(quality.validate_points(reports), f"{location}/statuses"),
@@ -24,7 +24,7 @@ def check_delivery(reports: DataFrame, location: str) -> DataFrame:
 
 
 def check_index(index: DataFrame, location: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Audit an index; writes ``statuses``, which it returns, and ``status_counts``."""
+    """Write and return the index rows' ``statuses``, with their ``status_counts``."""
     statuses = publish(quality.audit_index(index, capacity), f"{location}/statuses")
     publish(status_counts(statuses), f"{location}/status_counts")
     return statuses

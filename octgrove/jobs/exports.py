@@ -13,8 +13,8 @@ def export_tiles(index: DataFrame, location: str, tile_depth: int = 2) -> DataFr
     """Publish an index as the table ``tiles``, one folder per tile, and return its ``manifest``.
 
     A row's tile is its cell cut to ``tile_depth``. Folder labels start with ``r`` for the root, so
-    that no reader takes ``''`` for null or ``07`` for the number 7. The manifest is counted from the
-    written files. A later export to the same location replaces both tables completely.
+    that no reader takes ``''`` for null or ``07`` for the number 7. The manifest is counted from
+    the written files. A later export to the same location replaces both tables completely.
     """
     tiled = index.selectExpr("*", f"left(cell, {tile_depth}) AS tile")
     written = publish(tiled, f"{location}/tiles", ("cell", "id"), folder="'r' || tile")
@@ -34,7 +34,7 @@ def export_tiles(index: DataFrame, location: str, tile_depth: int = 2) -> DataFr
 
 
 def export_shards(points: DataFrame, location: str, n_shards: int = 64) -> DataFrame:
-    """Publish and return ``shards``, a folder each in Z-order, with their key ranges in ``ranges``."""
+    """Publish and return ``shards``, a folder each in Z-order, and their key ``ranges``."""
     sharded = layouts.zorder_shards(points, n_shards)
     label = f"lpad(string(shard), {len(str(n_shards))}, '0')"
     written = publish(sharded, f"{location}/shards", ("z_rank",), folder=label)
@@ -48,7 +48,10 @@ def export_shards(points: DataFrame, location: str, n_shards: int = 64) -> DataF
 
 
 def export_levels(
-    points: DataFrame, location: str, capacity: int = DEFAULT_CAPACITY, max_levels: int = DEFAULT_LEVELS
+    points: DataFrame,
+    location: str,
+    capacity: int = DEFAULT_CAPACITY,
+    max_levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Publish and return levels of detail, in one folder per depth labelled ``0``, ``1``, ...."""
     levels = materialize(layouts.level_of_detail(points, capacity, max_levels))

@@ -12,23 +12,32 @@ from octgrove.sources.tables import publish
 from octgrove.sources.text import parse_lines, read_lines
 
 
-def load_point_files(spark: SparkSession, folder: str, location: str) -> tuple[DataFrame, DataFrame]:
+def load_point_files(
+    spark: SparkSession, folder: str, location: str
+) -> tuple[DataFrame, DataFrame]:
     """Parse a folder of text files into the tables ``points`` and ``quarantine``, and return both.
 
     A point has ``file_name, id, x, y, z``; a bad line has ``file_name, line_text, reason``.
     """
     parsed = parse_lines(read_lines(spark, folder))
-    parsed = materialize(parsed.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)")))
+    parsed = materialize(
+        parsed.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)"))
+    )
     good = parsed.where("status = 'ok'").select("file_name", "id", *AXES)
     bad = parsed.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
     points, quarantine = run_together(
-        spark, lambda: publish(good, f"{location}/points"), lambda: publish(bad, f"{location}/quarantine")
+        spark, lambda: publish(good, f"{location}/points"), lambda: publish(
+            bad, f"{location}/quarantine"
+        )
     )
     return points, quarantine
 
 
 def index_point_lines(
-    lines: DataFrame, location: str, capacity: int = DEFAULT_CAPACITY, max_levels: int = DEFAULT_LEVELS
+    lines: DataFrame,
+    location: str,
+    capacity: int = DEFAULT_CAPACITY,
+    max_levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Parse lines in any unit of length, fit them into the unit cube and store their ``index``.
 
@@ -37,11 +46,16 @@ def index_point_lines(
     """
     points = materialize(parse_lines(lines).where("status = 'ok'").select("id", *AXES))
     extent = f"greatest({', '.join(per_axis('max({0}) - min({0})'))}) AS extent"
-    frame = publish(points.selectExpr(*per_axis("min({0}) AS {0}_min"), extent), f"{location}/frame")
+    frame = publish(
+        points.selectExpr(*per_axis("min({0}) AS {0}_min"), extent), f"{location}/frame"
+    )
     *minima, extent = frame.first()
     if extent == float("inf"):
         raise ValueError("the extent of the points is too large for a double")
     fitted = points.withColumns(
-        {axis: (F.col(axis) - low) / extent if extent else F.lit(0.0) for axis, low in zip(AXES, minima)}
+        {
+            axis: (F.col(axis) - low) / extent if extent else F.lit(0.0)
+            for axis, low in zip(AXES, minima)
+        }
     )
     return publish(index_bounded(fitted, capacity, max_levels), f"{location}/index", ("cell", "id"))

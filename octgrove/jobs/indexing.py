@@ -96,7 +96,10 @@ def save_index(points: DataFrame, table: Table, capacity: int = DEFAULT_CAPACITY
 
 
 def index_reports(
-    reports: DataFrame, store: Store, capacity: int = DEFAULT_CAPACITY, max_levels: int | None = None
+    reports: DataFrame,
+    store: Store,
+    capacity: int = DEFAULT_CAPACITY,
+    max_levels: int | None = None,
 ) -> IndexReport:
     """Fill a store anew from reports ``id, x, y, z, seq``, and report on it.
 
@@ -131,7 +134,9 @@ def index_and_compare(
 def report_on(store: Store) -> IndexReport:
     """Store and return both row counts, five points, and summaries of depth and occupancy."""
     report = IndexReport(
-        store.row_counts(), preview(store.points.read()), shape_stats(cell_counts(store.index.read()))
+        store.row_counts(), preview(store.points.read()), shape_stats(
+            cell_counts(store.index.read())
+        )
     )
     writes = [
         lambda name=name, part=part: publish(part, f"{store.reports}/{name}")

@@ -15,7 +15,9 @@ class Screened(NamedTuple):
 
 def screen(rows: DataFrame, fault: Column) -> Screened:
     """Divide rows by an expression that names their fault, or is null if they have none."""
-    return Screened(rows.where(fault.isNull()), rows.withColumn("reason", fault).dropna(subset="reason"))
+    return Screened(
+        rows.where(fault.isNull()), rows.withColumn("reason", fault).dropna(subset="reason")
+    )
 
 
 def status_counts(checked: DataFrame, weight: str = "1") -> DataFrame:

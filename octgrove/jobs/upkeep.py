@@ -49,7 +49,9 @@ def apply_changes(changes: DataFrame, table: Table, quarantine: str) -> None:
     """
     accepted, ignored = screen(changes, change_fault())
     newest, _ = run_together(
-        table.spark, lambda: materialize(newest_changes(accepted)), lambda: publish(ignored, quarantine)
+        table.spark, lambda: materialize(newest_changes(accepted)), lambda: publish(
+            ignored, quarantine
+        )
     )
     table.create().upsert(newest.where("NOT is_removal"), remove=newest.where("is_removal"))
 
@@ -91,5 +93,7 @@ def index_tracks_hourly(
             for start in starts
         ]
         samples = samples.where(F.expr(" OR ".join(periods) or "false"))
-    kept = materialize(kept_samples(samples).withColumn("hour_start", clock_floor("sampled_at", 60)))
+    kept = materialize(
+        kept_samples(samples).withColumn("hour_start", clock_floor("sampled_at", 60))
+    )
     table.overwrite(index_bounded(kept, capacity, max_levels, by=["hour_start"]), folders)

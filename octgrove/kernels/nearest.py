@@ -45,7 +45,9 @@ class NearestIndex:
         ]
         return [np.concatenate(column) for column in zip(*found)]
 
-    def _search(self, queries: np.ndarray, reach: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
+    def _search(
+        self, queries: np.ndarray, reach: np.ndarray, numbers: np.ndarray
+    ) -> Iterator[tuple]:
         reach = np.fmin(reach, self._first_guess(queries))
         query, node = np.arange(len(reach)), np.zeros(len(reach), dtype=np.intp)
         for level in range(1, len(self.boxes)):

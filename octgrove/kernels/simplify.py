@@ -6,7 +6,7 @@ import numpy as np
 def select_samples(
     times: np.ndarray, positions: np.ndarray, is_end: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Mark the samples to keep. Stretches lie one after another, and ``is_end`` marks their ends."""
+    """Mark the samples to keep. Stretches follow each other; ``is_end`` marks their ends."""
     selected = is_end.copy()
     ends, inner = np.flatnonzero(is_end), np.flatnonzero(~is_end)
     following = np.searchsorted(ends, inner)

@@ -26,7 +26,9 @@ def kmeans_regions(points: DataFrame, centres_per_axis: int = 4, iterations: int
         sums = sum_over_batches(positions, partial(_region_sums, centres), (4, len(counts)))
         counts = sums[0]
         centres = np.where(counts > 0, sums[1:] / np.maximum(counts, 1), centres)
-    regions = {"centre_no": np.arange(len(counts), dtype=np.int32), "n_points": counts.astype(np.int64)}
+    regions = {
+        "centre_no": np.arange(len(counts), dtype=np.int32), "n_points": counts.astype(np.int64)
+    }
     return points.sparkSession.createDataFrame(pa.table(regions | dict(zip(AXES, centres))))
 
 
@@ -38,4 +40,6 @@ def _region_sums(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         squared = np.square(x - cx) + np.square(y - cy) + np.square(z - cz)
         nearest[squared < least] = number
         np.minimum(least, squared, out=least)
-    return np.array([np.bincount(nearest, weights, centres.shape[1]) for weights in (None, x, y, z)])
+    return np.array(
+        [np.bincount(nearest, weights, centres.shape[1]) for weights in (None, x, y, z)]
+    )

@@ -96,7 +96,9 @@ def _fit(examples: DataFrame) -> np.ndarray:
     weights = _CONSTANT_VELOCITY
     for _ in range(_REWEIGHTINGS):
         miss = distance("{0}_moved", _displacement(weights))
-        trusted = examples.withColumn("trust", 1 / (miss * miss + F.expr(f"({squared}) / 100 + 1e-8")))
+        trusted = examples.withColumn(
+            "trust", 1 / (miss * miss + F.expr(f"({squared}) / 100 + 1e-8"))
+        )
         sums = np.array(trusted.selectExpr(*products).first(), dtype=float)
         normal = np.nan_to_num(sums).reshape(len(_TERMS), -1)
         gram, target = normal[:, :-1], normal[:, -1]

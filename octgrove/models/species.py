@@ -43,7 +43,9 @@ def classify_species(
         .withColumns(features | {"subset": subset})
         .select("id", "subset", "species", *AXES, *features)
     )
-    examples = VectorAssembler(inputCols=[*AXES, *features], outputCol="features").transform(described)
+    examples = VectorAssembler(
+        inputCols=[*AXES, *features], outputCol="features"
+    ).transform(described)
     training = examples.where("subset = 'train'")
 
     commonest = training.groupBy("species").count().orderBy(F.desc("count"), "species")
@@ -51,10 +53,14 @@ def classify_species(
     if len(labels) < 2:
         only = F.lit(labels[0] if labels else None).cast("string")
         return described.select("id", "subset", only.alias("predicted"), "species")
-    numbered = StringIndexerModel.from_labels(labels, "species", "label", "skip").transform(training)
+    numbered = StringIndexerModel.from_labels(
+        labels, "species", "label", "skip"
+    ).transform(training)
     forest = RandomForestClassifier(numTrees=12, maxDepth=8, minInstancesPerNode=3, seed=seed)
     voted = forest.fit(numbered).setRawPredictionCol("").setProbabilityCol("").transform(examples)
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(voted)
+    named = IndexToString(
+        inputCol="prediction", outputCol="predicted", labels=labels
+    ).transform(voted)
     return named.select("id", "subset", "predicted", "species")
 
 

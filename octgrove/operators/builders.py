@@ -6,13 +6,13 @@ not finite is an error. One outside [0, 1) is keyed as the nearest cell, or is a
 ``out_of_range="error"``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import MAX_DEPTH, cell_key, check_depth, wrapped_key
+from octgrove.functions.cells import MAX_DEPTH, check_depth, wrapped_key
 from octgrove.functions.coordinates import has_finite_position, in_unit_cube
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS, Octree, check_capacity
 
@@ -25,8 +25,7 @@ _SAMPLED_CAPACITY = 200
 
 def assign_cells(points: DataFrame, depth: int = DEFAULT_LEVELS) -> DataFrame:
     """Key points on a uniform grid. Here coordinates outside [0, 1) wrap around."""
-    key = _or_raise(has_finite_position(), wrapped_key(depth), "is null or not finite")
-    return _cell_first(points.withColumn("cell", key))
+    return _cell_first(_checked(points).withColumn("cell", wrapped_key(depth)))
 
 
 def index_adaptive(
@@ -48,7 +47,7 @@ def index_bounded(
     With ``by``, each value of those columns gets a tree of its own; they must not be null.
     """
     check_depth(max_levels, name="max_levels")
-    tree = Octree.grow(points, capacity, max_levels, by, _checked_key(out_of_range))
+    tree = Octree.grow(_checked(points, out_of_range), capacity, max_levels, by)
     return _cell_first(tree.locate(points))
 
 
@@ -69,12 +68,12 @@ def index_bottom_up(
 
 
 def bounded_cell(max_levels: int) -> Column:
-    """The bounded index's cell, from the ``cell`` of a deeper top-down index of equal capacity."""
+    """The bounded index's cell, from that of a deeper top-down index of equal capacity."""
     return F.expr(f"left(cell, {max_levels})")
 
 
 def bottom_up_cell(max_levels: int) -> Column:
-    """The bottom-up index's cell, from the ``cell`` of a deeper top-down index of equal capacity."""
+    """The bottom-up index's cell, from that of a deeper top-down index of equal capacity."""
     cell = f"left(cell, {max_levels + 1})"
     return F.expr(f"if(length({cell}) = 1, '', {cell})")
 
@@ -95,22 +94,19 @@ def index_sampled(
     sampled_capacity = min(capacity, _SAMPLED_CAPACITY)
     sample = points.where(f"pmod(xxhash64({seed}L, id), {capacity}) < {sampled_capacity}")
     tree = Octree.grow(sample, sampled_capacity, max_levels)
-    return _cell_first(tree.locate(points, _checked_key("clamp")(tree.deepest_leaf)))
+    return _cell_first(tree.locate(_checked(points)))
 
 
-def _checked_key(out_of_range: OutOfRange) -> Callable[[int], Column]:
+def _checked(points: DataFrame, out_of_range: OutOfRange = "clamp") -> DataFrame:
+    """The points, with an error in place of ``x`` where the position cannot be used."""
     if out_of_range == "clamp":
         usable, complaint = has_finite_position(), "is null or not finite"
     elif out_of_range == "error":
         usable, complaint = in_unit_cube(), "is not in the unit cube"
     else:
         raise ValueError(f"out_of_range must be 'clamp' or 'error', got {out_of_range!r}")
-    return lambda depth: _or_raise(usable, cell_key(depth), complaint)
-
-
-def _or_raise(usable: Column, key: Column, complaint: str) -> Column:
     error = f"raise_error('the position ' || string(array(x, y, z)) || ' {complaint}')"
-    return F.when(usable, key).otherwise(F.expr(f"coalesce({error}, '')"))
+    return points.withColumn("x", F.when(usable, F.col("x")).otherwise(F.expr(error)))
 
 
 def _cell_first(index: DataFrame) -> DataFrame:

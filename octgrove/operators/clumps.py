@@ -54,7 +54,9 @@ def linked_groups(points: DataFrame, link: float | None = None) -> DataFrame:
     labels = connected_components(_grain_links(boxes, sites, link))
     groups = _with_component_totals(grains.selectExpr("group AS node", "n AS n_points"), labels)
     groups = materialize(
-        groups.selectExpr("node AS group", "first_node AS group_id", "all_points AS group_size", "n_points")
+        groups.selectExpr(
+            "node AS group", "first_node AS group_id", "all_points AS group_size", "n_points"
+        )
     )
     of_others = lookup(others, Sized(groups.where("n_points > 1"), shared.size), ["group"])
     return groups.selectExpr("group AS id", "group_id", "group_size").union(
@@ -115,7 +117,9 @@ def _with_component_totals(nodes: DataFrame, labels: Sized) -> DataFrame:
     totals = (
         labelled.where("component IS NOT NULL")
         .groupBy("component")
-        .agg(F.expr("min(node) AS first"), F.expr("count(*) AS n"), F.expr("sum(n_points) AS total"))
+        .agg(
+            F.expr("min(node) AS first"), F.expr("count(*) AS n"), F.expr("sum(n_points) AS total")
+        )
     )
     # A node without edges is its own component; as nulls they would all land in one task.
     keyed = labelled.withColumn("component", F.coalesce("component", "node"))

@@ -10,14 +10,14 @@ import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import check_depth, parent_key
 from octgrove.functions.coordinates import AXES, per_axis, widened
 from octgrove.functions.geometry import (
-    BOUND_COLUMNS,
     BOUNDS,
+    BOUND_COLUMNS,
     POINT,
     distance,
     enclosing_bounds,
@@ -29,7 +29,6 @@ from octgrove.kernels.gravity import MOMENTS, potential
 from octgrove.operators.counts import with_ancestors
 from octgrove.operators.octree import Octree
 from octgrove.operators.reshaping import union_levels
-from octgrove.operators.tiling import Tiling
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized, counted, materialize, measured, new_work_folder
 from octgrove.plans.concurrency import run_together
@@ -88,7 +87,9 @@ def _potential_by_tree(bodies: Sized, softening: float, tolerance: float) -> Dat
         return filed, _by_depth(_with_opening_distance(_nodes(filed), softening, tolerance))
 
     def targets() -> tuple[DataFrame, Sized]:
-        tiled = Tiling.of(bodies.rows, _TILE_BODIES, deepest).assign(bodies.rows)
+        located = Octree.tiling(bodies.rows, _TILE_BODIES).locate(bodies.rows, name="tile")
+        # Two tiles with the same hash would just be handled as one.
+        tiled = materialize(located.withColumn("tile", F.xxhash64("tile")))
         return tiled, counted(tiled.groupBy("tile").agg(*enclosing_bounds()))
 
     (filed, levels), (tiled, tiles) = run_together(spark, sources, targets)
@@ -133,7 +134,10 @@ def _nodes(filed: DataFrame) -> DataFrame:
             F.expr("any(cell = ancestor) AS is_leaf"),
             F.expr("sum(mass) AS mass"),
             *map(F.expr, per_axis("sum({0}) / sum(mass) AS {0}")),
-            *(F.expr(f"sum({a}{b}) - sum({a}) / sum(mass) * sum({b}) AS {a}{b}") for a, b in MOMENTS),
+            *(
+                F.expr(f"sum({a}{b}) - sum({a}) / sum(mass) * sum({b}) AS {a}{b}")
+                for a, b in MOMENTS
+            ),
             *enclosing_bounds(BOUNDS),
         )
         .select(
@@ -160,13 +164,18 @@ def _with_opening_distance(nodes: DataFrame, softening: float, tolerance: float)
         least_s = f"greatest(cbrt({v} * radius / {tolerance!r}D), radius, {softening!r}D)"
         return f"{v} * radius / {tolerance!r}D * sqrt(1 + {v} / pow({least_s}, 2))"
 
-    is_point_like = f"{softening**2!r}D * ({softening!r}D - radius) >= {need('2 * radius * radius')}"
+    need_inside = need("2 * radius * radius")
+    is_point_like = f"{softening**2!r}D * ({softening!r}D - radius) >= {need_inside}"
     unsoftened = f"sqrt(greatest(s * s - {softening**2!r}D, 0))"
     return (
         nodes.selectExpr("*", f"{need('abs(xx + yy + zz) / mass')} AS need")
         .selectExpr("*", "cbrt(need) + radius AS s")
-        .withColumn("s", F.expr("s - try_divide(s * s * (s - radius) - need, s * (3 * s - 2 * radius))"))
-        .selectExpr("*", f"if({is_point_like}, -1, greatest({unsoftened}, radius)) AS opening_distance")
+        .withColumn(
+            "s", F.expr("s - try_divide(s * s * (s - radius) - need, s * (3 * s - 2 * radius))")
+        )
+        .selectExpr(
+            "*", f"if({is_point_like}, -1, greatest({unsoftened}, radius)) AS opening_distance"
+        )
         .drop("need", "s", "radius")
     )
 

@@ -41,7 +41,7 @@ def preview(rows: DataFrame, n_rows: int = 5) -> DataFrame:
 
 
 def preview_cells(requests: DataFrame, index: DataFrame, n_rows: int = 5) -> DataFrame:
-    """For each request, the index rows with exactly its key and the lowest ids, in ``nth`` order."""
+    """For each request, the index rows with exactly its key and the lowest ids, by ``nth``."""
     asked = lookup(index, requests.select("cell").distinct(), ["cell"], "left_semi")
     first = lowest_per_group(asked, ["cell"], "id", n_rows)
     stored_columns = [name for name in index.columns if name != "cell"]

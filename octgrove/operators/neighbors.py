@@ -13,7 +13,7 @@ from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.functions.geometry import BOUNDS, POINT, enclosing_bounds, gap, span
 from octgrove.kernels.arrays import matrix
 from octgrove.kernels.nearest import NearestIndex
-from octgrove.operators.tiling import Tiling
+from octgrove.operators.octree import Octree
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized, counted, materialize, measured
 from octgrove.plans.concurrency import run_together
@@ -94,21 +94,24 @@ def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     points, n_points = counted(points)
     partitions = limits.partitions_for(spark, k * n_points)
     tile_rows = min(limits.group_rows(spark), max(_SMALLEST_TILE, n_points // (8 * partitions)))
-    tiling = Tiling.of(points, tile_rows)
-    tiled = tiling.assign(points)
+    tiling = Octree.tiling(points, tile_rows)
+    tiled = tiling.locate(points, name="tile")
 
     def search_at_home() -> DataFrame:
-        unbounded = tiling.assign(queries.selectExpr("id", *AXES, "double('inf') AS reach"))
+        unbounded = queries.selectExpr("id", *AXES, "double('inf') AS reach")
+        unbounded = tiling.locate(unbounded, name="tile")
         found = _search_tiles(unbounded, HotKeys.find(unbounded, ["tile"]), tiled, k, partitions)
         reach = F.expr(f"coalesce(get(neighbors, {k - 1}).distance, double('inf'))")
-        return materialize(found.withColumn("reach", reach).withColumn("is_settled", _stays_in_tile()))
+        return materialize(
+            found.withColumn("reach", reach).withColumn("is_settled", _stays_in_tile())
+        )
 
     def describe_tiles() -> Sized:
         return counted(tiled.groupBy("tile").agg(F.expr("count(*) AS n"), *enclosing_bounds()))
 
     at_home, tiles = run_together(spark, search_at_home, describe_tiles)
     unsettled = at_home.where("NOT is_settled")
-    visits = counted(_tiles_in_reach(unsettled, tiles, tiling.tree.deepest_leaf, k))
+    visits = counted(_tiles_in_reach(unsettled, tiles, tiling.deepest_leaf, k))
     merged = (
         _search_tiles(visits.rows, HotKeys.find(visits, ["tile"]), tiled, k, partitions)
         .where("size(neighbors) > 0")
@@ -166,7 +169,9 @@ def _search_tiles(
     neighbor = StructType([StructField("distance", DoubleType()), *reported])
     schema = StructType([*queries.schema, StructField("neighbors", ArrayType(neighbor))])
     search = partial(_search_tile, k, queries.columns, reported.names)
-    return map_cogroups(asking, offering, ["tile", "_salt"], search, schema.toNullable(), partitions)
+    return map_cogroups(
+        asking, offering, ["tile", "_salt"], search, schema.toNullable(), partitions
+    )
 
 
 def _search_tile(

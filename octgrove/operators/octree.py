@@ -5,16 +5,16 @@ cells are found from counts alone, so growing a tree never shuffles the points.
 its first cell that is not split.
 """
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import cell_key, level_bound
+from octgrove.functions.cells import MAX_DEPTH, level_bound
+from octgrove.functions.paths import HASH_DIGITS, TextPaths, paths_to
 from octgrove.operators.splits import Splits
-from octgrove.plans.checkpoints import Sized, measured
+from octgrove.plans.checkpoints import Sized, counted, measured
 from octgrove.plans.joins import fits_broadcast, lookup
 
 DEFAULT_CAPACITY = 1000
@@ -24,6 +24,7 @@ DEFAULT_LEVELS = 10
 _FIRST_PASS_DEPTH = 6
 # Counting this many cells costs less than one more pass does.
 _CHEAP_COUNTS = 100_000
+_FEWEST_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -48,28 +49,38 @@ class Octree:
         capacity: int = DEFAULT_CAPACITY,
         max_depth: int = DEFAULT_LEVELS,
         by: Sequence[str] = (),
-        key: Callable[[int], Column] = cell_key,
     ) -> "Octree":
-        """Grow the tree over points; ``key(depth)`` gives their keys.
+        """Grow the tree over points.
 
-        Each pass scans the points and settles several levels: it counts the cells at the lowest
-        of them and sums those counts upward. Later passes count only within cells that are
-        still full, so a pile deepens the tree without making the rest of the cloud pay.
+        Each pass settles several levels: it counts the cells at the lowest of them and sums those
+        counts upward. Later passes count only within cells that are still full, so a pile deepens
+        the tree without making the rest of the cloud pay. Once most points are settled, the
+        others are counted by their whole key, and the points need not be read again.
         """
         check_capacity(capacity)
-        tree, full, top, bottom = None, None, 0, _FIRST_PASS_DEPTH
-        for passes_done in itertools.count(1):
+        tree, full, whole_keys, top, bottom = None, None, None, 0, _FIRST_PASS_DEPTH
+        while True:
             # A single level is not worth a pass of its own.
             bottom = max_depth if bottom + 1 >= max_depth else bottom
-            counts = _count_within(points.select(*by, key(bottom).alias("cell")), full, top)
+            counts = _count_cells(whole_keys or points, by, bottom, full, top)
             found, n_full, points_left = cls._settle(counts, capacity, max_depth, by, top, bottom)
             tree = tree._deepened(found) if tree else found
             if bottom == max_depth or not n_full:
                 return tree
-            children = found._children().where(f"length(cell) = {bottom} AND NOT is_leaf")
-            full = Sized(children.select(*by, F.col("cell").alias("_full_cell")), n_full)
-            step = max(_affordable_levels(tree.n_points, points_left, n_full), 3 * passes_done)
-            top, bottom = bottom, bottom + step
+            top = bottom
+            full = Sized(found._children().where(f"length(cell) = {top} AND NOT is_leaf"), n_full)
+            bottom = top + _affordable_levels(tree.n_points, points_left, n_full)
+            if bottom + 1 < max_depth and 2 * points_left <= tree.n_points:
+                whole_keys = whole_keys or counted(_count_cells(points, by, max_depth, full, top))
+                bottom = top + _affordable_levels(tree.n_points, whole_keys.size, n_full)
+
+    @classmethod
+    def tiling(cls, points: DataFrame, tile_rows: int) -> "Octree":
+        """A tree none of whose leaves has more than ``tile_rows``, for work done in memory.
+
+        Below the deepest cell it divides by a hash of ``id``, which must be unique.
+        """
+        return cls.grow(points, tile_rows, MAX_DEPTH + HASH_DIGITS)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, capacity: int, max_depth: int) -> "Octree":
@@ -164,23 +175,39 @@ def check_capacity(capacity: int) -> None:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
 
 
-def _count_within(keyed: DataFrame, full: Sized | None, depth: int) -> DataFrame:
-    """Count the rows per key, leaving out those that are not under one of the ``full`` cells."""
+def _count_cells(
+    source: DataFrame | Sized, by: Sequence[str], depth: int, full: Sized | None, full_depth: int
+) -> DataFrame:
+    """``*by, cell, n_points`` at one depth, under the ``full`` cells only if those are given.
+
+    The source is either points, or sized counts of the same form at a greater depth.
+    """
+    if isinstance(source, Sized):
+        paths, rows = TextPaths(depth), source.rows
+        rows = rows.selectExpr(*by, f"{paths.prefix('cell', str(depth))} AS path", "n_points")
+    else:
+        paths = paths_to(depth)
+        rows = source.select(*by, paths.of_position().alias("path"), F.expr("1L AS n_points"))
 
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keyed.columns).agg(F.expr("count(*) AS n_points"))
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "path").agg(F.expr("sum(n_points) AS n_points"))
 
-    def within(rows: DataFrame) -> DataFrame:
-        tagged = rows.withColumn("_full_cell", F.expr(f"substring(cell, 1, {depth})"))
-        return lookup(tagged, full, full.rows.columns).drop("_full_cell")
+    def under_full(rows: DataFrame) -> DataFrame:
+        wanted = full.rows.selectExpr(*by, f"{paths.of_key('cell')} AS ancestor")
+        tagged = rows.selectExpr("*", f"{paths.prefix('path', str(full_depth))} AS ancestor")
+        return lookup(tagged, Sized(wanted, full.size), wanted.columns)
 
     if full is None:
-        return count(keyed)
-    # A filter that needs a shuffle is cheaper on the counts than on the rows.
-    return count(within(keyed)) if fits_broadcast(full) else within(count(keyed))
+        counts = total(rows)
+    else:
+        # A filter that needs a shuffle is cheaper on the counts than on the rows.
+        counts = total(under_full(rows)) if fits_broadcast(full) else under_full(total(rows))
+    return counts.selectExpr(*by, f"{paths.to_key('path')} AS cell", "n_points")
 
 
-def _affordable_levels(n_points: int, points_left: int, n_full: int) -> int | float:
-    """How far below the full cells a pass can count and yield an eighth as many counts as points."""
+def _affordable_levels(n_points: int, rows_left: int, n_full: int) -> int | float:
+    """How far below the full cells a pass can go, at no more than a count per eight points."""
     budget = max(n_points // 8, _CHEAP_COUNTS)
-    return float("inf") if points_left <= budget else level_bound(budget // n_full) - 1
+    if rows_left <= budget:
+        return float("inf")
+    return max(level_bound(budget // n_full) - 1, _FEWEST_LEVELS)

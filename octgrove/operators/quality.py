@@ -26,7 +26,9 @@ def validate_points(reports: DataFrame, depth: int = DEFAULT_LEVELS) -> DataFram
     inside = on_all_axes("float({0}) >= 0 AND float({0}) < 1")
     same_cell = on_all_axes(f"floor({{0}} * {2**depth}D) = floor(float({{0}}) * {2**depth}D)")
     remark = F.when(~inside, "outside").when(~same_cell, "cell_shift").otherwise("ok")
-    checked = reports.select("seq", "id", stored_point_fault().alias("fault"), remark.alias("remark"))
+    checked = reports.select(
+        "seq", "id", stored_point_fault().alias("fault"), remark.alias("remark")
+    )
     distinct = checked.groupBy(*checked.columns).agg(F.expr("count(*) AS n_copies"))
     # Joining on seq rather than id keeps an id with very many reports from skewing the join.
     newest = checked.where("fault IS NULL").groupBy("id").agg(F.max("seq").alias("seq"))
@@ -43,7 +45,11 @@ def coincident_points(points: DataFrame, capacity: int = DEFAULT_CAPACITY) -> Da
         .groupBy(*AXES, "id")
         .count()
         .groupBy(*AXES)
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(id) AS n_ids"), F.expr("min(id) AS min_id"))
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("count(id) AS n_ids"),
+            F.expr("min(id) AS min_id"),
+        )
         .where("n_rows > 1")
         .selectExpr("*", f"n_rows > {capacity} AS is_unsplittable")
     )

@@ -56,7 +56,9 @@ class BoxGrid:
             last = f"ceil(least({axis}_max, 1) * {scale}) - 1"
             filed = filed.selectExpr("*", f"explode(sequence({first}, {last})) AS _{index}")
         corner = [f"shiftleft(_{index}, {_FINEST} - _box_depth)" for index in GRID_AXES]
-        filed = filed.select(*boxes.columns, "_box_depth", grid_code(_FINEST, corner).alias("_code"))
+        filed = filed.select(
+            *boxes.columns, "_box_depth", grid_code(_FINEST, corner).alias("_code")
+        )
         entries, seen = measured(
             filed.withColumn("_code", ancestor_code("_code", f"{_FINEST} - _box_depth")),
             size="count(*)",

@@ -8,7 +8,7 @@ chains, and each chain is a route.
 
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +17,14 @@ from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.operators.tracks import with_earlier_samples
 from octgrove.plans.checkpoints import Sized, counted, materialize
 from octgrove.plans.components import connected_components
+from octgrove.plans.groups import map_whole_groups
 from octgrove.plans.joins import lookup
 from octgrove.plans.sequences import Sequences
 
 # A gate packs the codes of both its cells into one number.
 _CODE_BITS = 32
 _DEEPEST = 7
+_WAYPOINT = ("route_id", "waypoint_no", "gate", "previous_gate")
 
 
 class Routes(NamedTuple):
@@ -118,29 +120,25 @@ def _links(turns: DataFrame, min_tracks: int) -> DataFrame:
 
 def _ordered_gates(links: DataFrame) -> Sized:
     """``route_id, waypoint_no, gate, previous_gate``. The grid bounds the length of a chain."""
-    chains = connected_components(links.selectExpr("previous_gate AS a", "gate AS b", "gate AS place"))
-    return counted(
-        links.join(chains.rows.toDF("gate", "chain"), "gate")
-        .groupBy("chain")
-        .applyInPandas(_walk, "route_id long, waypoint_no int, gate long, previous_gate long")
-    )
-
-
-def _walk(chain: pd.DataFrame) -> pd.DataFrame:
-    """Number a chain's gates from its start; a closed loop starts at its lowest gate."""
-    following = dict(zip(chain["previous_gate"], chain["gate"]))
-    preceding = dict(zip(chain["gate"], chain["previous_gate"]))
-    gates = [min(following.keys() - preceding.keys() or following)]
-    while following.get(gates[-1], gates[0]) != gates[0]:
-        gates.append(following[gates[-1]])
-    return pd.DataFrame(
-        {
-            "route_id": gates[0],
-            "waypoint_no": range(1, len(gates) + 1),
-            "gate": gates,
-            "previous_gate": pd.array([preceding.get(gate) for gate in gates], dtype="Int64"),
-        }
+    chains = connected_components(
+        links.selectExpr("previous_gate AS a", "gate AS b", "gate AS place")
     )
+    chained = links.join(chains.rows.toDF("gate", "chain"), "gate")
+    schema = ", ".join(f"{name} long" for name in _WAYPOINT)
+    return counted(map_whole_groups(chained, ["chain"], _walk, schema))
+
+
+def _walk(links: pa.Table) -> pa.Table:
+    """Number each chain's gates from its start; a closed loop starts at its lowest gate."""
+    preceding = dict(zip(links["gate"].to_pylist(), links["previous_gate"].to_pylist()))
+    following = {before: gate for gate, before in preceding.items()}
+    waypoints = {}
+    for start in sorted(following, key=lambda gate: (gate in preceding, gate)):
+        gate, number = start, 1
+        while gate is not None and gate not in waypoints:
+            waypoints[gate] = (start, number, gate, preceding.get(gate))
+            gate, number = following.get(gate), number + 1
+    return pa.table(list(zip(*waypoints.values())), names=_WAYPOINT)
 
 
 def _entered(gate: str) -> str:

@@ -49,7 +49,11 @@ def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
         sample = "struct(t, x, y, z)"
         stretches = counted(
             rows.groupBy(*_STRETCH)
-            .agg(F.expr(f"min({sample}) AS first"), F.expr(f"max({sample}) AS last"), F.expr("count(*) AS n"))
+            .agg(
+                F.expr(f"min({sample}) AS first"),
+                F.expr(f"max({sample}) AS last"),
+                F.expr("count(*) AS n"),
+            )
             .where(f"n > {limit}")
         )
         finished.append(lookup(rows, stretches, _STRETCH, "left_anti"))
@@ -63,7 +67,7 @@ def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
         )
         judged = lookup(rows, cuts, _STRETCH)
         finished.append(judged.where("cut IS NULL AND t IN (start, end)").select(*rows.columns))
-        halves = "CASE WHEN t < cut THEN array(start) WHEN t > cut THEN array(cut) ELSE array(start, cut) END"
+        halves = "if(t = cut, array(start, cut), array(if(t < cut, start, cut)))"
         cut = judged.where("cut IS NOT NULL").withColumn("stretch", F.expr(f"explode({halves})"))
         rows = materialize(cut.select(*rows.columns))
 
@@ -78,4 +82,6 @@ def _simplify_stretches(tolerance: float, rows: pa.Table) -> pa.Table:
     ids, stretches = (rows[name].to_numpy() for name in _STRETCH)
     is_border = np.r_[True, (ids[1:] != ids[:-1]) | (stretches[1:] != stretches[:-1]), True]
     times = rows["sampled_at"].cast(pa.int64()).to_numpy()
-    return rows.filter(select_samples(times, matrix(rows), is_border[:-1] | is_border[1:], tolerance))
+    return rows.filter(
+        select_samples(times, matrix(rows), is_border[:-1] | is_border[1:], tolerance)
+    )

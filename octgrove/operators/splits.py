@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import cell_key
+from octgrove.functions.paths import Paths, TextPaths, paths_to
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized
 from octgrove.plans.joins import HotKeys, fits_broadcast
@@ -13,7 +13,7 @@ from octgrove.plans.joins import HotKeys, fits_broadcast
 
 @dataclass(frozen=True)
 class Splits:
-    """Rows ``*by, cell, n_points``. A cell's parent is among them and has at least as many points."""
+    """Rows ``*by, cell, n_points``. A cell's parent is among them and has no fewer points."""
 
     cells: Sized
     deepest_leaf: int
@@ -26,27 +26,32 @@ class Splits:
         cells fit a broadcast. Beyond that, the top of the tree is broadcast to sort the rows
         into subtrees of bounded population, and one shuffle finishes the search.
         """
-        keyed = rows.withColumn("_key", cell_key(self.deepest_leaf) if key is None else key)
-        if fits_broadcast(self.cells):
-            found = self._bisect(keyed, self.cells.rows)
+        is_small = fits_broadcast(self.cells)
+        paths = (paths_to if is_small and key is None else TextPaths)(self.deepest_leaf)
+        keyed = rows.withColumn("_key", paths.of_position() if key is None else key)
+        if is_small:
+            found = self._bisect(keyed, self.cells.rows, paths)
         else:
-            found = self._sweep_subtrees(keyed)
-        return found.withColumn(name, F.expr("left(_key, _depth)")).drop("_key", "_depth")
+            found = self._sweep_subtrees(keyed, paths)
+        leaf = F.expr(paths.to_key(paths.prefix("_key", "_depth")))
+        return found.withColumn(name, leaf).drop("_key", "_depth")
 
-    def _bisect(self, keyed: DataFrame, few_cells: DataFrame) -> DataFrame:
+    def _bisect(self, keyed: DataFrame, few_cells: DataFrame, paths: Paths) -> DataFrame:
         """Count each key's split prefixes in ``_depth``. All steps probe the same broadcast."""
-        known = F.broadcast(few_cells.selectExpr(*self.by, "cell AS _prefix", "true AS _is_split"))
+        prefixes = f"{paths.of_key('cell')} AS _prefix"
+        known = F.broadcast(few_cells.selectExpr(*self.by, prefixes, "true AS _is_split"))
         found = keyed.selectExpr("*", "0 AS _depth")
         columns = [f"`{name}`" for name in keyed.columns]
         for bit in reversed(range(self.deepest_leaf.bit_length())):
+            probe = paths.prefix("_key", f"_depth + {2**bit - 1}")
             found = (
-                found.selectExpr("*", f"substring(_key, 1, _depth + {2**bit - 1}) AS _prefix")
+                found.selectExpr("*", f"{probe} AS _prefix")
                 .join(known, [*self.by, "_prefix"], "left")
                 .selectExpr(*columns, f"_depth + nvl2(_is_split, {2**bit}, 0) AS _depth")
             )
         return found
 
-    def _sweep_subtrees(self, keyed: DataFrame) -> DataFrame:
+    def _sweep_subtrees(self, keyed: DataFrame, paths: TextPaths) -> DataFrame:
         """Count the split prefixes by sorting rows among the starts and ends of the split cells.
 
         A cell's keys sort after the cell itself and before the cell plus ``8``, so the cells
@@ -56,8 +61,8 @@ class Splits:
         top = self.cells.rows.where(f"n_points > {threshold}")
         below = self.cells.rows.where(f"n_points <= {threshold}")
         subtree = "left(_key, _depth) AS _subtree"
-        rows = self._bisect(keyed, top).selectExpr("*", subtree)
-        borders = self._bisect(below.selectExpr(*self.by, "cell AS _key"), top).selectExpr(
+        rows = self._bisect(keyed, top, paths).selectExpr("*", subtree)
+        borders = self._bisect(below.withColumnRenamed("cell", "_key"), top, paths).selectExpr(
             *self.by, subtree, "stack(2, _key, 1, _key || '8', -1) AS (_key, _step)"
         )
 

@@ -62,7 +62,9 @@ def _dual_cells(tree: Octree) -> DataFrame:
     lattice, beside, inside, centre = [], [], [], []
     for bit, (index, axis) in enumerate(zip(GRID_AXES, AXES)):
         is_upper = f"getbit(corner, {bit})"
-        lattice.append(f"bigint(if({is_upper} = 1, {axis}_high, {axis}_low) * {n_cells}) AS v{index}")
+        lattice.append(
+            f"bigint(if({is_upper} = 1, {axis}_high, {axis}_low) * {n_cells}) AS v{index}"
+        )
         beside.append(f"v{index} - 1 + {is_upper} AS {index}")
         inside.append(f"least(greatest({index}, 0), {n_cells - 1})")
         centre.append(

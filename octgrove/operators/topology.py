@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import GRID_AXES, grid_key, grid_position_of_key, parent_key
+from octgrove.functions.cells import GRID_AXES, grid_key, grid_position_of_key
 from octgrove.functions.coordinates import per_axis
 from octgrove.functions.geometry import BOUNDS, enclosing_bounds
 from octgrove.operators.counts import cell_counts, with_ancestors
@@ -58,10 +58,14 @@ def leaf_neighbors(tree: Octree) -> DataFrame:
         )
         .where(_in_grid("depth"))
     )
-    touching = tree.locate(around, _key_at_depth(tree.deepest_leaf)).select("origin", "cell", "n_axes")
+    touching = tree.locate(around, _key_at_depth(tree.deepest_leaf)).select(
+        "origin", "cell", "n_axes"
+    )
     return (
         lookup(touching, leaves, ["cell"], "left_semi")
-        .groupBy(F.expr("least(origin, cell) AS cell_a"), F.expr("greatest(origin, cell) AS cell_b"))
+        .groupBy(
+            F.expr("least(origin, cell) AS cell_a"), F.expr("greatest(origin, cell) AS cell_b")
+        )
         .agg(F.expr("elt(min(n_axes), 'face', 'edge', 'corner') AS contact"))
     )
 

@@ -53,7 +53,9 @@ def similar_tracks(
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
     kept = counted(kept_samples(samples))
     depth = level_bound(kept.size) if depth is None else depth
-    shared = _ranked_shared_cells(counted(kept.rows.select("id", cell_code(depth).alias("code")).distinct()))
+    shared = _ranked_shared_cells(
+        counted(kept.rows.select("id", cell_code(depth).alias("code")).distinct())
+    )
     cells = Sized(shared.rows.select("id", "code"), shared.size)
 
     asked = block_join(_candidates(shared, min_similarity), cells, ["id"]).selectExpr(
@@ -114,7 +116,9 @@ def _candidates(shared: Sized, min_similarity: float) -> Sized:
     return counted(
         block_join(as_smaller, as_larger, ["code"])
         .where(f"(a.size, a.id) < (b.size, b.id) AND a.size >= {threshold} * b.size - {_SLACK}D")
-        .groupBy("a.id", "a.size", F.expr("b.id AS larger"), F.expr("a.size + b.size AS both_sizes"))
+        .groupBy(
+            "a.id", "a.size", F.expr("b.id AS larger"), F.expr("a.size + b.size AS both_sizes")
+        )
         .count()
         .where(f"count >= {matches('size')}")
         .select("id", "larger", "both_sizes")

@@ -100,7 +100,7 @@ def cell_visits(tracks: Sequences, depth: int = 4) -> DataFrame:
 
 
 def cell_crossings(tracks: Sequences, depth: int = 3) -> DataFrame:
-    """``id, sampled_at, from_cell, to_cell`` for each sample in another cell than the one before."""
+    """``id, sampled_at, from_cell, to_cell`` for each sample that has changed cell."""
     return (
         _with_cells(tracks, depth)
         .rows()

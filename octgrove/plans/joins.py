@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import Sized, counted
+from octgrove.plans.checkpoints import Sized, counted, measured
 
 # Rows that a key at the threshold of being hot contributes to the estimate of its size.
 _ROWS_PER_ESTIMATE = 100
@@ -21,6 +21,7 @@ class HotKeys:
 
     on: list[str]
     salt_counts: Sized
+    estimated_rows: int
 
     @classmethod
     def find(
@@ -36,14 +37,15 @@ class HotKeys:
         spark = rows.sparkSession
         group_rows = group_rows or limits.group_rows(spark)
         if size <= group_rows:
-            return cls(list(on), Sized(rows.select(*on).limit(0), 0))
+            return cls(list(on), Sized(rows.select(*on).limit(0), 0), 0)
         rate = min(1.0, _ROWS_PER_ESTIMATE / group_rows)
         n_salts = F.expr(f"int(ceil(count(*) / {rate * group_rows}D)) AS _n_salts")
         sizes = rows.select(*on).sample(rate, seed=0).groupBy(*on).agg(n_salts)
-        hot = counted(sizes.where("_n_salts > 1"))
-        if hot.size > limits.broadcast_rows(spark):
-            hot = counted(hot.rows.orderBy(F.desc("_n_salts")).limit(limits.broadcast_rows(spark)))
-        return cls(list(on), hot)
+        hot, seen = measured(sizes.where("_n_salts > 1"), size="count(*)", salts="sum(_n_salts)")
+        listed = Sized(hot, seen["size"])
+        if not fits_broadcast(listed):
+            listed = counted(hot.orderBy(F.desc("_n_salts")).limit(limits.broadcast_rows(spark)))
+        return cls(list(on), listed, (seen["salts"] or 0) * group_rows)
 
     def __bool__(self) -> bool:
         return self.salt_counts.size > 0

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.joins import HotKeys, lookup
+from octgrove.plans.limits import partitions_for
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Groups of rows, keyed by ``by``, each in a strict ``order``.
+    """Groups of rows, keyed by the columns of ``hot``, each in a strict ``order``.
 
     The ``short`` groups are shuffled once and go through plain windows. The ``long`` ones, if
     there are any, are cut into pieces, which are handled in parallel and then joined up through
@@ -21,21 +22,21 @@ class Sequences:
 
     short: DataFrame
     long: DataFrame | None
-    by: Sequence[str]
+    hot: HotKeys
     order: Sequence[str]
     piece: Column
 
     @classmethod
     def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str], piece: Column) -> "Sequences":
-        """Group rows by the columns of ``hot``, whose keys are the long groups."""
+        """Group rows, taking the hot keys as the long groups."""
         short, long = hot.split(rows) if hot else (rows, None)
-        return cls(short.repartition(*hot.on), long, hot.on, order, piece)
+        return cls(short.repartition(*hot.on), long, hot, order, piece)
 
     def rows(self) -> DataFrame:
         return self.short if self.long is None else self.short.unionByName(self.long)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Sequences":
-        """Apply a step that treats each group by itself and keeps ``by`` and ``order``."""
+        """Apply a step that treats each group by itself and keeps its key and order."""
         return self._map(step, step)
 
     def with_earlier(self, value: Column, names: Sequence[str]) -> "Sequences":
@@ -67,8 +68,8 @@ class Sequences:
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
         def in_pieces(long: DataFrame) -> DataFrame:
-            pieces, on = self._cut(long), [*self.by, "_piece"]
-            across = Window.partitionBy(*self.by).orderBy("_piece")
+            pieces, on = self._cut(long), [*self.hot.on, "_piece"]
+            across = Window.partitionBy(*self.hot.on).orderBy("_piece")
             offsets = (
                 pieces.groupBy(*on)
                 .agg(F.sum(value).alias("_total"))
@@ -89,7 +90,8 @@ class Sequences:
         return replace(self, short=on_short(self.short), long=long)
 
     def _cut(self, long: DataFrame) -> DataFrame:
-        return long.withColumn("_piece", self.piece)
+        partitions = partitions_for(long.sparkSession, self.hot.estimated_rows)
+        return long.withColumn("_piece", self.piece).repartition(partitions, "_piece", *self.hot.on)
 
     def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*within, *self.by).orderBy(*self.order)
+        return Window.partitionBy(*within, *self.hot.on).orderBy(*self.order)

@@ -12,7 +12,9 @@ def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up ``statistic`` of every Arrow batch, first in each task and then by a shuffle."""
-    partial_sums = rows.mapInArrow(partial(_partition_sum, statistic, shape), "slot long, value double")
+    partial_sums = rows.mapInArrow(
+        partial(_partition_sum, statistic, shape), "slot long, value double"
+    )
     total = np.zeros(shape)
     for slot, value in partial_sums.groupBy("slot").sum("value").collect():
         total.flat[slot] = value

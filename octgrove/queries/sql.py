@@ -9,7 +9,8 @@ BOX_COVERS = " AND ".join(
 )
 
 CLOUD = f"(SELECT * FROM particles WHERE {IN_CUBE})"
-BODIES = f"(SELECT * FROM {CLOUD} JOIN particle_traits USING (id) WHERE isfinite(mass) AND mass > 0)"
+BODIES = f"""(
+    SELECT * FROM {CLOUD} JOIN particle_traits USING (id) WHERE isfinite(mass) AND mass > 0)"""
 RAW_CLOUD = f"(SELECT * FROM raw_points WHERE {IN_CUBE})"
 
 NEWEST_REPORTS = f"""(
@@ -34,9 +35,9 @@ def level_bound(rows: str) -> str:
 
 def key(depth: int | str, table: str = "") -> str:
     """The key of a position, digit by digit, with coordinates clamped into [0, 1)."""
+    clamped = [f"least(greatest({table}{axis}::DOUBLE, 0), 1 - 1e-12)" for axis in "xyz"]
     bits = " + ".join(
-        f"{2**n} * (floor(least(greatest({table}{axis}::DOUBLE, 0), 1 - 1e-12) * 2 ** d)::BIGINT % 2)"
-        for n, axis in enumerate("xyz")
+        f"{2**n} * (floor({value} * 2 ** d)::BIGINT % 2)" for n, value in enumerate(clamped)
     )
     return f"array_to_string([{bits} FOR d IN range(1, {depth} + 1)], '')"
 

@@ -166,7 +166,7 @@ APPLY_PARTICLE_CHANGES_SQL = f"SELECT * FROM {sql.CHANGED_PARTICLES}"
 
 
 def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the particles' index, update it for the feed, and list the entries that changed cell."""
+    """Store the particles' index, update it for the feed, and list what changed cell."""
     store = _new_store(spark)
     accepted, ignored = screen(read_dataset(spark, data_dir, "particle_changes"), change_fault())
     moves, *_ = run_together(

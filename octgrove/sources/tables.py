@@ -196,7 +196,9 @@ def publish(
     rows: DataFrame, location: str, key: tuple[str, ...] = (), folder: str | None = None
 ) -> DataFrame:
     """Replace the table at a location with these rows, and return them as read back."""
-    table = Table(rows.sparkSession, location, Layout(rows.schema.toNullable().toDDL(), key, folder))
+    table = Table(
+        rows.sparkSession, location, Layout(rows.schema.toNullable().toDDL(), key, folder)
+    )
     table.overwrite(rows)
     return table.read()
 

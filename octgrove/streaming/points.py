@@ -1,7 +1,6 @@
 """Streams of position reports and of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from octgrove.functions.cells import ancestor_code, cell_code, key_of_code
 from octgrove.functions.coordinates import in_unit_cube, stored_point_fault
@@ -68,7 +67,9 @@ class IndexUpkeep(StreamJob):
         accepted, ignored = screen(batch, change_fault())
         moves, _ = run_together(
             self.spark,
-            lambda: counted(_newer_than(self.applied, newest_changes(accepted), "changed_at, change_id")),
+            lambda: counted(
+                _newer_than(self.applied, newest_changes(accepted), "changed_at, change_id")
+            ),
             lambda: append_once(self.quarantine, ignored, batch_id),
         )
         # The index goes first: until the changes are noted as applied, a retry repeats them.

@@ -20,7 +20,9 @@ def replay(
     """
     folder = Folder(job.spark, new_work_folder(job.spark))
     delivery = _by_time(rows, arrival, n_deliveries) if arrival else _by_hash(rows, n_deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path("waiting"))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
+        folder.path("waiting")
+    )
     folder.make("inbox")
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for number in range(n_deliveries):

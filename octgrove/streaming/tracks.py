@@ -16,7 +16,12 @@ from octgrove.functions.coordinates import AXES, in_unit_cube, per_axis
 from octgrove.functions.geometry import BOUND_COLUMNS
 from octgrove.functions.times import as_instant, clock_floor, epoch_seconds
 from octgrove.operators.regions import BoxGrid
-from octgrove.operators.tracks import assemble_tracks, cell_crossings, is_usable_sample, period_and_count
+from octgrove.operators.tracks import (
+    assemble_tracks,
+    cell_crossings,
+    is_usable_sample,
+    period_and_count,
+)
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.concurrency import run_together
 from octgrove.sources.datasets import SCHEMAS
@@ -65,9 +70,13 @@ class WindowOccupancy(StreamJob):
         patience = f"INTERVAL {self.patience_minutes} MINUTES"
         delay = f"{60 * self.patience_minutes + 1} seconds"
         late = (
-            stream.withColumns({"taken": as_instant("sampled_at"), "came": as_instant("arrived_at")})
+            stream.withColumns(
+                {"taken": as_instant("sampled_at"), "came": as_instant("arrived_at")}
+            )
             .withWatermark("came", delay)
-            .where(f"unix_micros(came) - unix_micros(taken) > {60_000_000 * self.patience_minutes}L")
+            .where(
+                f"unix_micros(came) - unix_micros(taken) > {60_000_000 * self.patience_minutes}L"
+            )
             .select(*stream.columns)
         )
         used = (
@@ -90,7 +99,10 @@ class WindowOccupancy(StreamJob):
         counts = (
             samples.union(visitors.selectExpr("window", "window_start", "cell", "false"))
             .groupBy("window", "window_start", "cell")
-            .agg(F.expr("count_if(is_sample) AS n_samples"), F.expr("count_if(NOT is_sample) AS n_particles"))
+            .agg(
+                F.expr("count_if(is_sample) AS n_samples"),
+                F.expr("count_if(NOT is_sample) AS n_particles"),
+            )
         )
         return counts.drop("window").unionByName(late, allowMissingColumns=True)
 
@@ -160,7 +172,9 @@ class CellCrossings(_InTimeOrder):
 
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
         continued = self.last_seen.read().unionByName(samples)
-        append_once(self.crossings, cell_crossings(assemble_tracks(continued), self.depth), batch_id)
+        append_once(
+            self.crossings, cell_crossings(assemble_tracks(continued), self.depth), batch_id
+        )
         if complete_until is not None and lacks_batch(self.last_seen, batch_id):
             latest = F.expr("max(struct(sampled_at, -x AS x, -y AS y, -z AS z)) AS latest")
             last_seen = continued.groupBy("id").agg(latest)
@@ -183,7 +197,9 @@ class BoxVisits(_InTimeOrder):
         patience_minutes: int = DEFAULT_PATIENCE_MINUTES,
     ):
         super().__init__(spark, location, patience_minutes)
-        self.boxes, self.gap_seconds = BoxGrid.of(boxes.select("box_id", *BOUND_COLUMNS)), gap_seconds
+        self.boxes, self.gap_seconds = BoxGrid.of(
+            boxes.select("box_id", *BOUND_COLUMNS)
+        ), gap_seconds
         self.stays = self._table("stays", _STAYS)
         self.open_stays = self._table("open_stays", _STAYS)
 

@@ -22,7 +22,15 @@ ODD_COORDINATES = [
 ]
 ODD_KEYS = ["", "7", "07", "007", " 07", "7a", "8", "０７", "7\n", "😀", "7" * 30, "7" * 31]
 ODD_LINES = [
-    *(None, "", " \t", "# note", "ID,x,Y,z\r", " id , x,y,z", "\N{ZERO WIDTH NO-BREAK SPACE}1,2,3,4"),
+    *(
+        None,
+        "",
+        " \t",
+        "# note",
+        "ID,x,Y,z\r",
+        " id , x,y,z",
+        "\N{ZERO WIDTH NO-BREAK SPACE}1,2,3,4",
+    ),
     *("1,2,3", "1,2,3,4,", "1;2;3;4", ",,,", "1.0,2,3,4", "７,1,2,3", "1,2\r3,4,5"),
     *(f"{2**63},1,2,3", f"{-(2**63)},1,2,3", "+0000000000000000000000007,.5,5.,-1e-2"),
     *("1,1d,2,3", "1,NaN,2,3", "1,1e999,2,3", "1,0x1p3,2,3", '1,"2",3,4', "1,.,2,3", "1,1e,2,3"),
@@ -70,7 +78,9 @@ def wandering_samples(n_tracks: int = 12, seed: int = 0) -> list[tuple]:
             rows.append((track, time, *position, time + timedelta(seconds=delay)))
     for track, time, x, y, z, arrival in rng.sample(rows, 30):
         later = arrival + timedelta(seconds=rng.choice([0, 200]))
-        rows.append((track, rng.choice([time, time, None]), rng.choice([x, x / 2, nan]), y, z, later))
+        rows.append(
+            (track, rng.choice([time, time, None]), rng.choice([x, x / 2, nan]), y, z, later)
+        )
     return rows
 
 
@@ -84,11 +94,19 @@ def odd_tables() -> dict[str, list[tuple]]:
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-5000, 5000), len(positions) - 2)]
     huge = [(1e300, 0.5, 0.5), (0.5, -1e300, 0.5)]
     reports = [
-        (rng.choice([None, 7, 7, 7, rng.choice(ids), rng.choice(ids), 10_000 + seq]), *position, seq)
+        (
+            rng.choice([None, 7, 7, 7, rng.choice(ids), rng.choice(ids), 10_000 + seq]),
+            *position,
+            seq,
+        )
         for seq, position in enumerate(positions + huge)
     ]
     changes = [
-        (number, rng.choice([7, 20_000 + number, *ids[:8], *rng.sample(ids, 20)]), rng.random() < 0.7)
+        (
+            number,
+            rng.choice([7, 20_000 + number, *ids[:8], *rng.sample(ids, 20)]),
+            rng.random() < 0.7,
+        )
         + (*position, START + timedelta(minutes=rng.randrange(3)))
         for number, position in enumerate(rng.sample(positions, 1500) + odd + huge)
     ]
@@ -107,7 +125,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     return {
         "particles": [(id_, *position) for id_, position in zip(ids, positions)],
         "raw_points": reports + reports[::9],
-        "stored_index": [(rng.choice(keys), id_, *position) for id_, position in zip(ids[9:], positions[9:])]
+        "stored_index": [
+            (rng.choice(keys), id_, *position) for id_, position in zip(ids[9:], positions[9:])
+        ]
         + [("123", id_, *rng.choice(odd)) for id_ in [*ids[-60:], 30_000]],
         "particle_changes": changes + changes[::9],
         "particle_traits": [
@@ -127,7 +147,9 @@ def odd_tables() -> dict[str, list[tuple]]:
             (number, *itertools.chain(*span), rng.choice(times), rng.choice(times))
             for number, span in enumerate(spans)
         ],
-        "search_spheres": [(number, *place, rng.choice(radii)) for number, place in enumerate(places)],
+        "search_spheres": [
+            (number, *place, rng.choice(radii)) for number, place in enumerate(places)
+        ],
     }
 
 

@@ -56,7 +56,9 @@ def test_batch_job_replaces_old_contents_and_reports(spark, odd_dir, store):
 
     rejected = stored(spark, store.quarantine)
     ids = sorted({row.id for row in reports.join(rejected, "seq", "left_anti").collect()})
-    assert {row.reason for row in rejected.collect()} == {"null_id", "null_coordinate", "not_finite"}
+    assert {row.reason for row in rejected.collect()} == {
+        "null_id", "null_coordinate", "not_finite"
+    }
     assert sorted(cells_by_id(store.index.read())) == ids
     assert_cells_lie_together_in_id_order(store.index)
     assert dict(report.row_counts.collect()) == {"points": len(ids), "index": len(ids)}
@@ -93,7 +95,9 @@ def test_builders_quarantine_what_they_drop(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("fatal_commit", [2, 3, 5, 6])
-def test_rebuild_resumes_after_dying_at_any_commit(spark, points, store, dying_commit, fatal_commit):
+def test_rebuild_resumes_after_dying_at_any_commit(
+    spark, points, store, dying_commit, fatal_commit
+):
     store.index.overwrite(points.selectExpr("'old' AS cell", "*"))
     expected = dict(enumerate(brute_force.bottom_up(skewed_cloud(900), 30, 4)))
     with dying_commit(fatal_commit), pytest.raises(OSError):
@@ -111,7 +115,9 @@ def test_rebuild_resumes_after_dying_at_any_commit(spark, points, store, dying_c
 def test_rebuild_starts_over_if_the_points_changed(spark, points, store):
     assert not indexing.rebuild_index(points, store.index, 30, max_parts=2)
     moved = skewed_cloud(900, seed=5)
-    assert indexing.rebuild_index(spark.createDataFrame(numbered(moved), POINT_SCHEMA), store.index, 30)
+    assert indexing.rebuild_index(
+        spark.createDataFrame(numbered(moved), POINT_SCHEMA), store.index, 30
+    )
     assert cells_by_id(store.index.read()) == dict(enumerate(brute_force.bottom_up(moved, 30, 4)))
 
 
@@ -127,7 +133,9 @@ def test_merging_the_same_input_again_changes_nothing(spark, odd_dir, store, tmp
         indexing.save_index(particles, store.index)
         changes = read_dataset(spark, odd_dir, "particle_changes")
         upkeep.apply_changes(changes, changed, str(tmp_path / "ignored"))
-        states.append([sorted(map(str, t.read().collect())) for t in (store.points, store.index, changed)])
+        states.append(
+            [sorted(map(str, t.read().collect())) for t in (store.points, store.index, changed)]
+        )
     assert states[0] == states[1]
     assert_cells_lie_together_in_id_order(store.index)
     assert {row.is_removal for row in stored(spark, tmp_path / "ignored").collect()} == {False}
@@ -140,7 +148,9 @@ def test_updates_split_and_merge_like_a_rebuild(spark, points, store, either_lim
     for moves in (crowding, dict.fromkeys(range(15, 950))):
         before = cells_by_id(store.index.read())
         rows = [(id_, *(position or [None] * 3)) for id_, position in moves.items()]
-        edits = upkeep.update_index(counted(spark.createDataFrame(rows, POINT_SCHEMA)), store.index, 20, 6)
+        edits = upkeep.update_index(
+            counted(spark.createDataFrame(rows, POINT_SCHEMA)), store.index, 20, 6
+        )
         positions = {id_: position for id_, position in (positions | moves).items() if position}
         after = dict(zip(positions, brute_force.top_down(positions.values(), 20, 6)))
         assert cells_by_id(store.index.read()) == after

@@ -21,7 +21,9 @@ def test_kmeans_matches_plain_iterations(spark, tables):
     positions = brute_force.cloud(tables)[1]
     centres = (np.array([(n % 4, n // 4 % 4, n // 16) for n in range(64)]) + 0.5) / 4
     for _ in range(10):
-        nearest = np.argmin([brute_force.distances(centre, positions) for centre in centres], axis=0)
+        nearest = np.argmin(
+            [brute_force.distances(centre, positions) for centre in centres], axis=0
+        )
         for number in set(nearest):
             centres[number] = positions[nearest == number].mean(axis=0)
     found = learning.kmeans_regions(spark, tables).toPandas().sort_values("centre_no")
@@ -44,7 +46,9 @@ def test_species_are_learned(spark, data_dir):
     found = learning.classify_species(spark, data_dir).toPandas().sort_values("id")
     labelled = f"SELECT id, species FROM {sql.CLOUD} LEFT JOIN particle_traits USING (id)"
     truth = run_sql(f"{labelled} ORDER BY id", data_dir).to_pandas()
-    subset = np.where(truth["species"].isna(), "unlabelled", np.where(truth["id"] % 5, "train", "test"))
+    subset = np.where(
+        truth["species"].isna(), "unlabelled", np.where(truth["id"] % 5, "train", "test")
+    )
     assert (list(found["id"]), list(found["subset"])) == (list(truth["id"]), list(subset))
     assert set(found["predicted"]) <= set(truth["species"][subset == "train"])
     held_out = truth["species"][subset == "test"]
@@ -80,7 +84,13 @@ def test_hidden_positions_do_not_reach_the_motion_model(spark, odd_dir, tight_li
     is_last = F.col("sampled_at") == F.max("sampled_at").over(Window.partitionBy("id"))
     altered = samples.withColumn("x", F.when(is_last, F.expr("0F")).otherwise(F.col("x")))
     plain, blind = (
-        np.array(sorted(motion.predict_last_positions(assemble_tracks(rows)).select("id", "x", "y", "z").collect()))
+        np.array(
+            sorted(
+                motion.predict_last_positions(assemble_tracks(rows))
+                .select("id", "x", "y", "z")
+                .collect()
+            )
+        )
         for rows in (samples, altered)
     )
     assert len(plain) > 3 and np.isfinite(plain).all()

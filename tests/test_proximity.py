@@ -58,7 +58,9 @@ def test_neighbors_from_empty_space_and_below_the_deepest_cell(spark, settings):
 def test_fewer_points_than_neighbors(spark):
     one, two = (as_points(spark, [[0.5, 0.5, 0.25], [0.5, 0.5, 0.5]][:n]) for n in (1, 2))
     assert neighbors.neighbor_outliers(one).collect() == [(0, None, False)]
-    assert sorted(neighbors.neighbor_outliers(two).collect()) == [(0, 0.25, False), (1, 0.25, False)]
+    assert sorted(neighbors.neighbor_outliers(two).collect()) == [
+        (0, 0.25, False), (1, 0.25, False)
+    ]
     no_sources = two.selectExpr("*", "1D AS heat").limit(0)
     assert neighbors.interpolate(one, no_sources, "heat").collect() == [(0, None, None)]
 
@@ -74,7 +76,9 @@ def test_histogram_with_knots_that_straddle_bins(spark):
     centres = 0.5 + width * np.array([[0.125] * 3, [1.125, 0.125, 0.125], [0.125, 2.625, 0.125]])
     knots = [rng.normal(centre, width / 100, (100, 3)) for centre in centres]
     positions = np.vstack([*knots, knots[0][:9], rng.normal(0.5, 3 * width, (200, 3))])
-    apart = np.concatenate([brute_force.distances(p, positions[:n]) for n, p in enumerate(positions)])
+    apart = np.concatenate(
+        [brute_force.distances(p, positions[:n]) for n, p in enumerate(positions)]
+    )
     histogram = sorted(pairs.pair_distance_histogram(as_points(spark, positions), width).collect())
     assert [row.n_pairs for row in histogram] == list(np.bincount((apart / width).astype(int))[:8])
 

@@ -55,7 +55,9 @@ def contents(table):
 def test_upsert_replaces_by_key_and_narrows(spark, table):
     table.upsert(points(spark, (1, 0.25), (2, 0.25), (3, 0.25)))
     for _ in range(2):
-        table.upsert(points(spark, (2, 0.49999999), (4, 0.1)), remove=points(spark, (3, 0.0), (9, 0.0)))
+        table.upsert(
+            points(spark, (2, 0.49999999), (4, 0.1)), remove=points(spark, (3, 0.0), (9, 0.0))
+        )
         assert contents(table) == [(1, 0.25), (2, 0.5), (4, 0.10000000149011612)]
 
 
@@ -75,7 +77,9 @@ def test_opening_a_missing_table_fails(spark, tmp_path):
 
 def test_a_failed_write_changes_nothing(spark, table):
     table.overwrite(points(spark, (1, 0.25)))
-    failing = spark.range(100).selectExpr("id", "if(id < 99, 0, raise_error('lost')) x", "0 y", "0 z")
+    failing = spark.range(100).selectExpr(
+        "id", "if(id < 99, 0, raise_error('lost')) x", "0 y", "0 z"
+    )
     with pytest.raises(PySparkException, match="lost"):
         table.overwrite(failing)
     assert contents(Table.open(spark, table.location)) == [(1, 0.25)]

@@ -35,7 +35,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_dying_at_each_commit_loses_and_doubles_nothing(spark, odd_dir, tmp_path, dying_commit, case):
+def test_dying_at_each_commit_loses_and_doubles_nothing(
+    spark, odd_dir, tmp_path, dying_commit, case
+):
     def new_job():
         boxes = [read_dataset(spark, odd_dir, "search_boxes")] if case.job is BoxVisits else []
         return case.job(spark, str(tmp_path / "job"), *boxes)
@@ -82,7 +84,9 @@ def test_a_late_older_change_does_not_bring_a_particle_back(spark, tmp_path):
 
 
 def test_crossings_are_emitted_while_the_stream_runs(spark, data_dir, tmp_path):
-    samples, job = read_dataset(spark, data_dir, "track_samples"), CellCrossings(spark, str(tmp_path))
+    samples, job = read_dataset(spark, data_dir, "track_samples"), CellCrossings(
+        spark, str(tmp_path)
+    )
     replay(samples, job, "arrived_at", n_deliveries=2)
     n_final = len(run_sql(streams.STREAM_CELL_CROSSINGS_SQL, data_dir))
     assert job.crossings.read().count() > 0.9 * n_final

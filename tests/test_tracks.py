@@ -21,7 +21,9 @@ def as_samples(spark, paths):
         for id_, path in enumerate(paths)
         for step, position in enumerate(path)
     ]
-    return spark.createDataFrame(rows, "id long, sampled_at timestamp_ntz, x float, y float, z float")
+    return spark.createDataFrame(
+        rows, "id long, sampled_at timestamp_ntz, x float, y float, z float"
+    )
 
 
 def douglas_peucker(times, positions, first, last):
@@ -33,7 +35,9 @@ def douglas_peucker(times, positions, first, last):
     if errors.max() <= 0.005:
         return {first, last}
     cut = first + errors.argmax()
-    return douglas_peucker(times, positions, first, cut) | douglas_peucker(times, positions, cut, last)
+    return douglas_peucker(times, positions, first, cut) | douglas_peucker(
+        times, positions, cut, last
+    )
 
 
 def test_tracks_without_a_long_one_are_shuffled_once(spark, data_dir):
@@ -108,7 +112,9 @@ def test_routes_recover_planted_paths(spark, either_limits):
     loner = road[:, ::-1] * 0.3
     routes = route_clusters(assemble_tracks(as_samples(spark, [*paths, loner])))
 
-    members = routes.stretches.toPandas().groupby("route_id")["id"].apply(lambda ids: sorted(set(ids)))
+    members = routes.stretches.toPandas().groupby("route_id")["id"].apply(
+        lambda ids: sorted(set(ids))
+    )
     assert sorted(members) == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
     for route_id, path in routes.paths.toPandas().sort_values("waypoint_no").groupby("route_id"):
         true_path, waypoints = planted[members[route_id][0] // 4], path[["x", "y", "z"]].to_numpy()
