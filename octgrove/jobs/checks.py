@@ -9,7 +9,7 @@ from octgrove.jobs.quarantine import screen, status_counts
 from octgrove.operators import quality, reshaping
 from octgrove.operators.octree import DEFAULT_CAPACITY
 from octgrove.plans.concurrency import run_together
-from octgrove.sources.tables import publish
+from octgrove.sources.tables import publish, publish_report
 
 
 def check_delivery(reports: DataFrame, location: str) -> DataFrame:
@@ -19,14 +19,14 @@ def check_delivery(reports: DataFrame, location: str) -> DataFrame:
         lambda: publish(quality.validate_points(reports), f"{location}/statuses"),
         lambda: publish(screen(reports, stored_point_fault()).rejected, f"{location}/quarantine"),
     )
-    publish(status_counts(statuses, "n_copies"), f"{location}/status_counts")
+    publish_report(status_counts(statuses, "n_copies"), f"{location}/status_counts")
     return statuses
 
 
 def check_index(index: DataFrame, location: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Write and return the index rows' ``statuses``, with their ``status_counts``."""
     statuses = publish(quality.audit_index(index, capacity), f"{location}/statuses")
-    publish(status_counts(statuses), f"{location}/status_counts")
+    publish_report(status_counts(statuses), f"{location}/status_counts")
     return statuses
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from octgrove.operators.octree import DEFAULT_CAPACITY, Octree, check_capacity
 from octgrove.operators.statistics import compare_builders, shape_stats
 from octgrove.plans.concurrency import run_together
 from octgrove.sources.generator import generate_points
-from octgrove.sources.tables import INDEX, POINTS, Table, publish
+from octgrove.sources.tables import INDEX, POINTS, Table, publish, publish_report
 
 DEFAULT_SIZE = 100_000
 
@@ -139,7 +140,7 @@ def report_on(store: Store) -> IndexReport:
         )
     )
     writes = [
-        lambda name=name, part=part: publish(part, f"{store.reports}/{name}")
+        partial(publish_report, part, f"{store.reports}/{name}")
         for name, part in report._asdict().items()
     ]
     return IndexReport(*run_together(store.points.spark, *writes))

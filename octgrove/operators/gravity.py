@@ -1,20 +1,18 @@
-"""Gravitational potential by a Barnes-Hut tree walk, with a proven bound on the error.
+"""Gravitational potential by a Barnes-Hut tree walk, with a proven bound on every row's error.
 
-Bodies walk the tree in small tiles, one join per level. Where a node is far enough from a whole
-tile, its mass, centre and second moments stand in for its bodies; otherwise it is opened.
-Softening makes a small enough node acceptable at any distance, so a tile's list of sources is
-bounded even next to a pile.
+Bodies walk the tree of masses in small tiles, one join per level. A node that is far enough from
+a whole tile becomes one of its sources; otherwise it is opened. Softening makes a small enough
+node acceptable at any distance, so a tile's list of sources is bounded even next to a pile.
 """
 
-import math
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import check_depth, parent_key
-from octgrove.functions.coordinates import AXES, per_axis, widened
+from octgrove.functions.coordinates import AXES, widened
 from octgrove.functions.geometry import (
     BOUNDS,
     BOUND_COLUMNS,
@@ -22,23 +20,20 @@ from octgrove.functions.geometry import (
     distance,
     enclosing_bounds,
     gap,
-    span,
 )
 from octgrove.kernels.arrays import matrix
 from octgrove.kernels.gravity import MOMENTS, potential
-from octgrove.operators.counts import with_ancestors
+from octgrove.operators.multipoles import SOURCE_COLUMNS, MassTree, mass_tree
 from octgrove.operators.octree import Octree
 from octgrove.operators.reshaping import union_levels
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import Sized, counted, materialize, measured, new_work_folder
+from octgrove.plans.checkpoints import Sized, counted, materialize, measured
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
 from octgrove.plans.joins import lookup
 
 _TILE_BODIES = 2048
-_LEAF_BODIES = 16
-_SOURCES_PER_TILE = 10_000
-_SOURCE_COLUMNS = ("mass", *AXES, *MOMENTS)
+_SOURCES_PER_TILE = 5000
 
 
 def approx_potential(
@@ -66,7 +61,7 @@ def approx_potential(
     heaviest = F.struct(*(F.lit(value).alias(axis) for axis, value in zip(AXES, position)))
     closeness = 1 / F.hypot(distance("{0}", "heaviest.{0}"), F.lit(softening))
     at_others = (
-        _potential_by_tree(Sized(others, seen["size"]), softening, tolerance)
+        _mutual_potential(Sized(others, seen["size"]), softening, tolerance)
         .withColumn("heaviest", heaviest)
         .select("id", (F.col("potential") - mass * closeness).alias("potential"))
     )
@@ -76,123 +71,47 @@ def approx_potential(
     return at_others.union(at_heaviest)
 
 
-def _potential_by_tree(bodies: Sized, softening: float, tolerance: float) -> DataFrame:
+def _mutual_potential(bodies: Sized, softening: float, tolerance: float) -> DataFrame:
     spark = bodies.rows.sparkSession
-    # At this depth a cell's diagonal is so short that it never has to be opened.
-    deepest = max(0, math.ceil(math.log2(math.sqrt(3) / (softening * (tolerance / 4) ** (1 / 3)))))
-    check_depth(deepest, name="the depth that this softening needs")
 
-    def sources() -> tuple[DataFrame, list[Sized]]:
-        filed = materialize(Octree.grow(bodies.rows, _LEAF_BODIES, deepest).locate(bodies.rows))
-        return filed, _by_depth(_with_opening_distance(_nodes(filed), softening, tolerance))
-
-    def targets() -> tuple[DataFrame, Sized]:
+    def cut_into_tiles() -> tuple[DataFrame, Sized]:
         located = Octree.tiling(bodies.rows, _TILE_BODIES).locate(bodies.rows, name="tile")
         # Two tiles with the same hash would just be handled as one.
         tiled = materialize(located.withColumn("tile", F.xxhash64("tile")))
-        return tiled, counted(tiled.groupBy("tile").agg(*enclosing_bounds()))
+        return tiled, counted(
+            tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr("'' AS parent"))
+        )
 
-    (filed, levels), (tiled, tiles) = run_together(spark, sources, targets)
+    grow_tree = partial(mass_tree, bodies, softening, tolerance)
+    tree, (tiled, tiles) = run_together(spark, grow_tree, cut_into_tiles)
     partitions = limits.partitions_for(spark, _SOURCES_PER_TILE * tiles.size)
+    sources = _walk(tiles.rows.repartition(partitions, "tile"), tree)
+    schema = "id long, x double, y double, z double, potential double"
+    evaluate = partial(_tile_potential, softening)
+    return map_cogroups(tiled, sources, ["tile"], evaluate, schema, partitions)
+
+
+def _walk(front: DataFrame, tree: MassTree) -> DataFrame:
+    """The sources of each ``tile``, from tiles with their bounds and the root as ``parent``."""
     is_far = gap(POINT, BOUNDS) > F.col("opening_distance")
-    front = tiles.rows.selectExpr("*", "'' AS parent").repartition(partitions, "tile")
     accepted, opened = [], []
-    for level in levels:
+    # The root is always opened, unless it is the only node.
+    for level in tree.levels[1:] or tree.levels:
         met = lookup(front, level, ["parent"])
-        accepted.append(met.where(is_far).select("tile", *_SOURCE_COLUMNS))
+        accepted.append(met.where(is_far).select("tile", *SOURCE_COLUMNS))
         too_near = met.where(~is_far).select("tile", *BOUND_COLUMNS, "cell", "is_leaf")
         too_near, seen = measured(too_near, n_inner="count_if(NOT is_leaf)")
         opened.append(too_near.where("is_leaf").select("tile", "cell"))
         if not seen["n_inner"]:
             break
         front = too_near.where("NOT is_leaf").selectExpr("tile", *BOUND_COLUMNS, "cell AS parent")
-
-    in_small_leaves = Sized(filed.where(f"length(cell) < {deepest}").drop("id"), bodies.size)
-    near_bodies = lookup(union_levels(*opened), in_small_leaves, ["cell"]).selectExpr(
-        "tile", "mass", *AXES, *(f"0D AS {moment}" for moment in MOMENTS)
-    )
-    evaluate = partial(_tile_potential, softening)
-    schema = "id long, x double, y double, z double, potential double"
-    all_sources = union_levels(near_bodies, *accepted)
-    return map_cogroups(tiled, all_sources, ["tile"], evaluate, schema, partitions)
-
-
-def _nodes(filed: DataFrame) -> DataFrame:
-    """All nodes, with their mass, centre, second moments and ``radius`` about the centre."""
-    weighted = {axis: f"mass * {axis}" for axis in AXES} | {
-        moment: f"mass * {moment[0]} * {moment[1]}" for moment in MOMENTS
-    }
-    leaves = filed.groupBy("cell").agg(
-        F.expr("sum(mass) AS mass"),
-        *(F.expr(f"sum({term}) AS {name}") for name, term in weighted.items()),
-        *enclosing_bounds(),
-    )
-    return (
-        with_ancestors(leaves)
-        .groupBy("ancestor")
-        .agg(
-            F.expr("any(cell = ancestor) AS is_leaf"),
-            F.expr("sum(mass) AS mass"),
-            *map(F.expr, per_axis("sum({0}) / sum(mass) AS {0}")),
-            *(
-                F.expr(f"sum({a}{b}) - sum({a}) / sum(mass) * sum({b}) AS {a}{b}")
-                for a, b in MOMENTS
-            ),
-            *enclosing_bounds(BOUNDS),
-        )
-        .select(
-            F.col("ancestor").alias("cell"),
-            parent_key("ancestor").alias("parent"),
-            "is_leaf",
-            span(POINT, BOUNDS).alias("radius"),
-            *_SOURCE_COLUMNS,
-        )
-    )
-
-
-def _with_opening_distance(nodes: DataFrame, softening: float, tolerance: float) -> DataFrame:
-    """Add the distance from a node's centre beyond which its expansion is within the tolerance.
-
-    With ``s`` the softened distance and ``v`` the mean squared offset of the mass, the terms left
-    out sum to at most ``mass * v * radius / (s³ * (s - radius))``, and the true potential is at
-    least ``mass / sqrt(s² + v)``. So ``s² * (s - radius)`` must reach a certain ``need``; a Newton
-    step from above gives an ``s`` that does. Within its radius a node may hold the body itself.
-    The bound must then hold for the other bodies alone, and does with ``2 * radius²`` for ``v``.
-    """
-
-    def need(v: str) -> str:
-        least_s = f"greatest(cbrt({v} * radius / {tolerance!r}D), radius, {softening!r}D)"
-        return f"{v} * radius / {tolerance!r}D * sqrt(1 + {v} / pow({least_s}, 2))"
-
-    need_inside = need("2 * radius * radius")
-    is_point_like = f"{softening**2!r}D * ({softening!r}D - radius) >= {need_inside}"
-    unsoftened = f"sqrt(greatest(s * s - {softening**2!r}D, 0))"
-    return (
-        nodes.selectExpr("*", f"{need('abs(xx + yy + zz) / mass')} AS need")
-        .selectExpr("*", "cbrt(need) + radius AS s")
-        .withColumn(
-            "s", F.expr("s - try_divide(s * s * (s - radius) - need, s * (3 * s - 2 * radius))")
-        )
-        .selectExpr(
-            "*", f"if({is_point_like}, -1, greatest({unsoftened}, radius)) AS opening_distance"
-        )
-        .drop("need", "s", "radius")
-    )
-
-
-def _by_depth(nodes: DataFrame) -> list[Sized]:
-    """Store the nodes so that each level can be read alone."""
-    spark = nodes.sparkSession
-    folder = new_work_folder(spark)
-    with_depth = nodes.withColumn("depth", F.length("cell"))
-    with_depth.write.partitionBy("depth").parquet(folder)
-    stored = spark.read.schema(with_depth.schema).parquet(folder)
-    sizes = sorted(stored.groupBy("depth").count().collect())
-    return [Sized(stored.where(f"depth = {depth}").drop("depth"), size) for depth, size in sizes]
+    near_bodies = lookup(union_levels(*opened), tree.leaf_bodies, ["cell"]).drop("cell")
+    return union_levels(near_bodies, *accepted)
 
 
 def _tile_potential(softening: float, bodies: pa.Table, sources: pa.Table) -> pa.Table:
+    sites, site_of_body = np.unique(matrix(bodies), axis=1, return_inverse=True)
     mass, moments = sources["mass"].to_numpy(), matrix(sources, list(MOMENTS))
-    with_own = potential(matrix(bodies), matrix(sources), mass, moments, softening)
+    with_own = potential(sites, matrix(sources), mass, moments, softening)[site_of_body]
     own = -bodies["mass"].to_numpy() / softening
     return bodies.select(["id", *AXES]).append_column("potential", [with_own - own])

@@ -141,7 +141,9 @@ def _tiles_in_reach(queries: DataFrame, tiles: Sized, deepest: int, k: int) -> D
     query in empty space from spreading over the whole cloud.
     """
     carried = ["id", *AXES, "reach", "home"]
-    front = queries.withColumnRenamed("tile", "home").selectExpr(*carried, "'' AS parent")
+    front = queries.withColumnRenamed("tile", "home").selectExpr(
+        *carried, "substring(home, 1, 0) AS parent"
+    )
     in_reach = gap(POINT, BOUNDS) <= F.col("reach")
     cap = F.least("reach", F.when(F.col("n") >= k, span(POINT, BOUNDS)))
     for top in range(0, deepest, _LEVELS_PER_STEP):

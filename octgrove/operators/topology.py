@@ -75,6 +75,9 @@ def balance_tree(tree: Octree, points: DataFrame) -> DataFrame:
 
     Returns ``cell, n_points, is_added`` for all leaves, which tile the cube.
     """
+    if tree.deepest_leaf == 0:
+        root = f"SELECT '' AS cell, {tree.n_points}L AS n_points, false AS is_added"
+        return points.sparkSession.sql(root)
     splits = tree.splits().selectExpr("length(cell) AS depth", "cell", "n_points")
     splits = splits.withColumns(grid_position_of_key()).drop("cell")
     for depth in range(tree.deepest_leaf - 1, 1, -1):
@@ -84,8 +87,7 @@ def balance_tree(tree: Octree, points: DataFrame) -> DataFrame:
     children = splits.rows.selectExpr("*", "explode(sequence(0, 7)) AS digit").selectExpr(
         "cell || string(digit) AS cell", "n_points = 0 AS is_added"
     )
-    root = points.sparkSession.sql("SELECT '' AS cell, false AS is_added")
-    leaves = children.unionByName(root).join(splits.rows, "cell", "left_anti")
+    leaves = children.join(splits.rows, "cell", "left_anti")
     counts = cell_counts(Splits(splits, tree.deepest_leaf).locate(points))
     return leaves.join(counts, "cell", "left").selectExpr(
         "cell", "coalesce(n_points, 0) AS n_points", "is_added"

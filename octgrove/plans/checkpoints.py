@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 20
+
 
 class Sized(NamedTuple):
     """Rows together with their number, or with a proven upper bound on it."""
@@ -17,6 +21,11 @@ class Sized(NamedTuple):
     size: int
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="octgrove-"))
     return context.getCheckpointDir()
@@ -46,7 +55,14 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     """Materialize the rows and evaluate named SQL aggregates over them in the same job."""
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+    stored = materialize(rows.observe(observation, *columns))
+    # Observed values come over the listener bus, which a busy cluster may let drop events.
+    delivery = SimpleQueue()
+    Thread(target=lambda: delivery.put(observation.get), daemon=True).start()
+    try:
+        return stored, delivery.get(timeout=_OBSERVATION_SECONDS)
+    except Empty:
+        return stored, stored.select(*columns).first().asDict()
 
 
 def counted(rows: DataFrame) -> Sized:

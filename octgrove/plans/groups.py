@@ -1,4 +1,4 @@
-"""Handing groups of rows to NumPy. Callers must have bounded the size of the groups."""
+"""Handing groups of rows to Arrow and NumPy. Callers must have bounded their size."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -44,6 +44,20 @@ def map_whole_groups(
     return in_order.mapInArrow(partial(_apply_to_whole_groups, by, function), schema)
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step and sends every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _apply_to_whole_groups(
     by: Sequence[str], function: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

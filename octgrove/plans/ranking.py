@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from octgrove.plans.checkpoints import Sized, materialize
+from octgrove.plans.joins import lookup
 
 _HEATS = 1024
 
@@ -34,11 +36,11 @@ def global_rank(rows: DataFrame, order: Sequence[str], name: str) -> Sized:
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_place, {_POSITION_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    offsets = [0]
-    for number in range(max(sizes, default=0) + 1):
-        offsets.append(offsets[-1] + sizes.get(number, 0))
-    offset_list = ", ".join(f"{offset}L" for offset in offsets)
-    rank = F.expr(f"array({offset_list})[{partition}] + (_place & {2**_POSITION_BITS - 1}L)")
-    return Sized(placed.withColumn(name, rank).drop("_place"), offsets[-1])
+    placed = placed.selectExpr("*", f"shiftright(_place, {_POSITION_BITS}) AS _partition")
+    sizes = placed.groupBy("_partition").count().toArrow().sort_by("_partition")
+    starts = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = rows.sparkSession.createDataFrame(sizes.set_column(1, "_offset", starts))
+    ranked = lookup(placed, Sized(offsets, len(sizes)), ["_partition"]).select(
+        *rows.columns, F.expr(f"_offset + (_place & {2**_POSITION_BITS - 1}L)").alias(name)
+    )
+    return Sized(ranked, sum(sizes["count"].to_pylist()))

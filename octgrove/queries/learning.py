@@ -7,7 +7,7 @@ from octgrove.models import kmeans, mixture, motion, species
 from octgrove.operators.tracks import assemble_tracks
 from octgrove.plans.checkpoints import new_work_folder
 from octgrove.sources.datasets import read_cloud, read_dataset
-from octgrove.sources.tables import publish
+from octgrove.sources.tables import publish, publish_report
 
 _IS_HELD_OUT = "id % 5 = 0"
 
@@ -27,7 +27,7 @@ def classify_species(spark: SparkSession, data_dir: str) -> DataFrame:
     traits, folder = read_dataset(spark, data_dir, "particle_traits"), new_work_folder(spark)
     classified = species.classify_species(read_cloud(spark, data_dir), traits, F.expr(_IS_HELD_OUT))
     stored = publish(classified, f"{folder}/predictions")
-    publish(species.held_out_accuracy(stored), f"{folder}/accuracy")
+    publish_report(species.held_out_accuracy(stored), f"{folder}/accuracy")
     return stored.drop("species")
 
 
@@ -35,5 +35,5 @@ def predict_track_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trajectory's predicted last position; the ``median_errors`` are stored as a report."""
     tracks = assemble_tracks(read_dataset(spark, data_dir, "track_samples"))
     predictions = motion.predict_last_positions(tracks)
-    publish(motion.median_errors(predictions), f"{new_work_folder(spark)}/median_errors")
+    publish_report(motion.median_errors(predictions), f"{new_work_folder(spark)}/median_errors")
     return predictions.drop("error", "step")

@@ -7,6 +7,7 @@ before that last step has changed nothing. A table takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.datasets import SCHEMAS
 from octgrove.sources.files import Folder
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -164,7 +167,10 @@ class Table:
         if self.layout.folder:
             rows, folders = rows.withColumn("part", F.expr(self.layout.folder)), ["part"]
         if order := [*folders, *self.layout.key]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # The input partition breaks ties, so that even a flood of copies is spread out.
+            tagged = rows.withColumn("_origin", F.spark_partition_id())
+            spread = tagged.repartitionByRange(*order, "_origin").drop("_origin")
+            rows = spread.sortWithinPartitions(*order)
         target = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*folders).parquet(self._folder.path(target))
         uris = self._read([target]).inputFiles()
@@ -181,6 +187,7 @@ class Table:
         layout = [self.layout.schema, self.layout.key, self.layout.folder]
         snapshot = json.dumps({"layout": layout, "files": names, "note": note})
         self._folder.create_text(_snapshot_name(self._version + 1), snapshot)
+        _LOG.info("%s: version %d has %d files", self.location, self._version + 1, len(names))
 
     def _latest(self) -> dict[str, Any]:
         version = self._version
@@ -203,5 +210,13 @@ def publish(
     return table.read()
 
 
+def publish_report(rows: DataFrame, location: str) -> DataFrame:
+    """Publish a report of a few rows, and log it at level INFO."""
+    report = publish(rows, location)
+    if _LOG.isEnabledFor(logging.INFO):
+        _LOG.info("%s: %s", location, [row.asDict() for row in report.collect()])
+    return report
+
+
 def _snapshot_name(version: int) -> str:
     return f"snapshots/{version:010}.json"

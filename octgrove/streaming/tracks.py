@@ -8,13 +8,13 @@ claims to be from the future would otherwise make punctual ones look late.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import cell_key
-from octgrove.functions.coordinates import AXES, in_unit_cube, per_axis
+from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.functions.geometry import BOUND_COLUMNS
-from octgrove.functions.times import as_instant, clock_floor, epoch_seconds
+from octgrove.functions.times import MICROS_PER_SECOND, as_instant, clock_floor, epoch_seconds
 from octgrove.operators.regions import BoxGrid
 from octgrove.operators.tracks import (
     assemble_tracks,
@@ -24,6 +24,7 @@ from octgrove.operators.tracks import (
 )
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.concurrency import run_together
+from octgrove.plans.groups import drop_nearby_copies
 from octgrove.sources.datasets import SCHEMAS
 from octgrove.sources.tables import Layout
 from octgrove.streaming.base import StreamJob, append_once, lacks_batch
@@ -64,47 +65,17 @@ class WindowOccupancy(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Unite the counts with the late rows.
 
-        One branch has a watermark on sampling time and the other on arrival time. Spark goes
-        by the lower of the two, so state is only ever evicted for settled times.
+        The counts have their watermarks on sampling time and the late rows on arrival time.
+        Spark goes by the lowest, so state is only ever evicted for settled times.
         """
-        patience = f"INTERVAL {self.patience_minutes} MINUTES"
-        delay = f"{60 * self.patience_minutes + 1} seconds"
+        counts = self._counts(stream.where(_is_used(self.patience_minutes)))
+        lateness = F.unix_micros("came") - F.unix_micros(as_instant("sampled_at"))
         late = (
-            stream.withColumns(
-                {"taken": as_instant("sampled_at"), "came": as_instant("arrived_at")}
-            )
-            .withWatermark("came", delay)
-            .where(
-                f"unix_micros(came) - unix_micros(taken) > {60_000_000 * self.patience_minutes}L"
-            )
-            .select(*stream.columns)
-        )
-        used = (
-            stream.where(in_unit_cube())
-            .where(f"arrived_at <= sampled_at + {patience}")
-            .withColumn("taken", as_instant("sampled_at"))
-            .withWatermark("taken", delay)
-            .withColumn("cell", cell_key(self.depth))
-            .withColumn("window_start", clock_floor("sampled_at", self.window_minutes))
-            # State keys are compared bit by bit; adding zero makes -0 the same as 0.
-            .selectExpr("id", "taken", "cell", "window_start", *per_axis("{0} + 0F AS {0}"))
-        )
-        window = F.window("taken", f"{self.window_minutes} minutes")
-        samples = used.dropDuplicates(["id", "taken", *AXES]).select(
-            window, "window_start", "cell", F.expr("true AS is_sample")
-        )
-        visitors = used.select(window, "window_start", "cell", "id").dropDuplicates(
-            ["window", "cell", "id"]
-        )
-        counts = (
-            samples.union(visitors.selectExpr("window", "window_start", "cell", "false"))
-            .groupBy("window", "window_start", "cell")
-            .agg(
-                F.expr("count_if(is_sample) AS n_samples"),
-                F.expr("count_if(NOT is_sample) AS n_particles"),
-            )
+            self._with_watermark(stream, "arrived_at", "came")
+            .where(lateness > 60 * MICROS_PER_SECOND * self.patience_minutes)
+            .drop("came")
         )
-        return counts.drop("window").unionByName(late, allowMissingColumns=True)
+        return counts.unionByName(late, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -114,6 +85,37 @@ class WindowOccupancy(StreamJob):
             lambda: append_once(self.late, batch.where("cell IS NULL"), batch_id),
         )
 
+    def _counts(self, used: DataFrame) -> DataFrame:
+        """A stream cannot count distinct values, so samples and visitors are deduplicated apart."""
+        place = {
+            "window_start": clock_floor("sampled_at", self.window_minutes),
+            "cell": cell_key(self.depth),
+        }
+        window = F.window("taken", f"{self.window_minutes} minutes")
+        # State keys are compared bit by bit; adding zero makes -0 the same as 0.
+        positions = used.selectExpr("id", "sampled_at", *per_axis("{0} + 0F AS {0}"))
+        samples = (
+            self._with_watermark(drop_nearby_copies(positions), "sampled_at", "taken")
+            .dropDuplicates(["id", "taken", *AXES])
+            .withColumns(place)
+            .select(window, *place, F.expr("1 AS n_samples"), F.expr("0 AS n_particles"))
+        )
+        visits = used.withColumns(place).select("id", *place)
+        visitors = (
+            self._with_watermark(drop_nearby_copies(visits), "window_start", "taken")
+            .select("*", window)
+            .drop("taken")
+            .dropDuplicates(["id", "window", "cell"])
+            .selectExpr("window", *place, "0 AS n_samples", "1 AS n_particles")
+        )
+        totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_samples", "n_particles")]
+        return samples.unionByName(visitors).groupBy("window", *place).agg(*totals).drop("window")
+
+    def _with_watermark(self, rows: DataFrame, time: str, name: str) -> DataFrame:
+        # A row exactly at the watermark counts as late, hence the extra second.
+        delay = f"{60 * self.patience_minutes + 1} seconds"
+        return rows.withColumn(name, as_instant(time)).withWatermark(name, delay)
+
 
 class _InTimeOrder(StreamJob):
     """Holds samples back in the table ``waiting`` until they are settled, then hands them on.
@@ -135,15 +137,15 @@ class _InTimeOrder(StreamJob):
         clock = batch.select(epoch_seconds("max(arrived_at)")).first()[0]
         if clock is None:
             return
-        punctual = f"arrived_at <= sampled_at + INTERVAL {self.patience_minutes} MINUTES"
-        used = batch.where(is_usable_sample()).where(punctual).select("id", "sampled_at", *AXES)
+        used = batch.where(_is_used(self.patience_minutes)).select("id", "sampled_at", *AXES)
         held = self.waiting.read().unionByName(used)
-        is_settled = epoch_seconds("sampled_at") < clock - 60 * self.patience_minutes - 1
-        self._settle(held.where(is_settled), batch_id, clock - 60 * self.patience_minutes - 2)
+        complete_until = clock - 60 * self.patience_minutes - 1
+        is_settled = epoch_seconds("sampled_at") < complete_until
+        self._settle(held.where(is_settled), batch_id, complete_until)
         self.waiting.overwrite(held.where(~is_settled), batch=batch_id)
 
     def finish(self) -> None:
-        """Declare that no more samples will come, and settle those that still wait."""
+        """Once the stream has ended for good, settle the samples that still wait."""
         if not self.waiting.note().get("is_finished"):
             waiting, batch_id = self.waiting.read(), self.waiting.note().get("batch", -1) + 1
             self._settle(waiting, batch_id, None)
@@ -232,3 +234,8 @@ class BoxVisits(_InTimeOrder):
                 F.expr("sum(n_samples) AS n_samples"),
             )
         )
+
+
+def _is_used(patience_minutes: int) -> Column:
+    is_punctual = F.expr(f"arrived_at <= sampled_at + INTERVAL {patience_minutes} MINUTES")
+    return is_usable_sample() & is_punctual

@@ -1,9 +1,10 @@
 import random
 from collections import Counter
+from threading import Event
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from octgrove.plans.checkpoints import counted, materialize, shared_folder
@@ -40,6 +41,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
         shared_folder(spark)
 
 
+def test_counting_survives_a_lost_observation(skewed, monkeypatch):
+    never_delivered = Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never_delivered.wait(30)))
+    monkeypatch.setattr("octgrove.plans.checkpoints._OBSERVATION_SECONDS", 0.01)
+    assert counted(skewed).size == 3000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, either_limits, how):
     table = spark.range(0, 120, 2).selectExpr("id % 80 AS key", "id AS value")

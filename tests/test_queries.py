@@ -22,7 +22,7 @@ QUERIES = {
     and list(inspect.signature(query).parameters) == ["spark", "data_dir"]
 }
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
-FIXED_SIZES = {"kmeans_regions": 64, "fit_density_mixture": 16}
+FIXED_SIZES = {"kmeans_regions": 64, "fit_density_mixture": 16, "balance_tree": 1}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
