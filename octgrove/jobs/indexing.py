@@ -18,6 +18,7 @@ from octgrove.operators.lookups import preview
 from octgrove.operators.octree import DEFAULT_CAPACITY, Octree, check_capacity
 from octgrove.operators.statistics import compare_builders, shape_stats
 from octgrove.plans.concurrency import run_together
+from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.generator import generate_points
 from octgrove.sources.tables import INDEX, POINTS, Table, publish, publish_report
 
@@ -28,8 +29,8 @@ DEFAULT_SIZE = 100_000
 class Store:
     """A point table and its index table, with the locations for rejected rows and for reports."""
 
-    points: Table
-    index: Table
+    points: Table | CatalogTable
+    index: Table | CatalogTable
     quarantine: str
     reports: str
 

@@ -68,7 +68,8 @@ class Octree:
             if bottom == max_depth or not n_full:
                 return tree
             top = bottom
-            full = Sized(found._children().where(f"length(cell) = {top} AND NOT is_leaf"), n_full)
+            lowest = _children(found.families.rows.where(f"length(cell) = {top - 1}"), by)
+            full = Sized(lowest.where(f"n_points > {capacity}"), n_full)
             bottom = top + _affordable_levels(tree.n_points, points_left, n_full)
             if bottom + 1 < max_depth and 2 * points_left <= tree.n_points:
                 whole_keys = whole_keys or counted(_count_cells(points, by, max_depth, full, top))
@@ -95,7 +96,8 @@ class Octree:
     def nodes(self) -> DataFrame:
         """``*by, cell, n_points, is_leaf`` for each cell of the tree, empty children included."""
         root = self.families.rows.where("cell = ''").drop("child_points")
-        return root.withColumn("is_leaf", ~self._is_split).unionByName(self._children())
+        children = _children(self.families.rows.where(self._is_split), self.by)
+        return root.unionByName(children).withColumn("is_leaf", ~self._is_split)
 
     def leaves(self, with_empty: bool = False) -> Sized:
         """``*by, cell, n_points`` for each leaf. With the empty ones they tile the cube."""
@@ -161,20 +163,17 @@ class Octree:
             families, self.capacity, self.max_depth, below.deepest_leaf, self.n_points, self.by
         )
 
-    def _children(self) -> DataFrame:
-        return (
-            self.families.rows.where(self._is_split)
-            .selectExpr(*self.by, "cell", "posexplode(child_points) AS (digit, n_points)")
-            .selectExpr(*self.by, "cell || string(digit) AS cell", "n_points")
-            .withColumn("is_leaf", ~self._is_split)
-        )
-
 
 def check_capacity(capacity: int) -> None:
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
 
 
+def _children(families: DataFrame, by: Sequence[str]) -> DataFrame:
+    numbered = families.selectExpr(*by, "cell", "posexplode(child_points) AS (digit, n_points)")
+    return numbered.selectExpr(*by, "cell || string(digit) AS cell", "n_points")
+
+
 def _count_cells(
     source: DataFrame | Sized, by: Sequence[str], depth: int, full: Sized | None, full_depth: int
 ) -> DataFrame:
@@ -183,25 +182,29 @@ def _count_cells(
     The source is either points, or sized counts of the same form at a greater depth.
     """
     if isinstance(source, Sized):
-        paths, rows = TextPaths(depth), source.rows
-        rows = rows.selectExpr(*by, f"{paths.prefix('cell', str(depth))} AS path", "n_points")
+        paths, ancestors = TextPaths(depth), TextPaths(full_depth)
+        path, ancestor = (F.substring("cell", 1, length) for length in (depth, full_depth))
+        rows = source.rows.select(*by, path.alias("path"), ancestor.alias("ancestor"), "n_points")
     else:
-        paths = paths_to(depth)
-        rows = source.select(*by, paths.of_position().alias("path"), F.expr("1L AS n_points"))
+        paths, ancestors = paths_to(depth), paths_to(full_depth)
+        rows = source.withColumns(
+            {"path": paths.of_position(), "ancestor": ancestors.of_position(), "n_points": F.lit(1)}
+        )
 
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*by, "path").agg(F.expr("sum(n_points) AS n_points"))
+    def total(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.groupBy(*by, "path", *kept).agg(F.expr("sum(n_points) AS n_points"))
 
     def under_full(rows: DataFrame) -> DataFrame:
-        wanted = full.rows.selectExpr(*by, f"{paths.of_key('cell')} AS ancestor")
-        tagged = rows.selectExpr("*", f"{paths.prefix('path', str(full_depth))} AS ancestor")
-        return lookup(tagged, Sized(wanted, full.size), wanted.columns)
+        wanted = full.rows.selectExpr(*by, f"{ancestors.of_key('cell')} AS ancestor")
+        return lookup(rows, Sized(wanted, full.size), wanted.columns, "left_semi")
 
     if full is None:
         counts = total(rows)
+    elif fits_broadcast(full):
+        counts = total(under_full(rows))
     else:
         # A filter that needs a shuffle is cheaper on the counts than on the rows.
-        counts = total(under_full(rows)) if fits_broadcast(full) else under_full(total(rows))
+        counts = under_full(total(rows, "ancestor"))
     return counts.selectExpr(*by, f"{paths.to_key('path')} AS cell", "n_points")
 
 

@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from octgrove.plans.checkpoints import Sized, counted
 from octgrove.plans.joins import broadcast_if_small
@@ -37,6 +38,28 @@ class Layout:
     key: tuple[str, ...] = ()
     folder: str | None = None
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Select the table's columns by name and cast them to its types."""
+        fields = StructType.fromDDL(self.schema)
+        return rows.selectExpr(
+            *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        )
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The conformed rows in writing order, with their folder's label, if any, in ``part``."""
+        rows, order = self.conform(rows), self.key
+        if self.folder:
+            rows, order = rows.withColumn("part", F.expr(self.folder)), ("part", *order)
+        if not order:
+            return rows
+        # The input partition breaks ties, so that even a flood of copies is spread out.
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        return (
+            tagged.repartitionByRange(*order, "_origin")
+            .drop("_origin")
+            .sortWithinPartitions(*order)
+        )
+
 
 POINTS = Layout(SCHEMAS["particles"], key=("id",))
 INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"))
@@ -109,14 +132,16 @@ class Table:
             self._commit(self._write(rows), note)
             return
         key = list(self.layout.key)
-        change = self._conform(rows).withColumn("_is_written", F.lit(True))
+        change = self.layout.conform(rows).withColumn("_is_written", F.lit(True))
         if remove is not None:
             change = change.unionByName(remove.select(*key), allowMissingColumns=True)
         change, size = counted(change)
         keys = Sized(change.select(*key), size)
         touched = self._files_holding(keys)
         kept = self._read(touched).join(broadcast_if_small(keys), key, "left_anti")
-        self._replace(touched, kept.unionByName(self._conform(change.where("_is_written"))), note)
+        self._replace(
+            touched, kept.unionByName(self.layout.conform(change.where("_is_written"))), note
+        )
 
     def draft(self) -> "Table":
         """A side table in which new contents can be gathered over several runs."""
@@ -158,21 +183,12 @@ class Table:
     def _read(self, names: list[str]) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet(*map(self._folder.path, names))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        types = self._read([]).dtypes
-        return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in types))
-
     def _write(self, rows: DataFrame) -> list[str]:
-        rows, folders = self._conform(rows), []
-        if self.layout.folder:
-            rows, folders = rows.withColumn("part", F.expr(self.layout.folder)), ["part"]
-        if order := [*folders, *self.layout.key]:
-            # The input partition breaks ties, so that even a flood of copies is spread out.
-            tagged = rows.withColumn("_origin", F.spark_partition_id())
-            spread = tagged.repartitionByRange(*order, "_origin").drop("_origin")
-            rows = spread.sortWithinPartitions(*order)
         target = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(self._folder.path(target))
+        writer = self.layout.arrange(rows).write
+        writer.parquet(
+            self._folder.path(target), partitionBy="part" if self.layout.folder else None
+        )
         uris = self._read([target]).inputFiles()
         names = sorted(target + unquote(uri).rpartition(target)[2] for uri in uris)
         self._files_written.update(names)

@@ -9,12 +9,12 @@ from octgrove.jobs.upkeep import update_index
 from octgrove.operators.builders import index_bounded
 from octgrove.operators.changes import change_fault, newest_changes, newest_reports
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS
-from octgrove.plans.checkpoints import Sized, counted
+from octgrove.plans.checkpoints import Sized, counted, materialize
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.datasets import SCHEMAS
 from octgrove.sources.tables import INDEX, POINTS, Layout, Table
-from octgrove.streaming.base import StreamJob, append_once, lacks_batch
+from octgrove.streaming.base import StreamJob, append_once
 
 
 class PointUpserts(StreamJob):
@@ -57,11 +57,10 @@ class IndexUpkeep(StreamJob):
         self.quarantine = self._table("quarantine", _with_reason("particle_changes"))
 
     def begin_with(self, points: DataFrame) -> None:
-        """Index the points that exist before the first change."""
-        if not lacks_batch(self.applied, 0):
-            raise RuntimeError("the stream has already applied changes to this index")
-        inside = points.where(in_unit_cube())
-        self.index.overwrite(index_bounded(inside, self.capacity, self.max_levels))
+        """Index the points that exist before the first change. A resumed job skips this."""
+        if not self.applied.files():
+            inside = points.where(in_unit_cube())
+            self.index.overwrite(index_bounded(inside, self.capacity, self.max_levels))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted, ignored = screen(batch, change_fault())
@@ -75,7 +74,7 @@ class IndexUpkeep(StreamJob):
         # The index goes first: until the changes are noted as applied, a retry repeats them.
         if moves.size:
             update_index(moves, self.index, self.capacity, self.max_levels)
-            self.applied.upsert(moves.rows, batch=batch_id)
+            self.applied.upsert(moves.rows)
 
 
 class FullCells(StreamJob):
@@ -112,7 +111,7 @@ class FullCells(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.full_cells.upsert(counted(batch).rows)
+        self.full_cells.upsert(materialize(batch))
 
 
 def _with_reason(dataset: str) -> Layout:

@@ -40,3 +40,11 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def largest_generated_method(rows: DataFrame) -> int:
+    """Run a query and return the bytecode size of the largest method generated for it."""
+    rows.collect()
+    debug = rows.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))

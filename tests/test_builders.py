@@ -5,11 +5,13 @@ from math import inf, nan
 import pytest
 from pyspark.errors import PySparkException
 
+from octgrove.jobs.indexing import index_with_quarantine
 from octgrove.operators import builders, statistics
 from octgrove.operators.reshaping import merge_sparse_cells
 from octgrove.queries import building
+from octgrove.sources.datasets import read_dataset
 from tests import brute_force
-from tests.comparing import executed_plan
+from tests.comparing import executed_plan, largest_generated_method
 from tests.made_up import POINT_SCHEMA, numbered, skewed_cloud
 
 SEVEN_POINTS = [
@@ -110,6 +112,22 @@ def test_filing_points_needs_no_shuffle_and_no_python(spark, data_dir):
     assert plan.count("+- BroadcastExchange") == 1
 
 
+@pytest.mark.parametrize("max_levels", [10, 30])
+def test_generated_methods_are_small_enough_for_the_jit(
+    spark, odd_dir, tmp_path, monkeypatch, max_levels
+):
+    stages, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def recording(rows):
+        stages.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", recording)
+    build = partial(builders.index_bounded, max_levels=max_levels)
+    index = index_with_quarantine(read_dataset(spark, odd_dir, "raw_points"), build, str(tmp_path))
+    assert 0 < max(map(largest_generated_method, [*stages, index])) < 8000
+
+
 def test_merging_a_finer_index_gives_the_coarser_one(spark, either_limits):
     positions = skewed_cloud(600)
     fine = builders.index_bounded(spark.createDataFrame(numbered(positions), POINT_SCHEMA), 2)

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,8 +16,9 @@ from octgrove import cli
 from octgrove.jobs import checks, exports, files, indexing, upkeep
 from octgrove.operators.builders import index_adaptive, index_bounded
 from octgrove.plans.checkpoints import counted
+from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.datasets import read_dataset
-from octgrove.sources.tables import Table
+from octgrove.sources.tables import INDEX, POINTS, Table
 from tests import brute_force
 from tests.made_up import POINT_SCHEMA, START, numbered, skewed_cloud
 
@@ -88,6 +90,18 @@ def test_generated_index_follows_from_the_stored_coordinates(store):
     assert list(index["cell"]) == brute_force.bottom_up(positions, 40, 5)
 
 
+def test_batch_job_on_catalog_tables(spark, store):
+    in_catalog = replace(
+        store,
+        points=CatalogTable(spark, "clouds.points", POINTS, "USING orc"),
+        index=CatalogTable(spark, "clouds.point_index", INDEX, "USING orc"),
+    )
+    indexing.index_generated(in_catalog, size=900, seed=1)
+    for target in (in_catalog, store):
+        indexing.index_generated(target, size=400, capacity=10)
+    assert sorted(spark.table("clouds.point_index").collect()) == store.index.read().collect()
+
+
 def test_builders_quarantine_what_they_drop(spark, odd_dir, tmp_path):
     reports = read_dataset(spark, odd_dir, "raw_points")
     index = indexing.index_with_quarantine(reports, index_adaptive, str(tmp_path))
