@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from octgrove.functions.coordinates import AXES, widened
 from octgrove.functions.geometry import (
-    BOUNDS,
     BOUND_COLUMNS,
+    BOUNDS,
     POINT,
     distance,
     enclosing_bounds,

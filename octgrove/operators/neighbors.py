@@ -1,28 +1,12 @@
 """Exact nearest neighbours in the unit cube, with no limit on the distance."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-
-from octgrove.functions.cells import MAX_DEPTH
-from octgrove.functions.coordinates import AXES, per_axis
-from octgrove.functions.geometry import BOUNDS, POINT, enclosing_bounds, gap, span
-from octgrove.kernels.arrays import matrix
-from octgrove.kernels.nearest import NearestIndex
-from octgrove.operators.octree import Octree
-from octgrove.plans import limits
-from octgrove.plans.checkpoints import Sized, counted, materialize, measured
-from octgrove.plans.concurrency import run_together
-from octgrove.plans.groups import map_cogroups
-from octgrove.plans.joins import HotKeys, fits_broadcast, lookup
-from octgrove.plans.ranking import lowest_per_group
+from pyspark.sql import DataFrame
 
-_SMALLEST_TILE = 8192
-_LEVELS_PER_STEP = 2
+from octgrove.functions.coordinates import AXES
+from octgrove.operators.tiled_search import TiledCloud
+from octgrove.plans.checkpoints import counted, measured
+from octgrove.plans.joins import lookup
+from octgrove.plans.ranking import lowest_per_group
 
 
 def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int = 8) -> DataFrame:
@@ -32,7 +16,7 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int = 8) -> Data
     ``distance``, ``id`` and any further columns of the points.
     """
     loose, piled = _separate_piles(points, k)
-    return _search(queries, loose.unionByName(_tops_of_piles(piled, k)), k)
+    return TiledCloud.of(loose.unionByName(_tops_of_piles(piled, k)), k).search(queries)
 
 
 def interpolate(queries: DataFrame, points: DataFrame, value: str, k: int = 8) -> DataFrame:
@@ -61,7 +45,7 @@ def neighbor_outliers(points: DataFrame, k: int = 8, deviations: float = 2.0) ->
     """
     loose, piled = _separate_piles(points.select("id", *AXES), k)
     # A point finds itself too, at distance 0. In a pile it finds nothing but distance 0.
-    found = _search(loose, loose.unionByName(_tops_of_piles(piled, k)), k + 1)
+    found = TiledCloud.of(loose.unionByName(_tops_of_piles(piled, k)), k + 1).search(loose)
     total = "aggregate(neighbors.distance, 0D, (total, distance) -> total + distance)"
     spacings = found.selectExpr("id", f"try_divide({total}, size(neighbors) - 1) AS spacing")
     spacings, seen = measured(
@@ -82,110 +66,3 @@ def _separate_piles(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 def _tops_of_piles(piled: DataFrame, k: int) -> DataFrame:
     """Ties go to the lower id, so only these points of a pile can ever be among the nearest."""
     return lowest_per_group(piled, AXES, "id", k).drop("nth")
-
-
-def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Cut the points into octree tiles that fit a task, and search in two passes.
-
-    The first searches each query's own tile, which bounds how far its neighbours can be. Only if
-    that reaches out of the tile does the second pass send the query to the other tiles in reach.
-    """
-    spark = points.sparkSession
-    points, n_points = counted(points)
-    partitions = limits.partitions_for(spark, k * n_points)
-    tile_rows = min(limits.group_rows(spark), max(_SMALLEST_TILE, n_points // (8 * partitions)))
-    tiling = Octree.tiling(points, tile_rows)
-    tiled = tiling.locate(points, name="tile")
-
-    def search_at_home() -> DataFrame:
-        unbounded = queries.selectExpr("id", *AXES, "double('inf') AS reach")
-        unbounded = tiling.locate(unbounded, name="tile")
-        found = _search_tiles(unbounded, HotKeys.find(unbounded, ["tile"]), tiled, k, partitions)
-        reach = F.expr(f"coalesce(get(neighbors, {k - 1}).distance, double('inf'))")
-        return materialize(
-            found.withColumn("reach", reach).withColumn("is_settled", _stays_in_tile())
-        )
-
-    def describe_tiles() -> Sized:
-        return counted(tiled.groupBy("tile").agg(F.expr("count(*) AS n"), *enclosing_bounds()))
-
-    at_home, tiles = run_together(spark, search_at_home, describe_tiles)
-    unsettled = at_home.where("NOT is_settled")
-    visits = counted(_tiles_in_reach(unsettled, tiles, tiling.deepest_leaf, k))
-    merged = (
-        _search_tiles(visits.rows, HotKeys.find(visits, ["tile"]), tiled, k, partitions)
-        .where("size(neighbors) > 0")
-        .unionByName(unsettled.drop("is_settled"))
-        .groupBy("id")
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors"))
-    )
-    return at_home.where("is_settled").select("id", "neighbors").unionByName(merged)
-
-
-def _stays_in_tile() -> Column:
-    """Whether ``reach`` ends short of every face of ``tile`` that has space behind it."""
-    side = "pow(0.5D, length(tile))"
-    low = f"(floor({{0}} / {side}) * {side})"
-    faces = per_axis(
-        f"({low} = 0 OR reach < {{0}} - {low}) "
-        f"AND ({low} + {side} = 1 OR reach < {low} + {side} - {{0}})"
-    )
-    return F.expr(" AND ".join([f"length(tile) <= {MAX_DEPTH}", *faces]))
-
-
-def _tiles_in_reach(queries: DataFrame, tiles: Sized, deepest: int, k: int) -> DataFrame:
-    """Pair each query with the other tiles that may hold one of its neighbours.
-
-    Queries descend the tree of tiles by joins, leaving out branches whose bounds are beyond
-    their reach. A branch with ``k`` points also caps the reach at its far corner, which keeps a
-    query in empty space from spreading over the whole cloud.
-    """
-    carried = ["id", *AXES, "reach", "home"]
-    front = queries.withColumnRenamed("tile", "home").selectExpr(
-        *carried, "substring(home, 1, 0) AS parent"
-    )
-    in_reach = gap(POINT, BOUNDS) <= F.col("reach")
-    cap = F.least("reach", F.when(F.col("n") >= k, span(POINT, BOUNDS)))
-    for top in range(0, deepest, _LEVELS_PER_STEP):
-        depth = top + _LEVELS_PER_STEP
-        branches = tiles.rows.groupBy(
-            F.expr(f"left(tile, {top}) AS parent"), F.expr(f"left(tile, {depth}) AS branch")
-        ).agg(F.expr("sum(n) AS n"), *enclosing_bounds(BOUNDS))
-        level = Sized(branches, min(tiles.size, 8**depth))
-        front = (
-            lookup(front if fits_broadcast(level) else materialize(front), level, ["parent"])
-            .where(in_reach)
-            .withColumn("reach", F.min(cap).over(Window.partitionBy("id")))
-            .where(in_reach)
-            .selectExpr(*carried, "branch AS parent")
-        )
-    return front.where("parent != home").selectExpr("id", *AXES, "reach", "parent AS tile")
-
-
-def _search_tiles(
-    queries: DataFrame, busy: HotKeys, tiled: DataFrame, k: int, partitions: int
-) -> DataFrame:
-    """Add to each query its ``neighbors`` within ``reach`` among the points of its ``tile``."""
-    asking, offering = busy.scatter(queries, "_salt"), busy.replicate(tiled, "_salt")
-    reported = tiled.select("id", *tiled.drop("id", "tile", *AXES).columns).schema
-    neighbor = StructType([StructField("distance", DoubleType()), *reported])
-    schema = StructType([*queries.schema, StructField("neighbors", ArrayType(neighbor))])
-    search = partial(_search_tile, k, queries.columns, reported.names)
-    return map_cogroups(
-        asking, offering, ["tile", "_salt"], search, schema.toNullable(), partitions
-    )
-
-
-def _search_tile(
-    k: int, kept: list[str], reported: list[str], queries: pa.Table, points: pa.Table
-) -> pa.Table:
-    query, point, distances = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
-    if len(queries) and len(points):
-        index = NearestIndex(matrix(points), points["id"].to_numpy(), k)
-        query, point, distances = index.search(matrix(queries), queries["reach"].to_numpy())
-    fields = [distances, *(points[name].combine_chunks().take(point) for name in reported)]
-    neighbors = pa.ListArray.from_arrays(
-        np.searchsorted(query, np.arange(len(queries) + 1)).astype(np.int32),
-        pa.StructArray.from_arrays(fields, ["distance", *reported]),
-    )
-    return queries.select(kept).append_column("neighbors", neighbors)

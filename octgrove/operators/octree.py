@@ -1,30 +1,29 @@
 """The adaptive octree, as a table of split cells.
 
-A cell is split if it holds more points than the capacity and is above the depth limit. The split
-cells are found from counts alone, so growing a tree never shuffles the points. A point's leaf is
-its first cell that is not split.
+A cell is split if it holds more points than the capacity and is above the depth limit. A point's
+leaf is its first cell that is not split.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import MAX_DEPTH, level_bound
-from octgrove.functions.paths import HASH_DIGITS, TextPaths, paths_to
+from octgrove.functions.cells import MAX_DEPTH
+from octgrove.functions.paths import HASH_DIGITS
+from octgrove.operators.growth import Band, Growth, children_of
 from octgrove.operators.splits import Splits
-from octgrove.plans.checkpoints import Sized, counted, measured
-from octgrove.plans.joins import fits_broadcast, lookup
+from octgrove.plans.checkpoints import Sized
 
 DEFAULT_CAPACITY = 1000
 DEFAULT_LEVELS = 10
 
-# The first pass knows nothing about the data; this depth caps it at 262,144 counts per tree.
-_FIRST_PASS_DEPTH = 6
-# Counting this many cells costs less than one more pass does.
-_CHEAP_COUNTS = 100_000
-_FEWEST_LEVELS = 3
+
+def check_capacity(capacity: int) -> None:
+    if capacity < 1:
+        raise ValueError(f"capacity must be at least 1, got {capacity}")
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class Octree:
     max_depth: int
     deepest_leaf: int
     n_points: int
-    by: tuple[str, ...] = ()
+    by: tuple[str, ...]
 
     @classmethod
     def grow(
@@ -50,30 +49,10 @@ class Octree:
         max_depth: int = DEFAULT_LEVELS,
         by: Sequence[str] = (),
     ) -> "Octree":
-        """Grow the tree over points.
-
-        Each pass settles several levels: it counts the cells at the lowest of them and sums those
-        counts upward. Later passes count only within cells that are still full, so a pile deepens
-        the tree without making the rest of the cloud pay. Once most points are settled, the
-        others are counted by their whole key, and the points need not be read again.
-        """
+        """Grow the tree in a few scans of the points, shuffling only counts."""
         check_capacity(capacity)
-        tree, full, whole_keys, top, bottom = None, None, None, 0, _FIRST_PASS_DEPTH
-        while True:
-            # A single level is not worth a pass of its own.
-            bottom = max_depth if bottom + 1 >= max_depth else bottom
-            counts = _count_cells(whole_keys or points, by, bottom, full, top)
-            found, n_full, points_left = cls._settle(counts, capacity, max_depth, by, top, bottom)
-            tree = tree._deepened(found) if tree else found
-            if bottom == max_depth or not n_full:
-                return tree
-            top = bottom
-            lowest = _children(found.families.rows.where(f"length(cell) = {top - 1}"), by)
-            full = Sized(lowest.where(f"n_points > {capacity}"), n_full)
-            bottom = top + _affordable_levels(tree.n_points, points_left, n_full)
-            if bottom + 1 < max_depth and 2 * points_left <= tree.n_points:
-                whole_keys = whole_keys or counted(_count_cells(points, by, max_depth, full, top))
-                bottom = top + _affordable_levels(tree.n_points, whole_keys.size, n_full)
+        growth = Growth(capacity, max_depth, tuple(by))
+        return cls._of_bands(growth, list(growth.bands(points)))
 
     @classmethod
     def tiling(cls, points: DataFrame, tile_rows: int) -> "Octree":
@@ -87,7 +66,8 @@ class Octree:
     def from_counts(cls, counts: DataFrame, capacity: int, max_depth: int) -> "Octree":
         """The tree that rows ``cell, n_points`` call for. Their keys may be of mixed depths."""
         check_capacity(capacity)
-        return cls._settle(counts, capacity, max_depth, (), 0, max_depth)[0]
+        growth = Growth(capacity, max_depth)
+        return cls._of_bands(growth, [growth.settle(counts, 0, max_depth)])
 
     def splits(self) -> DataFrame:
         """``*by, cell, n_points`` for each split cell."""
@@ -96,7 +76,7 @@ class Octree:
     def nodes(self) -> DataFrame:
         """``*by, cell, n_points, is_leaf`` for each cell of the tree, empty children included."""
         root = self.families.rows.where("cell = ''").drop("child_points")
-        children = _children(self.families.rows.where(self._is_split), self.by)
+        children = children_of(self.families.rows.where(self._is_split), self.by)
         return root.unionByName(children).withColumn("is_leaf", ~self._is_split)
 
     def leaves(self, with_empty: bool = False) -> Sized:
@@ -114,103 +94,13 @@ class Octree:
         return F.expr(f"n_points > {self.capacity} AND length(cell) < {self.max_depth}")
 
     @classmethod
-    def _settle(
-        cls,
-        counts: DataFrame,
-        capacity: int,
-        max_depth: int,
-        by: Sequence[str],
-        top: int,
-        bottom: int,
-    ) -> tuple["Octree", int, int]:
-        """The splits of depth ``top`` to ``bottom - 1``; the cells and points left full below."""
-        depths = f"sequence({top}, greatest({top}, least(length(cell), {bottom - 1})))"
-        per_child = ", ".join(f"sum(if(digit = {digit}, n_points, 0))" for digit in range(8))
-        families = (
-            counts.selectExpr("*", f"explode({depths}) AS depth")
-            .selectExpr(
-                *by,
-                "left(cell, depth) AS cell",
-                "ascii(substring(cell, depth + 1, 1)) - ascii('0') AS digit",
-                "n_points",
-            )
-            .groupBy(*by, "cell")
-            .agg(F.expr("sum(n_points) AS n_points"), F.expr(f"array({per_child}) AS child_points"))
-            .where(f"n_points > {capacity} OR cell = ''")
+    def _of_bands(cls, growth: Growth, bands: list[Band]) -> "Octree":
+        families = reduce(DataFrame.unionByName, (band.families for band in bands))
+        return cls(
+            families=Sized(families, sum(band.n_families for band in bands)),
+            capacity=growth.capacity,
+            max_depth=growth.max_depth,
+            deepest_leaf=min(bands[-1].deepest_child, growth.max_depth),
+            n_points=bands[0].points_in_roots,
+            by=growth.by,
         )
-        still_full = f"filter(child_points, n -> n > {capacity} AND length(cell) = {bottom - 1})"
-        families, seen = measured(
-            families,
-            size="count(*)",
-            deepest=f"max(if(n_points > {capacity}, length(cell) + 1, 0))",
-            n_points="sum(if(cell = '', n_points, 0))",
-            n_full=f"sum(size({still_full}))",
-            points_left=f"sum(aggregate({still_full}, 0L, (total, n) -> total + n))",
-        )
-        seen = {name: value or 0 for name, value in seen.items()}
-        deepest = min(seen["deepest"], max_depth)
-        tree = cls(
-            Sized(families, seen["size"]), capacity, max_depth, deepest, seen["n_points"], tuple(by)
-        )
-        return tree, seen["n_full"], seen["points_left"]
-
-    def _deepened(self, below: "Octree") -> "Octree":
-        families = Sized(
-            self.families.rows.unionByName(below.families.rows),
-            self.families.size + below.families.size,
-        )
-        return Octree(
-            families, self.capacity, self.max_depth, below.deepest_leaf, self.n_points, self.by
-        )
-
-
-def check_capacity(capacity: int) -> None:
-    if capacity < 1:
-        raise ValueError(f"capacity must be at least 1, got {capacity}")
-
-
-def _children(families: DataFrame, by: Sequence[str]) -> DataFrame:
-    numbered = families.selectExpr(*by, "cell", "posexplode(child_points) AS (digit, n_points)")
-    return numbered.selectExpr(*by, "cell || string(digit) AS cell", "n_points")
-
-
-def _count_cells(
-    source: DataFrame | Sized, by: Sequence[str], depth: int, full: Sized | None, full_depth: int
-) -> DataFrame:
-    """``*by, cell, n_points`` at one depth, under the ``full`` cells only if those are given.
-
-    The source is either points, or sized counts of the same form at a greater depth.
-    """
-    if isinstance(source, Sized):
-        paths, ancestors = TextPaths(depth), TextPaths(full_depth)
-        path, ancestor = (F.substring("cell", 1, length) for length in (depth, full_depth))
-        rows = source.rows.select(*by, path.alias("path"), ancestor.alias("ancestor"), "n_points")
-    else:
-        paths, ancestors = paths_to(depth), paths_to(full_depth)
-        rows = source.withColumns(
-            {"path": paths.of_position(), "ancestor": ancestors.of_position(), "n_points": F.lit(1)}
-        )
-
-    def total(rows: DataFrame, *kept: str) -> DataFrame:
-        return rows.groupBy(*by, "path", *kept).agg(F.expr("sum(n_points) AS n_points"))
-
-    def under_full(rows: DataFrame) -> DataFrame:
-        wanted = full.rows.selectExpr(*by, f"{ancestors.of_key('cell')} AS ancestor")
-        return lookup(rows, Sized(wanted, full.size), wanted.columns, "left_semi")
-
-    if full is None:
-        counts = total(rows)
-    elif fits_broadcast(full):
-        counts = total(under_full(rows))
-    else:
-        # A filter that needs a shuffle is cheaper on the counts than on the rows.
-        counts = under_full(total(rows, "ancestor"))
-    return counts.selectExpr(*by, f"{paths.to_key('path')} AS cell", "n_points")
-
-
-def _affordable_levels(n_points: int, rows_left: int, n_full: int) -> int | float:
-    """How far below the full cells a pass can go, at no more than a count per eight points."""
-    budget = max(n_points // 8, _CHEAP_COUNTS)
-    if rows_left <= budget:
-        return float("inf")
-    return max(level_bound(budget // n_full) - 1, _FEWEST_LEVELS)

@@ -9,7 +9,7 @@ chains, and each chain is a route.
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import cell_code, check_depth, key_of_code
@@ -103,7 +103,9 @@ def _turns(tracks: Sequences, depth: int) -> Sequences:
 
 
 def _links(turns: DataFrame, min_tracks: int) -> DataFrame:
-    def is_most_used(at: str):
+    """Going straight back is left out: it is mostly a resting particle jittering on a border."""
+
+    def is_most_used(at: str) -> Column:
         by_use = Window.partitionBy(at).orderBy(F.desc("n_tracks"), "previous_gate", "gate")
         return F.row_number().over(by_use) == 1
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from octgrove.functions.coordinates import AXES, has_finite_position
 
-_HEADER = "id,x,y,z"
+# A comment, a header in any ASCII case, or nothing.
+_SKIPPED = r"^(#|(?i:id,x,y,z)?\z)"
 _PADDING = r" \t\r"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -48,34 +49,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Blank lines, ``#`` comments and headers are skipped. ``status`` is ``field_count``, ``bad_id``,
     ``bad_coordinate`` or ``ok``; the four values are null unless it is ``ok``.
     """
-
-    def typed(position: int, pattern: str, kind: str):
-        field = f"btrim(get(_fields, {position}), '{_PADDING}')"
-        return F.expr(f"if({field} RLIKE r'{pattern}', try_cast({field} AS {kind}), NULL)")
-
-    line = f"btrim(line_text, '{_PADDING}')"
-    values = {"id": typed(0, _INTEGER, "bigint")} | {
-        axis: typed(position, _DECIMAL, "double") for position, axis in enumerate(AXES, 1)
-    }
+    values = [_field(0, _INTEGER, "bigint", "id")]
+    values += [_field(place, _DECIMAL, "double", axis) for place, axis in enumerate(AXES, 1)]
     status = (
         F.when(F.expr("size(_fields) != 4"), "field_count")
         .when(F.isnull("id"), "bad_id")
         .when(~has_finite_position(), "bad_coordinate")
         .otherwise("ok")
     )
+    if_ok = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("id", *AXES)]
     return (
-        lines.where(f"NOT {line} RLIKE r'^(#|(?i:{_HEADER})?\\z)'")
+        lines.where(f"NOT btrim(line_text, '{_PADDING}') RLIKE r'{_SKIPPED}'")
         .withColumn("_fields", F.split("line_text", ",", 5))
         # Passing through a generator stops later filters from repeating the parsing.
-        .select(*lines.columns, "_fields", F.inline(F.array(_named_struct(values))))
+        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
         .withColumn("status", status)
-        .selectExpr(
-            *lines.columns,
-            "status",
-            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in values),
-        )
+        .selectExpr(*lines.columns, "status", *if_ok)
     )
 
 
-def _named_struct(columns: dict):
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+def _field(place: int, pattern: str, kind: str, name: str) -> str:
+    text = f"btrim(get(_fields, {place}), '{_PADDING}')"
+    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL) AS {name}"

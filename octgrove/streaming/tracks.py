@@ -22,9 +22,10 @@ from octgrove.operators.tracks import (
     is_usable_sample,
     period_and_count,
 )
-from octgrove.plans.checkpoints import materialize
+from octgrove.plans.checkpoints import counted, materialize
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import drop_nearby_copies
+from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.datasets import SCHEMAS
 from octgrove.sources.tables import Layout
 from octgrove.streaming.base import StreamJob, append_once, lacks_batch
@@ -170,18 +171,19 @@ class CellCrossings(_InTimeOrder):
         self.depth = depth
         schema = "id long, sampled_at timestamp_ntz, from_cell string, to_cell string"
         self.crossings = self._table("crossings", Layout(schema))
-        self.last_seen = self._table("last_seen", _POSITIONS)
+        self.last_seen = self._table("last_seen", Layout(_POSITIONS.schema, key=("id",)))
 
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
-        continued = self.last_seen.read().unionByName(samples)
-        append_once(
-            self.crossings, cell_crossings(assemble_tracks(continued), self.depth), batch_id
-        )
-        if complete_until is not None and lacks_batch(self.last_seen, batch_id):
-            latest = F.expr("max(struct(sampled_at, -x AS x, -y AS y, -z AS z)) AS latest")
-            last_seen = continued.groupBy("id").agg(latest)
-            columns = ("id", "latest.sampled_at", *per_axis("-latest.{0} AS {0}"))
-            self.last_seen.overwrite(last_seen.selectExpr(*columns), batch=batch_id)
+        if not lacks_batch(self.last_seen, batch_id):
+            return
+        # The latest time wins, and then the least position.
+        latest = F.expr("max_by(struct(sampled_at, x, y, z), (sampled_at, -x, -y, -z)) AS latest")
+        seen = counted(samples.groupBy("id").agg(latest).select("id", "latest.*"))
+        before = self.last_seen.read().join(broadcast_if_small(seen), "id", "left_semi")
+        tracks = assemble_tracks(before.unionByName(samples))
+        append_once(self.crossings, cell_crossings(tracks, self.depth), batch_id)
+        if complete_until is not None:
+            self.last_seen.upsert(seen.rows, batch=batch_id)
 
 
 class BoxVisits(_InTimeOrder):

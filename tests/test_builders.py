@@ -68,7 +68,7 @@ def test_builders_match_brute_force_on_a_skewed_cloud(spark, either_limits, capa
 
 
 def test_growing_in_many_short_passes(spark, either_limits, monkeypatch):
-    monkeypatch.setattr("octgrove.operators.octree._CHEAP_COUNTS", 1)
+    monkeypatch.setattr("octgrove.operators.growth._CHEAP_COUNTS", 1)
     positions = skewed_cloud(900)
     index = builders.index_adaptive(spark.createDataFrame(numbered(positions), POINT_SCHEMA), 3)
     assert cells_by_id(index) == brute_force.top_down(positions, 3, 30)

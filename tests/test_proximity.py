@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from octgrove.kernels.nearest import NearestIndex
-from octgrove.operators import clumps, neighbors, pairs
+from octgrove.operators import clumps, neighbors, pairs, separations
 from octgrove.queries import proximity
 from tests import brute_force
 from tests.made_up import POINT_SCHEMA, numbered, skewed_cloud
@@ -43,8 +43,9 @@ def test_search_within_a_tile(n_sites, k):
     assert list(zip(*NearestIndex(sites.T, ids, k).search(queries.T, reach))) == expected
 
 
-def test_neighbors_from_empty_space_and_below_the_deepest_cell(spark, settings):
+def test_neighbors_from_empty_space_and_below_the_deepest_cell(spark, settings, monkeypatch):
     settings({"spark.octgrove.groupRows": "40"})
+    monkeypatch.setattr("octgrove.operators.tiled_search._FEW_TILES", 10)
     rng = np.random.default_rng(0)
     positions = np.vstack([rng.random((150, 3)) * 1e-12, rng.normal(0.8, 0.01, (300, 3))])
     queries = np.vstack([rng.random((60, 3)), positions[:5], np.full((100, 3), 0.4)])
@@ -79,7 +80,9 @@ def test_histogram_with_knots_that_straddle_bins(spark):
     apart = np.concatenate(
         [brute_force.distances(p, positions[:n]) for n, p in enumerate(positions)]
     )
-    histogram = sorted(pairs.pair_distance_histogram(as_points(spark, positions), width).collect())
+    histogram = sorted(
+        separations.pair_distance_histogram(as_points(spark, positions), width).collect()
+    )
     assert [row.n_pairs for row in histogram] == list(np.bincount((apart / width).astype(int))[:8])
 
 
