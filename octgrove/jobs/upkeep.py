@@ -22,7 +22,7 @@ CHANGED_POINTS = Layout(f"{POINTS.schema}, change_id long", POINTS.key)
 HOURLY_INDEX = Layout(
     "id long, sampled_at timestamp_ntz, x float, y float, z float, "
     "hour_start timestamp_ntz, cell string",
-    key=("cell", "id", "sampled_at"),
+    order=("cell", "id", "sampled_at"),
     folder="replace(left(string(hour_start), 13), ' ', 'T')",
 )
 

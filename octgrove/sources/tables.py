@@ -10,7 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -30,12 +30,14 @@ _LOG = logging.getLogger(__name__)
 class Layout:
     """What a table holds and how its rows are arranged.
 
-    Rows are written in ``key`` order, and upserts match on it. ``folder`` is SQL for a text label;
-    rows with different labels go to different folders, which can be read or replaced alone.
+    Upserts match on ``key``. Rows are written in ``order``, which costs a shuffle, and those that
+    agree in its first column stay together. ``folder`` is SQL for a text label; rows with
+    different labels go to different folders, which can be read or replaced alone.
     """
 
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
     folder: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ class Layout:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows in writing order, with their folder's label, if any, in ``part``."""
-        rows, order = self.conform(rows), self.key
+        rows, order = self.conform(rows), self.order
         if self.folder:
             rows, order = rows.withColumn("part", F.expr(self.folder)), ("part", *order)
         if not order:
@@ -62,7 +64,7 @@ class Layout:
 
 
 POINTS = Layout(SCHEMAS["particles"], key=("id",))
-INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"))
+INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"), order=("cell", "id"))
 
 
 class Table:
@@ -84,8 +86,8 @@ class Table:
         table = cls(spark, location, Layout(schema=""))
         if not table.exists():
             raise FileNotFoundError(f"no table at {location}")
-        schema, key, folder = table._latest()["layout"]
-        table.layout = Layout(schema, tuple(key), folder)
+        schema, key, order, folder = table._latest()["layout"]
+        table.layout = Layout(schema, tuple(key), tuple(order), folder)
         return table
 
     def exists(self) -> bool:
@@ -124,10 +126,11 @@ class Table:
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **note: Any) -> None:
         """Write rows that are unique on the key, replacing stored rows with the same key.
 
-        Stored rows with a key in ``remove`` go in the same step. Only files that share a value
-        of the first key column with the change are rewritten, and all of those are, so rows
-        with one such value stay together.
+        Stored rows with a key in ``remove`` go in the same step. Only the files that share a
+        value of the first key column with the change are rewritten.
         """
+        if not self.layout.key:
+            raise ValueError(f"the table at {self.location} has no key to upsert on")
         if not self._file_names():
             self._commit(self._write(rows), note)
             return
@@ -200,8 +203,7 @@ class Table:
 
     def _commit(self, names: list[str], note: dict[str, Any]) -> None:
         self._files_before = set(self._file_names())
-        layout = [self.layout.schema, self.layout.key, self.layout.folder]
-        snapshot = json.dumps({"layout": layout, "files": names, "note": note})
+        snapshot = json.dumps({"layout": astuple(self.layout), "files": names, "note": note})
         self._folder.create_text(_snapshot_name(self._version + 1), snapshot)
         _LOG.info("%s: version %d has %d files", self.location, self._version + 1, len(names))
 
@@ -216,12 +218,11 @@ class Table:
 
 
 def publish(
-    rows: DataFrame, location: str, key: tuple[str, ...] = (), folder: str | None = None
+    rows: DataFrame, location: str, order: tuple[str, ...] = (), folder: str | None = None
 ) -> DataFrame:
     """Replace the table at a location with these rows, and return them as read back."""
-    table = Table(
-        rows.sparkSession, location, Layout(rows.schema.toNullable().toDDL(), key, folder)
-    )
+    layout = Layout(rows.schema.toNullable().toDDL(), order=order, folder=folder)
+    table = Table(rows.sparkSession, location, layout)
     table.overwrite(rows)
     return table.read()
 

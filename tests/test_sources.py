@@ -109,12 +109,13 @@ def test_folders_can_be_read_and_replaced_alone(spark, tmp_path):
 
 def test_only_superseded_files_of_the_same_writer_are_dropped(spark, table):
     table.overwrite(points(spark, (0, 0.0)))
-    writer, files = Table(spark, table.location, POINTS), table.files()
+    writer, versions = Table(spark, table.location, POINTS), [table.files()]
     for id_ in (1, 2, 3):
         writer.overwrite(points(spark, (id_, 0.0)))
-        files += writer.files()
+        versions.append(writer.files())
     writer.drop_superseded()
-    assert [Path(file).exists() for file in files] == [True, False, True, True]
+    remain = [{Path(file).exists() for file in files} for files in versions]
+    assert remain == [{True}, {False}, {True}, {True}]
 
 
 def test_plain_text_files_are_parsed_under_their_names(spark, tmp_path):
