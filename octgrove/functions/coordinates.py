@@ -27,8 +27,11 @@ def has_finite_position() -> Column:
 
 
 def in_unit_cube() -> Column:
-    """A filter for positions in [0, 1) on all axes, in a form that reaches the Parquet scan."""
-    return F.expr(" AND ".join(per_axis("{0} >= 0 AND {0} < 1")))
+    """A filter for positions in [0, 1) on all axes, in a form that reaches the Parquet scan.
+
+    Parquet orders -0 below 0, so a pushed-down ``>= 0`` would skip a row group that has only -0.
+    """
+    return F.expr(" AND ".join(per_axis("{0} > -1 AND {0} < 1 AND signum({0}) >= 0")))
 
 
 def narrowed() -> dict[str, Column]:

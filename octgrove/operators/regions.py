@@ -150,7 +150,7 @@ def estimate_box_counts(points: DataFrame, boxes: DataFrame, depth: int = 6) ->
 
 def sphere_search(points: DataFrame, spheres: DataFrame) -> DataFrame:
     """``sphere_id, id, distance`` for the points at most ``radius`` from each sphere's centre."""
-    usable = spheres.where(has_finite_position() & is_finite("radius")).where("radius >= 0")
+    usable = spheres.where(has_finite_position() & is_finite("radius") & (F.signum("radius") >= 0))
     # The margin keeps points whose distance only rounds to the radius inside the box.
     reach = "(radius + 1e-12 * (1 + radius + abs({0})))"
     boxes = usable.selectExpr(

@@ -8,6 +8,7 @@ import pytest
 
 import octgrove.queries
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import write_tables
 
 MODULES = [
     importlib.import_module(module.name)
@@ -41,3 +42,15 @@ def test_query_on_empty_tables(spark, empty_dir, name):
         assert_same_rows(result, run_sql(statement, empty_dir))
     else:
         assert len(result) == FIXED_SIZES.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["voxel_downsample", "sphere_search"])
+def test_a_file_of_only_negative_zeros_is_not_skipped(spark, tmp_path, name):
+    rows = {
+        "particles": [(id_, 0.5, -0.0, 0.5) for id_ in range(3)],
+        "search_spheres": [(1, 0.5, 0.0, 0.5, -0.0)],
+    }
+    (query, statement), folder = QUERIES[name], write_tables(tmp_path, rows)
+    expected = run_sql(statement, folder)
+    assert len(expected) > 0
+    assert_same_rows(query(spark, folder).toArrow(), expected)
