@@ -1,14 +1,15 @@
-"""The batch jobs as commands. Spark's own settings come from ``spark-submit`` or its defaults."""
+"""The command line. Spark's own settings come from ``spark-submit`` or its defaults."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from octgrove import queries
 from octgrove.jobs import checks, exports, files, indexing
 from octgrove.operators.octree import DEFAULT_CAPACITY
 from octgrove.sources.datasets import SCHEMAS
-from octgrove.sources.tables import Table
+from octgrove.sources.tables import Table, publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -65,6 +66,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{points.count()} points loaded, {bad_lines.count()} lines quarantined")
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = queries.by_name()[options.name](spark, options.data_dir)
+    (publish(result, options.output) if options.output else result).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="octgrove", description="Octree indexing on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     from_reports.add_argument("input", help="files with the columns id, x, y, z, seq")
     from_reports.add_argument("--format", default="parquet", help="their Spark data source")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, parents=parents
         )
@@ -105,6 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("input", help="folder of text files")
     load.add_argument("output", help="folder for the points and the quarantine")
+    query = command("query", _query)
+    query.add_argument(
+        "name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s"
+    )
+    query.add_argument("data_dir", help="folder of Parquet tables")
+    query.add_argument("--output", help="location of a table to store the whole result in")
     return parser
 
 

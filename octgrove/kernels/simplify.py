@@ -13,11 +13,12 @@ def select_samples(
     start, end = ends[following - 1], ends[following]
     while len(inner):
         share = (times[inner] - times[start]) / (times[end] - times[start])
-        expected = positions[:, start] + (positions[:, end] - positions[:, start]) * share
-        x, y, z = np.square(positions[:, inner] - expected)
+        at_start, at_end, actual = (positions.take(rows, axis=1) for rows in (start, end, inner))
+        x, y, z = np.square(actual - (at_start + (at_end - at_start) * share))
         error = np.sqrt(x + y + z)
 
-        _, first, stretch = np.unique(start, return_index=True, return_inverse=True)
+        is_first = inner == start + 1
+        first, stretch = np.flatnonzero(is_first), np.cumsum(is_first) - 1
         worst = np.maximum.reduceat(error, first)[stretch]
         cut = np.minimum.reduceat(np.where(error == worst, inner, len(times)), first)[stretch]
         selected[cut[worst > tolerance]] = True

@@ -108,5 +108,5 @@ def _fit(examples: DataFrame) -> np.ndarray:
 
 
 def _displacement(weights: np.ndarray) -> str:
-    terms = (f"{weight!r}D * {{0}}_{term}" for weight, term in zip(weights.tolist(), _TERMS))
+    terms = (f"{weight}D * {{0}}_{term}" for weight, term in zip(weights.tolist(), _TERMS))
     return f"({' + '.join(terms)})"

@@ -12,6 +12,7 @@ from octgrove.plans import limits
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.joins import lookup
 
+_FEATURES = [*AXES, "off_centre", "density", "mass", "temperature"]
 # Rarer labels than these are never predicted; a forest keeps statistics for each label.
 _MOST_SPECIES = 100
 # Local density is that of the smallest cell with about this many points.
@@ -28,40 +29,12 @@ def classify_species(
     ``subset`` is ``unlabelled``, ``test`` for labelled points that are held out, or ``train``. No
     feature is derived from labels. ``predicted`` is null only if there is nothing to train on.
     """
-    tree = Octree.grow(points, _DENSITY_POINTS)
-    features = {
-        "off_centre": distance("{0}", "0.5D"),
-        "density": F.expr("n_points * pow(8, length(cell))"),
-        "mass": F.when(is_finite("mass") & (F.col("mass") > 0), F.col("mass")).otherwise(_MISSING),
-        "temperature": F.when(is_finite("temperature"), F.col("temperature")).otherwise(_MISSING),
-    }
     subset = F.when(F.isnull("species"), "unlabelled").when(is_held_out, "test").otherwise("train")
-    described = materialize(
-        lookup(tree.locate(points), tree.leaves(), ["cell"])
-        .repartition(limits.partitions_for(points.sparkSession, tree.n_points), "id")
-        .join(traits, "id", "left")
-        .withColumns(features | {"subset": subset})
-        .select("id", "subset", "species", *AXES, *features)
-    )
-    examples = VectorAssembler(
-        inputCols=[*AXES, *features], outputCol="features"
-    ).transform(described)
-    training = examples.where("subset = 'train'")
-
-    commonest = training.groupBy("species").count().orderBy(F.desc("count"), "species")
-    labels = [row.species for row in commonest.take(_MOST_SPECIES)]
-    if len(labels) < 2:
-        only = F.lit(labels[0] if labels else None).cast("string")
-        return described.select("id", "subset", only.alias("predicted"), "species")
-    numbered = StringIndexerModel.from_labels(
-        labels, "species", "label", "skip"
-    ).transform(training)
-    forest = RandomForestClassifier(numTrees=12, maxDepth=8, minInstancesPerNode=3, seed=seed)
-    voted = forest.fit(numbered).setRawPredictionCol("").setProbabilityCol("").transform(examples)
-    named = IndexToString(
-        inputCol="prediction", outputCol="predicted", labels=labels
-    ).transform(voted)
-    return named.select("id", "subset", "predicted", "species")
+    described = _with_features(points, traits).withColumn("subset", subset)
+    described = materialize(described.select("id", "subset", "species", *_FEATURES))
+    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(described)
+    predicted = _with_predictions(examples, examples.where("subset = 'train'"), seed)
+    return predicted.select("id", "subset", "predicted", "species")
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:
@@ -76,3 +49,31 @@ def held_out_accuracy(classified: DataFrame) -> DataFrame:
             "max(n) / sum(n) AS commonest_share",
         )
     )
+
+
+def _with_features(points: DataFrame, traits: DataFrame) -> DataFrame:
+    tree = Octree.grow(points, _DENSITY_POINTS)
+    derived = {
+        "off_centre": distance("{0}", "0.5D"),
+        "density": F.expr("n_points * pow(8, length(cell))"),
+        "mass": F.when(is_finite("mass") & (F.col("mass") > 0), F.col("mass")).otherwise(_MISSING),
+        "temperature": F.when(is_finite("temperature"), F.col("temperature")).otherwise(_MISSING),
+    }
+    return (
+        lookup(tree.locate(points), tree.leaves(), ["cell"])
+        .repartition(limits.partitions_for(points.sparkSession, tree.n_points), "id")
+        .join(traits, "id", "left")
+        .withColumns(derived)
+    )
+
+
+def _with_predictions(examples: DataFrame, training: DataFrame, seed: int) -> DataFrame:
+    commonest = training.groupBy("species").count().orderBy(F.desc("count"), "species")
+    labels = [row.species for row in commonest.take(_MOST_SPECIES)]
+    if len(labels) < 2:
+        return examples.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
+    numbering = StringIndexerModel.from_labels(labels, "species", "label", "skip")
+    forest = RandomForestClassifier(numTrees=12, maxDepth=8, minInstancesPerNode=3, seed=seed)
+    model = forest.fit(numbering.transform(training)).setRawPredictionCol("").setProbabilityCol("")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return naming.transform(model.transform(examples))

@@ -33,7 +33,7 @@ def linked_groups(points: DataFrame, link: float | None = None) -> DataFrame:
     """
     link = link or contact_distance(points.count())
     side = link / _GRAINS_PER_LINK
-    grain = [f"floor({axis} / {side!r}D) AS {index}" for axis, index in zip(AXES, GRID_AXES)]
+    grain = [f"floor({axis} / {side}D) AS {index}" for axis, index in zip(AXES, GRID_AXES)]
     placed = points.selectExpr("id", *AXES, *grain)
     grains, seen = measured(
         placed.groupBy(*GRID_AXES).agg(

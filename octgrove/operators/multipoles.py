@@ -41,7 +41,7 @@ def mass_tree(bodies: Sized, softening: float, tolerance: float) -> MassTree:
     deepest = max(0, math.ceil(math.log2(math.sqrt(3) / diagonal)))
     check_depth(deepest, name="the depth that this softening needs")
     filed = materialize(Octree.grow(bodies.rows, _LEAF_BODIES, deepest).locate(bodies.rows))
-    nodes = _with_opening_distance(_nodes(filed), f"{softening!r}D", f"{tolerance!r}D")
+    nodes = _with_opening_distance(_nodes(filed), f"{softening}D", f"{tolerance}D")
     leaf_bodies = filed.where(f"length(cell) < {deepest}").selectExpr(
         "cell", "mass", *AXES, *(f"0D AS {moment}" for moment in MOMENTS)
     )

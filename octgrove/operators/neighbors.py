@@ -50,9 +50,9 @@ def neighbor_outliers(points: DataFrame, k: int = 8, deviations: float = 2.0) ->
     spacings = found.selectExpr("id", f"try_divide({total}, size(neighbors) - 1) AS spacing")
     spacings, seen = measured(
         spacings.union(piled.selectExpr("id", "0D")),
-        usual=f"coalesce(avg(spacing) + {deviations!r}D * stddev_pop(spacing), 0)",
+        usual=f"coalesce(avg(spacing) + {deviations}D * stddev_pop(spacing), 0)",
     )
-    return spacings.selectExpr("*", f"coalesce(spacing > {seen['usual']!r}D, false) AS is_outlier")
+    return spacings.selectExpr("*", f"coalesce(spacing > {seen['usual']}D, false) AS is_outlier")
 
 
 def _separate_piles(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:

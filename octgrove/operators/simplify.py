@@ -63,7 +63,7 @@ def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
             lookup(rows, stretches, _STRETCH)
             .withColumn("error", error)
             .groupBy(*_STRETCH, F.expr("first.t AS start"), F.expr("last.t AS end"))
-            .agg(F.expr(f"if(max(error) > {tolerance!r}D, max_by(t, (error, -t)), NULL) AS cut"))
+            .agg(F.expr(f"if(max(error) > {tolerance}D, max_by(t, (error, -t)), NULL) AS cut"))
         )
         judged = lookup(rows, cuts, _STRETCH)
         finished.append(judged.where("cut IS NULL AND t IN (start, end)").select(*rows.columns))

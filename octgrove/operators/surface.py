@@ -28,7 +28,7 @@ def density_isosurface(tree: Octree, overdensity: float = 8.0) -> DataFrame:
     A row has a dense leaf ``cell`` next to the triangle and the vertices ``a_x, a_y, ... c_z``,
     counter-clockwise seen from outside. The surface is closed also at the walls of the cube.
     """
-    level = f"{overdensity * tree.n_points!r}D"
+    level = f"{overdensity * tree.n_points}D"
     dense_mask = " + ".join(f"if(corners[{n}].density > {level}, {2**n}, 0)" for n in range(8))
     table = json.dumps([list(_triangles(mask)) for mask in range(256)])
     cases = f"from_json('{table}', 'array<array<array<array<int>>>>')"

@@ -31,7 +31,7 @@ def track_encounters(samples: DataFrame, radius: float | None = None) -> DataFra
     radius = radius or contact_distance(positions.rows.select("id").distinct().count())
     return (
         pairs_within(positions, radius, by=["minute"])
-        .groupBy(F.expr("a.id AS id_a"), F.expr("b.id AS id_b"))
+        .groupBy(F.expr("least(a.id, b.id) AS id_a"), F.expr("greatest(a.id, b.id) AS id_b"))
         .agg(
             F.expr("count(*) AS n_minutes"),
             F.expr("min(minute) AS first_minute"),
@@ -53,9 +53,8 @@ def similar_tracks(
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
     kept = counted(kept_samples(samples))
     depth = level_bound(kept.size) if depth is None else depth
-    shared = _ranked_shared_cells(
-        counted(kept.rows.select("id", cell_code(depth).alias("code")).distinct())
-    )
+    footprints = counted(kept.rows.select("id", cell_code(depth).alias("code")).distinct())
+    shared = _ranked_shared_cells(footprints)
     cells = Sized(shared.rows.select("id", "code"), shared.size)
 
     asked = block_join(_candidates(shared, min_similarity), cells, ["id"]).selectExpr(
@@ -71,7 +70,7 @@ def similar_tracks(
             "count AS n_shared",
             "count / (both_sizes - count) AS similarity",
         )
-        .where(f"similarity >= {min_similarity!r}D")
+        .where(f"similarity >= {min_similarity}D")
     )
 
 
@@ -82,6 +81,7 @@ def _ranked_shared_cells(footprints: Sized) -> Sized:
     order that all tracks have in common.
     """
     rows = footprints.rows
+    # Cells of about equal popularity are ordered by hash, which cuts a huge footprint in pieces.
     popularity = (
         rows.groupBy("code")
         .count()
@@ -103,7 +103,7 @@ def _candidates(shared: Sized, min_similarity: float) -> Sized:
     ones. So popular cells hardly ever enter the join, and asking larger tracks for several
     matches rules out those that merely cross.
     """
-    threshold = f"{min_similarity!r}D"
+    threshold = f"{min_similarity}D"
 
     def matches(size: str) -> str:
         return f"(1 + floor({threshold} * {size} / 4))"

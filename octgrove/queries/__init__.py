@@ -4,3 +4,25 @@ Queries that store something do so in a new folder under the session's checkpoin
 A ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL, with no regard
 for speed. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries of this package."""
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: function
+        for module in map(importlib.import_module, (entry.name for entry in found))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

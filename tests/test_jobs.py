@@ -269,3 +269,9 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["generate", "--capacity", "0", *where])
     assert stored(spark, tmp_path / "elsewhere").count() == n_points
+
+
+def test_running_a_query_from_the_command_line(spark, odd_dir, tmp_path):
+    cli.main(["query", "count_rows", odd_dir, "--output", str(tmp_path)])
+    n_rows = read_dataset(spark, odd_dir, "stored_index").count()
+    assert stored(spark, tmp_path).collect() == [(n_rows,)]

@@ -7,6 +7,7 @@ from octgrove.kernels.nearest import NearestIndex
 from octgrove.operators import clumps, neighbors, pairs, separations
 from octgrove.queries import proximity
 from tests import brute_force
+from tests.comparing import executed_plan
 from tests.made_up import POINT_SCHEMA, numbered, skewed_cloud
 
 
@@ -72,6 +73,20 @@ def test_pairs_at_exactly_the_radius_count(spark):
     assert {row.group_size for row in clumps.linked_groups(lattice, 1 / 8).collect()} == {64}
 
 
+@pytest.mark.parametrize("radius", [0.01, 0.1])
+def test_pairs_in_sparse_and_in_dense_clouds(spark, either_limits, radius):
+    positions = np.random.default_rng(0).random((400, 3)) / 5
+    expected = [
+        (one, other, apart)
+        for other, position in enumerate(positions)
+        for one, apart in enumerate(brute_force.distances(position, positions[:other]))
+        if apart <= radius
+    ]
+    found = pairs.close_pairs(as_points(spark, positions), radius)
+    assert sorted(row[:3] for row in found.collect()) == sorted(expected)
+    assert ("_step" in executed_plan(found)) == (radius == 0.1)
+
+
 def test_histogram_with_knots_that_straddle_bins(spark):
     rng, width = np.random.default_rng(0), 1 / 128
     centres = 0.5 + width * np.array([[0.125] * 3, [1.125, 0.125, 0.125], [0.125, 2.625, 0.125]])

@@ -1,26 +1,16 @@
 """Every ready-made query against the SQL beside it."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-import octgrove.queries
+from octgrove import queries
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import write_tables
 
-MODULES = [
-    importlib.import_module(module.name)
-    for module in pkgutil.iter_modules(octgrove.queries.__path__, "octgrove.queries.")
-]
 QUERIES = {
-    name: (query, getattr(module, f"{name.upper()}_SQL", None))
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(query).parameters) == ["spark", "data_dir"]
+    name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    for name, query in queries.by_name().items()
 }
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 FIXED_SIZES = {"kmeans_regions": 64, "fit_density_mixture": 16, "balance_tree": 1}
