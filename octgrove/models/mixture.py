@@ -92,14 +92,11 @@ def _start_on_peaks(cells: DataFrame, n_components: int) -> _Mixture:
 def _expected_sums(mixture: _Mixture, batch: pa.RecordBatch) -> np.ndarray:
     """Per component: its points, their coordinates and squares, and their log densities."""
     means = matrix(batch)
-    powers = np.vstack(
-        [np.ones(len(batch)), means, means**2 + matrix(batch, per_axis("{0}_variance"))]
-    )
+    mean_squares = means**2 + matrix(batch, per_axis("{0}_variance"))
+    powers = np.vstack([np.ones(len(batch)), means, mean_squares])
     precision = mixture.stdevs**-2.0
-    log_scale = np.log(np.maximum(mixture.weights, 1e-300) / mixture.stdevs.prod(axis=0))
-    constant = log_scale - 0.5 * (
-        mixture.means**2 * precision
-    ).sum(axis=0) - 1.5 * np.log(2 * np.pi)
+    at_origin = np.log(precision / (2 * np.pi)) - mixture.means**2 * precision
+    constant = np.log(np.maximum(mixture.weights, 1e-300)) + at_origin.sum(axis=0) / 2
     log_terms = powers.T @ np.vstack([constant, mixture.means * precision, -0.5 * precision])
     largest = log_terms.max(axis=1, keepdims=True)
     terms = np.exp(log_terms - largest)

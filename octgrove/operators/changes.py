@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from octgrove.functions.cells import cell_key
 from octgrove.functions.coordinates import AXES, in_unit_cube, per_axis, stored_position_fault
-from octgrove.operators.counts import cell_counts
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS, Octree
 from octgrove.plans.checkpoints import Sized, counted, materialize
 from octgrove.plans.joins import broadcast_if_small, lookup
@@ -46,26 +45,31 @@ def index_edits(
     ``moves`` has one row ``id, x, y, z`` per changed point; a point whose new position is null or
     outside the unit cube leaves the index. A cell is null where the id is not in the index.
     Applying the edits gives what a full rebuild would, but leaves that neither split nor merge
-    enter only as counts, and their other rows are never keyed or shuffled.
+    enter only as counts, and their other rows are not keyed again.
     """
     moved = broadcast_if_small(Sized(moves.rows.select("id"), moves.size))
-    staying = index.join(moved, "id", "left_anti")
-    leaving = index.join(moved, "id", "left_semi").selectExpr("id", "cell AS old_cell")
-    arriving = moves.rows.where(in_unit_cube()).select("id", *AXES)
+    leaving = materialize(index.join(moved, "id", "left_semi").select("id", "cell"))
+    refiled = moves.rows.where(in_unit_cube()).select("id", *AXES)
+    old_leaves = materialize(
+        index.selectExpr("cell", "1 AS change")
+        .union(leaving.selectExpr("cell", "-1"))
+        .groupBy("cell")
+        .agg(F.expr("sum(change) AS n_points"))
+        .where("n_points > 0")
+    )
 
     def tree_of(leaf_counts: DataFrame, points: DataFrame) -> Octree:
-        finest = cell_counts(points.withColumn("cell", cell_key(max_levels)))
-        return Octree.from_counts(leaf_counts.unionByName(finest), capacity, max_levels)
+        singles = points.select(cell_key(max_levels).alias("cell"), F.expr("1L AS n_points"))
+        return Octree.from_counts(leaf_counts.unionByName(singles), capacity, max_levels)
 
-    old_leaves = materialize(cell_counts(staying))
-    tree = tree_of(old_leaves, arriving)
+    tree = tree_of(old_leaves, refiled)
     unsettled = counted(old_leaves.join(broadcast_if_small(tree.leaves()), "cell", "left_anti"))
-    refiled = arriving
     if unsettled.size:
         # Where these leaves split, the tree can only be finished from their points.
-        displaced = materialize(lookup(staying, unsettled, ["cell"], "left_semi"))
-        refiled = arriving.unionByName(displaced.select("id", *AXES))
-        leaving = leaving.unionByName(displaced.selectExpr("id", "cell AS old_cell"))
+        displaced = lookup(index, unsettled, ["cell"], "left_semi").join(moved, "id", "left_anti")
+        displaced = materialize(displaced)
+        leaving = leaving.unionByName(displaced.select("id", "cell"))
+        refiled = refiled.unionByName(displaced.select("id", *AXES))
         tree = tree_of(old_leaves.join(broadcast_if_small(unsettled), "cell", "left_anti"), refiled)
     edits = tree.locate(refiled, name="new_cell").join(leaving, "id", "full")
-    return edits.select("id", "old_cell", "new_cell", *AXES)
+    return edits.selectExpr("id", "cell AS old_cell", "new_cell", *AXES)

@@ -69,7 +69,9 @@ class WindowOccupancy(StreamJob):
         The counts have their watermarks on sampling time and the late rows on arrival time.
         Spark goes by the lowest, so state is only ever evicted for settled times.
         """
-        counts = self._counts(stream.where(_is_used(self.patience_minutes)))
+        counts = self._counts(
+            stream.where(is_usable_sample() & _is_punctual(self.patience_minutes))
+        )
         lateness = F.unix_micros("came") - F.unix_micros(as_instant("sampled_at"))
         late = (
             self._with_watermark(stream, "arrived_at", "came")
@@ -121,14 +123,16 @@ class WindowOccupancy(StreamJob):
 class _InTimeOrder(StreamJob):
     """Holds samples back in the table ``waiting`` until they are settled, then hands them on.
 
-    Each handover is later in sampling time than all before it. Keeping the state in tables
-    rather than per key lets a batch use the batch operators, which split a very busy id.
+    Each handover is later in sampling time than all before it. A sample that comes too late, by
+    its own arrival time or because the source fell out of order, goes to ``late``. Keeping state in
+    tables rather than per key lets a batch use the batch operators, which split a very busy id.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience_minutes: int):
         super().__init__(spark, location)
         self.patience_minutes = patience_minutes
         self.waiting = self._table("waiting", _POSITIONS)
+        self.late = self._table("late", _SAMPLES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.waiting.note().get("is_finished"):
@@ -138,12 +142,22 @@ class _InTimeOrder(StreamJob):
         clock = batch.select(epoch_seconds("max(arrived_at)")).first()[0]
         if clock is None:
             return
-        used = batch.where(_is_used(self.patience_minutes)).select("id", "sampled_at", *AXES)
-        held = self.waiting.read().unionByName(used)
+        in_time = _is_punctual(self.patience_minutes)
         complete_until = clock - 60 * self.patience_minutes - 1
+        if (settled_before := self.waiting.note().get("complete_until")) is not None:
+            in_time &= epoch_seconds("sampled_at") >= settled_before
+            complete_until = max(complete_until, settled_before)
+        used = batch.where(is_usable_sample() & in_time).select("id", "sampled_at", *AXES)
+        held = self.waiting.read().unionByName(used)
         is_settled = epoch_seconds("sampled_at") < complete_until
-        self._settle(held.where(is_settled), batch_id, complete_until)
-        self.waiting.overwrite(held.where(~is_settled), batch=batch_id)
+        run_together(
+            self.spark,
+            lambda: self._settle(held.where(is_settled), batch_id, complete_until),
+            lambda: append_once(self.late, batch.where(~in_time), batch_id),
+        )
+        self.waiting.overwrite(
+            held.where(~is_settled), batch=batch_id, complete_until=complete_until
+        )
 
     def finish(self) -> None:
         """Once the stream has ended for good, settle the samples that still wait."""
@@ -201,9 +215,8 @@ class BoxVisits(_InTimeOrder):
         patience_minutes: int = DEFAULT_PATIENCE_MINUTES,
     ):
         super().__init__(spark, location, patience_minutes)
-        self.boxes, self.gap_seconds = BoxGrid.of(
-            boxes.select("box_id", *BOUND_COLUMNS)
-        ), gap_seconds
+        self.boxes = BoxGrid.of(boxes.select("box_id", *BOUND_COLUMNS))
+        self.gap_seconds = gap_seconds
         self.stays = self._table("stays", _STAYS)
         self.open_stays = self._table("open_stays", _STAYS)
 
@@ -238,6 +251,5 @@ class BoxVisits(_InTimeOrder):
         )
 
 
-def _is_used(patience_minutes: int) -> Column:
-    is_punctual = F.expr(f"arrived_at <= sampled_at + INTERVAL {patience_minutes} MINUTES")
-    return is_usable_sample() & is_punctual
+def _is_punctual(patience_minutes: int) -> Column:
+    return F.expr(f"arrived_at <= sampled_at + INTERVAL {patience_minutes} MINUTES")

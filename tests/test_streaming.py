@@ -29,8 +29,8 @@ CASES = [
     Case(IndexUpkeep, "particle_changes", "index", streams.STREAM_INDEX_UPKEEP_SQL, 3),
     Case(FullCells, "raw_points", "full_cells", streams.STREAM_FULL_CELLS_SQL, 1),
     Case(WindowOccupancy, "track_samples", "occupancy", streams.STREAM_WINDOW_OCCUPANCY_SQL, 2),
-    Case(CellCrossings, "track_samples", "crossings", streams.STREAM_CELL_CROSSINGS_SQL, 3),
-    Case(BoxVisits, "track_samples", "stays", streams.STREAM_BOX_VISITS_SQL, 3),
+    Case(CellCrossings, "track_samples", "crossings", streams.STREAM_CELL_CROSSINGS_SQL, 4),
+    Case(BoxVisits, "track_samples", "stays", streams.STREAM_BOX_VISITS_SQL, 4),
 ]
 
 
@@ -65,7 +65,7 @@ def test_dying_at_each_commit_loses_and_doubles_nothing(
         job.finish()
 
     assert_same_rows(getattr(job, case.output).read().toArrow(), run_sql(case.statement, odd_dir))
-    if case.job is WindowOccupancy:
+    if case.dataset == "track_samples":
         late = "SELECT * FROM track_samples WHERE arrived_at > sampled_at + INTERVAL 10 MINUTES"
         assert_same_rows(job.late.read().toArrow(), run_sql(late, odd_dir))
     if case.job is PointUpserts:
@@ -94,3 +94,13 @@ def test_crossings_are_emitted_while_the_stream_runs(spark, data_dir, tmp_path):
     job.finish()
     with pytest.raises(RuntimeError, match="finished"):
         job.write_batch(samples, 2)
+
+
+def test_a_source_out_of_order_cannot_rewrite_settled_history(spark, tmp_path):
+    job = CellCrossings(spark, str(tmp_path))
+    for batch_id, (minute, x) in enumerate([(0, 0.1), (60, 0.1), (5, 0.9)]):
+        time = START + timedelta(minutes=minute)
+        batch = spark.createDataFrame([(1, time, x, 0.5, 0.5, time)], SCHEMAS["track_samples"])
+        job.write_batch(batch, batch_id)
+    job.finish()
+    assert (job.crossings.read().count(), job.late.read().count()) == (0, 1)
