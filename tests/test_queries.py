@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL beside it."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +45,8 @@ def test_a_file_of_only_negative_zeros_is_not_skipped(spark, tmp_path, name):
     expected = run_sql(statement, folder)
     assert len(expected) > 0
     assert_same_rows(query(spark, folder).toArrow(), expected)
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in documented] == []
