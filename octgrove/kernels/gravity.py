@@ -2,14 +2,55 @@
 
 import numpy as np
 
+from octgrove.kernels.arrays import box_gap
+
 # Second moments of mass about a centre, by the two axes that each multiplies.
 MOMENTS = {"xx": (0, 0), "yy": (1, 1), "zz": (2, 2), "xy": (0, 1), "xz": (0, 2), "yz": (1, 2)}
+SOURCE_COLUMNS = ("node", "opening_distance", "mass", "x", "y", "z", *MOMENTS)
 
+_SITES_AT_ONCE = 400
 # Pairs of body and source per block; blocks of this size stay in the processor's cache.
 _BLOCK = 32_768
 
 
-def potential(
+def tile_potential(
+    sites: np.ndarray, sources: np.ndarray, parents: np.ndarray, softening: float
+) -> np.ndarray:
+    """The potential at each site, from all that the nodes opened for the tile contain.
+
+    ``sources`` has a row for each of ``SOURCE_COLUMNS``, and ``parents`` names the node that each
+    source came out of. A compact part of the tile needs fewer nodes opened than the whole does.
+    """
+    nodes, opening_distance, mass, centres, moments = *sources[:3], sources[3:6], sources[6:]
+    opened_nodes, parent_slot = np.unique(parents, return_inverse=True)
+    can_open = np.isin(nodes, opened_nodes)
+    own_slot = np.searchsorted(opened_nodes, nodes[can_open])
+    result = np.empty(sites.shape[1])
+    for part in _compact_parts(sites, np.arange(sites.shape[1])):
+        at = sites[:, part]
+        gap = box_gap(centres, at.min(axis=1, keepdims=True), at.max(axis=1, keepdims=True))
+        is_near = can_open & (gap <= opening_distance)
+        # Closing a node closes all under it, one more level each time around.
+        is_open = np.ones(len(opened_nodes), dtype=bool)
+        while True:
+            stays_open = (is_near & is_open[parent_slot])[can_open]
+            if np.array_equal(stays_open, is_open[own_slot]):
+                break
+            is_open[own_slot] = stays_open
+        used = is_open[parent_slot] & ~is_near
+        result[part] = _potential(at, centres[:, used], mass[used], moments[:, used], softening)
+    return result
+
+
+def _compact_parts(sites: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+    if len(numbers) <= _SITES_AT_ONCE:
+        return [numbers]
+    widest = np.ptp(sites[:, numbers], axis=1).argmax()
+    halves = np.array_split(numbers[np.argsort(sites[widest, numbers])], 2)
+    return [part for half in halves for part in _compact_parts(sites, half)]
+
+
+def _potential(
     bodies: np.ndarray, centres: np.ndarray, mass: np.ndarray, moments: np.ndarray, softening: float
 ) -> np.ndarray:
     """Sum the softened monopole and quadrupole terms of all sources at each body.

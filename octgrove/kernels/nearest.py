@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from octgrove.kernels.arrays import box_gap, norm
+
 _QUERIES_AT_ONCE = 1024
 # The most distances that are computed at once.
 _DISTANCE_BUDGET = 1_000_000
@@ -58,7 +60,7 @@ class NearestIndex:
                 for half in np.array_split(np.arange(len(reach)), 2):
                     yield from self._search(queries[:, half], reach[half], numbers[half])
                 return
-        distances = _norm(self.buckets.take(node, axis=1) - queries[:, query, None])
+        distances = norm(self.buckets.take(node, axis=1) - queries[:, query, None])
         pair, slot = np.nonzero(distances <= reach[query, None])
         query, site, distances = query[pair], self.sites[node[pair], slot], distances[pair, slot]
         order = _ranking(query, distances, self.ids[site])
@@ -74,13 +76,12 @@ class NearestIndex:
         for level in range(1, len(self.boxes)):
             first, second = (self._gap(queries, level, 2 * node + child) for child in (0, 1))
             node = 2 * node + (second < first)
-        distances = _norm(self.buckets.take(node, axis=1) - queries[:, :, None])
+        distances = norm(self.buckets.take(node, axis=1) - queries[:, :, None])
         return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
 
     def _gap(self, queries: np.ndarray, level: int, node: np.ndarray) -> np.ndarray:
         low, high = self.boxes[level]
-        nearest = np.minimum(np.maximum(queries, low.take(node, axis=1)), high.take(node, axis=1))
-        return _norm(queries - nearest)
+        return box_gap(queries, low.take(node, axis=1), high.take(node, axis=1))
 
 
 def _ranking(query: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -92,8 +93,3 @@ def _ranking(query: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.nd
     tied = order[places]
     order[places] = tied[np.lexsort((ids[tied], distances[tied], query[tied]))]
     return order
-
-
-def _norm(offsets: np.ndarray) -> np.ndarray:
-    x, y, z = np.square(offsets, out=offsets)
-    return np.sqrt(x + y + z)

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from octgrove.kernels.arrays import norm
+
 
 def select_samples(
     times: np.ndarray, positions: np.ndarray, is_end: np.ndarray, tolerance: float
@@ -14,8 +16,7 @@ def select_samples(
     while len(inner):
         share = (times[inner] - times[start]) / (times[end] - times[start])
         at_start, at_end, actual = (positions.take(rows, axis=1) for rows in (start, end, inner))
-        x, y, z = np.square(actual - (at_start + (at_end - at_start) * share))
-        error = np.sqrt(x + y + z)
+        error = norm(actual - (at_start + (at_end - at_start) * share))
 
         is_first = inner == start + 1
         first, stretch = np.flatnonzero(is_first), np.cumsum(is_first) - 1

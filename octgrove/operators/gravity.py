@@ -1,6 +1,6 @@
 """Gravitational potential by a Barnes-Hut tree walk, with a proven bound on every row's error.
 
-Bodies walk the tree of masses in small tiles, one join per level. A node that is far enough from
+Bodies walk the tree of masses in tiles, one join per level. A node that is far enough from
 a whole tile becomes one of its sources; otherwise it is opened. Softening makes a small enough
 node acceptable at any distance, so a tile's list of sources is bounded even next to a pile.
 """
@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ from octgrove.functions.geometry import (
     gap,
 )
 from octgrove.kernels.arrays import matrix
-from octgrove.kernels.gravity import MOMENTS, potential
-from octgrove.operators.multipoles import SOURCE_COLUMNS, MassTree, mass_tree
+from octgrove.kernels.gravity import SOURCE_COLUMNS, tile_potential
+from octgrove.operators.multipoles import ROOT, MassTree, mass_tree
 from octgrove.operators.octree import Octree
 from octgrove.operators.reshaping import union_levels
 from octgrove.plans import limits
@@ -32,8 +33,9 @@ from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
 from octgrove.plans.joins import lookup
 
-_TILE_BODIES = 2048
-_SOURCES_PER_TILE = 5000
+_SMALLEST_TILE = 4096
+_LARGEST_TILE = 16_384
+_SOURCES_PER_TILE = 30_000
 
 
 def approx_potential(
@@ -75,43 +77,46 @@ def _mutual_potential(bodies: Sized, softening: float, tolerance: float) -> Data
     spark = bodies.rows.sparkSession
 
     def cut_into_tiles() -> tuple[DataFrame, Sized]:
-        located = Octree.tiling(bodies.rows, _TILE_BODIES).locate(bodies.rows, name="tile")
+        tile_rows = min(limits.tile_rows(spark, bodies.size, _SMALLEST_TILE), _LARGEST_TILE)
+        located = Octree.tiling(bodies.rows, tile_rows).locate(bodies.rows, name="tile")
         # Two tiles with the same hash would just be handled as one.
         tiled = materialize(located.withColumn("tile", F.xxhash64("tile")))
         return tiled, counted(
-            tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr("'' AS parent"))
+            tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr(f"{ROOT}L AS parent"))
         )
 
     grow_tree = partial(mass_tree, bodies, softening, tolerance)
     tree, (tiled, tiles) = run_together(spark, grow_tree, cut_into_tiles)
     partitions = limits.partitions_for(spark, _SOURCES_PER_TILE * tiles.size)
-    sources = _walk(tiles.rows.repartition(partitions, "tile"), tree)
+    opened = _opened_nodes(tiles.rows.repartition(partitions, "tile"), tree)
+    sources = lookup(opened, tree.contents, ["node"])
     schema = "id long, x double, y double, z double, potential double"
-    evaluate = partial(_tile_potential, softening)
+    evaluate = partial(_evaluate_tile, softening)
     return map_cogroups(tiled, sources, ["tile"], evaluate, schema, partitions)
 
 
-def _walk(front: DataFrame, tree: MassTree) -> DataFrame:
-    """The sources of each ``tile``, from tiles with their bounds and the root as ``parent``."""
-    is_far = gap(POINT, BOUNDS) > F.col("opening_distance")
-    accepted, opened = [], []
-    # The root is always opened, unless it is the only node.
-    for level in tree.levels[1:] or tree.levels:
-        met = lookup(front, level, ["parent"])
-        accepted.append(met.where(is_far).select("tile", *SOURCE_COLUMNS))
-        too_near = met.where(~is_far).select("tile", *BOUND_COLUMNS, "cell", "is_leaf")
-        too_near, seen = measured(too_near, n_inner="count_if(NOT is_leaf)")
-        opened.append(too_near.where("is_leaf").select("tile", "cell"))
+def _opened_nodes(front: DataFrame, tree: MassTree) -> DataFrame:
+    """``tile, node`` for the nodes that are too near, from tiles with the root as ``parent``."""
+    opened = [front.selectExpr("tile", "parent AS node")]
+    for level in tree.levels:
+        too_near, seen = measured(
+            lookup(front, level, ["parent"])
+            .where(gap(POINT, BOUNDS) <= F.col("opening_distance"))
+            .select("tile", *BOUND_COLUMNS, "node", "is_leaf"),
+            n_inner="count_if(NOT is_leaf)",
+        )
+        opened.append(too_near.select("tile", "node"))
         if not seen["n_inner"]:
             break
-        front = too_near.where("NOT is_leaf").selectExpr("tile", *BOUND_COLUMNS, "cell AS parent")
-    near_bodies = lookup(union_levels(*opened), tree.leaf_bodies, ["cell"]).drop("cell")
-    return union_levels(near_bodies, *accepted)
+        front = too_near.where("NOT is_leaf").selectExpr("tile", *BOUND_COLUMNS, "node AS parent")
+    return union_levels(*opened)
 
 
-def _tile_potential(softening: float, bodies: pa.Table, sources: pa.Table) -> pa.Table:
+def _evaluate_tile(softening: float, bodies: pa.Table, opened: pa.Table) -> pa.Table:
     sites, site_of_body = np.unique(matrix(bodies), axis=1, return_inverse=True)
-    mass, moments = sources["mass"].to_numpy(), matrix(sources, list(MOMENTS))
-    with_own = potential(sites, matrix(sources), mass, moments, softening)[site_of_body]
+    sources = pc.list_flatten(opened["contents"]).to_numpy().reshape(-1, len(SOURCE_COLUMNS))
+    n_sources = pc.list_value_length(opened["contents"]).to_numpy() // len(SOURCE_COLUMNS)
+    parents = opened["node"].to_numpy().repeat(n_sources)
+    with_own = tile_potential(sites, sources.T.copy(), parents, softening)
     own = -bodies["mass"].to_numpy() / softening
-    return bodies.select(["id", *AXES]).append_column("potential", [with_own - own])
+    return bodies.select(["id", *AXES]).append_column("potential", [with_own[site_of_body] - own])

@@ -15,37 +15,56 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import check_depth, parent_key
+from octgrove.functions.cells import check_depth
 from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.functions.geometry import BOUNDS, POINT, enclosing_bounds, span
-from octgrove.kernels.gravity import MOMENTS
+from octgrove.kernels.gravity import MOMENTS, SOURCE_COLUMNS
 from octgrove.operators.counts import with_ancestors
 from octgrove.operators.octree import Octree
 from octgrove.plans.checkpoints import Sized, materialize, new_work_folder
 
-SOURCE_COLUMNS = ("mass", *AXES, *MOMENTS)
-
+# Nodes are numbered in octal by a 1 and their key. To this depth, a double holds that exactly.
+ROOT = 1
+_DEEPEST = 17
 _LEAF_BODIES = 16
 
 
 class MassTree(NamedTuple):
-    """The nodes of each level, and the bodies of each leaf ``cell`` that may have to be opened."""
+    """The nodes of each level below the root, and the ``contents`` of those that can be opened.
+
+    Contents are the node's children or, for a leaf, its bodies. Their ``SOURCE_COLUMNS`` are packed
+    into one flat array, since a few long rows are much cheaper to move than many short ones.
+    """
 
     levels: list[Sized]
-    leaf_bodies: Sized
+    contents: Sized
 
 
 def mass_tree(bodies: Sized, softening: float, tolerance: float) -> MassTree:
     # A cell with this diagonal never has to be opened, however many bodies it holds.
     diagonal = softening * (tolerance / 4) ** (1 / 3)
-    deepest = max(0, math.ceil(math.log2(math.sqrt(3) / diagonal)))
-    check_depth(deepest, name="the depth that this softening needs")
+    deepest = max(1, math.ceil(math.log2(math.sqrt(3) / diagonal)))
+    check_depth(deepest, _DEEPEST, "the depth that this softening needs")
     filed = materialize(Octree.grow(bodies.rows, _LEAF_BODIES, deepest).locate(bodies.rows))
-    nodes = _with_opening_distance(_nodes(filed), f"{softening}D", f"{tolerance}D")
-    leaf_bodies = filed.where(f"length(cell) < {deepest}").selectExpr(
-        "cell", "mass", *AXES, *(f"0D AS {moment}" for moment in MOMENTS)
+    nodes = _by_depth(_with_opening_distance(_nodes(filed), f"{softening}D", f"{tolerance}D"))
+    sizes = sorted(nodes.groupBy("depth").count().collect())
+    levels = [
+        Sized(nodes.where(f"depth = {depth}").drop("mass", *MOMENTS), size) for depth, size in sizes
+    ]
+    as_points = filed.where(f"length(cell) < {deepest}").selectExpr(
+        "*", f"{_number('cell')} AS parent", "0L AS node", "-1D AS opening_distance", *(
+            f"0D AS {name}" for name in MOMENTS
+        )
     )
-    return MassTree(_by_depth(nodes), Sized(leaf_bodies, bodies.size))
+    values = F.array(*SOURCE_COLUMNS).alias("values")
+    contents = (
+        nodes.select("parent", values)
+        .union(as_points.select("parent", values))
+        .groupBy(F.col("parent").alias("node"))
+        .agg(F.expr("flatten(collect_list(values)) AS contents"))
+    )
+    # Sized by the sources in them, as that is what a broadcast would have to hold.
+    return MassTree(levels, Sized(contents, bodies.size + sum(level.size for level in levels)))
 
 
 def _nodes(filed: DataFrame) -> DataFrame:
@@ -67,12 +86,14 @@ def _nodes(filed: DataFrame) -> DataFrame:
             *enclosing_bounds(BOUNDS),
         )
         .select(
-            F.col("ancestor").alias("cell"),
-            parent_key("ancestor").alias("parent"),
+            F.expr(f"{_number('ancestor')} AS node"),
+            F.length("ancestor").alias("depth"),
             span(POINT, BOUNDS).alias("radius"),
             F.expr("abs(xx + yy + zz) / mass AS v"),
             "is_leaf",
-            *SOURCE_COLUMNS,
+            "mass",
+            *AXES,
+            *MOMENTS,
         )
     )
 
@@ -97,16 +118,17 @@ def _with_opening_distance(nodes: DataFrame, softening: str, tolerance: str) ->
         .selectExpr("*", "cbrt(need) + radius AS s")
         .withColumn("s", F.expr(f"s - {newton_step}"))
         .selectExpr("*", f"if({is_speck}, -1, {opening}) AS opening_distance")
-        .select("parent", "cell", "is_leaf", "opening_distance", *SOURCE_COLUMNS)
+        .selectExpr("node div 8 AS parent", "depth", "is_leaf", *SOURCE_COLUMNS)
     )
 
 
-def _by_depth(nodes: DataFrame) -> list[Sized]:
-    """Store the nodes so that each level can be read alone."""
+def _by_depth(nodes: DataFrame) -> DataFrame:
+    """Store the nodes below the root so that each ``depth`` can be read alone."""
     spark = nodes.sparkSession
     folder = new_work_folder(spark)
-    with_depth = nodes.withColumn("depth", F.length("cell"))
-    with_depth.write.partitionBy("depth").parquet(folder)
-    stored = spark.read.schema(with_depth.schema).parquet(folder)
-    sizes = sorted(stored.groupBy("depth").count().collect())
-    return [Sized(stored.where(f"depth = {depth}"), size) for depth, size in sizes]
+    nodes.where("depth > 0").write.partitionBy("depth").parquet(folder)
+    return spark.read.schema(nodes.schema).parquet(folder)
+
+
+def _number(key: str) -> str:
+    return f"bigint(conv('{ROOT}' || {key}, 8, 10))"

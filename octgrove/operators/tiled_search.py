@@ -42,8 +42,7 @@ class TiledCloud:
         spark = points.sparkSession
         points, n_points = counted(points)
         partitions = limits.partitions_for(spark, k * n_points)
-        tile_rows = max(_SMALLEST_TILE, n_points // (8 * partitions))
-        tiling = Octree.tiling(points, min(tile_rows, limits.group_rows(spark)))
+        tiling = Octree.tiling(points, limits.tile_rows(spark, n_points, _SMALLEST_TILE))
         return cls(tiling.locate(points, name="tile"), tiling, partitions, k)
 
     def search(self, queries: DataFrame) -> DataFrame:

@@ -29,3 +29,9 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     Adaptive execution sizes partitions by bytes and would leave such a stage with too few.
     """
     return max(spark.sparkContext.defaultParallelism, n_rows // task_rows(spark))
+
+
+def tile_rows(spark: SparkSession, n_rows: int, smallest: int) -> int:
+    """A tile size that gives each core several tiles, but is worth a call and fits a group."""
+    share = n_rows // (8 * spark.sparkContext.defaultParallelism)
+    return min(max(share, smallest), group_rows(spark))
