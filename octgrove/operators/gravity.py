@@ -1,8 +1,8 @@
 """Gravitational potential by a Barnes-Hut tree walk, with a proven bound on every row's error.
 
-Bodies walk the tree of masses in tiles, one join per level. A node that is far enough from
-a whole tile becomes one of its sources; otherwise it is opened. Softening makes a small enough
-node acceptable at any distance, so a tile's list of sources is bounded even next to a pile.
+Bodies walk the tree of masses in tiles, one join per level, opening the nodes that are too near to
+stand in for their bodies. Each tile then gets the contents of those nodes and sums them up.
+Softening makes a small enough node acceptable at any distance, so a pile is never opened.
 """
 
 from functools import partial
@@ -78,12 +78,9 @@ def _mutual_potential(bodies: Sized, softening: float, tolerance: float) -> Data
 
     def cut_into_tiles() -> tuple[DataFrame, Sized]:
         tile_rows = min(limits.tile_rows(spark, bodies.size, _SMALLEST_TILE), _LARGEST_TILE)
-        located = Octree.tiling(bodies.rows, tile_rows).locate(bodies.rows, name="tile")
-        # Two tiles with the same hash would just be handled as one.
-        tiled = materialize(located.withColumn("tile", F.xxhash64("tile")))
-        return tiled, counted(
-            tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr(f"{ROOT}L AS parent"))
-        )
+        tiled = materialize(Octree.tiling(bodies.rows, tile_rows).locate(bodies.rows, name="tile"))
+        tiles = tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr(f"{ROOT}L AS parent"))
+        return tiled, counted(tiles)
 
     grow_tree = partial(mass_tree, bodies, softening, tolerance)
     tree, (tiled, tiles) = run_together(spark, grow_tree, cut_into_tiles)

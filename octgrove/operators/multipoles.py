@@ -41,6 +41,7 @@ class MassTree(NamedTuple):
 
 
 def mass_tree(bodies: Sized, softening: float, tolerance: float) -> MassTree:
+    """Build the tree over bodies with a position and a ``mass``."""
     # A cell with this diagonal never has to be opened, however many bodies it holds.
     diagonal = softening * (tolerance / 4) ** (1 / 3)
     deepest = max(1, math.ceil(math.log2(math.sqrt(3) / diagonal)))
@@ -52,9 +53,11 @@ def mass_tree(bodies: Sized, softening: float, tolerance: float) -> MassTree:
         Sized(nodes.where(f"depth = {depth}").drop("mass", *MOMENTS), size) for depth, size in sizes
     ]
     as_points = filed.where(f"length(cell) < {deepest}").selectExpr(
-        "*", f"{_number('cell')} AS parent", "0L AS node", "-1D AS opening_distance", *(
-            f"0D AS {name}" for name in MOMENTS
-        )
+        "*",
+        f"{_number('cell')} AS parent",
+        "0L AS node",
+        "-1D AS opening_distance",
+        *(f"0D AS {name}" for name in MOMENTS),
     )
     values = F.array(*SOURCE_COLUMNS).alias("values")
     contents = (
