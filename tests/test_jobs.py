@@ -275,3 +275,25 @@ def test_running_a_query_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["query", "count_rows", odd_dir, "--output", str(tmp_path)])
     n_rows = read_dataset(spark, odd_dir, "stored_index").count()
     assert stored(spark, tmp_path).collect() == [(n_rows,)]
+
+
+def test_comparing_rebuilding_and_exporting_from_the_command_line(spark, odd_dir, tmp_path):
+    where = ["--store", str(tmp_path)]
+    with pytest.raises(SystemExit):
+        cli.main(["rebuild", *where])
+    cli.main(["compare", f"{odd_dir}/raw_points.parquet", *where])
+    cli.main(["rebuild", "--capacity", "100", *where])
+    cli.main(["export", *where, str(tmp_path / "out")])
+    exported = cells_by_id(stored(spark, tmp_path / "out/tiles"))
+    assert exported == cells_by_id(stored(spark, tmp_path / "index"))
+    assert len(set(exported.values())) > 8
+
+
+def test_loading_text_from_the_command_line(spark, tmp_path):
+    (tmp_path / "text").mkdir()
+    # The second line is deliberately corrupted for the test.
+    (tmp_path / "text/scan.csv").write_text("1,2,3,4\n2,3,four,5\n")
+    cli.main(["load", str(tmp_path / "text"), str(tmp_path)])
+    assert stored(spark, tmp_path / "points").collect() == [("scan.csv", 1, 2.0, 3.0, 4.0)]
+    bad_lines = stored(spark, tmp_path / "quarantine").collect()
+    assert bad_lines == [("scan.csv", "2,3,four,5", "bad_coordinate")]
