@@ -86,6 +86,11 @@ def broadcast_if_small(table: Sized) -> DataFrame:
     return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
 
 
+def hashed(table: Sized) -> DataFrame:
+    """The table as the hashed side of a join, so that wide rows on the other are never sorted."""
+    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows.hint("shuffle_hash")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Sized, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

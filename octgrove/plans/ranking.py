@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from octgrove.plans.checkpoints import Sized, materialize
@@ -44,3 +44,24 @@ def global_rank(rows: DataFrame, order: Sequence[str], name: str) -> Sized:
         *rows.columns, F.expr(f"_offset + (_place & {2**_POSITION_BITS - 1}L)").alias(name)
     )
     return Sized(ranked, sum(sizes["count"].to_pylist()))
+
+
+def with_earlier_total(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same group that come earlier in ``order``.
+
+    Range partitions cut groups of any size into even pieces, and only one sum per piece has to
+    meet the others of its group. The ``by`` columns must hold no nulls.
+    """
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+    ranged = rows.repartitionByRange(*by, *order)
+    placed, piece = materialize(ranged.withColumn("_piece", F.spark_partition_id())), [*by, "_piece"]
+    offset = before(F.col("_total"), Window.partitionBy(*by).orderBy("_piece"))
+    offsets = placed.groupBy(*piece).agg(F.sum(value).alias("_total"))
+    joined = lookup(placed, offsets.select(*piece, offset.alias("_offset")), piece)
+    total = F.col("_offset") + before(value, Window.partitionBy(*piece).orderBy(*order))
+    return joined.select(*rows.columns, total.alias(name))
