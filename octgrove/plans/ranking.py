@@ -58,8 +58,8 @@ def with_earlier_total(
     def before(amount: Column, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
-    ranged = rows.repartitionByRange(*by, *order)
-    placed, piece = materialize(ranged.withColumn("_piece", F.spark_partition_id())), [*by, "_piece"]
+    ranged, piece = rows.repartitionByRange(*by, *order), [*by, "_piece"]
+    placed = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
     offset = before(F.col("_total"), Window.partitionBy(*by).orderBy("_piece"))
     offsets = placed.groupBy(*piece).agg(F.sum(value).alias("_total"))
     joined = lookup(placed, offsets.select(*piece, offset.alias("_offset")), piece)
