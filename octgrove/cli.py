@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from octgrove import queries
-from octgrove.jobs import checks, exports, files, indexing
+from octgrove.jobs import checks, exports, files, indexing, rebuilding
+from octgrove.operators.builders import BUILDERS
 from octgrove.operators.octree import DEFAULT_CAPACITY
 from octgrove.sources.datasets import SCHEMAS
 from octgrove.sources.tables import Table, publish
@@ -18,14 +19,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"octgrove {options.command}").getOrCreate()
     try:
         options.run(spark, options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fill a store anew from delivered points, and build their bottom-up index."""
+    """Fill a store anew from delivered points, and build their index."""
+    settings = options.capacity, options.max_levels, options.builder
     store = _store(spark, options)
-    _print_report(indexing.index_reports(_reports(spark, options), store, options.capacity))
+    _print_report(indexing.index_reports(_reports(spark, options), store, *settings))
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -43,7 +45,7 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a store's index from its points, continuing an interrupted rebuild."""
     store = _store(spark, options)
-    indexing.rebuild_index(_existing(store.points), store.index, options.capacity)
+    rebuilding.rebuild_index(_existing(store.points), store.index, options.capacity)
     _print_report(indexing.report_on(store))
 
 
@@ -51,7 +53,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check each row of a store's index against the rules of an octree."""
     store = _store(spark, options)
     checks.check_index(_existing(store.index), f"{store.reports}/audit", options.capacity)
-    Table.open(spark, f"{store.reports}/audit/status_counts").read().show()
+    spark.read.parquet(f"{store.reports}/audit/status_counts").show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +71,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = queries.by_name()[options.name](spark, options.data_dir)
-    (publish(result, options.output) if options.output else result).show()
+    (publish(result, f"{options.output}/{options.name}") if options.output else result).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,14 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     on_store.add_argument(
         "--store", required=True, help="folder for tables, quarantine and reports"
     )
-    on_store.add_argument("--points", help="location of the point table (default: STORE/points)")
-    on_store.add_argument("--index", help="location of the index table (default: STORE/index)")
+    on_store.add_argument("--points", help="folder to keep the table points in (default: STORE)")
+    on_store.add_argument("--index", help="folder to keep the table index in (default: STORE)")
     with_capacity = argparse.ArgumentParser(add_help=False, parents=[on_store])
     with_capacity.add_argument(
         "--capacity", type=int, default=DEFAULT_CAPACITY, help="points per cell"
     )
     from_reports = argparse.ArgumentParser(add_help=False, parents=[with_capacity])
-    from_reports.add_argument("input", help="files with the columns id, x, y, z, seq")
+    from_reports.add_argument("input", help="files with the columns id, x, y, z and perhaps seq")
     from_reports.add_argument("--format", default="parquet", help="their Spark data source")
 
     def command(
@@ -99,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("index", _index, from_reports)
+    index = command("index", _index, from_reports)
+    index.add_argument("--builder", choices=BUILDERS, default="bottom_up")
+    index.add_argument("--max-levels", type=int, help="level bound (default: by the point count)")
     command("compare", _compare, from_reports)
     generate = command("generate", _generate, with_capacity)
     generate.add_argument(
@@ -119,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         "name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s"
     )
     query.add_argument("data_dir", help="folder of Parquet tables")
-    query.add_argument("--output", help="location of a table to store the whole result in")
+    query.add_argument("--output", help="folder to store the whole result in, under its name")
     return parser
 
 
@@ -128,7 +132,9 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> indexing.Store:
 
 
 def _existing(table: Table) -> DataFrame:
-    return Table.open(table.spark, table.location).read()
+    if not table.exists():
+        raise FileNotFoundError(f"no table at {table.location}")
+    return table.read()
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

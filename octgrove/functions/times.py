@@ -28,6 +28,7 @@ def clock_floor(time: str, minutes: int) -> Column:
     return F.expr(f"cast(to_date({time}) AS timestamp_ntz) + {into_day}")
 
 
-def as_instant(time: str) -> Column:
+def as_instant(time: str, days_ahead: int = 0) -> Column:
     """The wall-clock time read as UTC, since watermarks only accept ``timestamp``."""
-    return F.timestamp_micros(micros_between(EPOCH, time))
+    ahead = days_ahead * 86_400 * MICROS_PER_SECOND
+    return F.timestamp_micros(micros_between(EPOCH, time) + ahead)

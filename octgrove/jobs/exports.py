@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from octgrove.operators import layouts
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS
 from octgrove.plans.checkpoints import materialize
-from octgrove.sources.tables import publish
+from octgrove.sources.tables import PARTITION, publish
 
 
 def export_tiles(index: DataFrame, location: str, tile_depth: int = 2) -> DataFrame:
@@ -18,17 +18,12 @@ def export_tiles(index: DataFrame, location: str, tile_depth: int = 2) -> DataFr
     """
     tiled = index.selectExpr("*", f"left(cell, {tile_depth}) AS tile")
     written = publish(tiled, f"{location}/tiles", ("cell", "id"), folder="'r' || tile")
-    folder = "url_decode(replace(regexp_replace(file_path, '/[^/]*$', ''), '+', '%2B'))"
-    manifest = (
-        written.groupBy("tile", "cell", "_metadata.file_path")
-        .agg(F.expr("count(*) AS n"), F.expr("min(id) AS min_id"), F.expr("max(id) AS max_id"))
-        .groupBy("tile", F.expr(f"{folder} AS folder"))
-        .agg(
-            F.expr("count(DISTINCT cell) AS n_leaves"),
-            F.expr("sum(n) AS n_points"),
-            F.expr("min(min_id) AS min_id"),
-            F.expr("max(max_id) AS max_id"),
-        )
+    folder = F.concat(F.lit(f"{location}/tiles/{PARTITION}=r"), "tile").alias("folder")
+    manifest = written.groupBy("tile", folder).agg(
+        F.expr("count(DISTINCT cell) AS n_leaves"),
+        F.expr("count(*) AS n_points"),
+        F.expr("min(id) AS min_id"),
+        F.expr("max(id) AS max_id"),
     )
     return publish(manifest, f"{location}/manifest")
 
@@ -53,6 +48,6 @@ def export_levels(
     capacity: int = DEFAULT_CAPACITY,
     max_levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
-    """Publish and return levels of detail, in one folder per depth labelled ``0``, ``1``, ...."""
+    """Publish and return ``levels`` of detail, in a folder per depth labelled ``0``, ``1``, ...."""
     levels = materialize(layouts.level_of_detail(points, capacity, max_levels))
-    return publish(levels, location, ("cell", "id"), folder="string(length(cell))")
+    return publish(levels, f"{location}/levels", ("cell", "id"), folder="string(length(cell))")

@@ -26,9 +26,9 @@ def load_point_files(
     good = parsed.where("status = 'ok'").select("file_name", "id", *AXES)
     bad = parsed.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
     points, quarantine = run_together(
-        spark, lambda: publish(good, f"{location}/points"), lambda: publish(
-            bad, f"{location}/quarantine"
-        )
+        spark,
+        lambda: publish(good, f"{location}/points"),
+        lambda: publish(bad, f"{location}/quarantine"),
     )
     return points, quarantine
 
@@ -43,18 +43,19 @@ def index_point_lines(
 
     All axes shrink by the largest extent, so shapes are kept. The table ``frame`` holds
     ``x_min, y_min, z_min, extent``; an original coordinate is ``minimum + extent * stored``.
+    It also holds ``half_extent``, which is finite even if the extent is too large for a double.
     """
     points = materialize(parse_lines(lines).where("status = 'ok'").select("id", *AXES))
-    extent = f"greatest({', '.join(per_axis('max({0}) - min({0})'))}) AS extent"
-    frame = publish(
-        points.selectExpr(*per_axis("min({0}) AS {0}_min"), extent), f"{location}/frame"
+    extents = (
+        f"greatest({', '.join(per_axis(f'max({{0}}) * {scale} - min({{0}}) * {scale}'))}) AS {name}"
+        for name, scale in (("extent", "1D"), ("half_extent", "0.5D"))
     )
-    *minima, extent = frame.first()
-    if extent == float("inf"):
-        raise ValueError("the extent of the points is too large for a double")
+    frame = points.selectExpr(*per_axis("min({0}) AS {0}_min"), *extents)
+    *minima, extent, half_extent = publish(frame, f"{location}/frame").first()
+    scale, span = (0.5, half_extent) if extent == float("inf") else (1.0, extent)
     fitted = points.withColumns(
         {
-            axis: (F.col(axis) - low) / extent if extent else F.lit(0.0)
+            axis: (F.col(axis) * scale - low * scale) / span if span else F.lit(0.0)
             for axis, low in zip(AXES, minima)
         }
     )

@@ -1,26 +1,26 @@
 """The batch jobs that store points and build their index."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from octgrove.functions.cells import MAX_DEPTH, level_bound
+from octgrove.functions.cells import level_bound
 from octgrove.functions.coordinates import has_finite_position, position_fault, stored_point_fault
 from octgrove.jobs.quarantine import screen
-from octgrove.operators.builders import bottom_up_cell, index_bottom_up
+from octgrove.operators.builders import BUILDERS, builder_named, index_bottom_up
 from octgrove.operators.changes import newest_reports
 from octgrove.operators.counts import cell_counts, count_rows
 from octgrove.operators.lookups import preview
-from octgrove.operators.octree import DEFAULT_CAPACITY, Octree, check_capacity
+from octgrove.operators.octree import DEFAULT_CAPACITY, check_capacity
 from octgrove.operators.statistics import compare_builders, shape_stats
 from octgrove.plans.concurrency import run_together
 from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.generator import generate_points
-from octgrove.sources.tables import INDEX, POINTS, Table, publish, publish_report
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import INDEX, POINTS, publish, publish_report
 
 DEFAULT_SIZE = 100_000
 
@@ -29,8 +29,8 @@ DEFAULT_SIZE = 100_000
 class Store:
     """A point table and its index table, with the locations for rejected rows and for reports."""
 
-    points: Table | CatalogTable
-    index: Table | CatalogTable
+    points: KeyedTable | CatalogTable
+    index: KeyedTable | CatalogTable
     quarantine: str
     reports: str
 
@@ -38,22 +38,34 @@ class Store:
     def under(
         cls, spark: SparkSession, location: str, points: str | None = None, index: str | None = None
     ) -> "Store":
-        """A store in subfolders of one location; either table may be placed elsewhere."""
+        """A store in subfolders of one location; either table's may lie in another location."""
         return cls(
-            Table(spark, points or f"{location}/points", POINTS),
-            Table(spark, index or f"{location}/index", INDEX),
+            KeyedTable(spark, f"{points or location}/points", POINTS),
+            KeyedTable(spark, f"{index or location}/index", INDEX),
             f"{location}/quarantine",
             f"{location}/reports",
         )
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, namespace: str, location: str) -> "Store":
+        """A store with the Parquet tables ``points`` and ``point_index`` of a namespace.
+
+        A namespace that does not exist yet is placed under the location.
+        """
+        place = f"{location}/tables".replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{place}'")
+        return replace(
+            cls.under(spark, location),
+            points=CatalogTable(spark, f"{namespace}.points", POINTS),
+            index=CatalogTable(spark, f"{namespace}.point_index", INDEX),
+        )
+
     def create_tables(self) -> "Store":
-        self.points.create()
-        self.index.create()
+        run_together(self.points.spark, self.points.create, self.index.create)
         return self
 
     def truncate_tables(self) -> None:
-        self.points.truncate()
-        self.index.truncate()
+        run_together(self.points.spark, self.points.truncate, self.index.truncate)
 
     def row_counts(self) -> DataFrame:
         """``table_name, n_rows`` for both tables."""
@@ -91,7 +103,7 @@ def save_points(reports: DataFrame, store: Store) -> None:
     )
 
 
-def save_index(points: DataFrame, table: Table, capacity: int = DEFAULT_CAPACITY) -> None:
+def save_index(points: DataFrame, table: KeyedTable, capacity: int = DEFAULT_CAPACITY) -> None:
     """Upsert the bottom-up index of the finite points. Stored rows under other keys stay."""
     usable = points.where(has_finite_position())
     table.create().upsert(index_bottom_up(usable, capacity, level_bound(usable.count())))
@@ -102,15 +114,19 @@ def index_reports(
     store: Store,
     capacity: int = DEFAULT_CAPACITY,
     max_levels: int | None = None,
+    builder: str = "bottom_up",
 ) -> IndexReport:
-    """Fill a store anew from reports ``id, x, y, z, seq``, and report on it.
+    """Fill a store anew from points ``id, x, y, z``, with or without ``seq``, and report on it.
 
     The index is built from the points as read back, so that its keys fit the 32-bit coordinates
     that readers will see. The level bound defaults to the one for the number of stored points.
+    Unusable settings are refused before any table is changed.
     """
-    points = _reload(reports, store, capacity)
-    max_levels = level_bound(points.count()) if max_levels is None else max_levels
-    store.index.upsert(index_bottom_up(points, capacity, max_levels))
+    build = builder_named(builder, capacity, max_levels or 0)
+    points = _reload(reports, store)
+    if max_levels is None:
+        build = builder_named(builder, capacity, level_bound(points.count()))
+    store.index.upsert(build(points))
     return report_on(store)
 
 
@@ -126,20 +142,19 @@ def index_and_compare(
     reports: DataFrame, store: Store, capacity: int = DEFAULT_CAPACITY
 ) -> DataFrame:
     """Fill a store as :func:`index_reports` does, and compare the trees of all three builders."""
-    points = _reload(reports, store, capacity)
-    adaptive = Octree.grow(points, capacity, MAX_DEPTH)
-    cell = bottom_up_cell(level_bound(adaptive.n_points))
-    store.index.upsert(adaptive.locate(points).withColumn("cell", cell))
-    return compare_builders(adaptive)
+    check_capacity(capacity)
+    points = _reload(reports, store)
+    levels = level_bound(points.count())
+    builds = (partial(builder_named(name, capacity, levels), points) for name in BUILDERS)
+    indexes = dict(zip(BUILDERS, run_together(points.sparkSession, *builds)))
+    store.index.upsert(indexes["bottom_up"])
+    return compare_builders(indexes | {"bottom_up": store.index.read()})
 
 
 def report_on(store: Store) -> IndexReport:
     """Store and return both row counts, five points, and summaries of depth and occupancy."""
-    report = IndexReport(
-        store.row_counts(), preview(store.points.read()), shape_stats(
-            cell_counts(store.index.read())
-        )
-    )
+    summaries = shape_stats(cell_counts(store.index.read()))
+    report = IndexReport(store.row_counts(), preview(store.points.read()), summaries)
     writes = [
         partial(publish_report, part, f"{store.reports}/{name}")
         for name, part in report._asdict().items()
@@ -147,41 +162,12 @@ def report_on(store: Store) -> IndexReport:
     return IndexReport(*run_together(store.points.spark, *writes))
 
 
-def rebuild_index(
-    points: DataFrame,
-    table: Table,
-    capacity: int = DEFAULT_CAPACITY,
-    n_parts: int = 4,
-    max_parts: int | None = None,
-) -> bool:
-    """Replace an index table by the bottom-up index of the finite points; True once that is done.
-
-    The new index is gathered in a draft, in up to eight parts of whole octants, while readers
-    still see the old one. A run that is killed, or that has written ``max_parts``, is continued
-    by calling again. If the points or the settings have changed since, it starts over.
-    """
-    if not 1 <= n_parts <= 8:
-        raise ValueError(f"n_parts must be from 1 to 8, got {n_parts}")
-    usable = points.where(has_finite_position())
-    n_points, checksum = usable.selectExpr("count(*)", "bit_xor(xxhash64(id, x, y, z))").first()
-    build, draft = [n_points, checksum, capacity, n_parts], table.draft()
-    if draft.note().get("build") != build:
-        draft.truncate()
-
-    missing = range(draft.note().get("parts_done", 0), n_parts)
-    index = index_bottom_up(usable, capacity, level_bound(n_points))
-    for part in missing[:max_parts]:
-        in_part = F.expr(f"int(left(cell || '0', 1)) * {n_parts} div 8 = {part}")
-        draft.append(index.where(in_part), build=build, parts_done=part + 1)
-    if missing[:max_parts] != missing:
-        return False
-    table.adopt_draft()
-    return True
-
-
-def _reload(reports: DataFrame, store: Store, capacity: int) -> DataFrame:
+def _reload(reports: DataFrame, store: Store) -> DataFrame:
     """Empty the store, save the points, and return them as stored."""
-    check_capacity(capacity)
-    store.create_tables().truncate_tables()
+    store.create_tables()
+    stored_files = {*store.points.read().inputFiles(), *store.index.read().inputFiles()}
+    if stored_files.intersection(reports.inputFiles()):
+        raise ValueError("the points cannot come from the tables that the job is about to empty")
+    store.truncate_tables()
     save_points(reports, store)
     return store.points.read()

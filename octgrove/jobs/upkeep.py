@@ -6,16 +6,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.coordinates import AXES, stored_point_fault
+from octgrove.functions.coordinates import stored_point_fault
 from octgrove.functions.times import clock_floor
 from octgrove.jobs.indexing import Store, save_points
 from octgrove.jobs.quarantine import screen
 from octgrove.operators.builders import index_bounded
-from octgrove.operators.changes import change_fault, index_edits, newest_changes
+from octgrove.operators.changes import change_fault, newest_changes
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS
 from octgrove.operators.tracks import kept_samples
-from octgrove.plans.checkpoints import Sized, materialize
+from octgrove.plans.checkpoints import materialize
 from octgrove.plans.concurrency import run_together
+from octgrove.sources.keyed import KeyedTable
 from octgrove.sources.tables import POINTS, Layout, Table, publish
 
 CHANGED_POINTS = Layout(f"{POINTS.schema}, change_id long", POINTS.key)
@@ -32,16 +33,14 @@ def upsert_points(reports: DataFrame, store: Store) -> DataFrame:
 
     That is ``inserted`` for a new id, ``updated`` for one that was written over, or ``kept``.
     """
-    known = store.points.read().selectExpr("id", "true AS was_known")
+    ids = materialize(screen(reports, stored_point_fault()).accepted.select("id").distinct())
+    known = store.points.create().read_near(ids).selectExpr("id", "'updated' AS origin")
+    origins = materialize(ids.join(known, "id", "left").fillna("inserted"))
     save_points(reports, store)
-    accepted = screen(reports, stored_point_fault()).accepted
-    written = accepted.selectExpr("id", "true AS was_written").distinct()
-    origin = "nvl2(was_written, nvl2(was_known, 'updated', 'inserted'), 'kept') AS origin"
-    merged = store.points.read().join(written, "id", "left").join(known, "id", "left")
-    return merged.selectExpr("id", *AXES, origin)
+    return store.points.read().join(origins, "id", "left").fillna("kept")
 
 
-def apply_changes(changes: DataFrame, table: Table, quarantine: str) -> None:
+def apply_changes(changes: DataFrame, table: KeyedTable, quarantine: str) -> None:
     """Apply each id's newest change to a point table whose rows are older than the whole feed.
 
     Changes without a usable position are stored at ``quarantine``. In the layout
@@ -49,29 +48,13 @@ def apply_changes(changes: DataFrame, table: Table, quarantine: str) -> None:
     """
     accepted, ignored = screen(changes, change_fault())
     newest, _ = run_together(
-        table.spark, lambda: materialize(newest_changes(accepted)), lambda: publish(
-            ignored, quarantine
-        )
+        table.spark,
+        lambda: materialize(newest_changes(accepted)),
+        lambda: publish(ignored, quarantine),
     )
     table.create().upsert(newest.where("NOT is_removal"), remove=newest.where("is_removal"))
 
 
-def update_index(
-    moves: Sized, table: Table, capacity: int = DEFAULT_CAPACITY, max_levels: int = DEFAULT_LEVELS
-) -> DataFrame:
-    """Make a stored bounded index follow moved, new and removed points; see ``index_edits``.
-
-    Returns ``id, old_cell, new_cell`` for the entries that changed cell. Applying the same moves
-    again changes nothing.
-    """
-    edits = materialize(index_edits(table.read(), moves, capacity, max_levels))
-    table.upsert(
-        edits.withColumnRenamed("new_cell", "cell").dropna(subset="cell"),
-        remove=edits.withColumnRenamed("old_cell", "cell").dropna(subset="cell"),
-    )
-    return edits.where("NOT old_cell <=> new_cell").select("id", "old_cell", "new_cell")
-
-
 def index_tracks_hourly(
     samples: DataFrame,
     table: Table,

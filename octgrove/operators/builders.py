@@ -6,7 +6,8 @@ not finite is an error. One outside [0, 1) is keyed as the nearest cell, or is a
 ``out_of_range="error"``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS, Octree,
 
 OutOfRange = Literal["clamp", "error"]
 
+BUILDERS = ("adaptive", "bounded", "bottom_up")
+
 # The sampled points in a cell at capacity. A cell of twice or half the capacity is then judged
 # wrongly with a probability below 1e-16.
 _SAMPLED_CAPACITY = 200
@@ -67,9 +70,16 @@ def index_bottom_up(
     return deeper.withColumn("cell", bottom_up_cell(max_levels))
 
 
-def bounded_cell(max_levels: int) -> Column:
-    """The bounded index's cell, from that of a deeper top-down index of equal capacity."""
-    return F.expr(f"left(cell, {max_levels})")
+def builder_named(name: str, capacity: int, max_levels: int) -> Callable[[DataFrame], DataFrame]:
+    """One of ``BUILDERS``, with settings that are checked at once."""
+    if name not in BUILDERS:
+        raise ValueError(f"builder must be one of {', '.join(BUILDERS)}, got {name!r}")
+    check_capacity(capacity)
+    check_depth(max_levels, MAX_DEPTH - (name == "bottom_up"), "max_levels")
+    if name == "adaptive":
+        return partial(index_adaptive, capacity=capacity)
+    build = index_bounded if name == "bounded" else index_bottom_up
+    return partial(build, capacity=capacity, max_levels=max_levels)
 
 
 def bottom_up_cell(max_levels: int) -> Column:

@@ -1,5 +1,7 @@
 """Resolving reports and change feeds, and following them with an index."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from octgrove.plans.joins import broadcast_if_small, lookup
 def newest_reports(reports: DataFrame) -> DataFrame:
     """``id, x, y, z, seq``: each id's report with the highest ``seq``, narrowed for storage.
 
-    Reports with equal ``seq`` must be copies of each other.
+    Among reports whose ``seq`` is equal, null or absent, the greatest ``(x, y, z)`` wins.
     """
-    position = map(F.expr, per_axis("max_by(float({0}), seq) AS {0}"))
-    return reports.groupBy("id").agg(*position, F.max("seq").alias("seq"))
+    seq = "seq" if "seq" in reports.columns else "bigint(NULL) AS seq"
+    # Adding zero turns -0 into 0, so that it does not matter which of the two came first.
+    position = ", ".join(per_axis("float({0}) + 0F AS {0}"))
+    newest = reports.groupBy("id").agg(F.expr(f"max(struct({seq}, {position})) AS newest"))
+    return newest.select("id", *per_axis("newest.{0}"), "newest.seq")
 
 
 def change_fault() -> Column:
@@ -35,26 +40,30 @@ def newest_changes(changes: DataFrame) -> DataFrame:
 
 
 def index_edits(
-    index: DataFrame,
     moves: Sized,
+    cells: DataFrame,
+    leaves: DataFrame,
+    entries_of: Callable[[DataFrame], DataFrame],
     capacity: int = DEFAULT_CAPACITY,
     max_levels: int = DEFAULT_LEVELS,
-) -> DataFrame:
-    """``id, old_cell, new_cell, x, y, z`` for the entries of a bounded index that must be redone.
+) -> tuple[DataFrame, DataFrame]:
+    """What must change in a bounded index for it to equal a full rebuild after some moves.
 
     ``moves`` has one row ``id, x, y, z`` per changed point; a point whose new position is null or
-    outside the unit cube leaves the index. A cell is null where the id is not in the index.
-    Applying the edits gives what a full rebuild would, but leaves that neither split nor merge
-    enter only as counts, and their other rows are not keyed again.
+    outside the unit cube leaves the index. ``cells`` has ``id, cell`` for at least those points,
+    and ``leaves`` has ``cell, n_points`` for the whole index. Only for the leaves that split or
+    merge is ``entries_of`` asked for index rows; it may give more than theirs.
+
+    Returns ``id, old_cell, new_cell, x, y, z`` for the entries, where a null cell stands for not
+    being in the index, and ``cell, n_points`` for the leaves whose population changes.
     """
     moved = broadcast_if_small(Sized(moves.rows.select("id"), moves.size))
-    leaving = materialize(index.join(moved, "id", "left_semi").select("id", "cell"))
+    leaving = materialize(cells.join(moved, "id", "left_semi"))
     refiled = moves.rows.where(in_unit_cube()).select("id", *AXES)
-    old_leaves = materialize(
-        index.selectExpr("cell", "1 AS change")
-        .union(leaving.selectExpr("cell", "-1"))
+    staying = materialize(
+        leaves.union(leaving.selectExpr("cell", "-1"))
         .groupBy("cell")
-        .agg(F.expr("sum(change) AS n_points"))
+        .agg(F.expr("sum(n_points) AS n_points"))
         .where("n_points > 0")
     )
 
@@ -62,14 +71,18 @@ def index_edits(
         singles = points.select(cell_key(max_levels).alias("cell"), F.expr("1L AS n_points"))
         return Octree.from_counts(leaf_counts.unionByName(singles), capacity, max_levels)
 
-    tree = tree_of(old_leaves, refiled)
-    unsettled = counted(old_leaves.join(broadcast_if_small(tree.leaves()), "cell", "left_anti"))
+    tree = tree_of(staying, refiled)
+    unsettled = counted(staying.join(broadcast_if_small(tree.leaves()), "cell", "left_anti"))
     if unsettled.size:
         # Where these leaves split, the tree can only be finished from their points.
-        displaced = lookup(index, unsettled, ["cell"], "left_semi").join(moved, "id", "left_anti")
-        displaced = materialize(displaced)
+        displaced = lookup(entries_of(unsettled.rows), unsettled, ["cell"], "left_semi")
+        displaced = materialize(displaced.join(moved, "id", "left_anti"))
         leaving = leaving.unionByName(displaced.select("id", "cell"))
         refiled = refiled.unionByName(displaced.select("id", *AXES))
-        tree = tree_of(old_leaves.join(broadcast_if_small(unsettled), "cell", "left_anti"), refiled)
-    edits = tree.locate(refiled, name="new_cell").join(leaving, "id", "full")
-    return edits.selectExpr("id", "cell AS old_cell", "new_cell", *AXES)
+        tree = tree_of(staying.join(broadcast_if_small(unsettled), "cell", "left_anti"), refiled)
+    entries = tree.locate(refiled, name="new_cell").join(leaving, "id", "full")
+    populations = tree.leaves().rows.join(leaves.toDF("cell", "n_before"), "cell", "full")
+    return (
+        entries.selectExpr("id", "cell AS old_cell", "new_cell", *AXES),
+        populations.where("NOT n_points <=> n_before").drop("n_before").fillna(0),
+    )

@@ -1,7 +1,8 @@
 """Arranging a cloud for readers: equal shards along the Z-order curve, and levels of detail."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -93,11 +94,7 @@ class _Levels:
         return map_whole_groups(heats, ["_heat", "_cell"], self._take, heats.schema).drop("_heat")
 
     def take_per_partition(self, rows: DataFrame) -> DataFrame:
-        def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            while held := list(islice(batches, _BATCHES_AT_ONCE)):
-                yield from self._take(pa.Table.from_batches(held)).to_batches()
-
-        return rows.mapInArrow(take, rows.schema)
+        return rows.mapInArrow(partial(_take_in_batches, self._take), rows.schema)
 
     def passed_over(self, rows: DataFrame, taken: Sized) -> DataFrame:
         """The rows whose cell at the last of the levels filled up before reaching them."""
@@ -111,15 +108,27 @@ class _Levels:
         in_filled = lookup(keyed, Sized(filled, taken.size // self.capacity), ["_cell"])
         return in_filled.where("id > _last_id").select(*rows.columns)
 
-    def _take(self, rows: pa.Table) -> pa.Table:
-        codes = rows["_code"].to_numpy()
-        level = np.full(len(rows), -1, dtype=np.int32)
-        left = np.argsort(rows["id"].to_numpy())
-        for depth in self.depths:
-            cells = pd.Series(codes[left] >> 4 * (self.deepest - depth))
-            place = cells.groupby(cells, sort=False).cumcount().to_numpy()
-            has_room = (place < self.capacity) | (depth == self.deepest)
-            level[left[has_room]] = depth
-            left = left[~has_room]
-        position = rows.schema.get_field_index("_level")
-        return rows.set_column(position, rows.field(position), [level]).filter(level >= 0)
+    @property
+    def _take(self) -> Callable[[pa.Table], pa.Table]:
+        return partial(_take, self.depths, self.capacity, self.deepest)
+
+
+def _take_in_batches(
+    take: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield from take(pa.Table.from_batches(held)).to_batches()
+
+
+def _take(depths: range, capacity: int, deepest: int, rows: pa.Table) -> pa.Table:
+    codes = rows["_code"].to_numpy()
+    level = np.full(len(rows), -1, dtype=np.int32)
+    left = np.argsort(rows["id"].to_numpy())
+    for depth in depths:
+        cells = pd.Series(codes[left] >> 4 * (deepest - depth))
+        place = cells.groupby(cells, sort=False).cumcount().to_numpy()
+        has_room = (place < capacity) | (depth == deepest)
+        level[left[has_room]] = depth
+        left = left[~has_room]
+    position = rows.schema.get_field_index("_level")
+    return rows.set_column(position, rows.field(position), [level]).filter(level >= 0)

@@ -1,12 +1,12 @@
 """Reports on the shape of an index, and on the trees that a cloud would give."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import MAX_DEPTH, check_depth, level_bound, parent_key
-from octgrove.operators.builders import bottom_up_cell, bounded_cell
+from octgrove.functions.cells import check_depth, parent_key
 from octgrove.operators.counts import cell_counts, count_pyramid
 from octgrove.operators.octree import DEFAULT_CAPACITY, Octree, check_capacity
 
@@ -59,29 +59,15 @@ def shape_stats(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize(counts.selectExpr(*by, measures), [*by, "measure"])
 
 
-def compare_builders(adaptive: Octree) -> DataFrame:
-    """:func:`shape_stats` per ``builder``, at the level bound that the number of points suggests.
+def compare_builders(indexes: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`shape_stats` of several indexes, each under its name as ``builder``."""
 
-    The bounded and the bottom-up index are prunings of the adaptive one, so all three come from
-    its leaf counts without another look at the points.
-    """
-    if adaptive.max_depth != MAX_DEPTH:
-        raise ValueError("the builders can only be compared on a tree without a level bound")
-    levels = level_bound(adaptive.n_points)
-    leaves = adaptive.leaves().rows
-    if not adaptive.n_points:
-        # Aggregates skip this row of nulls, but it gives each builder its empty summaries.
-        leaves = leaves.sparkSession.sql("SELECT string(NULL) AS cell, bigint(NULL) AS n_points")
-    cells = F.create_map(
-        *(F.lit("adaptive"), F.col("cell")),
-        *(F.lit("bounded"), bounded_cell(levels)),
-        *(F.lit("bottom_up"), bottom_up_cell(levels)),
-    )
-    counts = (
-        leaves.select(F.explode(cells).alias("builder", "cell"), "n_points")
-        .groupBy("builder", "cell")
-        .agg(F.expr("sum(n_points) AS n_points"))
-    )
+    def named_counts(name: str, index: DataFrame) -> DataFrame:
+        # Aggregates skip this row of nulls, but it gives an empty index its summaries.
+        blank = index.sparkSession.sql("SELECT NULL, NULL")
+        return cell_counts(index).union(blank).withColumn("builder", F.lit(name))
+
+    counts = reduce(DataFrame.union, map(named_counts, indexes, indexes.values()))
     return shape_stats(counts, ["builder"])
 
 

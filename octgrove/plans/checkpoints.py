@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any, NamedTuple
@@ -9,9 +12,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from octgrove.plans.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OBSERVATION_SECONDS = 20
+_SCRATCH: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
 
 
 class Sized(NamedTuple):
@@ -48,7 +54,26 @@ def new_work_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read from a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _SCRATCH.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the checkpoints that are made within the block once it ends, and nothing else."""
+    made = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for stored in made:
+            checkpoint = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+            if checkpoint.isDefined():
+                folder = Folder(spark, checkpoint.get())
+                folder.system.delete(folder.resolve(), True)
 
 
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,5 +13,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Return the results of all actions, in order. A failure is raised once all have ended."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions
+        ]
     return [action.result() for action in running]

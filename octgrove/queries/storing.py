@@ -1,18 +1,22 @@
 """Jobs that store points and indexes, each run on new tables."""
 
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octgrove.jobs import indexing, upkeep
+from octgrove.jobs import indexing, rebuilding, upkeep
 from octgrove.jobs.indexing import Store
+from octgrove.jobs.live_index import LiveIndex
 from octgrove.jobs.quarantine import screen
-from octgrove.operators.builders import index_bounded
 from octgrove.operators.changes import change_fault, newest_changes
-from octgrove.plans.checkpoints import counted, new_work_folder
+from octgrove.plans.checkpoints import counted, materialize, new_work_folder
 from octgrove.plans.concurrency import run_together
 from octgrove.queries import sql
-from octgrove.sources.datasets import read_cloud, read_dataset, typed_points
-from octgrove.sources.tables import Table, publish
+from octgrove.sources.datasets import read_dataset, typed_points
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import publish
 
 
 def _bottom_up_sql(points: str) -> str:
@@ -37,6 +41,31 @@ def generated_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.index.read()
 
 
+def plain_points_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job on points without report numbers, once per builder; returns the stored indexes."""
+    points = read_dataset(spark, data_dir, "stored_index").drop("cell")
+
+    def run(builder: str, max_levels: int | None) -> DataFrame:
+        store = _new_store(spark)
+        indexing.index_reports(points, store, max_levels=max_levels, builder=builder)
+        return store.index.read().select(F.lit(builder).alias("builder"), "*")
+
+    bounds = {"adaptive": None, "bounded": 2, "bottom_up": 10}
+    runs = (partial(run, *settings) for settings in bounds.items())
+    return reduce(DataFrame.union, run_together(spark, *runs))
+
+
+_GREATEST_POSITIONS = f"""(
+    SELECT id, x, y, z FROM stored_index WHERE {sql.FINITE}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY x DESC, y DESC, z DESC) = 1)"""
+
+PLAIN_POINTS_INDEX_JOB_SQL = f"""
+WITH adaptive AS (SELECT cell, id, x, y, z FROM {sql.indexed(_GREATEST_POSITIONS, 30)})
+SELECT 'adaptive' AS builder, * FROM adaptive
+UNION ALL SELECT 'bounded', * REPLACE (left(cell, 2) AS cell) FROM adaptive
+UNION ALL SELECT 'bottom_up', * REPLACE ({sql.bottom_up_cell("10")} AS cell) FROM adaptive"""
+
+
 def three_builder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and index the delivered points; compare depth and occupancy across the builders."""
     reports = read_dataset(spark, data_dir, "raw_points")
@@ -64,7 +93,7 @@ LEFT JOIN measured USING (builder, measure) GROUP BY builder, measure"""
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables' row counts after creating them once more: existing rows are kept."""
+    """Both catalog tables' row counts after creating them once more: existing rows are kept."""
     return _filled_store(spark, data_dir).create_tables().row_counts()
 
 
@@ -74,9 +103,9 @@ UNION ALL SELECT 'index', count(*) FROM stored_index"""
 
 
 def truncate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables' row counts before and after emptying them."""
+    """Both catalog tables' row counts before and after emptying them."""
     store = _filled_store(spark, data_dir)
-    before = store.row_counts().withColumnRenamed("n_rows", "n_before")
+    before = materialize(store.row_counts().withColumnRenamed("n_rows", "n_before"))
     store.truncate_tables()
     return before.join(store.row_counts().withColumnRenamed("n_rows", "n_after"), "table_name")
 
@@ -128,8 +157,8 @@ SELECT * FROM fresh UNION ALL SELECT * FROM stored_index ANTI JOIN fresh USING (
 def resume_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index's cells after a rebuild that stops halfway and is started again."""
     table, particles = _old_index(spark, data_dir), read_dataset(spark, data_dir, "particles")
-    indexing.rebuild_index(particles, table, n_parts=2, max_parts=1)
-    indexing.rebuild_index(particles, table, n_parts=2)
+    rebuilding.rebuild_index(particles, table, n_parts=2, max_parts=1)
+    rebuilding.rebuild_index(particles, table, n_parts=2)
     figures = ("count(*) AS n_points", "min(id) AS min_id", "max(id) AS max_id")
     return table.read().groupBy("cell").agg(*map(F.expr, figures))
 
@@ -155,7 +184,7 @@ UNION ALL SELECT *, 'kept' FROM particles ANTI JOIN {sql.NEWEST_REPORTS} USING (
 def apply_particle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point table after the feed of inserts, moves and removals."""
     folder = new_work_folder(spark)
-    table = Table(spark, f"{folder}/points", upkeep.CHANGED_POINTS)
+    table = KeyedTable(spark, f"{folder}/points", upkeep.CHANGED_POINTS)
     table.overwrite(read_dataset(spark, data_dir, "particles").withColumn("change_id", F.lit(None)))
     changes = read_dataset(spark, data_dir, "particle_changes")
     upkeep.apply_changes(changes, table, f"{folder}/quarantine")
@@ -167,15 +196,16 @@ APPLY_PARTICLE_CHANGES_SQL = f"SELECT * FROM {sql.CHANGED_PARTICLES}"
 
 def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the particles' index, update it for the feed, and list what changed cell."""
-    store = _new_store(spark)
+    folder = new_work_folder(spark)
+    index = LiveIndex(spark, folder)
     accepted, ignored = screen(read_dataset(spark, data_dir, "particle_changes"), change_fault())
     moves, *_ = run_together(
         spark,
         lambda: counted(newest_changes(accepted)),
-        lambda: publish(ignored, store.quarantine),
-        lambda: store.index.overwrite(index_bounded(read_cloud(spark, data_dir))),
+        lambda: publish(ignored, f"{folder}/quarantine"),
+        lambda: index.build(read_dataset(spark, data_dir, "particles")),
     )
-    return upkeep.update_index(moves, store.index)
+    return index.update(moves)
 
 
 UPDATE_INDEX_SQL = f"""
@@ -189,17 +219,18 @@ def _new_store(spark: SparkSession) -> Store:
     return Store.under(spark, new_work_folder(spark))
 
 
-def _old_index(spark: SparkSession, data_dir: str) -> Table:
+def _old_index(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = _new_store(spark).index
     table.overwrite(read_dataset(spark, data_dir, "stored_index"))
     return table
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> Store:
-    store = _new_store(spark).create_tables()
+    namespace = f"octgrove_{uuid.uuid4().hex}"
+    store = Store.in_catalog(spark, namespace, new_work_folder(spark)).create_tables()
     run_together(
         spark,
-        lambda: store.points.append(read_dataset(spark, data_dir, "particles")),
-        lambda: store.index.append(read_dataset(spark, data_dir, "stored_index")),
+        lambda: store.points.upsert(read_dataset(spark, data_dir, "particles")),
+        lambda: store.index.upsert(read_dataset(spark, data_dir, "stored_index")),
     )
     return store

@@ -39,7 +39,7 @@ def stream_full_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the streamed points have filled beyond capacity."""
     job = FullCells(spark, new_work_folder(spark))
     replay(read_dataset(spark, data_dir, "raw_points"), job)
-    return job.full_cells.read()
+    return job.full_cells.read().drop("batch")
 
 
 STREAM_FULL_CELLS_SQL = f"""

@@ -1,25 +1,27 @@
-"""Point and index tables in a Spark catalog, for stores that upsert by primary key themselves."""
+"""Point and index tables in a Spark catalog, in a file format or behind a database connector."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from octgrove.plans.checkpoints import materialize, scratch
 from octgrove.sources.tables import Layout
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """Stands in for a ``Table`` in the jobs that fill a store anew.
+    """Stands in for a ``KeyedTable`` in the jobs that fill a store.
 
     ``definition`` is the part of ``CREATE TABLE`` after the columns. It names the data source and,
-    for a keyed store such as a wide-column database, declares the primary key in that
-    connector's terms. A file format has no keys: there ``upsert`` only suits an emptied table.
+    for a keyed store such as a wide-column database, declares the primary key in that connector's
+    terms. Such a store replaces rows by itself, which ``is_keyed`` says.
     """
 
     spark: SparkSession
     name: str
     layout: Layout
-    definition: str
+    definition: str = "USING parquet"
+    is_keyed: bool = False
 
     def create(self) -> "CatalogTable":
         """Create the namespace and the table if they are absent. Existing rows are kept."""
@@ -36,5 +38,16 @@ class CatalogTable:
         return self.layout.conform(self.spark.table(self.name))
 
     def upsert(self, rows: DataFrame) -> None:
+        """Write rows that are unique on the key. A table without keys is rewritten whole."""
+        rows = self.layout.conform(rows)
+        if self.is_keyed or self.read().isEmpty():
+            self._insert(rows, overwrite=False)
+            return
+        with scratch(self.spark):
+            rows = materialize(rows)
+            kept = self.read().join(rows, list(self.layout.key), "left_anti")
+            self._insert(materialize(kept.unionByName(rows)), overwrite=True)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         columns = self.spark.table(self.name).columns
-        self.layout.arrange(rows).select(*columns).write.insertInto(self.name)
+        self.layout.arrange(rows).select(*columns).write.insertInto(self.name, overwrite)

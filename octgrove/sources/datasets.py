@@ -24,6 +24,7 @@ SCHEMAS = {
         "z_min double, z_max double, starts_at timestamp_ntz, ends_at timestamp_ntz"
     ),
     "search_spheres": "sphere_id long, x double, y double, z double, radius double",
+    "carrier_samples": "id long, sampled_at timestamp_ntz, x float, y float, z float",
 }
 
 

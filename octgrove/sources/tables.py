@@ -1,38 +1,37 @@
-"""Parquet tables that can be emptied, replaced and upserted while they are being read.
+"""Tables as ordinary Parquet folders, which ``spark.read.parquet`` reads as they are.
 
-Spark cannot safely overwrite Parquet files that a job is reading, and an overwrite that fails
-halfway loses the table. So every write here is a plain ``df.write.parquet`` into a new folder,
-followed by a small snapshot file that lists the files now making up the table. A job that dies
-before that last step has changed nothing. A table takes one writer at a time.
+Contents are only ever replaced by Spark's own overwrite, of a whole table or of some of its
+partitions. As with any Parquet folder, a table takes one writer at a time, and a DataFrame read
+from it is no longer valid once the table has been written to.
 """
 
-import json
 import logging
-import uuid
 from collections.abc import Collection
-from dataclasses import astuple, dataclass
-from typing import Any
-from urllib.parse import unquote
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from octgrove.plans.checkpoints import Sized, counted
-from octgrove.plans.joins import broadcast_if_small
+from octgrove.plans.checkpoints import materialize, scratch
+from octgrove.plans.folders import Folder
 from octgrove.sources.datasets import SCHEMAS
-from octgrove.sources.files import Folder
+
+PARTITION = "part"
 
 _LOG = logging.getLogger(__name__)
+# How the names begin of all that Spark leaves in the folder of a table.
+_SPARK_OUTPUT = ("part-", f"{PARTITION}=", "_SUCCESS", "_temporary", ".spark-staging")
 
 
 @dataclass(frozen=True)
 class Layout:
     """What a table holds and how its rows are arranged.
 
-    Upserts match on ``key``. Rows are written in ``order``, which costs a shuffle, and those that
-    agree in its first column stay together. ``folder`` is SQL for a text label; rows with
-    different labels go to different folders, which can be read or replaced alone.
+    Upserts match on ``key``. Rows are written in ``order``, by default that of the key, which
+    costs a shuffle. ``folder`` is SQL for a text label; rows with different labels go to different
+    partitions, which can be read or replaced alone.
     """
 
     schema: str
@@ -47,174 +46,119 @@ class Layout:
             *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
         )
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The conformed rows, with the label of their partition if there is one."""
+        rows = self.conform(rows)
+        return rows.withColumn(PARTITION, F.expr(self.folder)) if self.folder else rows
+
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The conformed rows in writing order, with their folder's label, if any, in ``part``."""
-        rows, order = self.conform(rows), self.order
-        if self.folder:
-            rows, order = rows.withColumn("part", F.expr(self.folder)), ("part", *order)
+        """The rows in writing order, which begins with their partition if they name one."""
+        order = [*{PARTITION}.intersection(rows.columns), *(self.order or self.key)]
         if not order:
             return rows
         # The input partition breaks ties, so that even a flood of copies is spread out.
         tagged = rows.withColumn("_origin", F.spark_partition_id())
-        return (
-            tagged.repartitionByRange(*order, "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(*order)
-        )
+        spread = tagged.repartitionByRange(*order, "_origin").drop("_origin")
+        return spread.sortWithinPartitions(*order)
 
 
 POINTS = Layout(SCHEMAS["particles"], key=("id",))
-INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"), order=("cell", "id"))
+INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"))
 
 
 class Table:
-    """A table at a location. Writes take a ``note``, which is committed with the rows."""
+    """A table in a folder of its own. A folder that holds anything else is never written to."""
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
         self.spark = spark
         self.location = location
         self.layout = layout
         self._folder = Folder(spark, location)
-        self._version = 0
-        self._snapshot: dict[str, Any] = {"files": [], "note": {}}
-        self._files_written: set[str] = set()
-        self._files_before: set[str] = set()
-
-    @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "Table":
-        """An existing table, with the layout that it was written in."""
-        table = cls(spark, location, Layout(schema=""))
-        if not table.exists():
-            raise FileNotFoundError(f"no table at {location}")
-        schema, key, order, folder = table._latest()["layout"]
-        table.layout = Layout(schema, tuple(key), tuple(order), folder)
-        return table
 
     def exists(self) -> bool:
-        return "layout" in self._latest()
-
-    def note(self) -> dict[str, Any]:
-        """What the last write noted, such as how far its job had come."""
-        return self._latest()["note"]
-
-    def files(self, folders: Collection[str] | None = None) -> list[str]:
-        """The paths of the table's Parquet files, or of those in the labelled folders."""
-        return [self._folder.path(name) for name in self._file_names(folders)]
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._read(self._file_names(folders))
-
-    def create(self) -> "Table":
+        return self._folder.exists()
+
+    def is_complete(self) -> bool:
+        """Whether the last write of the whole table ran to its end."""
+        return self._folder.exists("_SUCCESS")
+
+    def labels(self) -> list[str]:
+        """The labels of the table's partitions, in order."""
+        entries = (name.partition("=") for name in self._folder.names())
+        return [label for column, _, label in entries if column == PARTITION]
+
+    def partition(self, label: str | int) -> "Table":
+        """One partition, as a table that can be written by itself."""
+        layout = Layout(self.layout.schema, order=self.layout.order)
+        return Table(self.spark, self._folder.path(f"{PARTITION}={label}"), layout)
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the labelled partitions."""
+        paths = [self.location]
+        if labels is not None:
+            present = sorted(set(self.labels()).intersection(labels))
+            paths = [self._folder.path(f"{PARTITION}={label}") for label in present]
+        return self.spark.read.schema(self.layout.schema).parquet(*paths).drop(PARTITION)
+
+    def create(self) -> Self:
         """Create the table if it is absent. Existing rows are kept."""
         if not self.exists():
             self.truncate()
         return self
 
-    def truncate(self, **note: Any) -> None:
-        self._commit([], note)
+    def truncate(self) -> None:
+        """Leave no row, but the schema."""
+        self._write_all(self.read([]))
 
-    def append(self, rows: DataFrame, **note: Any) -> None:
-        self._commit(self._file_names() + self._write(rows), note)
+    def fill(self, rows: DataFrame) -> None:
+        """Replace all rows at once, for results that can be computed again after a failure."""
+        self._replace(self.layout.labelled(rows))
 
-    def overwrite(
-        self, rows: DataFrame, folders: Collection[str] | None = None, **note: Any
-    ) -> None:
-        """Replace all rows, or only those in the labelled folders."""
-        self._replace(self._file_names(folders), rows, note)
+    def overwrite(self, rows: DataFrame, labels: Collection[str] | None = None) -> None:
+        """Replace all rows, or those of the labelled partitions.
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **note: Any) -> None:
-        """Write rows that are unique on the key, replacing stored rows with the same key.
-
-        Stored rows with a key in ``remove`` go in the same step. Only the files that share a
-        value of the first key column with the change are rewritten.
+        The new rows are staged first, so they may derive from the old ones, and a failure to
+        compute them changes nothing.
         """
-        if not self.layout.key:
-            raise ValueError(f"the table at {self.location} has no key to upsert on")
-        if not self._file_names():
-            self._commit(self._write(rows), note)
+        with scratch(self.spark):
+            self._replace(materialize(self.layout.labelled(rows)), labels)
+
+    def _replace(
+        self, rows: DataFrame, labels: Collection[str] | None = None, may_empty: bool = True
+    ) -> None:
+        arranged = self.layout.arrange(rows)
+        if labels is None or not self.labels():
+            self._write_all(arranged)
+            if PARTITION in rows.columns and not self.labels():
+                self.truncate()
             return
-        key = list(self.layout.key)
-        change = self.layout.conform(rows).withColumn("_is_written", F.lit(True))
-        if remove is not None:
-            change = change.unionByName(remove.select(*key), allowMissingColumns=True)
-        change, size = counted(change)
-        keys = Sized(change.select(*key), size)
-        touched = self._files_holding(keys)
-        kept = self._read(touched).join(broadcast_if_small(keys), key, "left_anti")
-        self._replace(
-            touched, kept.unionByName(self.layout.conform(change.where("_is_written"))), note
-        )
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, "overwrite", PARTITION)
+        if may_empty:
+            filled = {label for (label,) in rows.select(PARTITION).distinct().collect()}
+            for label in set(self.labels()).intersection(labels) - filled:
+                self.partition(label).truncate()
 
-    def draft(self) -> "Table":
-        """A side table in which new contents can be gathered over several runs."""
-        return Table(self.spark, self._folder.path("draft"), self.layout)
-
-    def adopt_draft(self) -> None:
-        """Make the draft's rows the table's only rows, without copying them."""
-        draft = self.draft()
-        self._commit([f"draft/{name}" for name in draft._file_names()], {})
-        draft.truncate()
-
-    def drop_superseded(self) -> None:
-        """Free the files that this object wrote and that its last two snapshots do not use."""
-        unused = self._files_written - set(self._file_names()) - self._files_before
-        for name in unused:
-            self._folder.remove_file(name)
-        self._files_written -= unused
-
-    def _files_holding(self, keys: Sized) -> list[str]:
-        names = self._file_names()
-        if len(names) == 1:
-            return names
-        leading = self.layout.key[0]
-        stored = self._read(names).select(leading, "_metadata.file_name")
-        if len(self.layout.key) > 1:
-            stored = stored.distinct()
-        wanted = broadcast_if_small(Sized(keys.rows.select(leading).distinct(), keys.size))
-        matches = stored.join(wanted, leading, "left_semi").select("file_name").distinct()
-        touched = {row.file_name for row in matches.collect()}
-        return [name for name in names if name.rpartition("/")[2] in touched]
-
-    def _file_names(self, folders: Collection[str] | None = None) -> list[str]:
-        names = self._latest()["files"]
-        if folders is None:
-            return names
-        wanted = {f"part={label}" for label in folders}
-        return [name for name in names if name.split("/")[-2] in wanted]
-
-    def _read(self, names: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(*map(self._folder.path, names))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        target = f"data/{uuid.uuid4().hex}"
-        writer = self.layout.arrange(rows).write
-        writer.parquet(
-            self._folder.path(target), partitionBy="part" if self.layout.folder else None
-        )
-        uris = self._read([target]).inputFiles()
-        names = sorted(target + unquote(uri).rpartition(target)[2] for uri in uris)
-        self._files_written.update(names)
-        return names
-
-    def _replace(self, names: list[str], rows: DataFrame, note: dict[str, Any]) -> None:
-        untouched = sorted(set(self._file_names()) - set(names))
-        self._commit(untouched + self._write(rows), note)
-
-    def _commit(self, names: list[str], note: dict[str, Any]) -> None:
-        self._files_before = set(self._file_names())
-        snapshot = json.dumps({"layout": astuple(self.layout), "files": names, "note": note})
-        self._folder.create_text(_snapshot_name(self._version + 1), snapshot)
-        _LOG.info("%s: version %d has %d files", self.location, self._version + 1, len(names))
-
-    def _latest(self) -> dict[str, Any]:
-        version = self._version
-        while self._folder.exists(_snapshot_name(version + 1)):
-            version += 1
-        if version != self._version:
-            self._snapshot = json.loads(self._folder.read_text(_snapshot_name(version)))
-            self._version = version
-        return self._snapshot
+    def _write_all(self, rows: DataFrame) -> None:
+        if foreign := [name for name in self._folder.names() if not name.startswith(_SPARK_OUTPUT)]:
+            raise FileExistsError(f"{self.location} is not a table: it holds {foreign[0]}")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.location, "overwrite", PARTITION if PARTITION in rows.columns else None)
+        _LOG.info("wrote %s", self.location)
+
+
+class AppendOnlyTable(Table):
+    """A table that grows by numbered partitions, each of which is written exactly once."""
+
+    def truncate(self) -> None:
+        self._write_all(self.read([]).withColumn(PARTITION, F.lit(0)))
+
+    def has(self, number: int) -> bool:
+        return self.partition(number).is_complete()
+
+    def append_once(self, number: int, rows: DataFrame) -> None:
+        if not self.has(number):
+            self.partition(number).fill(rows)
 
 
 def publish(
@@ -223,7 +167,7 @@ def publish(
     """Replace the table at a location with these rows, and return them as read back."""
     layout = Layout(rows.schema.toNullable().toDDL(), order=order, folder=folder)
     table = Table(rows.sparkSession, location, layout)
-    table.overwrite(rows)
+    table.fill(rows)
     return table.read()
 
 
@@ -233,7 +177,3 @@ def publish_report(rows: DataFrame, location: str) -> DataFrame:
     if _LOG.isEnabledFor(logging.INFO):
         _LOG.info("%s: %s", location, [row.asDict() for row in report.collect()])
     return report
-
-
-def _snapshot_name(version: int) -> str:
-    return f"snapshots/{version:010}.json"

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octgrove.functions.coordinates import AXES, has_finite_position
+from octgrove.plans.folders import Folder
+from octgrove.plans.joins import lookup
+
+# Readers of the text skip a folder whose name starts with an underscore.
+_NAMES = "_names/table"
 
 # A comment, a header in any ASCII case, or nothing.
 _SKIPPED = r"^(#|(?i:id,x,y,z)?\z)"
@@ -22,25 +27,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Parts written by :func:`write_lines` are reported under the name of the file they belong to.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
-    label = r"regexp_extract(_metadata.file_path, r'/parts_of=name-([^/]*)/[^/]*$', 1)"
-    # The label is escaped three times: by write_lines, as a folder name, and as part of a URI.
-    original = f"url_decode(replace({label}, '%2525', '%'))"
-    is_part = "contains(_metadata.file_path, '/parts_of=name-')"
-    return lines.selectExpr(
-        f"if({is_part}, {original}, _metadata.file_name) AS file_name", "value AS line_text"
-    )
+    if not Folder(spark, folder).exists(_NAMES):
+        return lines.selectExpr("_metadata.file_name", "value AS line_text")
+    label = r"regexp_extract(_metadata.file_path, r'/parts_of=(\w+)/[^/]*$', 1) AS parts_of"
+    labelled = lines.selectExpr(label, "_metadata.file_name AS own_name", "value")
+    named = lookup(labelled, spark.read.parquet(f"{folder}/{_NAMES}"), ["parts_of"], "left")
+    return named.selectExpr("coalesce(file_name, own_name) AS file_name", "value AS line_text")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``file_name, line_text`` rows as text into a new folder.
 
-    Each file becomes a subfolder of parts, so a huge file is still written in parallel.
+    Each file becomes a subfolder of parts, so a huge file is still written in parallel. It is
+    labelled with a hash, as not every name fits a folder; a table beside them has the names.
     """
     # A reader drops a byte order mark at the start of a part; padding keeps it in the line.
     text = f"if(startswith(line_text, '{_BYTE_ORDER_MARK}'), ' ', '') || coalesce(line_text, '')"
-    label = "'name-' || replace(url_encode(file_name), '*', '%2A')"
-    parts = lines.selectExpr(f"{label} AS parts_of", f"{text} AS value")
+    label = "sha2(file_name, 256) AS parts_of"
+    parts = lines.selectExpr(label, f"{text} AS value")
     parts.write.partitionBy("parts_of").text(folder, lineSep="\n")
+    lines.select("file_name").distinct().selectExpr("*", label).write.parquet(f"{folder}/{_NAMES}")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from octgrove.plans.checkpoints import is_local
-from octgrove.sources.tables import Layout, Table
+from octgrove.plans.checkpoints import is_local, scratch
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import AppendOnlyTable, Layout, Table
 
 
 class StreamJob(ABC):
     """A stream that keeps tables under one location up to date.
 
-    After a failure Spark hands over the unfinished batch again. Writes note the number of their
-    batch in the same commit as the rows, so a job can tell which of them already happened.
+    After a failure Spark hands over the unfinished batch again. Every write is therefore one
+    that can be repeated: an upsert, or a partition or state table named after its batch. All that
+    a batch puts into the shared folder is freed when it ends.
     """
 
     output_mode = "append"
@@ -23,7 +25,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._tables: list[Table] = []
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the checkpoint. Keywords are those of ``writeStream.trigger``."""
@@ -44,23 +45,35 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. Calling it again for the same batch changes nothing."""
 
-    def _table(self, name: str, layout: Layout) -> Table:
-        self._tables.append(Table(self.spark, f"{self.location}/{name}", layout).create())
-        return self._tables[-1]
+    def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.location}/{name}", Layout(schema, key)).create()
+
+    def _log(self, name: str, schema: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.location}/{name}", Layout(schema)).create()
+
+    def _carried(self, name: str, schema: str) -> "CarriedState":
+        return CarriedState(self.spark, f"{self.location}/{name}", Layout(schema))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_batch(batch, batch_id)
-        for table in self._tables:
-            table.drop_superseded()
+        with scratch(self.spark):
+            self.write_batch(batch, batch_id)
+
 
+class CarriedState:
+    """Rows that each batch hands to the next.
+
+    Batches write to two tables in turn, so one that is repeated still finds what it started from.
+    """
 
-def lacks_batch(table: Table, batch_id: int) -> bool:
-    return table.note().get("batch", -1) < batch_id
+    def __init__(self, spark: SparkSession, location: str, layout: Layout):
+        turns = (Table(spark, f"{location}/{turn}", layout) for turn in ("even", "odd"))
+        self._tables = [table.create() for table in turns]
 
+    def after(self, batch_id: int) -> Table:
+        return self._tables[batch_id % 2]
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if lacks_batch(table, batch_id):
-        table.append(rows, batch=batch_id)
+    def before(self, batch_id: int) -> DataFrame:
+        return self.after(batch_id - 1).read()
 
 
 @contextmanager

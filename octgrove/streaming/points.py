@@ -1,20 +1,22 @@
 """Streams of position reports and of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from octgrove.functions.cells import ancestor_code, cell_code, key_of_code
+from octgrove.functions.cells import cell_key, parent_key
 from octgrove.functions.coordinates import in_unit_cube, stored_point_fault
+from octgrove.jobs.live_index import LiveIndex
 from octgrove.jobs.quarantine import screen
-from octgrove.jobs.upkeep import update_index
-from octgrove.operators.builders import index_bounded
 from octgrove.operators.changes import change_fault, newest_changes, newest_reports
+from octgrove.operators.counts import cell_counts, with_ancestors
 from octgrove.operators.octree import DEFAULT_CAPACITY, DEFAULT_LEVELS
 from octgrove.plans.checkpoints import Sized, counted, materialize
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.datasets import SCHEMAS
-from octgrove.sources.tables import INDEX, POINTS, Layout, Table
-from octgrove.streaming.base import StreamJob, append_once
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import POINTS
+from octgrove.streaming.base import StreamJob
 
 
 class PointUpserts(StreamJob):
@@ -22,15 +24,15 @@ class PointUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.points = self._table("points", Layout(f"{POINTS.schema}, seq long", POINTS.key))
-        self.quarantine = self._table("quarantine", _with_reason("raw_points"))
+        self.points = self._keyed("points", f"{POINTS.schema}, seq long", "id")
+        self.quarantine = self._log("quarantine", _with_reason("raw_points"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen(batch, stored_point_fault())
         run_together(
             self.spark,
             lambda: self.points.upsert(_newer_than(self.points, newest_reports(accepted), "seq")),
-            lambda: append_once(self.quarantine, rejected, batch_id),
+            lambda: self.quarantine.append_once(batch_id, rejected),
         )
 
 
@@ -49,43 +51,40 @@ class IndexUpkeep(StreamJob):
         max_levels: int = DEFAULT_LEVELS,
     ):
         super().__init__(spark, location)
-        self.capacity, self.max_levels = capacity, max_levels
-        self.index = self._table("index", INDEX)
-        self.applied = self._table(
-            "applied", Layout("id long, changed_at timestamp_ntz, change_id long", key=("id",))
-        )
-        self.quarantine = self._table("quarantine", _with_reason("particle_changes"))
+        self._live = LiveIndex(spark, location, capacity, max_levels)
+        self.index = self._live.index
+        versions = "id long, changed_at timestamp_ntz, change_id long"
+        self.applied = self._keyed("applied", versions, "id")
+        self.quarantine = self._log("quarantine", _with_reason("particle_changes"))
 
     def begin_with(self, points: DataFrame) -> None:
         """Index the points that exist before the first change. A resumed job skips this."""
-        if not self.applied.files():
-            inside = points.where(in_unit_cube())
-            self.index.overwrite(index_bounded(inside, self.capacity, self.max_levels))
+        if not self._live.is_built():
+            self._live.build(points)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.begin_with(POINTS.conform(batch).limit(0))
         accepted, ignored = screen(batch, change_fault())
+        newest = newest_changes(accepted)
         moves, _ = run_together(
             self.spark,
-            lambda: counted(
-                _newer_than(self.applied, newest_changes(accepted), "changed_at, change_id")
-            ),
-            lambda: append_once(self.quarantine, ignored, batch_id),
+            lambda: counted(_newer_than(self.applied, newest, "changed_at, change_id")),
+            lambda: self.quarantine.append_once(batch_id, ignored),
         )
         # The index goes first: until the changes are noted as applied, a retry repeats them.
         if moves.size:
-            update_index(moves, self.index, self.capacity, self.max_levels)
+            self._live.update(moves)
             self.applied.upsert(moves.rows)
 
 
 class FullCells(StreamJob):
-    """Counts arriving points at every depth, and lists the cells above capacity in ``full_cells``.
+    """Lists in ``full_cells`` the cells of every depth that the points so far fill beyond capacity.
 
-    The running counts live in Spark's state store. They only grow, so a cell never has to be
-    taken off the list.
+    Running counts are kept for the full cells and, in ``finest``, for the deepest level alone. The
+    cells between are counted from those only where a batch enters a cell that is not full yet.
+    Each count names the last ``batch`` added to it, so that none is added twice.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -95,35 +94,56 @@ class FullCells(StreamJob):
     ):
         super().__init__(spark, location)
         self.capacity, self.max_levels = capacity, max_levels
-        layout = Layout("cell string, cell_depth int, n_points long", key=("cell",))
-        self.full_cells = self._table("full_cells", layout)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(in_unit_cube())
-            .select(cell_code(self.max_levels).alias("code"))
-            .selectExpr("code", f"explode(sequence(0, {self.max_levels})) AS levels_up")
-            .groupBy(ancestor_code("code", "levels_up").alias("code"))
-            .count()
-            .where(f"count > {self.capacity}")
-            .withColumn("cell", key_of_code("code"))
-            .selectExpr("cell", "length(cell) AS cell_depth", "count AS n_points")
-        )
+        listed = "cell string, cell_depth int, n_points long, batch long"
+        self.full_cells = self._keyed("full_cells", listed, "cell")
+        self.finest = self._keyed("finest", "cell string, n_points long, batch long", "cell")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.full_cells.upsert(materialize(batch))
+        keyed = batch.where(in_unit_cube()).select(cell_key(self.max_levels).alias("cell"))
+        arrivals = materialize(cell_counts(keyed))
+        _, touched = run_together(
+            self.spark,
+            lambda: self.finest.upsert(_added_to(self.finest, arrivals, batch_id)),
+            lambda: materialize(_added_to(self.full_cells, _rolled_up(arrivals), batch_id)),
+        )
+        full, fitting = touched.where("was_listed"), touched.where("NOT was_listed").select("cell")
+        parents = full.selectExpr("cell AS parent")
+        leaves = fitting.join(parents, parent_key() == parents["parent"], "left")
+        below = self.finest.read_under(leaves.where("parent IS NOT NULL OR cell = ''"))
+        filled = _rolled_up(below).where(f"n_points > {self.capacity}").join(fitting, "cell")
+        counts = full.select("cell", "n_points").union(filled)
+        self.full_cells.upsert(
+            counts.selectExpr("*", "length(cell) AS cell_depth", f"{batch_id} AS batch")
+        )
 
 
-def _with_reason(dataset: str) -> Layout:
-    return Layout(f"{SCHEMAS[dataset]}, reason string")
+def _with_reason(dataset: str) -> str:
+    return f"{SCHEMAS[dataset]}, reason string"
 
 
-def _newer_than(table: Table, offered: DataFrame, version: str) -> DataFrame:
+def _newer_than(table: KeyedTable, offered: DataFrame, version: str) -> DataFrame:
     """The offered rows, one per id, for which the table holds no equal or higher ``version``."""
-    if not table.files():
+    if not table.labels():
         return offered
     offered, size = counted(offered.selectExpr("*", f"struct({version}) AS _offered"))
     ids = broadcast_if_small(Sized(offered.select("id"), size))
-    held = table.read().join(ids, "id", "left_semi").selectExpr("id", f"struct({version}) AS _held")
+    stored = table.read_near(offered).join(ids, "id", "left_semi")
+    held = stored.selectExpr("id", f"struct({version}) AS _held")
     compared = offered.join(broadcast_if_small(Sized(held, size)), "id", "left")
     return compared.where("_held IS NULL OR _offered > _held").drop("_offered", "_held")
+
+
+def _rolled_up(counts: DataFrame) -> DataFrame:
+    by_ancestor = with_ancestors(counts).groupBy(F.col("ancestor").alias("cell"))
+    return by_ancestor.agg(F.expr("sum(n_points) AS n_points"))
+
+
+def _added_to(table: KeyedTable, counts: DataFrame, batch_id: int) -> DataFrame:
+    """``cell, n_points, batch, was_listed``: the table's counts for these cells after the batch."""
+    stored = table.read_near(counts).selectExpr("cell", "n_points AS n_before", "batch")
+    return counts.join(stored, "cell", "left").selectExpr(
+        "cell",
+        f"if(batch >= {batch_id}, n_before, n_points + coalesce(n_before, 0)) AS n_points",
+        f"{batch_id} AS batch",
+        "n_before IS NOT NULL AS was_listed",
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from octgrove.functions.times import epoch_seconds
 from octgrove.plans.checkpoints import new_work_folder
-from octgrove.sources.files import Folder
+from octgrove.plans.folders import Folder
 from octgrove.streaming.base import StreamJob
 
 

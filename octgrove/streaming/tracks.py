@@ -8,7 +8,7 @@ claims to be from the future would otherwise make punctual ones look late.
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import cell_key
@@ -22,21 +22,24 @@ from octgrove.operators.tracks import (
     is_usable_sample,
     period_and_count,
 )
-from octgrove.plans.checkpoints import counted, materialize
+from octgrove.plans.checkpoints import counted, materialize, scratch
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import drop_nearby_copies
 from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.datasets import SCHEMAS
-from octgrove.sources.tables import Layout
-from octgrove.streaming.base import StreamJob, append_once, lacks_batch
+from octgrove.streaming.base import StreamJob
 
 DEFAULT_PATIENCE_MINUTES = 10
 
-_SAMPLES = Layout(SCHEMAS["track_samples"])
-_POSITIONS = Layout("id long, sampled_at timestamp_ntz, x float, y float, z float")
-_STAYS = Layout(
-    "box_id long, id long, first_at timestamp_ntz, last_at timestamp_ntz, n_samples long"
-)
+_SAMPLES = SCHEMAS["track_samples"]
+_POSITIONS = "id long, sampled_at timestamp_ntz, x float, y float, z float"
+_STAYS = "box_id long, id long, first_at timestamp_ntz, last_at timestamp_ntz, n_samples long"
+
+# Spark's watermark starts in 1970 and takes all before for late, so its clock is set ahead by
+# whole days, of which there are enough for 30,000 years.
+_WATERMARK_DAYS_AHEAD = 11_000_000
+# An epoch second before any time.
+_DAWN = -(2**62)
 
 
 class WindowOccupancy(StreamJob):
@@ -60,8 +63,8 @@ class WindowOccupancy(StreamJob):
         self.depth, self.window_minutes = depth, window_minutes
         self.patience_minutes = patience_minutes
         schema = "window_start timestamp_ntz, cell string, n_samples long, n_particles long"
-        self.occupancy = self._table("occupancy", Layout(schema, key=("window_start", "cell")))
-        self.late = self._table("late", _SAMPLES)
+        self.occupancy = self._keyed("occupancy", schema, "window_start", "cell")
+        self.late = self._log("late", _SAMPLES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Unite the counts with the late rows.
@@ -72,7 +75,8 @@ class WindowOccupancy(StreamJob):
         counts = self._counts(
             stream.where(is_usable_sample() & _is_punctual(self.patience_minutes))
         )
-        lateness = F.unix_micros("came") - F.unix_micros(as_instant("sampled_at"))
+        taken = as_instant("sampled_at", _WATERMARK_DAYS_AHEAD)
+        lateness = F.unix_micros("came") - F.unix_micros(taken)
         late = (
             self._with_watermark(stream, "arrived_at", "came")
             .where(lateness > 60 * MICROS_PER_SECOND * self.patience_minutes)
@@ -85,7 +89,7 @@ class WindowOccupancy(StreamJob):
         run_together(
             self.spark,
             lambda: self.occupancy.upsert(batch.where("cell IS NOT NULL")),
-            lambda: append_once(self.late, batch.where("cell IS NULL"), batch_id),
+            lambda: self.late.append_once(batch_id, batch.where("cell IS NULL")),
         )
 
     def _counts(self, used: DataFrame) -> DataFrame:
@@ -117,11 +121,12 @@ class WindowOccupancy(StreamJob):
     def _with_watermark(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         # A row exactly at the watermark counts as late, hence the extra second.
         delay = f"{60 * self.patience_minutes + 1} seconds"
-        return rows.withColumn(name, as_instant(time)).withWatermark(name, delay)
+        ahead = as_instant(time, _WATERMARK_DAYS_AHEAD)
+        return rows.withColumn(name, ahead).withWatermark(name, delay)
 
 
 class _InTimeOrder(StreamJob):
-    """Holds samples back in the table ``waiting`` until they are settled, then hands them on.
+    """Holds samples back in ``waiting`` until they are settled, then hands them on.
 
     Each handover is later in sampling time than all before it. A sample that comes too late, by
     its own arrival time or because the source fell out of order, goes to ``late``. Keeping state in
@@ -131,40 +136,53 @@ class _InTimeOrder(StreamJob):
     def __init__(self, spark: SparkSession, location: str, patience_minutes: int):
         super().__init__(spark, location)
         self.patience_minutes = patience_minutes
-        self.waiting = self._table("waiting", _POSITIONS)
-        self.late = self._table("late", _SAMPLES)
+        self.waiting = self._carried("waiting", _POSITIONS)
+        self._clock = self._carried("clock", "batch long, complete_until long, is_finished boolean")
+        self.late = self._log("late", _SAMPLES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.waiting.note().get("is_finished"):
+        if self._is_finished():
             raise RuntimeError("the stream has been finished and takes no more samples")
-        if not lacks_batch(self.waiting, batch_id):
-            return
+        before = self._clock.before(batch_id).first()
+        settled_before = before.complete_until if before else _DAWN
         clock = batch.select(epoch_seconds("max(arrived_at)")).first()[0]
-        if clock is None:
-            return
+        reached = _DAWN if clock is None else clock - 60 * self.patience_minutes - 1
+        complete_until = max(reached, settled_before)
+
         in_time = _is_punctual(self.patience_minutes)
-        complete_until = clock - 60 * self.patience_minutes - 1
-        if (settled_before := self.waiting.note().get("complete_until")) is not None:
-            in_time &= epoch_seconds("sampled_at") >= settled_before
-            complete_until = max(complete_until, settled_before)
+        in_time &= epoch_seconds("sampled_at") >= settled_before
         used = batch.where(is_usable_sample() & in_time).select("id", "sampled_at", *AXES)
-        held = self.waiting.read().unionByName(used)
+        held = self.waiting.before(batch_id).unionByName(used)
         is_settled = epoch_seconds("sampled_at") < complete_until
         run_together(
             self.spark,
             lambda: self._settle(held.where(is_settled), batch_id, complete_until),
-            lambda: append_once(self.late, batch.where(~in_time), batch_id),
-        )
-        self.waiting.overwrite(
-            held.where(~is_settled), batch=batch_id, complete_until=complete_until
+            lambda: self.late.append_once(batch_id, batch.where(~in_time)),
+            lambda: self.waiting.after(batch_id).fill(held.where(~is_settled)),
         )
+        self._set_clock(batch_id, complete_until)
 
     def finish(self) -> None:
         """Once the stream has ended for good, settle the samples that still wait."""
-        if not self.waiting.note().get("is_finished"):
-            waiting, batch_id = self.waiting.read(), self.waiting.note().get("batch", -1) + 1
-            self._settle(waiting, batch_id, None)
-            self.waiting.truncate(batch=batch_id, is_finished=True)
+        if not self._is_finished():
+            batch_id = max((reading.batch for reading in self._clock_readings()), default=-1) + 1
+            with scratch(self.spark):
+                self._settle(self.waiting.before(batch_id), batch_id, None)
+            self._set_clock(batch_id, None)
+
+    def _is_finished(self) -> bool:
+        return any(reading.is_finished for reading in self._clock_readings())
+
+    def _clock_readings(self) -> list[Row]:
+        return self._clock.before(0).union(self._clock.before(1)).collect()
+
+    def _set_clock(self, batch_id: int, complete_until: int | None) -> None:
+        reading = {
+            "batch": F.lit(batch_id),
+            "complete_until": F.lit(complete_until),
+            "is_finished": F.lit(complete_until is None),
+        }
+        self._clock.after(batch_id).fill(self.spark.range(0, 1, 1, 1).withColumns(reading))
 
     @abstractmethod
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
@@ -184,20 +202,20 @@ class CellCrossings(_InTimeOrder):
         super().__init__(spark, location, patience_minutes)
         self.depth = depth
         schema = "id long, sampled_at timestamp_ntz, from_cell string, to_cell string"
-        self.crossings = self._table("crossings", Layout(schema))
-        self.last_seen = self._table("last_seen", Layout(_POSITIONS.schema, key=("id",)))
+        self.crossings = self._log("crossings", schema)
+        self.last_seen = self._keyed("last_seen", _POSITIONS, "id")
 
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
-        if not lacks_batch(self.last_seen, batch_id):
-            return
         # The latest time wins, and then the least position.
         latest = F.expr("max_by(struct(sampled_at, x, y, z), (sampled_at, -x, -y, -z)) AS latest")
         seen = counted(samples.groupBy("id").agg(latest).select("id", "latest.*"))
-        before = self.last_seen.read().join(broadcast_if_small(seen), "id", "left_semi")
+        nearby = self.last_seen.read_near(seen.rows)
+        before = nearby.join(broadcast_if_small(seen), "id", "left_semi")
         tracks = assemble_tracks(before.unionByName(samples))
-        append_once(self.crossings, cell_crossings(tracks, self.depth), batch_id)
+        # The crossings go first, since they cannot be found again once the positions are updated.
+        self.crossings.append_once(batch_id, cell_crossings(tracks, self.depth))
         if complete_until is not None:
-            self.last_seen.upsert(seen.rows, batch=batch_id)
+            self.last_seen.upsert(seen.rows)
 
 
 class BoxVisits(_InTimeOrder):
@@ -217,18 +235,18 @@ class BoxVisits(_InTimeOrder):
         super().__init__(spark, location, patience_minutes)
         self.boxes = BoxGrid.of(boxes.select("box_id", *BOUND_COLUMNS))
         self.gap_seconds = gap_seconds
-        self.stays = self._table("stays", _STAYS)
-        self.open_stays = self._table("open_stays", _STAYS)
+        self.stays = self._log("stays", _STAYS)
+        self.open_stays = self._carried("open_stays", _STAYS)
 
     def _settle(self, samples: DataFrame, batch_id: int, complete_until: int | None) -> None:
-        stays = self._joined_up(self.open_stays.read().unionByName(self._fragments(samples)))
-        if complete_until is None:
-            append_once(self.stays, stays, batch_id)
-        elif lacks_batch(self.open_stays, batch_id):
+        fragments = self.open_stays.before(batch_id).unionByName(self._fragments(samples))
+        stays = self._joined_up(fragments)
+        if complete_until is not None:
             stays = materialize(stays)
             is_over = epoch_seconds("last_at") < complete_until - self.gap_seconds - 1
-            append_once(self.stays, stays.where(is_over), batch_id)
-            self.open_stays.overwrite(stays.where(~is_over), batch=batch_id)
+            self.open_stays.after(batch_id).fill(stays.where(~is_over))
+            stays = stays.where(is_over)
+        self.stays.append_once(batch_id, stays)
 
     def _fragments(self, samples: DataFrame) -> DataFrame:
         """Sum up hits in slots as long as the gap; a slot cannot hold parts of two stays."""

@@ -48,3 +48,8 @@ def largest_generated_method(rows: DataFrame) -> int:
     debug = rows.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
     stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
     return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+
+
+def data_files(location: str | Path) -> list[Path]:
+    """The Parquet files under a location, in the order of their rows."""
+    return sorted(Path(location).rglob("*.parquet"))

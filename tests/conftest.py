@@ -4,10 +4,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from octgrove.plans import limits
-from octgrove.sources.files import Folder
 from tests.made_up import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -34,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -85,19 +86,19 @@ def tables(request) -> str:
 
 @pytest.fixture
 def dying_commit(monkeypatch):
-    """A context in which the n-th table commit fails, after its data files have been written."""
+    """A context in which a job dies at its n-th write to any table, and makes no later one."""
 
     @contextmanager
     def dying_at(fatal: int):
-        commits, create_text = itertools.count(1), Folder.create_text
+        writes, write = itertools.count(1), DataFrameWriter.parquet
 
-        def create_or_die(folder: Folder, name: str, text: str) -> None:
-            if next(commits) == fatal:
+        def write_or_die(writer: DataFrameWriter, *arguments, **options) -> None:
+            if next(writes) >= fatal:
                 raise OSError("made-up crash")
-            create_text(folder, name, text)
+            write(writer, *arguments, **options)
 
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "create_text", create_or_die)
+            patch.setattr(DataFrameWriter, "parquet", write_or_die)
             yield
 
     return dying_at

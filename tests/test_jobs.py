@@ -4,8 +4,6 @@ import itertools
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,12 +12,18 @@ from pyspark import TaskContext
 
 from octgrove import cli
 from octgrove.jobs import checks, exports, files, indexing, upkeep
+from octgrove.jobs.live_index import LiveIndex
+from octgrove.jobs.rebuilding import rebuild_index
+from octgrove.operators import builders
 from octgrove.operators.builders import index_adaptive, index_bounded
+from octgrove.operators.octree import Octree
 from octgrove.plans.checkpoints import counted
 from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.datasets import read_dataset
+from octgrove.sources.keyed import KeyedTable
 from octgrove.sources.tables import INDEX, POINTS, Table
 from tests import brute_force
+from tests.comparing import data_files
 from tests.made_up import POINT_SCHEMA, START, numbered, skewed_cloud
 
 
@@ -34,7 +38,7 @@ def points(spark):
 
 
 def stored(spark, location):
-    return Table.open(spark, str(location)).read()
+    return spark.read.parquet(str(location))
 
 
 def cells_by_id(index):
@@ -43,8 +47,12 @@ def cells_by_id(index):
     return dict(rows)
 
 
+def rows_in_files(location):
+    return [row for file in data_files(location) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def assert_cells_lie_together_in_id_order(table):
-    rows = [row for file in table.files() for row in pq.ParquetFile(file).read().to_pylist()]
+    rows = rows_in_files(table.location)
     runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row["cell"])]
     assert len(runs) == len({row["cell"] for row in rows})
     assert all(a["id"] < b["id"] for run in runs for a, b in itertools.pairwise(run))
@@ -99,7 +107,7 @@ def test_batch_job_on_catalog_tables(spark, store):
     indexing.index_generated(in_catalog, size=900, seed=1)
     for target in (in_catalog, store):
         indexing.index_generated(target, size=400, capacity=10)
-    assert sorted(spark.table("clouds.point_index").collect()) == store.index.read().collect()
+    assert sorted(in_catalog.index.read().collect()) == sorted(store.index.read().collect())
 
 
 def test_builders_quarantine_what_they_drop(spark, odd_dir, tmp_path):
@@ -108,28 +116,36 @@ def test_builders_quarantine_what_they_drop(spark, odd_dir, tmp_path):
     assert 0 < stored(spark, tmp_path).count() == reports.count() - index.count()
 
 
-@pytest.mark.parametrize("fatal_commit", [2, 3, 5, 6])
+@pytest.mark.parametrize("fatal_commit", [4, 5, 7, 9, 10, 11])
 def test_rebuild_resumes_after_dying_at_any_commit(
     spark, points, store, dying_commit, fatal_commit
 ):
     store.index.overwrite(points.selectExpr("'old' AS cell", "*"))
     expected = dict(enumerate(brute_force.bottom_up(skewed_cloud(900), 30, 4)))
     with dying_commit(fatal_commit), pytest.raises(OSError):
-        indexing.rebuild_index(points, store.index, 30, n_parts=3)
+        rebuild_index(points, store.index, 30, n_parts=3)
     assert cells_by_id(store.index.read()) in (dict.fromkeys(range(900), "old"), expected)
 
-    table = Table.open(spark, store.index.location)
-    finished_parts = set(table.draft().files())
-    assert indexing.rebuild_index(points, table, 30, n_parts=3)
-    assert cells_by_id(table.read()) == expected
-    assert finished_parts <= set(table.files())
+    table = KeyedTable(spark, store.index.location, INDEX)
+    assert rebuild_index(points, table, 30, n_parts=3)
+    assert cells_by_id(stored(spark, table.location)) == expected
     assert_cells_lie_together_in_id_order(table)
 
 
+def test_a_resumed_rebuild_repeats_neither_the_tree_nor_a_part(points, store, monkeypatch):
+    assert not rebuild_index(points, store.index, 30, max_parts=2)
+    finished = set(data_files(f"{store.index.location}-draft"))
+    monkeypatch.delattr(Octree, "grow")
+    assert not rebuild_index(points, store.index, 30, max_parts=1)
+    assert finished < set(data_files(f"{store.index.location}-draft"))
+    assert rebuild_index(points, store.index, 30)
+    assert store.index.read().count() == 900
+
+
 def test_rebuild_starts_over_if_the_points_changed(spark, points, store):
-    assert not indexing.rebuild_index(points, store.index, 30, max_parts=2)
+    assert not rebuild_index(points, store.index, 30, max_parts=2)
     moved = skewed_cloud(900, seed=5)
-    assert indexing.rebuild_index(
+    assert rebuild_index(
         spark.createDataFrame(numbered(moved), POINT_SCHEMA), store.index, 30
     )
     assert cells_by_id(store.index.read()) == dict(enumerate(brute_force.bottom_up(moved, 30, 4)))
@@ -137,7 +153,7 @@ def test_rebuild_starts_over_if_the_points_changed(spark, points, store):
 
 def test_merging_the_same_input_again_changes_nothing(spark, odd_dir, store, tmp_path):
     particles = read_dataset(spark, odd_dir, "particles")
-    changed = Table(spark, str(tmp_path / "changed"), upkeep.CHANGED_POINTS)
+    changed = KeyedTable(spark, str(tmp_path / "changed"), upkeep.CHANGED_POINTS)
     changed.overwrite(particles.selectExpr("*", "NULL AS change_id"))
     store.points.overwrite(particles)
     store.index.overwrite(read_dataset(spark, odd_dir, "stored_index"))
@@ -155,22 +171,68 @@ def test_merging_the_same_input_again_changes_nothing(spark, odd_dir, store, tmp
     assert {row.is_removal for row in stored(spark, tmp_path / "ignored").collect()} == {False}
 
 
-def test_updates_split_and_merge_like_a_rebuild(spark, points, store, either_limits):
+def test_updates_split_and_merge_like_a_rebuild(spark, points, tmp_path, either_limits):
     positions = dict(enumerate(skewed_cloud(900).tolist()))
-    store.index.overwrite(index_bounded(points, 20, 6))
+    live = LiveIndex(spark, str(tmp_path), 20, 6)
+    live.build(points)
     crowding = {id_: [0.01 + id_ / 2**16, 0.01, 0.01] for id_ in range(850, 950)}
     for moves in (crowding, dict.fromkeys(range(15, 950))):
-        before = cells_by_id(store.index.read())
+        before = cells_by_id(live.index.read())
         rows = [(id_, *(position or [None] * 3)) for id_, position in moves.items()]
-        edits = upkeep.update_index(
-            counted(spark.createDataFrame(rows, POINT_SCHEMA)), store.index, 20, 6
-        )
+        edits = live.update(counted(spark.createDataFrame(rows, POINT_SCHEMA)))
         positions = {id_: position for id_, position in (positions | moves).items() if position}
         after = dict(zip(positions, brute_force.top_down(positions.values(), 20, 6)))
-        assert cells_by_id(store.index.read()) == after
+        assert cells_by_id(live.index.read()) == cells_by_id(live.cells.read()) == after
+        assert dict(live.leaves.read().collect()) == Counter(after.values())
         cells = [(id_, before.get(id_), after.get(id_)) for id_ in before | after]
         assert set(map(tuple, edits.collect())) == {row for row in cells if row[1] != row[2]}
-        assert_cells_lie_together_in_id_order(store.index)
+        assert_cells_lie_together_in_id_order(live.index)
+
+
+def test_an_update_reads_only_the_prefixes_that_it_affects(spark, tmp_path, tight_limits):
+    positions = np.vstack([[0.01] * 3, np.random.default_rng(0).random((4000, 3))])
+    live = LiveIndex(spark, str(tmp_path), 20, 6)
+    live.build(spark.createDataFrame(numbered(positions), POINT_SCHEMA))
+    near, *far = live.index.labels()
+    for label in far:
+        for file in data_files(live.index.partition(label).location):
+            file.write_bytes(b"made-up damage")
+    crowd = [(id_, 0.02, 0.02, 0.02) for id_ in [0, *range(5000, 5030)]]
+    edits = live.update(counted(spark.createDataFrame(crowd, POINT_SCHEMA)))
+    assert len(far) > 10 and edits.count() >= 31
+    assert live.index.read([near]).where("cell = '000007'").count() == 31
+
+
+@pytest.mark.parametrize(
+    ("builder", "cells"),
+    [("adaptive", "0,70,77"), ("bounded", "0,7,7"), ("bottom_up", ",70,77")],
+)
+def test_points_without_report_numbers_by_each_builder(spark, store, builder, cells):
+    rows = [(1, 0.125, 0.75, 0.75), (1, 0.25, -0.0, 0.25), (1, 0.25, 0.0, 0.125)]
+    rows += [(2, 0.5, 0.5, 0.5), (2, None, 0.5, 0.5), (3, 0.75, 0.75, 0.75)]
+    indexing.index_reports(spark.createDataFrame(rows, POINT_SCHEMA), store, 1, 1, builder)
+    expected = [(cell, *row) for cell, row in zip(cells.split(","), rows[1::2])]
+    assert store.index.read().orderBy("id").collect() == expected
+
+
+def test_bad_settings_and_inputs_are_refused_before_a_table_changes(points, store):
+    indexing.save_points(points, store)
+    for settings in ({"builder": "sideways"}, {"max_levels": 30}, {"max_levels": -1}):
+        with pytest.raises(ValueError):
+            indexing.index_reports(points, store, **settings)
+    with pytest.raises(ValueError, match="about to empty"):
+        indexing.index_reports(store.points.read(), store)
+    assert store.points.read().count() == 900
+
+
+@pytest.mark.parametrize("name", builders.BUILDERS)
+def test_the_comparison_describes_what_each_builder_returns(points, store, monkeypatch, name):
+    def all_in_one_cell(rows, *_, **__):
+        return rows.selectExpr("'00' AS cell", "*")
+
+    monkeypatch.setattr(builders, f"index_{name}", all_in_one_cell)
+    report = indexing.index_and_compare(points, store, capacity=20)
+    assert report.where(f"builder = '{name}' AND measure = 'occupancy'").first().highest == 900
 
 
 def test_rebuilding_one_hour_leaves_the_others_alone(spark, odd_dir, tmp_path):
@@ -178,14 +240,18 @@ def test_rebuilding_one_hour_leaves_the_others_alone(spark, odd_dir, tmp_path):
     table = Table(spark, str(tmp_path), upkeep.HOURLY_INDEX)
     upkeep.index_tracks_hourly(samples, table)
     hour, n_rows = ["2025-03-09T02"], table.read().count()
-    others = set(table.files()) - set(table.files(hour))
+
+    def other_files():
+        return {file for file in data_files(tmp_path) if hour[0] not in str(file)}
+
+    others = other_files()
 
     upkeep.index_tracks_hourly(samples, table, [START + timedelta(minutes=61)], capacity=5)
-    assert others and set(table.files()) - set(table.files(hour)) == others
+    assert others and other_files() == others
     assert table.read().count() == n_rows
     assert table.read().where("cell != ''").count() == table.read(hour).count() > 0
     upkeep.index_tracks_hourly(samples.limit(0), table, [START + timedelta(hours=1)])
-    assert set(table.files()) == others
+    assert other_files() == others and table.read(hour).isEmpty()
 
 
 def test_a_second_tile_export_replaces_the_first(spark, points, tmp_path):
@@ -195,19 +261,18 @@ def test_a_second_tile_export_replaces_the_first(spark, points, tmp_path):
     assert cells_by_id(stored(spark, tmp_path / "tiles")) == cells_by_id(fewer)
     tiles = Counter(cell[:2] for cell in cells_by_id(fewer).values())
     assert {row.tile: row.n_points for row in manifest} == tiles
+    assert {row.folder for row in manifest} == set(map(str, tmp_path.glob("tiles/*/")))
     for row in manifest:
-        parts = sorted(Path(urlparse(row.folder).path).glob("*.parquet"))
-        written = [entry for part in parts for entry in pq.ParquetFile(part).read().to_pylist()]
+        written = rows_in_files(row.folder)
         assert [entry["tile"] for entry in written] == [row.tile] * row.n_points
         assert written == sorted(written, key=lambda entry: (entry["cell"], entry["id"]))
 
 
 def test_shards_are_written_in_order_with_their_ranges(spark, points, tmp_path):
     exports.export_shards(points, str(tmp_path), n_shards=7)
-    shards = Table.open(spark, str(tmp_path / "shards"))
     ranks = []
     for row in sorted(stored(spark, tmp_path / "ranges").collect()):
-        written = pq.read_table(shards.files([str(row.shard)])).to_pydict()
+        written = pq.read_table(tmp_path / f"shards/part={row.shard}").to_pydict()
         assert row.n_points == len(written["id"]) in (128, 129)
         assert (row.first_cell, row.last_cell) == (written["cell"][0], written["cell"][-1])
         ranks += written["z_rank"]
@@ -223,18 +288,24 @@ def test_levels_of_detail_match_filling_point_by_point(spark, tight_limits, tmp_
         held[expected[id_]] += 1
     points = spark.createDataFrame(numbered(positions), POINT_SCHEMA).repartition(24, "id")
     assert cells_by_id(exports.export_levels(points, str(tmp_path), 1, max_levels)) == expected
-    top = Table.open(spark, str(tmp_path)).read(["0", "1"])
+    top = stored(spark, tmp_path / "levels").where("part < 2")
     assert cells_by_id(top) == {id_: cell for id_, cell in expected.items() if len(cell) < 2}
 
 
 def test_the_stored_frame_restores_original_units(spark, tmp_path):
     lines = spark.createDataFrame([("1,10,-4,2",), ("2,18,-2,3",), ("junk",)], "line_text string")
     index = files.index_point_lines(lines, str(tmp_path)).orderBy("id").select("x", "y", "z")
-    *minima, extent = stored(spark, tmp_path / "frame").first()
+    *minima, extent, _ = stored(spark, tmp_path / "frame").first()
     assert (np.array(index.collect()) * extent + minima).tolist() == [[10, -4, 2], [18, -2, 3]]
     assert files.index_point_lines(lines.limit(1), str(tmp_path)).first() == ("", 1, 0, 0, 0)
 
 
+def test_an_extent_beyond_the_range_of_doubles_is_still_fitted(spark, tmp_path):
+    rows = [("1,-1.5e308,0,0",), ("2,0,0,0",), ("3,1.5e308,0,0",)]
+    index = files.index_point_lines(spark.createDataFrame(rows, "line_text string"), str(tmp_path))
+    assert [row.x for row in index.orderBy("id").collect()] == [0, 0.5, 1]
+
+
 def test_checks_account_for_every_row(spark, odd_dir, tmp_path):
     reports, index = (read_dataset(spark, odd_dir, name) for name in ("raw_points", "stored_index"))
     checks.check_delivery(reports, str(tmp_path / "delivery"))
@@ -257,24 +328,24 @@ def test_checks_account_for_every_row(spark, odd_dir, tmp_path):
 
 
 def test_command_line(spark, odd_dir, tmp_path, capsys):
-    where = ["--store", str(tmp_path), "--index", str(tmp_path / "elsewhere")]
+    where = ["--store", str(tmp_path), "--index", str(tmp_path / "other")]
     cli.main(["generate", "--size", "100", *where])
-    assert stored(spark, tmp_path / "elsewhere").count() == 101
+    assert stored(spark, tmp_path / "other/index").count() == 101
     cli.main(["index", f"{odd_dir}/raw_points.parquet", *where])
     cli.main(["audit", *where])
     n_points = stored(spark, tmp_path / "points").count()
     # No octant of these points is full, so bottom-up merges them all into one overfull root.
-    assert stored(spark, tmp_path / "elsewhere").where("cell = ''").count() == n_points > 1000
+    assert stored(spark, tmp_path / "other/index").where("cell = ''").count() == n_points > 1000
     assert f"|overfull|{n_points}|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(SystemExit):
         cli.main(["generate", "--capacity", "0", *where])
-    assert stored(spark, tmp_path / "elsewhere").count() == n_points
+    assert stored(spark, tmp_path / "other/index").count() == n_points
 
 
 def test_running_a_query_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["query", "count_rows", odd_dir, "--output", str(tmp_path)])
     n_rows = read_dataset(spark, odd_dir, "stored_index").count()
-    assert stored(spark, tmp_path).collect() == [(n_rows,)]
+    assert stored(spark, tmp_path / "count_rows").collect() == [(n_rows,)]
 
 
 def test_comparing_rebuilding_and_exporting_from_the_command_line(spark, odd_dir, tmp_path):
@@ -297,3 +368,6 @@ def test_loading_text_from_the_command_line(spark, tmp_path):
     assert stored(spark, tmp_path / "points").collect() == [("scan.csv", 1, 2.0, 3.0, 4.0)]
     bad_lines = stored(spark, tmp_path / "quarantine").collect()
     assert bad_lines == [("scan.csv", "2,3,four,5", "bad_coordinate")]
+    choices = ["--builder", "bounded", "--max-levels", "3"]
+    cli.main(["index", str(tmp_path / "points"), "--store", str(tmp_path / "store"), *choices])
+    assert stored(spark, tmp_path / "store/index").drop("part").collect() == [("", 1, 2, 3, 4)]

@@ -1,14 +1,15 @@
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.generator import generate_points
-from octgrove.sources.tables import INDEX, POINTS, Layout, Table
-from octgrove.sources.text import parse_lines, read_lines
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import INDEX, POINTS, AppendOnlyTable, Layout, Table
+from octgrove.sources.text import parse_lines, read_lines, write_lines
+from tests.comparing import data_files
 from tests.made_up import POINT_SCHEMA
 
 
@@ -41,7 +42,7 @@ def test_generation_depends_on_the_seed_but_not_on_partitioning(spark, request):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), POINTS).create()
+    return KeyedTable(spark, str(tmp_path / "a table"), POINTS).create()
 
 
 def points(spark, *rows):
@@ -49,7 +50,8 @@ def points(spark, *rows):
 
 
 def contents(table):
-    return sorted((row.id, row.x) for row in table.read().collect())
+    """The rows as any Spark job sees them."""
+    return sorted((row.id, row.x) for row in table.spark.read.parquet(table.location).collect())
 
 
 def test_upsert_replaces_by_key_and_narrows(spark, table):
@@ -63,16 +65,10 @@ def test_upsert_replaces_by_key_and_narrows(spark, table):
 
 def test_create_keeps_rows_and_truncate_keeps_the_schema(spark, table):
     table.overwrite(points(spark, (1, 0.25)))
-    before = table.read()
-    assert contents(Table(spark, table.location, POINTS).create()) == [(1, 0.25)]
+    assert contents(KeyedTable(spark, table.location, POINTS).create()) == [(1, 0.25)]
     table.truncate()
-    emptied = Table.open(spark, table.location).read()
-    assert (emptied.count(), emptied.schema, before.count()) == (0, before.schema, 1)
-
-
-def test_opening_a_missing_table_fails(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        Table.open(spark, str(tmp_path))
+    emptied = spark.read.parquet(table.location)
+    assert (emptied.count(), emptied.schema) == (0, table.read().schema)
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -80,42 +76,89 @@ def test_a_failed_write_changes_nothing(spark, table):
     failing = spark.range(100).selectExpr(
         "id", "if(id < 99, 0, raise_error('lost')) x", "0 y", "0 z"
     )
-    with pytest.raises(PySparkException, match="lost"):
-        table.overwrite(failing)
-    assert contents(Table.open(spark, table.location)) == [(1, 0.25)]
-
-
-def test_upsert_rewrites_only_the_files_of_touched_cells(spark, tmp_path, either_limits):
-    table = Table(spark, str(tmp_path), INDEX)
-    for cell in ("", "7", "07", "007"):
-        table.append(spark.createDataFrame([(cell, 5, 0.0, 0.0, 0.0)], INDEX.schema))
-    before = set(table.files())
-    table.upsert(spark.createDataFrame([("07", 2, 0.0, 0.0, 0.0)], INDEX.schema))
-    (rewritten,) = set(table.files()) - before
-    assert pq.read_table(rewritten, columns=["cell", "id"]).to_pydict() == {
-        "cell": ["07", "07"],
-        "id": [2, 5],
-    }
-    assert Counter(row.cell for row in table.read().collect()) == {"": 1, "7": 1, "07": 2, "007": 1}
+    for write in (table.overwrite, table.upsert):
+        with pytest.raises(PySparkException, match="lost"):
+            write(failing)
+    assert contents(table) == [(1, 0.25)]
+
+
+def test_a_folder_with_other_contents_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        Table(spark, str(tmp_path), POINTS).truncate()
+    assert (tmp_path / "thesis.txt").exists()
+
+
+def test_an_upsert_reads_and_rewrites_only_the_partition_of_its_ids(spark, table, tight_limits):
+    ids = [-(2**63), *range(-3000, 3000), *range(10**15, 10**15 + 3000), 2**63 - 1]
+    table.overwrite(points(spark, *((id_, 0.25) for id_ in ids)))
+    lowest, *others = (table.partition(label).location for label in table.labels())
+    assert len(others) > 10
+    # Reading any other partition would now fail.
+    saved = {file: file.read_bytes() for folder in others for file in data_files(folder)}
+    for file in saved:
+        file.write_bytes(b"made-up damage")
+    table.upsert(points(spark, *((id_, 0.5) for id_ in ids[:100])))
+    assert set(data_files(table.location)) - set(saved) == set(data_files(lowest))
+    for file, content in saved.items():
+        file.write_bytes(content)
+    assert contents(table) == [(id_, 0.5 if n < 100 else 0.25) for n, id_ in enumerate(ids)]
+
+
+def test_partitions_split_as_they_grow_and_can_run_empty(spark, table, tight_limits):
+    table.upsert(points(spark, (5, 0.25)))
+    many = points(spark, *((id_, 0.5) for id_ in range(10, 2000)))
+    table.upsert(many)
+    assert len(table.labels()) > 5 and len(contents(table)) == 1991
+    table.upsert(points(spark, (1500, 0.75)), remove=many)
+    assert contents(table) == [(5, 0.25), (1500, 0.75)]
+
+
+def test_an_upsert_keeps_the_rows_of_a_plain_parquet_folder(spark, tmp_path):
+    POINTS.conform(points(spark, (1, 0.25), (2, 0.25))).write.parquet(str(tmp_path / "plain"))
+    table = KeyedTable(spark, str(tmp_path / "plain"), POINTS)
+    table.upsert(points(spark, (2, 0.5)))
+    assert contents(table) == [(1, 0.25), (2, 0.5)]
+
+
+def test_cells_are_found_by_prefix_and_come_back_as_text(spark, tmp_path, tight_limits):
+    table, cells = KeyedTable(spark, str(tmp_path), INDEX), ["", "7", "07", "007", "7/é" * 99]
+    rows = [(cell, id_, 0.0, 0.0, 0.0) for cell in cells for id_ in range(600)]
+    table.overwrite(spark.createDataFrame(rows, INDEX.schema))
+    stored = spark.read.parquet(str(tmp_path)).collect()
+    assert Counter(row.cell for row in stored) == dict.fromkeys(cells, 600)
+    under = table.read_under(spark.createDataFrame([("0",)], "cell string")).collect()
+    found = Counter(row.cell for row in under)
+    assert found["07"] == found["007"] == 600 and found.total() < 1800
 
 
 def test_folders_can_be_read_and_replaced_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path), Layout("id long", ("id",), folder="string(id % 2)"))
+    table = Table(spark, str(tmp_path), Layout("id long", folder="string(id % 2)"))
     table.overwrite(spark.range(4))
-    table.overwrite(spark.range(7, 8), folders=["1"])
+    table.overwrite(spark.range(7, 8), labels=["1"])
     assert sorted(row.id for row in table.read().collect()) == [0, 2, 7]
     assert sorted(row.id for row in table.read(["0"]).collect()) == [0, 2]
 
 
-def test_only_superseded_files_of_the_same_writer_are_dropped(spark, table):
-    table.overwrite(points(spark, (0, 0.0)))
-    writer, versions = Table(spark, table.location, POINTS), [table.files()]
-    for id_ in (1, 2, 3):
-        writer.overwrite(points(spark, (id_, 0.0)))
-        versions.append(writer.files())
-    writer.drop_superseded()
-    remain = [{Path(file).exists() for file in files} for files in versions]
-    assert remain == [{True}, {False}, {True}, {True}]
+def test_a_numbered_part_is_appended_once(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path / "log"), Layout("id long")).create()
+    for number, size in [(0, 2), (1, 3), (0, 9)]:
+        table.append_once(number, spark.range(size))
+    assert spark.read.parquet(table.location).count() == 5
+
+
+def test_a_repeated_upsert_into_a_catalog_table_doubles_nothing(spark):
+    table = CatalogTable(spark, "repeated.points", POINTS).create()
+    table.upsert(points(spark, (1, 0.25), (2, 0.25)))
+    for _ in range(2):
+        table.upsert(points(spark, (2, 0.5), (3, 0.5)))
+    assert sorted(row[:2] for row in table.read().collect()) == [(1, 0.25), (2, 0.5), (3, 0.5)]
+
+
+def test_long_file_names_in_any_script_survive_the_text_layout(spark, tmp_path):
+    rows = [("", "a"), ("点" * 200, "b"), ("😀/%2F", "c")]
+    write_lines(spark.createDataFrame(rows, "file_name string, line_text string"), f"{tmp_path}/t")
+    assert sorted(read_lines(spark, f"{tmp_path}/t").collect()) == rows
 
 
 def test_plain_text_files_are_parsed_under_their_names(spark, tmp_path):

@@ -1,19 +1,23 @@
 """Stream jobs that die in the middle of a batch, and are started again as new objects."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from octgrove.plans.checkpoints import shared_folder
 from octgrove.queries import streams
 from octgrove.sources.datasets import SCHEMAS, read_dataset
 from octgrove.streaming.points import FullCells, IndexUpkeep, PointUpserts
 from octgrove.streaming.replay import replay
 from octgrove.streaming.tracks import BoxVisits, CellCrossings, WindowOccupancy
+from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import START
+from tests.made_up import POINT_SCHEMA, START, numbered, skewed_cloud
 
 
 class Case(NamedTuple):
@@ -26,16 +30,16 @@ class Case(NamedTuple):
 
 CASES = [
     Case(PointUpserts, "raw_points", "points", streams.STREAM_UPSERT_POINTS_SQL, 2),
-    Case(IndexUpkeep, "particle_changes", "index", streams.STREAM_INDEX_UPKEEP_SQL, 3),
-    Case(FullCells, "raw_points", "full_cells", streams.STREAM_FULL_CELLS_SQL, 1),
+    Case(IndexUpkeep, "particle_changes", "index", streams.STREAM_INDEX_UPKEEP_SQL, 7),
+    Case(FullCells, "raw_points", "full_cells", streams.STREAM_FULL_CELLS_SQL, 2),
     Case(WindowOccupancy, "track_samples", "occupancy", streams.STREAM_WINDOW_OCCUPANCY_SQL, 2),
-    Case(CellCrossings, "track_samples", "crossings", streams.STREAM_CELL_CROSSINGS_SQL, 4),
-    Case(BoxVisits, "track_samples", "stays", streams.STREAM_BOX_VISITS_SQL, 4),
+    Case(CellCrossings, "track_samples", "crossings", streams.STREAM_CELL_CROSSINGS_SQL, 5),
+    Case(BoxVisits, "track_samples", "stays", streams.STREAM_BOX_VISITS_SQL, 5),
 ]
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_dying_at_each_commit_loses_and_doubles_nothing(
+def test_dying_at_each_commit_loses_doubles_and_leaks_nothing(
     spark, odd_dir, tmp_path, dying_commit, case
 ):
     def new_job():
@@ -44,7 +48,10 @@ def test_dying_at_each_commit_loses_and_doubles_nothing(
 
     def drain(job):
         stream = spark.readStream.schema(SCHEMAS[case.dataset]).parquet(str(tmp_path / "inbox"))
+        scratch = Path(urlparse(shared_folder(spark)).path)
+        before = set(scratch.iterdir())
         job.start(stream, availableNow=True).awaitTermination()
+        assert set(scratch.iterdir()) == before
 
     rows = pq.read_table(f"{odd_dir}/{case.dataset}.parquet")
     if case.dataset == "track_samples":
@@ -64,7 +71,8 @@ def test_dying_at_each_commit_loses_and_doubles_nothing(
             job.finish()
         job.finish()
 
-    assert_same_rows(getattr(job, case.output).read().toArrow(), run_sql(case.statement, odd_dir))
+    output = getattr(job, case.output).read().drop("batch")
+    assert_same_rows(output.toArrow(), run_sql(case.statement, odd_dir))
     if case.dataset == "track_samples":
         late = "SELECT * FROM track_samples WHERE arrived_at > sampled_at + INTERVAL 10 MINUTES"
         assert_same_rows(job.late.read().toArrow(), run_sql(late, odd_dir))
@@ -84,13 +92,12 @@ def test_a_late_older_change_does_not_bring_a_particle_back(spark, tmp_path):
 
 
 def test_crossings_are_emitted_while_the_stream_runs(spark, data_dir, tmp_path):
-    samples, job = read_dataset(spark, data_dir, "track_samples"), CellCrossings(
-        spark, str(tmp_path)
-    )
+    samples = read_dataset(spark, data_dir, "track_samples")
+    job = CellCrossings(spark, str(tmp_path))
     replay(samples, job, "arrived_at", n_deliveries=2)
     n_final = len(run_sql(streams.STREAM_CELL_CROSSINGS_SQL, data_dir))
     assert job.crossings.read().count() > 0.9 * n_final
-    assert job.waiting.read().count() < 0.1 * samples.count()
+    assert job.waiting.after(1).read().count() < 0.1 * samples.count()
     job.finish()
     with pytest.raises(RuntimeError, match="finished"):
         job.write_batch(samples, 2)
@@ -104,3 +111,22 @@ def test_a_source_out_of_order_cannot_rewrite_settled_history(spark, tmp_path):
         job.write_batch(batch, batch_id)
     job.finish()
     assert (job.crossings.read().count(), job.late.read().count()) == (0, 1)
+
+
+def test_windows_before_1970_are_counted(spark, tmp_path):
+    times = [datetime(1969, 12, 31, 23, 30) + timedelta(minutes=n) for n in range(60)]
+    rows = [(1, time, 0.5, 0.5, 0.5, time) for time in times]
+    job = WindowOccupancy(spark, str(tmp_path))
+    replay(spark.createDataFrame(rows, SCHEMAS["track_samples"]), job, "arrived_at")
+    found = job.occupancy.read().select("window_start", "n_samples").collect()
+    assert dict(found) == dict.fromkeys(times[::10], 10)
+
+
+def test_cells_fill_up_across_batches_at_every_depth(spark, tmp_path, tight_limits):
+    positions, job = skewed_cloud(900), FullCells(spark, str(tmp_path), 20, 5)
+    for batch_id, end in enumerate([15, 300, 900]):
+        rows = numbered(positions[[0, 15, 300][batch_id] : end])
+        job.write_batch(spark.createDataFrame(rows, POINT_SCHEMA), batch_id)
+        loads = brute_force.loads(brute_force.key(position, 5) for position in positions[:end])
+        listed = job.full_cells.read().select("cell", "n_points").collect()
+        assert dict(listed) == {cell: n for cell, n in loads.items() if n > 20}
