@@ -1,10 +1,11 @@
 """Shrinking trajectories to the samples that reproduce them within a distance."""
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from octgrove.functions.coordinates import AXES
@@ -14,12 +15,18 @@ from octgrove.kernels.arrays import matrix
 from octgrove.kernels.simplify import select_samples
 from octgrove.operators.reshaping import union_levels
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import counted, materialize
+from octgrove.plans.checkpoints import Sized, counted, materialize, measured, new_work_folder
 from octgrove.plans.groups import map_whole_groups
-from octgrove.plans.joins import lookup
+from octgrove.plans.joins import broadcast_if_small, lookup
 from octgrove.plans.sequences import Sequences
+from octgrove.sources.keyed import KeyedTable
+from octgrove.sources.tables import Layout
 
 _STRETCH = ["id", "stretch"]
+_BLOCK = ["id", "block"]
+_BLOCKS_PER_GROUP = 32
+# Keeps rounding from ruling out a block whose bound is exactly the worst error.
+_SLACK = 1e-9
 
 
 def simplify_tracks(tracks: Sequences, tolerance: float = 0.005) -> DataFrame:
@@ -29,47 +36,105 @@ def simplify_tracks(tracks: Sequences, tolerance: float = 0.005) -> DataFrame:
     position, the earliest on ties, while that is farther than ``tolerance``. Stretches too long for
     a task are cut by distributed aggregates; tasks finish the rest.
     """
-    uncut = tracks.map(lambda samples: samples.selectExpr("*", "0L AS stretch"))
-    kept = _simplify_in_tasks(uncut.short, ["id"], tolerance)
-    if uncut.long is None:
+    kept = _simplify_in_tasks(tracks.short.selectExpr("*", "0L AS stretch"), ["id"], tolerance)
+    if tracks.long is None:
         return kept
-    from_long = _simplify_in_tasks(_cut_until_short(uncut.long, tolerance), _STRETCH, tolerance)
-    # Neighbouring stretches both hold the sample between them.
-    return kept.unionByName(from_long.distinct())
-
-
-def _cut_until_short(long: DataFrame, tolerance: float) -> DataFrame:
-    """Cut long stretches at their worst sample; of those that need no cut, keep only the ends."""
-    limit = max(2, limits.group_rows(long.sparkSession))
-    rows = materialize(long.withColumn("t", micros_between(EPOCH, "sampled_at")))
-    share = "((t - first.t) / (last.t - first.t))"
-    error = distance("{0}", f"(first.{{0}} + (double(last.{{0}}) - first.{{0}}) * {share})")
-    finished = []
+    blocks = SampleBlocks.of(tracks.with_running_total(F.lit(1), "no").long)
+    stretches = _cut_until_short(blocks, tolerance)
+    short = blocks.samples_of(blocks.spanned(stretches.where("is_short")), blocks.table.read())
+    samples = short.select(*_STRETCH, "it.*")
+    ends = stretches.selectExpr("id", "inline(array(first, last))").select(*kept.columns)
+    return kept.union(_simplify_in_tasks(samples, _STRETCH, tolerance).union(ends).distinct())
+
+
+@dataclass(frozen=True)
+class SampleBlocks:
+    """Long tracks, stored once in blocks of consecutive samples.
+
+    ``bounds`` has each block's ``head`` and ``tail`` and the ``radius`` of its samples around the
+    line between them. A *stretch* is a row ``id, first, last``.
+    """
+
+    table: KeyedTable
+    bounds: Sized
+    size: int
+
+    @classmethod
+    def of(cls, numbered: DataFrame) -> "SampleBlocks":
+        spark = numbered.sparkSession
+        size = max(2, limits.group_rows(spark) // _BLOCKS_PER_GROUP)
+        sample = F.struct("no", micros_between(EPOCH, "sampled_at").alias("t"), "sampled_at", *AXES)
+        in_block = Window.partitionBy(*_BLOCK)
+        packed = (
+            numbered.select("id", F.expr(f"no div {size} AS block"), sample.alias("it"))
+            .withColumns({"first": F.min("it").over(in_block), "last": F.max("it").over(in_block)})
+            .groupBy(*_BLOCK, F.col("first").alias("head"), F.col("last").alias("tail"))
+            .agg(F.max(_error("it")).alias("radius"), F.collect_list("it").alias("samples"))
+        )
+        layout = Layout(packed.schema.toNullable().toDDL(), tuple(_BLOCK))
+        table = KeyedTable(spark, new_work_folder(spark), layout)
+        table.overwrite(packed)
+        return cls(table, counted(table.read().drop("samples")), size)
+
+    def whole_tracks(self) -> DataFrame:
+        ends = F.min("head").alias("first"), F.max("tail").alias("last")
+        return self.bounds.rows.groupBy("id").agg(*ends)
+
+    def spanned(self, stretches: DataFrame) -> DataFrame:
+        """A row for each stretch and ``block`` of it, in two steps so that no task makes many."""
+        first, last = f"first.no div {self.size}", f"last.no div {self.size}"
+        runs = stretches.selectExpr("*", f"explode(sequence({first}, {last}, {self.size})) AS run")
+        block = f"explode(sequence(run, least(run + {self.size - 1}, {last}))) AS block"
+        spread = runs.repartition("id", "run")
+        return spread.selectExpr("id", "first.no AS stretch", "first", "last", block)
+
+    def suspects(self, stretches: Sized, tolerance: float) -> DataFrame:
+        """Of those rows, the blocks that can hold their stretch's worst error, if it matters."""
+        met = self.spanned(stretches.rows).join(broadcast_if_small(self.bounds), _BLOCK)
+        ceiling = F.greatest(_error("head"), _error("tail")) + F.col("radius") + _SLACK
+        seen = F.greatest(F.when(F.expr("head.no >= stretch"), _error("head")), F.lit(tolerance))
+        bounded = materialize(met.withColumns({"ceiling": ceiling, "seen": seen}))
+        floors = bounded.groupBy(*_STRETCH).agg(F.max("seen").alias("floor"))
+        compared = lookup(bounded, Sized(floors, stretches.size), _STRETCH)
+        return compared.where("ceiling >= floor").select(*_STRETCH, "block", "first", "last")
+
+    def samples_of(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
+        """A row for each stretch and sample ``it`` of it in these blocks."""
+        joined = stored.join(spans.hint("shuffle_hash"), _BLOCK)
+        opened = joined.selectExpr(*_STRETCH, "first", "last", "explode(samples) AS it")
+        return opened.where("it.no BETWEEN first.no AND last.no")
+
+
+def _cut_until_short(blocks: SampleBlocks, tolerance: float) -> DataFrame:
+    """Every stretch on the way. Only one that ``is_short`` may still need cuts."""
+    limit = max(2, limits.group_rows(blocks.table.spark))
+    stretches, passes = blocks.whole_tracks(), []
     while True:
-        sample = "struct(t, x, y, z)"
-        stretches = counted(
-            rows.groupBy(*_STRETCH)
-            .agg(
-                F.expr(f"min({sample}) AS first"),
-                F.expr(f"max({sample}) AS last"),
-                F.expr("count(*) AS n"),
-            )
-            .where(f"n > {limit}")
+        stretches, seen = measured(
+            stretches.selectExpr("*", f"last.no - first.no < {limit} AS is_short"),
+            n_long="count_if(NOT is_short)",
         )
-        finished.append(lookup(rows, stretches, _STRETCH, "left_anti"))
-        if not stretches.size:
-            return union_levels(*finished).drop("t")
-        cuts = counted(
-            lookup(rows, stretches, _STRETCH)
-            .withColumn("error", error)
-            .groupBy(*_STRETCH, F.expr("first.t AS start"), F.expr("last.t AS end"))
-            .agg(F.expr(f"if(max(error) > {tolerance}D, max_by(t, (error, -t)), NULL) AS cut"))
+        passes.append(stretches)
+        if not seen["n_long"]:
+            return union_levels(*passes)
+        long = stretches.where("NOT is_short")
+        suspects = blocks.suspects(Sized(long, seen["n_long"]), tolerance)
+        worst = F.max_by("it", F.struct("error", -F.col("it.no"))).alias("cut")
+        cuts = (
+            blocks.samples_of(suspects, blocks.table.read_near(suspects))
+            .withColumn("error", _error("it"))
+            .where(F.col("error") > tolerance)
+            .groupBy("id", "first", "last")
+            .agg(worst)
         )
-        judged = lookup(rows, cuts, _STRETCH)
-        finished.append(judged.where("cut IS NULL AND t IN (start, end)").select(*rows.columns))
-        halves = "if(t = cut, array(start, cut), array(if(t < cut, start, cut)))"
-        cut = judged.where("cut IS NOT NULL").withColumn("stretch", F.expr(f"explode({halves})"))
-        rows = materialize(cut.select(*rows.columns))
+        stretches = cuts.selectExpr("id", "stack(2, first, cut, cut, last) AS (first, last)")
+
+
+def _error(sample: str) -> Column:
+    """The distance of a sample from where the line from ``first`` to ``last`` is at its time."""
+    share = f"coalesce(try_divide({sample}.t - first.t, last.t - first.t), 0)"
+    on_line = f"(first.{{0}} + (double(last.{{0}}) - first.{{0}}) * {share})"
+    return distance(f"{sample}.{{0}}", on_line)
 
 
 def _simplify_in_tasks(rows: DataFrame, by: list[str], tolerance: float) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import cell_code, level_bound
+from octgrove.functions.cells import level_bound
 from octgrove.functions.coordinates import per_axis
+from octgrove.functions.paths import paths_to
 from octgrove.functions.times import clock_floor
 from octgrove.operators.pairs import contact_distance, pairs_within
 from octgrove.operators.tracks import is_usable_sample, kept_samples
-from octgrove.plans.checkpoints import Sized, counted
-from octgrove.plans.joins import HotKeys, block_join, lookup
+from octgrove.plans.checkpoints import Sized, counted, materialize
+from octgrove.plans.joins import HotKeys, block_join, fits_broadcast, lookup
 from octgrove.plans.sequences import Sequences
 
 # Keeps rounding from raising a required overlap, which would lose pairs.
@@ -53,20 +54,59 @@ def similar_tracks(
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
     kept = counted(kept_samples(samples))
     depth = level_bound(kept.size) if depth is None else depth
-    footprints = counted(kept.rows.select("id", cell_code(depth).alias("code")).distinct())
+    code = paths_to(depth).of_position().alias("code")
+    footprints = counted(kept.rows.select("id", code).distinct())
+    twins = _twins(footprints)
+    if not twins.size:
+        return _in_id_order(_similar_footprints(footprints, min_similarity))
+
+    # Tracks with one footprint are compared as one, and only the result is spelled out for each.
+    followers = Sized(twins.rows.where("id != leader"), twins.size)
+    leaders = counted(lookup(footprints.rows, followers, ["id"], "left_anti"))
+    pairs = _similar_footprints(leaders, min_similarity)
+    for side in ("one", "other"):
+        pairs = counted(pairs)
+        members = Sized(followers.rows.selectExpr(f"leader AS {side}", "id"), twins.size)
+        copies = block_join(pairs, members, [side]).withColumn(side, F.col("id"))
+        pairs = pairs.rows.unionByName(copies.select(*pairs.rows.columns))
+    among_twins = (
+        block_join(twins, twins, ["leader"])
+        .where("a.id < b.id")
+        .selectExpr("a.id AS one", "b.id AS other", "a.size AS n_shared", "1D AS similarity")
+    )
+    return _in_id_order(pairs.unionByName(among_twins))
+
+
+def _in_id_order(pairs: DataFrame) -> DataFrame:
+    ids = ("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+    return pairs.selectExpr(*ids, "n_shared", "similarity")
+
+
+def _twins(footprints: Sized) -> Sized:
+    """``id, leader, size`` for the tracks that share their footprint, by a 128-bit digest."""
+    digests = (F.expr(f"bit_xor(xxhash64({n}, code)) AS digest{n}") for n in (1, 2))
+    signed = counted(footprints.rows.groupBy("id").agg(F.expr("count(*) AS size"), *digests))
+    signature = ["size", "digest1", "digest2"]
+    groups = signed.rows.groupBy(*signature).agg(*map(F.expr, ["min(id) leader", "count(*) n"]))
+    shared = Sized(groups.where("n > 1"), signed.size // 2)
+    return counted(lookup(signed.rows, shared, signature).select("id", "leader", "size"))
+
+
+def _similar_footprints(footprints: Sized, min_similarity: float) -> DataFrame:
+    """``one, other, n_shared, similarity`` for the similar pairs."""
     shared = _ranked_shared_cells(footprints)
     cells = Sized(shared.rows.select("id", "code"), shared.size)
-
     asked = block_join(_candidates(shared, min_similarity), cells, ["id"]).selectExpr(
         "id AS smaller", "larger AS id", "code", "both_sizes"
     )
+    asked = asked if fits_broadcast(cells) else materialize(asked)
     return (
         lookup(asked, cells, ["id", "code"], "left_semi")
         .groupBy("smaller", "id", "both_sizes")
         .count()
         .selectExpr(
-            "least(smaller, id) AS id_a",
-            "greatest(smaller, id) AS id_b",
+            "smaller AS one",
+            "id AS other",
             "count AS n_shared",
             "count / (both_sizes - count) AS similarity",
         )
@@ -81,27 +121,22 @@ def _ranked_shared_cells(footprints: Sized) -> Sized:
     order that all tracks have in common.
     """
     rows = footprints.rows
-    # Cells of about equal popularity are ordered by hash, which cuts a huge footprint in pieces.
-    popularity = (
-        rows.groupBy("code")
-        .count()
-        .where("count > 1")
-        .selectExpr("code", "pmod(hash(code), 4096) - 4096 * length(bin(count)) AS rarity")
-    )
+    popularity = rows.groupBy("code").agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
     sizes = rows.groupBy("id").agg(F.expr("count(*) AS size"))
     shared = lookup(rows, Sized(popularity, footprints.size // 2), ["code"])
     long = HotKeys.find(footprints, ["id"])
-    by_rarity = Sequences.of(shared, long, ["rarity", "code"], F.col("rarity"))
+    by_rarity = Sequences.of(shared, long, ["rarity", "code"])
     ranked = by_rarity.with_running_total(F.lit(1), "rank").rows()
     return counted(lookup(ranked, sizes, ["id"]).drop("rarity"))
 
 
 def _candidates(shared: Sized, min_similarity: float) -> Sized:
-    """``id, larger, both_sizes``: a superset of the similar pairs, by prefix filtering.
+    """``id, larger, both_sizes``: a superset of the similar pairs, by prefix and position.
 
     Tracks that must share ``n`` cells still share ``m`` after each drops its ``n - m`` most popular
     ones. So popular cells hardly ever enter the join, and asking larger tracks for several
-    matches rules out those that merely cross.
+    matches rules out those that merely cross. Beyond a match, two tracks can share no more cells
+    than either has left, which rules out those that meet only among their popular cells.
     """
     threshold = f"{min_similarity}D"
 
@@ -113,13 +148,20 @@ def _candidates(shared: Sized, min_similarity: float) -> Sized:
         return Sized(shared.rows.where(f"rank > {overlap} - {matches('size')}"), shared.size)
 
     as_smaller, as_larger = rare_end(f"2 * {threshold} / (1 + {threshold})"), rare_end(threshold)
+    needed = f"ceil({threshold} / (1 + {threshold}) * both_sizes - {_SLACK}D)"
     return counted(
         block_join(as_smaller, as_larger, ["code"])
         .where(f"(a.size, a.id) < (b.size, b.id) AND a.size >= {threshold} * b.size - {_SLACK}D")
-        .groupBy(
-            "a.id", "a.size", F.expr("b.id AS larger"), F.expr("a.size + b.size AS both_sizes")
+        .selectExpr(
+            "a.id",
+            "a.size",
+            "b.id AS larger",
+            "a.size + b.size AS both_sizes",
+            "least(a.rank, b.rank) - 1 AS n_left",
         )
-        .count()
-        .where(f"count >= {matches('size')}")
+        .where(f"n_left + {matches('size')} >= {needed}")
+        .groupBy("id", "size", "larger", "both_sizes")
+        .agg(F.expr("count(*) AS n_matches"), F.expr("min(n_left) AS n_left"))
+        .where(f"n_matches >= {matches('size')} AND n_matches + n_left >= {needed}")
         .select("id", "larger", "both_sizes")
     )

@@ -1,6 +1,6 @@
 """Trajectories: assembling them from unordered samples, and measuring them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from octgrove.functions.cells import cell_code, cell_key, common_ancestor_code, key_of_code
 from octgrove.functions.coordinates import AXES, in_unit_cube, per_axis
 from octgrove.functions.geometry import distance
-from octgrove.functions.times import MICROS_PER_SECOND, clock_floor, epoch_seconds, micros_between
+from octgrove.functions.times import MICROS_PER_SECOND, clock_floor, micros_between
 from octgrove.operators.counts import with_ancestors
 from octgrove.operators.octree import DEFAULT_LEVELS
 from octgrove.operators.regions import BoxGrid
@@ -34,18 +34,14 @@ def kept_samples(samples: DataFrame) -> DataFrame:
 
 
 def assemble_tracks(samples: DataFrame) -> Sequences:
-    """Each id's kept samples in time order.
-
-    A track that is too long for one task is cut at whole seconds. Times are distinct and count
-    microseconds, so that bounds a piece however many samples the track has.
-    """
-    long = HotKeys.find(samples, ["id"])
-    second = epoch_seconds("sampled_at")
-    return Sequences.of(samples, long, ["sampled_at"], second).map(kept_samples)
+    """Each id's kept samples in time order."""
+    return Sequences.of(samples, HotKeys.find(samples, ["id"]), ["sampled_at"]).map(kept_samples)
 
 
-def with_earlier_samples(tracks: Sequences, names: Sequence[str] = ("previous",)) -> Sequences:
-    """Add to each sample those 1, 2, ... places before it, as structs under ``names``."""
+def with_earlier_samples(
+    tracks: Sequences, names: Sequence[str] | Mapping[str, int] = ("previous",)
+) -> Sequences:
+    """Add to each sample earlier ones as structs; see :meth:`Sequences.with_earlier`."""
     return tracks.with_earlier(F.struct("sampled_at", *AXES), names)
 
 

@@ -47,7 +47,12 @@ def global_rank(rows: DataFrame, order: Sequence[str], name: str) -> Sized:
 
 
 def with_earlier_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    n_pieces: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same group that come earlier in ``order``.
 
@@ -58,7 +63,8 @@ def with_earlier_total(
     def before(amount: Column, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
-    ranged, piece = rows.repartitionByRange(*by, *order), [*by, "_piece"]
+    count = [] if n_pieces is None else [n_pieces]
+    ranged, piece = rows.repartitionByRange(*count, *by, *order), [*by, "_piece"]
     placed = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
     offset = before(F.col("_total"), Window.partitionBy(*by).orderBy("_piece"))
     offsets = placed.groupBy(*piece).agg(F.sum(value).alias("_total"))

@@ -1,14 +1,16 @@
 """Window functions over ordered groups that may be too long for one task."""
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from octgrove.plans.checkpoints import materialize
-from octgrove.plans.joins import HotKeys, lookup
-from octgrove.plans.limits import partitions_for
+from octgrove.plans.joins import HotKeys
+from octgrove.plans.limits import group_rows
+from octgrove.plans.ranking import with_earlier_total
 
 
 @dataclass(frozen=True)
@@ -16,21 +18,20 @@ class Sequences:
     """Groups of rows, keyed by the columns of ``hot``, each in a strict ``order``.
 
     The ``short`` groups are shuffled once and go through plain windows. The ``long`` ones, if
-    there are any, are cut into pieces, which are handled in parallel and then joined up through
-    their ends. ``piece`` numbers the pieces; it must never fall along ``order``.
+    there are any, are cut by range into pieces of about ``groupRows`` rows, which are handled in
+    parallel and then joined up through their ends.
     """
 
     short: DataFrame
     long: DataFrame | None
     hot: HotKeys
     order: Sequence[str]
-    piece: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str], piece: Column) -> "Sequences":
+    def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Sequences":
         """Group rows, taking the hot keys as the long groups."""
         short, long = hot.split(rows) if hot else (rows, None)
-        return cls(short.repartition(*hot.on), long, hot, order, piece)
+        return cls(short.repartition(*hot.on), long, hot, order)
 
     def rows(self) -> DataFrame:
         return self.short if self.long is None else self.short.unionByName(self.long)
@@ -39,19 +40,23 @@ class Sequences:
         """Apply a step that treats each group by itself and keeps its key and order."""
         return self._map(step, step)
 
-    def with_earlier(self, value: Column, names: Sequence[str]) -> "Sequences":
-        """Add ``value`` as it was 1, 2, ... rows earlier, under ``names``, or null."""
+    def with_earlier(self, value: Column, names: Sequence[str] | Mapping[str, int]) -> "Sequences":
+        """Add ``value`` as it was 1, 2, ... rows earlier, or as many as each name maps to."""
+        backs = names if isinstance(names, Mapping) else dict(zip(names, itertools.count(1)))
+        farthest = max(backs.values())
 
         def lags(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lag(value, n).over(window) for n, name in enumerate(names, 1)}
+            return {name: F.lag(value, n).over(window) for name, n in backs.items()}
 
         def in_pieces(long: DataFrame) -> DataFrame:
             in_piece = self._window("_piece")
             ends = {
-                "_is_head": F.row_number().over(in_piece) <= len(names),
-                "_is_tail": F.lead("_piece", len(names)).over(in_piece).isNull(),
+                "_is_head": F.row_number().over(in_piece) <= farthest,
+                "_is_tail": F.lead("_piece", farthest).over(in_piece).isNull(),
             }
-            pieces = materialize(self._cut(long).withColumns(lags(in_piece) | ends))
+            ranged = long.repartitionByRange(self._n_pieces(), *self.hot.on, *self.order)
+            cut = ranged.withColumn("_piece", F.spark_partition_id())
+            pieces = materialize(cut.withColumns(lags(in_piece) | ends))
             # All that the first rows of a piece look back on is among the ends of the pieces.
             heads = whole(pieces.where("_is_head OR _is_tail")).where("_is_head")
             return pieces.where("NOT _is_head").unionByName(heads).drop("_piece", *ends)
@@ -64,22 +69,13 @@ class Sequences:
     def with_running_total(self, value: Column, name: str) -> "Sequences":
         """Add the sum of ``value`` from the start of the group up to and including each row."""
 
-        def running(amount: Column | str, window: WindowSpec) -> Column:
-            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
         def in_pieces(long: DataFrame) -> DataFrame:
-            pieces, on = self._cut(long), [*self.hot.on, "_piece"]
-            across = Window.partitionBy(*self.hot.on).orderBy("_piece")
-            offsets = (
-                pieces.groupBy(*on)
-                .agg(F.sum(value).alias("_total"))
-                .select(*on, (running("_total", across) - F.col("_total")).alias("_offset"))
-            )
-            total = F.col("_offset") + running(value, self._window("_piece"))
-            return lookup(pieces, offsets, on).withColumn(name, total).drop("_piece", "_offset")
+            rows = with_earlier_total(long, self.hot.on, self.order, value, name, self._n_pieces())
+            return rows.withColumn(name, F.col(name) + value)
 
         def whole(short: DataFrame) -> DataFrame:
-            return short.withColumn(name, running(value, self._window()))
+            so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
+            return short.withColumn(name, F.sum(value).over(so_far))
 
         return self._map(whole, in_pieces)
 
@@ -89,9 +85,8 @@ class Sequences:
         long = None if self.long is None else on_long(self.long)
         return replace(self, short=on_short(self.short), long=long)
 
-    def _cut(self, long: DataFrame) -> DataFrame:
-        partitions = partitions_for(long.sparkSession, self.hot.estimated_rows)
-        return long.withColumn("_piece", self.piece).repartition(partitions, "_piece", *self.hot.on)
+    def _n_pieces(self) -> int:
+        return self.hot.estimated_rows // group_rows(self.short.sparkSession) + 1
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*within, *self.hot.on).orderBy(*self.order)

@@ -1,17 +1,21 @@
 import random
 from collections import Counter
+from pathlib import Path
 from threading import Event
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
-from octgrove.plans.checkpoints import counted, materialize, shared_folder
+from octgrove.plans import limits, sequences
+from octgrove.plans.checkpoints import counted, materialize, scratch, shared_folder
 from octgrove.plans.components import connected_components
+from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_whole_groups
 from octgrove.plans.joins import HotKeys, block_join, lookup
-from octgrove.plans.ranking import global_rank, lowest_per_group
+from octgrove.plans.ranking import global_rank, lowest_per_group, with_earlier_total
 from octgrove.plans.sequences import Sequences
 from tests import brute_force
 from tests.comparing import executed_plan
@@ -90,9 +94,10 @@ def test_global_rank_across_partitions(spark, skewed, settings):
     assert [row.rank for row in sorted(ranked.collect())] == list(range(3000)) == list(range(size))
 
 
-@pytest.mark.parametrize("piece", ["id", "id div 7", "floor(sqrt(id))", "0"])
-def test_sequences_equal_plain_windows(skewed, tight_limits, piece):
-    groups = Sequences.of(skewed, HotKeys.find(skewed, ["key"]), ["id"], F.expr(piece))
+@pytest.mark.parametrize("piece_rows", [5, 150, 10_000])
+def test_sequences_equal_plain_windows(skewed, tight_limits, settings, piece_rows):
+    groups = Sequences.of(skewed, HotKeys.find(skewed, ["key"]), ["id"])
+    settings({limits.GROUP_ROWS: str(piece_rows)})
     assert groups.long is not None
     looked_back = groups.with_earlier(F.col("id"), ["one", "two", "three"])
     window = Window.partitionBy("key").orderBy("id")
@@ -101,6 +106,33 @@ def test_sequences_equal_plain_windows(skewed, tight_limits, piece):
     assert bag(looked_back.with_running_total(F.col("id"), "total").rows()) == bag(expected)
 
 
+def test_a_long_sequence_is_cut_by_rows_and_only_its_ends_meet(spark, settings, monkeypatch):
+    settings({limits.GROUP_ROWS: "10000"})
+    stored = []
+    monkeypatch.setattr(sequences, "materialize", lambda rows: stored.append(rows) or rows)
+    rows = spark.range(300_000).selectExpr("0 AS key", "id")
+    Sequences.of(rows, HotKeys.find(rows, ["key"]), ["id"]).with_earlier(F.col("id"), ["before"])
+    (pieces,) = stored
+    assert max(bag(pieces.select("_piece")).values()) < 15_000
+    assert pieces.where("_is_head OR _is_tail").count() < 100
+
+
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_earlier_totals_across_pieces(skewed, by):
+    total = F.sum("id").over(Window.partitionBy(*by).orderBy("id")) - F.col("id")
+    found = with_earlier_total(skewed, by, ["id"], F.col("id"), "total", n_pieces=9)
+    assert bag(found) == bag(skewed.select("*", total))
+
+
+def test_scratch_frees_its_own_checkpoints_and_no_others(spark):
+    kept, folder = materialize(spark.range(3)), Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    with scratch(spark):
+        run_together(spark, lambda: materialize(kept), lambda: counted(kept))
+        assert len(set(folder.iterdir()) - before) == 2
+    assert set(folder.iterdir()) == before and kept.count() == 3
+
+
 def test_groups_stay_whole_across_arrow_batches(skewed, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "21"})
 
