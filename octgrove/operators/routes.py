@@ -1,147 +1,186 @@
-"""Common routes: chains of cell crossings that many trajectories make one after another.
+"""Common routes: lines along which far more trajectories travel than chance would put there.
 
-A *gate* is a directed crossing from one cell to another, and a *turn* is a track's passing of
-two gates in a row. A turn becomes a link if enough tracks make it and it is both the most used
-way out of its first gate and the most used way into its second. Links therefore form simple
-chains, and each chain is a route.
+Spark turns the tracks into *moves*, each with a position and a heading, and sums them per cell and
+direction. The grid bounds that field of flows however many tracks there are, and the routes are
+traced in it as streamlines. Spark then matches each move with the nearest route that runs its way,
+and joins runs of matched moves into stretches.
 """
 
+import itertools
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from octgrove.functions.cells import cell_code, check_depth, key_of_code
+from octgrove.functions.cells import GRID_AXES, check_depth, grid_position
 from octgrove.functions.coordinates import AXES, per_axis
+from octgrove.functions.geometry import distance
+from octgrove.kernels.arrays import matrix
+from octgrove.kernels.streamlines import FlowField
 from octgrove.operators.tracks import with_earlier_samples
-from octgrove.plans.checkpoints import Sized, counted, materialize
-from octgrove.plans.components import connected_components
-from octgrove.plans.groups import map_whole_groups
+from octgrove.plans.checkpoints import Sized, materialize
 from octgrove.plans.joins import lookup
 from octgrove.plans.sequences import Sequences
 
-# A gate packs the codes of both its cells into one number.
-_CODE_BITS = 32
-_DEEPEST = 7
-_WAYPOINT = ("route_id", "waypoint_no", "gate", "previous_gate")
+# At this depth the field has at most 26 x 32,768 flows.
+_DEEPEST = 5
+# A move reaches back by the first of these numbers of samples that spans enough cell sides.
+_LOOKS_BACK = (1, 2, 4, 8, 16, 32, 64)
+_MOVE_SIDES = 2.5
+# A move is on a route within this many cell sides, if the cosine of their headings exceeds this.
+_ROUTE_SIDES = 1.25
+_AGREEMENT = 0.5
+# A stretch goes on over this many moves that stray from its route.
+_STRAY_MOVES = 3
+_HEADING = per_axis("{0}_heading")
 
 
 class Routes(NamedTuple):
-    """``stretches`` has a row per unbroken passage of a track along a route.
+    """``stretches`` has ``route_id, id, started_at, ended_at, first_waypoint, last_waypoint``.
 
-    ``paths`` has a row per waypoint: the mean position at which the route's stretches pass a gate.
+    ``paths`` has ``route_id, waypoint_no, x, y, z`` and the route's ``n_stretches, n_tracks``.
     """
 
     stretches: DataFrame
     paths: DataFrame
 
+    def together(self) -> DataFrame:
+        """Each stretch with ``n_tracks`` and the ``path`` of its route."""
+        in_order = "sort_array(collect_list(struct(waypoint_no, struct(x, y, z) AS at))).at AS path"
+        paths = self.paths.groupBy("route_id", "n_tracks").agg(F.expr(in_order))
+        return lookup(self.stretches, paths, ["route_id"])
 
-def route_clusters(tracks: Sequences, depth: int = 4, min_tracks: int = 2) -> Routes:
-    """Group stretches of tracks into routes on the grid of the given depth."""
+
+def route_clusters(
+    tracks: Sequences, depth: int = 4, min_tracks: int = 3, min_length: float = 0.25
+) -> Routes:
+    """Group stretches of tracks into directed routes about two cells of the given depth wide.
+
+    A stretch follows its route for ``min_length`` or more, and a route has stretches of at least
+    ``min_tracks`` tracks. Where a route forks, the weaker branch is a route of its own.
+    """
     check_depth(depth, _DEEPEST)
-    turns = _turns(tracks, depth).map(materialize)
-    gates = _ordered_gates(materialize(_links(turns.rows(), min_tracks)))
-    links = Sized(gates.rows.select("previous_gate", "gate", "route_id"), gates.size)
-    on_routes = materialize(
-        turns.map(lambda rows: lookup(rows, links, ["previous_gate", "gate"], "left"))
-        .with_running_total(F.expr("nvl2(route_id, 0, 1)"), "stretch")
-        .rows()
-        .where("route_id IS NOT NULL")
-    )
-    stretches = (
-        on_routes.groupBy("route_id", "id", "stretch")
-        .agg(
-            F.expr("min(before.sampled_at) AS started_at"),
-            F.expr("max(sampled_at) AS ended_at"),
-            F.expr("count(*) + 1 AS n_gates"),
-        )
-        .drop("stretch")
-    )
+    moves = _moves(tracks, depth).map(materialize)
+    waypoints = _traced(_flows(moves.rows()), depth, min_tracks, min_length)
+    stretches = materialize(_stretches(moves, waypoints, depth, min_length))
     usage = stretches.groupBy("route_id").agg(
         F.expr("count(*) AS n_stretches"), F.expr("count(DISTINCT id) AS n_tracks")
     )
-    both_gates = "stack(2, gate, x, y, z, before.gate, before.x, before.y, before.z)"
-    waypoints = (
-        on_routes.selectExpr(f"{both_gates} AS (gate, x, y, z)")
-        .groupBy("gate")
-        .agg(*map(F.expr, per_axis("avg({0}) AS {0}")))
-    )
-    paths = gates.rows.join(waypoints, "gate").join(usage, "route_id").select(
-        "route_id",
-        "waypoint_no",
-        key_of_code(_entered("gate")).alias("cell"),
-        *AXES,
-        "n_stretches",
-        "n_tracks",
-    )
-    return Routes(stretches, paths)
+    used = Sized(usage.where(f"n_tracks >= {min_tracks}"), waypoints.size)
+    paths = lookup(waypoints.rows.select("route_id", "waypoint_no", *AXES), used, ["route_id"])
+    return Routes(lookup(stretches, used, ["route_id"], "left_semi"), paths)
 
 
-def _turns(tracks: Sequences, depth: int) -> Sequences:
-    """Each passing of a gate, halfway between two samples, with the passing ``before`` it."""
+def _moves(tracks: Sequences, depth: int) -> Sequences:
+    """For each sample, the middle and heading of a chord to it that is longer than the noise."""
+    names = {f"back{n}": n for n in _LOOKS_BACK}
+    far_enough = (
+        F.when(distance("{0}", f"{name}.{{0}}") >= _MOVE_SIDES / 2**depth, F.col(name))
+        for name in names
+    )
+    origin = F.coalesce(*far_enough).alias("origin")
 
-    def passings(steps: DataFrame) -> DataFrame:
+    def chords(samples: DataFrame) -> DataFrame:
         return (
-            steps.where("previous IS NOT NULL")
-            .withColumns({"exited": cell_code(depth, "previous.{0}"), "entered": cell_code(depth)})
-            .where("exited != entered")
+            samples.select("id", "sampled_at", *AXES, origin)
+            .where("origin IS NOT NULL")
+            .withColumn("length", distance("{0}", "origin.{0}"))
             .selectExpr(
                 "id",
                 "sampled_at",
-                f"shiftleft(exited, {_CODE_BITS}) | entered AS gate",
-                *per_axis("(double(previous.{0}) + {0}) / 2 AS {0}"),
+                "origin.sampled_at AS started_at",
+                *per_axis("(double({0}) + origin.{0}) / 2 AS {0}"),
+                *per_axis("(double({0}) - origin.{0}) / length AS {0}_heading"),
             )
+            .withColumns(grid_position(depth))
         )
 
-    return (
-        with_earlier_samples(tracks)
-        .map(passings)
-        .with_earlier(F.struct("gate", "sampled_at", *AXES), ["before"])
-        .map(lambda rows: rows.selectExpr("*", "before.gate AS previous_gate").dropna())
-    )
+    return with_earlier_samples(tracks, names).map(chords)
 
 
-def _links(turns: DataFrame, min_tracks: int) -> DataFrame:
-    """Going straight back is left out: it is mostly a resting particle jittering on a border."""
+def _flows(moves: DataFrame) -> DataFrame:
+    """Per cell and direction, the mean move and the number of ``tracks``.
+
+    A track counts once per cell, shared among the directions that it takes there.
+    """
+    means = [*AXES, *_HEADING]
+    direction = F.struct(*map(F.expr, per_axis("int(sign(int({0}_heading / 0.4D))) AS {0}")))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("id", *GRID_AXES))
+    return (
+        moves.groupBy("id", *GRID_AXES, direction.alias("direction"))
+        .agg(F.expr("count(*) AS n"), *(F.avg(name).alias(name) for name in means))
+        .withColumn("share", share)
+        .groupBy(*GRID_AXES, "direction")
+        .agg(
+            F.expr("round(sum(share), 9) AS tracks"),
+            *(F.expr(f"round(sum(share * {name}) / sum(share), 9) AS {name}") for name in means),
+        )
+        .select("tracks", *means)
+    )
 
-    def is_most_used(at: str) -> Column:
-        by_use = Window.partitionBy(at).orderBy(F.desc("n_tracks"), "previous_gate", "gate")
-        return F.row_number().over(by_use) == 1
 
+def _traced(flows: DataFrame, depth: int, min_tracks: int, min_length: float) -> Sized:
+    """``route_id, waypoint_no``, position, heading and distance ``along`` for all streamlines."""
+    table = flows.toArrow().sort_by([(name, "ascending") for name in flows.columns])
+    positions, headings = matrix(table).T * 2**depth, matrix(table, _HEADING).T
+    field = FlowField(positions, headings, table["tracks"].to_numpy(), min_tracks)
+    names = ["route_id", "waypoint_no", "along", *AXES, *_HEADING]
+    rows = [np.empty((0, len(names)))]
+    for route_id, line in enumerate(field.lines(min_length * 2**depth), 1):
+        line, tangents = line / 2**depth, np.gradient(line, axis=0)
+        along = np.cumsum(np.linalg.norm(np.diff(line, axis=0, prepend=line[:1]), axis=1))
+        numbers = [np.full(len(line), route_id), np.arange(1, len(line) + 1)]
+        headings = tangents / np.linalg.norm(tangents, axis=1, keepdims=True)
+        rows.append(np.column_stack([*numbers, along, line, headings]))
+    waypoints = flows.sparkSession.createDataFrame(pa.table(list(np.vstack(rows).T), names))
+    whole = {name: F.col(name).cast("long") for name in names[:2]}
+    return Sized(waypoints.withColumns(whole), sum(map(len, rows)))
+
+
+def _stretches(moves: Sequences, waypoints: Sized, depth: int, min_length: float) -> DataFrame:
+    by_cell = _waypoints_by_cell(waypoints, depth)
+    squared = " + ".join(per_axis("pow(it.{0} - {0}, 2)"))
+    agrees = f"{' + '.join(per_axis('it.{0}_heading * {0}_heading'))} > {_AGREEMENT}"
+    in_reach = f"filter(around, it -> {agrees} AND {squared} <= {(_ROUTE_SIDES / 2**depth) ** 2})"
+    nearest = F.expr(f"array_min(transform({in_reach}, it -> struct({squared}, it))).it")
+
+    def matched(rows: DataFrame) -> DataFrame:
+        found = lookup(rows, by_cell, GRID_AXES, "left").withColumn("it", nearest)
+        times = ["id", "sampled_at", "started_at"]
+        return found.select(*times, "it.route_id", "it.waypoint_no", "it.along")
+
+    # A move opens a stretch unless one of the last few was on the same route.
+    recent = [f"route{n}" for n in range(_STRAY_MOVES + 1)]
+    opens = F.expr(f"int(NOT coalesce(route_id IN ({', '.join(recent)}), route_id IS NULL))")
+    numbered = moves.map(matched).with_earlier(F.col("route_id"), recent)
     return (
-        turns.where(f"shiftright(previous_gate, {_CODE_BITS}) != {_entered('gate')}")
-        .groupBy("previous_gate", "gate")
-        .agg(F.expr("count(DISTINCT id) AS n_tracks"))
-        .where(f"n_tracks >= {min_tracks}")
-        .withColumn("is_link", is_most_used("previous_gate") & is_most_used("gate"))
-        .where("is_link")
-        .select("previous_gate", "gate")
+        numbered.with_running_total(opens, "stretch")
+        .rows()
+        .where("route_id IS NOT NULL")
+        .groupBy("route_id", "id", "stretch")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(sampled_at) AS ended_at"),
+            F.expr("min_by(waypoint_no, sampled_at) AS first_waypoint"),
+            F.expr("max_by(waypoint_no, sampled_at) AS last_waypoint"),
+            F.expr("max(along) - min(along) AS length"),
+        )
+        .where(f"length >= {min_length}D")
+        .drop("stretch", "length")
     )
 
 
-def _ordered_gates(links: DataFrame) -> Sized:
-    """``route_id, waypoint_no, gate, previous_gate``. The grid bounds the length of a chain."""
-    chains = connected_components(
-        links.selectExpr("previous_gate AS a", "gate AS b", "gate AS place")
+def _waypoints_by_cell(waypoints: Sized, depth: int) -> Sized:
+    """For each cell, the waypoints in it and ``around`` it."""
+    steps = [list(step) for step in itertools.product((-1, 0, 1), repeat=3)]
+    spread = waypoints.rows.select(
+        F.struct("*").alias("it"),
+        *AXES,
+        F.explode(F.from_json(F.lit(str(steps)), "array<array<int>>")).alias("step"),
     )
-    chained = links.join(chains.rows.toDF("gate", "chain"), "gate")
-    schema = ", ".join(f"{name} long" for name in _WAYPOINT)
-    return counted(map_whole_groups(chained, ["chain"], _walk, schema))
-
-
-def _walk(links: pa.Table) -> pa.Table:
-    """Number each chain's gates from its start; a closed loop starts at its lowest gate."""
-    preceding = dict(zip(links["gate"].to_pylist(), links["previous_gate"].to_pylist()))
-    following = {before: gate for gate, before in preceding.items()}
-    waypoints = {}
-    for start in sorted(following, key=lambda gate: (gate in preceding, gate)):
-        gate, number = start, 1
-        while gate is not None and gate not in waypoints:
-            waypoints[gate] = (start, number, gate, preceding.get(gate))
-            gate, number = following.get(gate), number + 1
-    return pa.table(list(zip(*waypoints.values())), names=_WAYPOINT)
-
-
-def _entered(gate: str) -> str:
-    return f"({gate} & {2**_CODE_BITS - 1}L)"
+    homes = grid_position(depth).items()
+    cell = ((home + F.col("step")[n]).alias(name) for n, (name, home) in enumerate(homes))
+    around = spread.groupBy(*cell).agg(F.collect_list("it").alias("around"))
+    return Sized(around, len(steps) * waypoints.size)

@@ -162,8 +162,14 @@ def approx_cell_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waypoints of each route that several trajectories follow, with how much it is used."""
-    return routes.route_clusters(_tracks(spark, data_dir)).paths
+    """Each stretch of a trajectory that follows a common route, with the path of that route."""
+    return routes.route_clusters(_tracks(spark, data_dir)).together()
+
+
+def carrier_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the carried particles, on a grid fine enough to map their narrow ducts."""
+    carried = tracks.assemble_tracks(read_dataset(spark, data_dir, "carrier_samples"))
+    return routes.route_clusters(carried, depth=5, min_length=0.15).together()
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from octgrove.operators.routes import route_clusters
-from octgrove.operators.simplify import simplify_tracks
+from octgrove.operators.simplify import SampleBlocks, simplify_tracks
 from octgrove.operators.track_pairs import similar_tracks
 from octgrove.operators.tracks import assemble_tracks, cell_visitors
+from octgrove.plans.checkpoints import counted
 from octgrove.queries import sql, trajectories
 from tests import brute_force
 from tests.comparing import executed_plan, run_sql
@@ -67,6 +68,14 @@ def test_long_straight_stretches_keep_their_ends_and_ties_go_to_the_earliest(spa
     ]
 
 
+def test_only_the_blocks_around_the_worst_error_are_scanned(spark, tight_limits):
+    bent = [(step / 5000, 0.1 + abs(step - 1234) / 10_000, 0.5) for step in range(4000)]
+    blocks = SampleBlocks.of(as_samples(spark, [bent]).selectExpr("*", "bigint(x * 5000 + 0.5) no"))
+    suspects = blocks.suspects(counted(blocks.whole_tracks()), 0.005).collect()
+    assert blocks.bounds.size == 1000 and len(suspects) <= 3
+    assert 1234 // blocks.size in {row.block for row in suspects}
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
 def test_no_similar_pair_is_missed(spark, threshold):
     rng, cells = random.Random(0), [f"{number:02o}" for number in range(64)]
@@ -103,30 +112,42 @@ def test_large_visitor_estimates_ignore_repeats_and_order(spark):
     assert (once[""], once["00"]) == pytest.approx((60_000, 20_000), rel=0.03)
 
 
-def test_routes_recover_planted_paths(spark, either_limits):
-    rng, along = np.random.default_rng(0), np.linspace(0.1, 0.9, 200)
-    road = np.column_stack([along, np.full(200, 0.22), np.full(200, 0.53)])
-    loop = 0.47 + 0.2 * np.column_stack([np.cos(16 * along), np.sin(16 * along), np.ones(200)])
-    planted = [road, road[::-1], loop]
-    paths = [path + rng.normal(0, 1e-4, 3) for path in planted for _ in range(4)]
-    loner = road[:, ::-1] * 0.3
-    routes = route_clusters(assemble_tracks(as_samples(spark, [*paths, loner])))
+def random_walks(rng, n_walks, step=0.03):
+    walks = rng.uniform(0.2, 0.8, (n_walks, 1, 3)) + rng.normal(0, step, (n_walks, 50, 3)).cumsum(1)
+    return list(walks)
 
-    members = routes.stretches.toPandas().groupby("route_id")["id"].apply(
-        lambda ids: sorted(set(ids))
-    )
-    assert sorted(members) == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
-    for route_id, path in routes.paths.toPandas().sort_values("waypoint_no").groupby("route_id"):
-        true_path, waypoints = planted[members[route_id][0] // 4], path[["x", "y", "z"]].to_numpy()
-        assert list(path["waypoint_no"]) == list(range(1, len(path) + 1))
-        assert set(path["n_tracks"]) == {4}
-        assert all(brute_force.distances(point, true_path).min() < 0.01 for point in waypoints)
-        steps = brute_force.distances(waypoints[1:], waypoints[:-1])
-        assert steps.max() < 0.1 and steps.sum() > 0.7
 
+@pytest.mark.parametrize("step", [0.02, 0.06])
+def test_random_walks_follow_no_route(spark, step):
+    samples = as_samples(spark, random_walks(np.random.default_rng(0), 1000, step))
+    assert route_clusters(assemble_tracks(samples)).paths.isEmpty()
 
-def test_routes_in_the_sample_tables_have_paths(spark, data_dir):
-    paths = trajectories.route_clusters(spark, data_dir).toPandas()
-    assert paths["route_id"].nunique() > 10
-    assert (paths.groupby("route_id").size() >= 2).all()
-    assert ((paths["n_tracks"] >= 2) & (paths["n_stretches"] >= paths["n_tracks"])).all()
+
+def test_noisy_routes_come_back_whole_from_among_random_walks(spark, either_limits):
+    rng, along = np.random.default_rng(0), np.linspace(0.1, 0.9, 60)
+    road = np.column_stack([along, np.full(60, 0.25), np.full(60, 0.5)])
+    bend = 0.47 + 0.3 * np.column_stack([np.cos(5 * along), np.sin(5 * along), np.ones(60)])
+    planted = [road, road[::-1], road[:, ::-1], bend]
+    half_a_cell = 1 / 32
+    rides = [path + rng.uniform(-1, 1, path.shape) * half_a_cell for path in planted * 20]
+    routes = route_clusters(assemble_tracks(as_samples(spark, rides + random_walks(rng, 200))))
+
+    stretches = routes.stretches.toPandas()
+    members = stretches[stretches["id"] < 80].groupby("route_id")["id"].apply(sorted)
+    assert sorted(members) == [list(range(first, 80, 4)) for first in range(4)]
+    assert len(stretches) < 90
+    for route_id, path in routes.paths.toPandas().sort_values("waypoint_no").groupby("route_id"):
+        true_path, waypoints = planted[members[route_id][0]], path[["x", "y", "z"]].to_numpy()
+        assert list(path["waypoint_no"]) == list(range(1, len(path) + 1))
+        assert all(brute_force.distances(at, true_path).min() < half_a_cell for at in waypoints)
+        assert brute_force.distances(waypoints[[0, -1]], true_path[[0, -1]]).max() < 0.1
+
+
+@pytest.mark.parametrize("query", [trajectories.route_clusters, trajectories.carrier_routes])
+def test_stretches_in_the_sample_tables_come_with_their_paths(spark, data_dir, query):
+    stretches = query(spark, data_dir).collect()
+    assert len({row.route_id for row in stretches}) > 1
+    for row in stretches:
+        assert row.n_tracks == len({it.id for it in stretches if it.route_id == row.route_id}) >= 3
+        assert row.started_at < row.ended_at
+        assert 1 <= min(row.first_waypoint, row.last_waypoint) <= len(row.path) >= 8
