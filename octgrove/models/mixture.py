@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from octgrove.functions.cells import ancestor_code, cell_code
-from octgrove.functions.coordinates import per_axis
+from octgrove.functions.coordinates import AXES, per_axis
 from octgrove.kernels.arrays import matrix
 from octgrove.plans.checkpoints import materialize
 from octgrove.plans.sums import sum_over_batches
 
 _SUMMARY_DEPTH = 7
+# Seeds are chosen among all cells of this depth, of which there are 32,768.
 _PEAK_DEPTH = 5
-_PEAK_CANDIDATES = 2000
 _PEAK_SPACING = 0.12
 
 
@@ -37,10 +37,9 @@ def fit_density_mixture(
 ) -> DataFrame:
     """``component, weight, x_mean, ..., z_stdev``, fitted by expectation-maximisation.
 
-    The points are read once, into the count, mean and variance of each cell of a fine grid. The
-    iterations run on those, with all points of a cell sharing their memberships, and stop when
-    the mean log density gains less than ``min_gain``. ``min_stdev`` keeps a component from
-    collapsing onto a pile.
+    The first iterations run on the count, mean and variance of each cell of a fine grid, and the
+    last on the points themselves. Both stop when the mean log density gains less than
+    ``min_gain``. ``min_stdev`` keeps a component from collapsing onto a pile.
     """
     cells = materialize(
         points.groupBy(cell_code(_SUMMARY_DEPTH).alias("code")).agg(
@@ -48,9 +47,24 @@ def fit_density_mixture(
             *map(F.expr, per_axis("avg({0}) AS {0}") + per_axis("var_pop({0}) AS {0}_variance")),
         )
     )
-    mixture, score = _start_on_peaks(cells, n_components), -np.inf
+    singles = points.selectExpr("1L AS n", *AXES, *per_axis("0D AS {0}_variance"))
+    mixture = _start_on_peaks(cells, n_components)
+    for groups in (cells, singles):
+        mixture = _improved(mixture, groups, min_stdev, max_iterations, min_gain)
+    columns = {"component": np.arange(n_components, dtype=np.int32), "weight": mixture.weights}
+    columns |= dict(
+        zip(per_axis("{0}_mean") + per_axis("{0}_stdev"), [*mixture.means, *mixture.stdevs])
+    )
+    return points.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _improved(
+    mixture: _Mixture, groups: DataFrame, min_stdev: float, max_iterations: int, min_gain: float
+) -> _Mixture:
+    """Iterate on groups of points, each of which shares its memberships."""
+    score = -np.inf
     for _ in range(max_iterations):
-        sums = sum_over_batches(cells, partial(_expected_sums, mixture), (8, n_components))
+        sums = sum_over_batches(groups, partial(_expected_sums, mixture), (8, len(mixture.weights)))
         shares, n_points = sums[0], sums[0].sum()
         if not n_points:
             break
@@ -61,11 +75,7 @@ def fit_density_mixture(
         last_score, score = score, sums[7].sum() / n_points
         if score - last_score < min_gain:
             break
-    columns = {"component": np.arange(n_components, dtype=np.int32), "weight": mixture.weights}
-    columns |= dict(
-        zip(per_axis("{0}_mean") + per_axis("{0}_stdev"), [*mixture.means, *mixture.stdevs])
-    )
-    return points.sparkSession.createDataFrame(pa.table(columns))
+    return mixture
 
 
 def _start_on_peaks(cells: DataFrame, n_components: int) -> _Mixture:
@@ -74,7 +84,6 @@ def _start_on_peaks(cells: DataFrame, n_components: int) -> _Mixture:
         cells.groupBy(ancestor_code("code", str(_SUMMARY_DEPTH - _PEAK_DEPTH)).alias("code"))
         .agg(F.expr("sum(n) AS n"), *map(F.expr, per_axis("sum(n * {0}) / sum(n) AS {0}")))
         .orderBy(F.desc("n"), "code")
-        .limit(_PEAK_CANDIDATES)
     )
     candidates = matrix(densest.toArrow())
     means = np.full((3, n_components), 0.5)

@@ -33,9 +33,10 @@ def predict_last_positions(tracks: Sequences) -> DataFrame:
     examples = materialize(_examples(tracks))
     last = examples.groupBy("id").agg(F.expr("max(sampled_at) AS last_at"))
     examples = lookup(examples, last, ["id"])
-    weights = _fit(examples.where("sampled_at < last_at"))
+    is_hidden = F.expr("sampled_at = last_at AND has_history")
+    weights = _fit(examples.where(~is_hidden))
     guess = f"least(greatest({{0}}_start + {_displacement(weights)}, 0D), 1D)"
-    return examples.where("sampled_at = last_at").select(
+    return examples.where(is_hidden).select(
         "id",
         "sampled_at",
         *map(F.expr, per_axis(f"{guess} AS {{0}}")),
@@ -45,7 +46,10 @@ def predict_last_positions(tracks: Sequences) -> DataFrame:
 
 
 def median_errors(predictions: DataFrame) -> DataFrame:
-    """One row: the median error of the model, next to that of assuming no motion."""
+    """One row: the median error of the model, next to that of assuming no motion.
+
+    Both come from a sketch, and are within one part in 10,000 of the middle rank.
+    """
     return predictions.selectExpr(
         "count(*) AS n_tracks",
         "percentile_approx(error, 0.5) AS median_error",
@@ -54,29 +58,37 @@ def median_errors(predictions: DataFrame) -> DataFrame:
 
 
 def _examples(tracks: Sequences) -> DataFrame:
-    """For each sample with a full history: its displacement, and the terms known before it."""
+    """For each sample that follows a velocity: its displacement, and the terms known before it.
+
+    Early in a track, the longest velocity there is stands in for the longer ones.
+    """
     minutes_ago = {
         f"{name}_ago": micros_between(f"{name}.sampled_at", "sampled_at") / (60 * MICROS_PER_SECOND)
         for name in _HISTORY
     }
     drifts = [
-        f"(double(back1.{{0}}) - {name}.{{0}}) * back1_ago "
-        f"/ greatest({name}_ago - back1_ago, 1e-9) AS {{0}}_drift{number}"
-        for number, name in enumerate(_HISTORY[1:], 1)
+        f"(double(back1.{{0}}) - {name}.{{0}}) * back1_ago / greatest({name}_ago - back1_ago, 1e-9)"
+        for name in _HISTORY[1:]
     ]
     templates = [
         "double(back1.{0}) AS {0}_start",
         "double({0}) - back1.{0} AS {0}_moved",
         "(0.5D - back1.{0}) * back1_ago * back2_ago AS {0}_pull",
-        *drifts,
+        *(f"coalesce({', '.join(drifts[n::-1])}) AS {{0}}_drift{n + 1}" for n in range(3)),
     ]
     swirl = ("-y_drift1 * back2_ago", "x_drift1 * back2_ago", "0D")
     return (
         with_earlier_samples(tracks, _HISTORY)
         .rows()
-        .where(f"{_HISTORY[-1]} IS NOT NULL")
+        .where("back2 IS NOT NULL")
         .withColumns(minutes_ago)
-        .selectExpr("id", "sampled_at", "back2_ago", *itertools.chain(*map(per_axis, templates)))
+        .selectExpr(
+            "id",
+            "sampled_at",
+            "back2_ago",
+            f"{_HISTORY[-1]} IS NOT NULL AS has_history",
+            *itertools.chain(*map(per_axis, templates)),
+        )
         .selectExpr("*", *(f"{term} AS {axis}_swirl" for axis, term in zip(AXES, swirl)))
     )
 

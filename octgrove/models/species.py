@@ -13,8 +13,6 @@ from octgrove.plans.checkpoints import materialize
 from octgrove.plans.joins import lookup
 
 _FEATURES = [*AXES, "off_centre", "density", "mass", "temperature"]
-# Rarer labels than these are never predicted; a forest keeps statistics for each label.
-_MOST_SPECIES = 100
 # Local density is that of the smallest cell with about this many points.
 _DENSITY_POINTS = 64
 # Trees split on order alone, so a value below all real ones marks a missing measurement.
@@ -68,12 +66,19 @@ def _with_features(points: DataFrame, traits: DataFrame) -> DataFrame:
 
 
 def _with_predictions(examples: DataFrame, training: DataFrame, seed: int) -> DataFrame:
-    commonest = training.groupBy("species").count().orderBy(F.desc("count"), "species")
-    labels = [row.species for row in commonest.take(_MOST_SPECIES)]
+    labels = sorted(row.species for row in training.select("species").distinct().collect())
     if len(labels) < 2:
         return examples.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-    numbering = StringIndexerModel.from_labels(labels, "species", "label", "skip")
-    forest = RandomForestClassifier(numTrees=12, maxDepth=8, minInstancesPerNode=3, seed=seed)
+    numbering = StringIndexerModel.from_labels(labels, "species", "label")
+    # More species take more splits to tell apart, and more places to split at.
+    bits = (len(labels) - 1).bit_length()
+    forest = RandomForestClassifier(
+        numTrees=12,
+        maxDepth=min(30, max(8, 2 * bits + 2)),
+        maxBins=max(32, 2 * bits**2),
+        minInstancesPerNode=3,
+        seed=seed,
+    )
     model = forest.fit(numbering.transform(training)).setRawPredictionCol("").setProbabilityCol("")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return naming.transform(model.transform(examples))

@@ -1,14 +1,17 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from octgrove.models import motion, species
+from octgrove.models import mixture, motion, species
 from octgrove.operators.tracks import assemble_tracks, kept_samples
 from octgrove.queries import learning, sql
-from octgrove.sources.datasets import read_cloud, read_dataset
+from octgrove.sources.datasets import SCHEMAS, read_cloud, read_dataset
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.made_up import POINT_SCHEMA, START, numbered
 
 
 def mean_log_density(positions, weights, means, stdevs):
@@ -95,3 +98,32 @@ def test_hidden_positions_do_not_reach_the_motion_model(spark, odd_dir, tight_li
     )
     assert len(plain) > 3 and np.isfinite(plain).all()
     np.testing.assert_allclose(plain, blind, rtol=1e-9)
+
+
+def test_every_one_of_many_species_is_learned(spark):
+    place = ("id % 6 / 6 AS x", "id div 6 % 5 / 5 AS y", "id div 30 % 5 / 5 AS z")
+    rows = spark.range(9000)
+    traits = rows.selectExpr("id", "1D mass", "1F temperature", "string(id % 150) species")
+    classified = species.classify_species(rows.selectExpr("id", *place), traits, F.expr("id < 900"))
+    assert classified.select("predicted").distinct().count() == 150
+    assert species.held_out_accuracy(classified).first().accuracy > 0.95
+
+
+def test_short_tracks_teach_the_motion_model(spark):
+    """Each particle swings back and forth, which constant velocity gets wrong."""
+    rows = [
+        (id_, START + timedelta(minutes=step), 0.1 + id_ / 500 + 0.01 * (step % 2), 0.5, 0.5)
+        for id_ in range(300)
+        for step in range(5)
+    ]
+    samples = spark.createDataFrame(rows, SCHEMAS["carrier_samples"])
+    errors = motion.median_errors(motion.predict_last_positions(assemble_tracks(samples))).first()
+    assert errors.n_tracks == 300 and errors.median_error < 0.5 * errors.median_step
+
+
+def test_the_mixture_resolves_structure_below_its_grid(spark):
+    rng = np.random.default_rng(0)
+    positions = np.vstack([rng.normal(0.3, 0.001, (3000, 3)), rng.normal(0.3, 0.004, (3000, 3))])
+    model = mixture.fit_density_mixture(spark.createDataFrame(numbered(positions), POINT_SCHEMA))
+    narrow = model.where("x_stdev < 0.0013").agg(F.sum("weight")).first()[0]
+    assert narrow == pytest.approx(0.5, abs=0.1)
