@@ -22,7 +22,7 @@ from octgrove.functions.geometry import (
     enclosing_bounds,
     gap,
 )
-from octgrove.kernels.arrays import matrix
+from octgrove.kernels.arrays import box_gap, matrix
 from octgrove.kernels.gravity import SOURCE_COLUMNS, tile_potential
 from octgrove.operators.multipoles import ROOT, MassTree, mass_tree
 from octgrove.operators.octree import Octree
@@ -33,8 +33,9 @@ from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
 from octgrove.plans.joins import lookup
 
-_SMALLEST_TILE = 4096
-_LARGEST_TILE = 16_384
+_TILE_BODIES = 8192
+# A tile beside a far denser region opens more nodes than this, and gets them in chunks.
+_CHUNK_NODES = 25_000
 _SOURCES_PER_TILE = 30_000
 
 
@@ -77,8 +78,8 @@ def _mutual_potential(bodies: Sized, softening: float, tolerance: float) -> Data
     spark = bodies.rows.sparkSession
 
     def cut_into_tiles() -> tuple[DataFrame, Sized]:
-        tile_rows = min(limits.tile_rows(spark, bodies.size, _SMALLEST_TILE), _LARGEST_TILE)
-        tiled = materialize(Octree.tiling(bodies.rows, tile_rows).locate(bodies.rows, name="tile"))
+        tiling = Octree.tiling(bodies.rows, _TILE_BODIES)
+        tiled = materialize(tiling.locate(bodies.rows, name="tile"))
         tiles = tiled.groupBy("tile").agg(*enclosing_bounds(), F.expr(f"{ROOT}L AS parent"))
         return tiled, counted(tiles)
 
@@ -86,10 +87,24 @@ def _mutual_potential(bodies: Sized, softening: float, tolerance: float) -> Data
     tree, (tiled, tiles) = run_together(spark, grow_tree, cut_into_tiles)
     partitions = limits.partitions_for(spark, _SOURCES_PER_TILE * tiles.size)
     opened = _opened_nodes(tiles.rows.repartition(partitions, "tile"), tree)
-    sources = lookup(opened, tree.contents, ["node"])
-    schema = "id long, x double, y double, z double, potential double"
-    evaluate = partial(_evaluate_tile, softening)
-    return map_cogroups(tiled, sources, ["tile"], evaluate, schema, partitions)
+    n_chunks = F.expr(f"ceil(count(*) / {_CHUNK_NODES}) AS n_chunks")
+    crowded = counted(opened.groupBy("tile").agg(n_chunks).where("n_chunks > 1"))
+
+    def in_chunks(rows: DataFrame, chunk: str) -> DataFrame:
+        sized = lookup(rows, crowded, ["tile"], "left").fillna(1, "n_chunks")
+        return sized.withColumn("chunk", F.expr(chunk))
+
+    potentials = map_cogroups(
+        in_chunks(tiled, "explode(sequence(0L, n_chunks - 1))"),
+        lookup(in_chunks(opened, "pmod(xxhash64(node), n_chunks)"), tree.contents, ["node"]),
+        ["tile", "chunk"],
+        partial(_evaluate_tile, softening),
+        "id long, x double, y double, z double, potential double",
+        partitions,
+    )
+    if not crowded.size:
+        return potentials
+    return potentials.groupBy("id", *AXES).agg(F.sum("potential").alias("potential"))
 
 
 def _opened_nodes(front: DataFrame, tree: MassTree) -> DataFrame:
@@ -114,6 +129,11 @@ def _evaluate_tile(softening: float, bodies: pa.Table, opened: pa.Table) -> pa.T
     sources = pc.list_flatten(opened["contents"]).to_numpy().reshape(-1, len(SOURCE_COLUMNS))
     n_sources = pc.list_value_length(opened["contents"]).to_numpy() // len(SOURCE_COLUMNS)
     parents = opened["node"].to_numpy().repeat(n_sources)
+    if bodies["n_chunks"][0].as_py() > 1:
+        # What is in an opened node may be in another chunk, so no such node can be closed again.
+        corners = sites.min(axis=1, keepdims=True), sites.max(axis=1, keepdims=True)
+        is_closed = box_gap(sources[:, 3:6].T, *corners) > sources[:, 1]
+        sources, parents = sources[is_closed], parents[is_closed]
     with_own = tile_potential(sites, sources.T.copy(), parents, softening)
-    own = -bodies["mass"].to_numpy() / softening
+    own = -bodies["mass"].to_numpy() / softening * (bodies["chunk"].to_numpy() == 0)
     return bodies.select(["id", *AXES]).append_column("potential", [with_own[site_of_body] - own])

@@ -1,13 +1,19 @@
 """Exact nearest neighbours in the unit cube, with no limit on the distance."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from octgrove.functions.coordinates import AXES
+from octgrove.kernels.normals import local_shapes
 from octgrove.operators.tiled_search import TiledCloud
 from octgrove.plans.checkpoints import counted, measured
 from octgrove.plans.joins import lookup
 from octgrove.plans.ranking import lowest_per_group
 
+_SHAPE = ("spread", "variation", "nx", "ny", "nz")
+
 
 def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int = 8) -> DataFrame:
     """``id, neighbors`` for each query: its ``k`` nearest points, ties going to the lower id.
@@ -55,6 +61,26 @@ def neighbor_outliers(points: DataFrame, k: int = 8, deviations: float = 2.0) ->
     return spacings.selectExpr("*", f"coalesce(spacing > {seen['usual']}D, false) AS is_outlier")
 
 
+def surface_normals(points: DataFrame, k: int = 15) -> DataFrame:
+    """``id, spread, variation, nx, ny, nz``: the shape of each point with its ``k`` nearest others.
+
+    ``spread`` is their total variance and ``variation`` the share of it along the unit normal, the
+    direction in which it is least. Where all share one position, only ``spread`` is not null.
+    """
+    loose, piled = _separate_piles(points.selectExpr("id", *AXES, "array(x, y, z) AS at"), k)
+    found = TiledCloud.of(loose.unionByName(_tops_of_piles(piled, k)), k + 1).search(loose)
+    shape = F.arrow_udf(_shapes, ", ".join(f"{name} double" for name in _SHAPE))
+    shapes = found.select("id", shape(F.flatten("neighbors.at")).alias("shape"))
+    in_piles = piled.selectExpr("id", "0D AS spread")
+    return shapes.select("id", "shape.*").unionByName(in_piles, allowMissingColumns=True)
+
+
+def _shapes(neighborhoods: pa.Array) -> pa.Array:
+    positions = neighborhoods.flatten().to_numpy().astype(np.float64).reshape(-1, 3)
+    columns = local_shapes(positions, neighborhoods.value_lengths().to_numpy() // 3)
+    return pa.StructArray.from_arrays([pa.array(it, from_pandas=True) for it in columns], _SHAPE)
+
+
 def _separate_piles(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The points at positions that at most ``k`` share, and the others."""
     if k < 1:

@@ -1,7 +1,7 @@
 """A cloud cut into octree tiles that each fit a task, and the search for neighbours in it."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized, counted, materialize, measured
 from octgrove.plans.concurrency import run_together
 from octgrove.plans.groups import map_cogroups
-from octgrove.plans.joins import HotKeys, fits_broadcast, lookup
+from octgrove.plans.joins import HotKeys, broadcast_if_small, fits_broadcast, lookup
 
 _SMALLEST_TILE = 8192
 _LEVELS_PER_STEP = 2
@@ -43,7 +43,7 @@ class TiledCloud:
         points, n_points = counted(points)
         partitions = limits.partitions_for(spark, k * n_points)
         tiling = Octree.tiling(points, limits.tile_rows(spark, n_points, _SMALLEST_TILE))
-        return cls(tiling.locate(points, name="tile"), tiling, partitions, k)
+        return cls(materialize(tiling.locate(points, name="tile")), tiling, partitions, k)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``id, neighbors`` for each query, in two passes.
@@ -52,15 +52,18 @@ class TiledCloud:
         if that reaches out of the tile does the second send the query to the others in reach.
         """
         at_home, steps = run_together(
-            queries.sparkSession, partial(self._search_at_home, queries), lambda: list(
-                self._steps()
-            )
+            queries.sparkSession,
+            partial(self._search_at_home, queries),
+            lambda: list(self._steps()),
         )
         unsettled = at_home.where("NOT is_settled").drop("is_settled")
         visits = counted(self._tiles_in_reach(unsettled, steps))
         nearest = f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) AS neighbors"
+        n_visited = min(visits.size, self.tiling.leaves().size)
+        visited = broadcast_if_small(Sized(visits.rows.select("tile").distinct(), n_visited))
+        in_reach = replace(self, points=self.points.join(visited, "tile", "left_semi"))
         merged = (
-            self._search_tiles(visits.rows, HotKeys.find(visits, ["tile"]))
+            in_reach._search_tiles(visits.rows, HotKeys.find(visits, ["tile"]))
             .where("size(neighbors) > 0")
             .unionByName(unsettled)
             .groupBy("id")

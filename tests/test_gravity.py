@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from octgrove.operators import gravity
 from octgrove.operators.gravity import approx_potential
 from octgrove.queries import fields, sql
 from tests import brute_force
@@ -44,3 +45,17 @@ def test_a_body_does_not_feel_itself(spark, mass):
     positions = np.array([[0.1, 0.1, 0.1], [0.1, 0.1, 0.1], [0.9, 0.2, 0.5]])[: len(mass)]
     found = approximated(spark, positions, mass)
     np.testing.assert_allclose(found, direct_sum(positions, np.array(mass)), rtol=1e-6)
+
+
+def test_a_tile_with_many_sources_gets_them_in_bounded_chunks(spark, monkeypatch):
+    evaluate = gravity._evaluate_tile
+
+    def evaluate_bounded(softening, bodies, opened):
+        assert len(opened) < 100
+        return evaluate(softening, bodies, opened)
+
+    monkeypatch.setattr(gravity, "_CHUNK_NODES", 50)
+    monkeypatch.setattr(gravity, "_evaluate_tile", evaluate_bounded)
+    positions, mass = skewed_cloud(3000), np.ones(3000)
+    found = approximated(spark, positions, mass)
+    np.testing.assert_allclose(found, direct_sum(positions, mass), rtol=0.01)

@@ -5,6 +5,7 @@ import pytest
 
 from octgrove.kernels.nearest import NearestIndex
 from octgrove.operators import clumps, neighbors, pairs, separations
+from octgrove.operators.octree import Octree
 from octgrove.queries import proximity
 from tests import brute_force
 from tests.comparing import executed_plan
@@ -101,6 +102,33 @@ def test_histogram_with_knots_that_straddle_bins(spark):
     assert [row.n_pairs for row in histogram] == list(np.bincount((apart / width).astype(int))[:8])
 
 
+def test_dense_knots_are_counted_by_cells_rather_than_by_leaves(spark):
+    rng, width = np.random.default_rng(0), 1 / 128
+    knots = [rng.normal(0.5 + width * offset, width / 50, (20_000, 3)) for offset in (0, 2)]
+    points = as_points(spark, np.vstack(knots))
+    filed = Octree.tiling(points, 400).locate(points.selectExpr("*", "1L AS n"))
+    certain, doubtful = separations.settle_cell_pairs(filed, width, 8)
+    assert doubtful.size == 0 and certain.count() < 1000
+    counts = dict(certain.groupBy("bin").sum("n_pairs").collect())
+    assert counts == {0: 20_000 * 19_999, 3: 20_000**2}
+
+
+def test_normals_match_the_least_variance_of_each_neighbourhood(spark, tables):
+    ids, positions = brute_force.cloud(tables)
+    found = sorted(proximity.surface_normals(spark, tables).collect())
+    assert [row.id for row in found] == list(ids)
+    for row, position in list(zip(found, positions))[::5]:
+        nearest = np.argsort(brute_force.distances(position, positions), kind="stable")[:16]
+        scatter = np.cov((positions[nearest] - position).T, bias=True)
+        assert row.spread == pytest.approx(scatter.trace(), rel=1e-9, abs=0)
+        if not row.spread:
+            assert row[2:] == (None,) * 4
+            continue
+        normal, least = np.array(row[3:]), np.linalg.eigvalsh(scatter)[0] / row.spread
+        measured = row.variation, normal @ scatter @ normal / row.spread, normal @ normal
+        assert measured == pytest.approx((least, least, 1), abs=1e-9)
+
+
 def test_linked_groups_match_brute_force(spark, tables):
     ids, positions = brute_force.cloud(tables)
     link = 2.0 ** -(brute_force.level_bound(len(ids)) + 2)
