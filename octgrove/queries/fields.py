@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from octgrove.functions.coordinates import AXES
-from octgrove.operators import gravity, grids
+from octgrove.operators import gravity, grids, rays
+from octgrove.operators.octree import Octree
 from octgrove.queries import sql
 from octgrove.sources.datasets import read_cloud, read_masses
 
+_VIEWPOINT = (1.3, 0.7, 0.9)
+
 
 def voxel_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The particles thinned to one centroid and one real point per cell of depth 6."""
@@ -72,3 +75,10 @@ def approx_potential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cloud(spark, data_dir).join(read_masses(spark, data_dir), "id")
+
+
+def cast_rays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much cloud lies between a viewpoint and each probe, and where it blocks the view."""
+    probes = read_cloud(spark, data_dir, "probes").withColumnRenamed("probe_id", "id")
+    seen = rays.cast_rays(Octree.grow(read_cloud(spark, data_dir)), _VIEWPOINT, probes)
+    return seen.withColumnRenamed("id", "probe_id")
