@@ -5,7 +5,6 @@ that is mostly links is navigation. Element names settle what variation cannot,
 and reader comments, and they are all there is for a host with a single page.
 """
 
-import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -17,9 +16,9 @@ from octgrove.llm.html.wrappers import Fill, Term
 _TEMPLATE_SHARE = 0.8
 # A slot is navigation if links make up more than this share of its text.
 _LINK_SHARE = 0.6
-# The share of the prose that makes an element the article: with the headline in it, and without.
-_HEADED_SHARE = 0.2
-_BARE_SHARE = 0.6
+# The share of the prose that makes an element the article: with other evidence, and without.
+_NOTABLE_SHARE = 0.2
+_MAIN_SHARE = 0.6
 _ARTICLE_NAMES = frozenset(["article", "entry", "main", "post", "story"])
 
 
@@ -31,6 +30,8 @@ class _Slot:
     weight: float
     """Characters per page that are neither template nor links."""
     is_navigation: bool
+    is_running: bool
+    """Whether it holds paragraph after paragraph, rather than one field of a list of records."""
 
     @classmethod
     def of(cls, around: tuple[Term, ...], fills: Sequence[Fill], originals: set[int]) -> "_Slot":
@@ -40,12 +41,14 @@ class _Slot:
         template = frozenset(text for text, n in counts.items() if n >= needed)
         prose = sum(len(fill.text) - fill.link_chars for fill in fills if fill.text not in template)
         links = sum(fill.link_chars for fill in fills) / sum(len(fill.text) for fill in fills)
-        weight = max(0, prose) / len({fill.page for fill in fills})
-        return cls(around, fills, template, weight, links > _LINK_SHARE)
+        n_pages = len({fill.page for fill in fills})
+        weight = max(0, prose) / n_pages
+        is_running = weight > 0 and len(fills) > n_pages and not any(map(_is_record, around))
+        return cls(around, fills, template, weight, links > _LINK_SHARE, is_running)
 
     @property
     def tag(self) -> str:
-        return _tag(self.around[-1]) if self.around else ""
+        return self.around[-1].tag if self.around else ""
 
     @property
     def is_headline(self) -> bool:
@@ -103,49 +106,56 @@ def _article(slots: Sequence[_Slot]) -> dict[_Slot, frozenset[str]]:
 
 def _main_region(slots: list[_Slot]) -> tuple[list[_Slot], int]:
     """Go down into the element that holds the article, keeping a headline passed on the way."""
-    passed = []
-    for depth in itertools.count():
-        branches = defaultdict(list)
-        for slot in slots:
-            if len(slot.around) > depth and _tag(slot.around[depth]) not in FLOW_TAGS:
-                branches[slot.around[depth]].append(slot)
-        level = (slot for slot in slots if len(slot.around) == depth + 1)
-        total, has_paragraphs = _weight(slots), any(it.tag == "p" and it.weight for it in level)
-        claims = {
-            element: (_claim(inside, depth, total, has_paragraphs), _weight(inside))
-            for element, inside in branches.items()
-        }
-        best = max(claims, key=claims.get, default=None)
-        in_article = depth and _tag(slots[0].around[depth - 1]) == "article"
-        if in_article or best is None or not claims[best][0]:
-            headed = any(slot.tag == "h1" for slot in slots)
-            return slots if headed else passed[-1:] + slots, depth
-        passed += [slot for slot in slots if slot.is_headline and slot not in branches[best]]
-        slots = branches[best]
-
-
-def _claim(inside: list[_Slot], depth: int, total: float, beside_paragraphs: bool) -> int:
-    """How strongly the slots under one element claim to be the article; 0 if not at all."""
-    share = _weight(inside) / total if total else 1
-    tags = {_tag(element) for slot in inside for element in slot.around[depth:]}
-    headed = any(slot.is_headline for slot in inside)
-    if tags & {"article", "main"} and ("h1" in tags or "main" in tags or share >= _HEADED_SHARE):
-        return 4 if "h1" in tags else 2
-    if headed and len(inside) > 1 and share >= _HEADED_SHARE:
-        return 3
-    return int(bool(total) and share >= _BARE_SHARE and not beside_paragraphs)
+    passed, depth = [], 0
+    while inside := _article_branch(slots, depth):
+        passed += [slot for slot in slots if slot.is_headline and slot not in inside]
+        slots, depth = inside, depth + 1
+        if slots[0].around[depth - 1].tag == "article":
+            break
+    is_headed = any(slot.tag == "h1" for slot in slots)
+    return slots if is_headed else passed[-1:] + slots, depth
+
+
+def _article_branch(slots: list[_Slot], depth: int) -> list[_Slot]:
+    """The slots of the one element at this depth that holds the article, if there is one."""
+    branches = defaultdict(list)
+    for slot in slots:
+        if len(slot.around) > depth and slot.around[depth].tag not in FLOW_TAGS:
+            branches[slot.around[depth]].append(slot)
+    total, every = _weight(slots), list(branches.values())
+
+    def having(among: list[list[_Slot]], *tags: str) -> list[list[_Slot]]:
+        return [
+            branch
+            for branch in among
+            if any(element.tag in tags for slot in branch for element in slot.around[depth:])
+        ]
+
+    weighty = [branch for branch in every if _weight(branch) >= _NOTABLE_SHARE * total]
+    running = [branch for branch in weighty if any(slot.is_running for slot in branch)]
+    # From the strongest evidence to the weakest.
+    claims = [
+        having(having(every, "article", "main"), "h1"),
+        [branch for branch in running if any(slot.is_headline for slot in branch)],
+        having(every, "main") + having(weighty, "article"),
+    ]
+    level = (slot for slot in slots if len(slot.around) == depth + 1)
+    if not any(slot.tag == "p" and slot.weight for slot in level):
+        claims.append(running if len(running) == 1 else [])
+        claims.append([branch for branch in every if _weight(branch) > _MAIN_SHARE * total])
+    return max(next(filter(None, claims), []), key=_weight, default=[])
 
 
 def _frames(slots: Sequence[_Slot]) -> set[Term]:
     """The elements around the article itself, which are no furniture whatever they are called."""
     frames = set()
     for slot in slots:
-        tags = [*map(_tag, slot.around)]
+        tags = [element.tag for element in slot.around]
         if "main" in tags:
             frames.update(slot.around[: tags.index("main") + 1])
         for element in slot.around if slot.is_headline else ():
             body = (other for other in slots if element in other.around and other is not slot)
-            if _tag(element) == "article" or 2 * _weight(body) > _weight(slots):
+            if element.tag == "article" or 2 * _weight(body) > _weight(slots):
                 frames.add(element)
     return frames
 
@@ -155,18 +165,23 @@ def _is_furniture(slot: _Slot, frames: set[Term]) -> bool:
     names = set().union(*map(_furniture_names, elements))
     if slot.tag in HEADINGS and names == {"header"}:
         # The header of an article holds its headline, that of a site only the site's name.
-        return not any(_ARTICLE_NAMES.intersection(each.label.split()) for each in slot.around)
+        in_article = any(_ARTICLE_NAMES.intersection(each.label.split()) for each in slot.around)
+        changes = slot.is_headline and len({fill.text for fill in slot.fills}) > 1
+        return not (in_article or changes)
     # An article within an article is a comment on it.
-    inner_articles = [element for element in slot.around if _tag(element) == "article"][1:]
+    inner_articles = [element for element in slot.around if element.tag == "article"][1:]
     return bool(names) or not frames.issuperset(inner_articles)
 
 
-def _furniture_names(element: Term) -> frozenset[str]:
-    return FURNITURE.intersection(element.label.split())
+def _is_record(element: Term) -> bool:
+    """Whether it repeats with several fields, like a comment, and is no section of an article."""
+    fields = [member for term in element.terms for member in term.members()]
+    is_section = element.tag in ("article", "section") or fields[0].tag == "h2"
+    return element.repeated and len(fields) > 1 and not is_section
 
 
-def _tag(element: Term) -> str:
-    return element.label.partition(" ")[0]
+def _furniture_names(element: Term) -> frozenset[str]:
+    return FURNITURE.intersection(element.label.split())
 
 
 def _weight(slots: Iterable[_Slot]) -> float:

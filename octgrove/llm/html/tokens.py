@@ -34,7 +34,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A generated name such as "x7ad3f", a word, or a number short enough to be part of a template.
+_NAME_WORD = re.compile(
+    r"(?<![^\W_])[^\W_]*\d[A-Za-z][^\W_]*|[A-Z]+(?![a-z])|[A-Z]?[a-z]+|(?<!\d)\d\d?(?!\d)"
+)
 # Class names such as "has-sidebar" or "tag-social" describe a page rather than name a part of it.
 _STATE_NAME = re.compile(r"(?<!\S)(has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -75,7 +78,7 @@ def tokenize(page: str) -> list[Token]:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The tag, and the words that name the element, between spaces. Numbers are left out."""
+    """The tag, and the words that name the element, between spaces."""
     words = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)

@@ -13,8 +13,8 @@ from octgrove.llm.html.tokens import Token
 
 TEXT, GROUP = "#text", "#group"
 
-# Unnamed, these elements say nothing of their purpose, so what they open with tells them apart.
-_ANONYMOUS = frozenset(["center", "div", "section", "table", "td", "tr"])
+# These elements serve any purpose, so they are also told apart by what they open with.
+_GENERIC = frozenset(["center", "div", "section", "table", "td", "tr"])
 
 
 class Fill(NamedTuple):
@@ -38,6 +38,10 @@ class Term:
     optional: bool = False
     repeated: bool = False
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(" ")[0]
+
     def members(self) -> list["Term"]:
         return self.terms if self.label == GROUP else [self]
 
@@ -75,7 +79,7 @@ def _expression_of(page: int, tokens: list[Token]) -> Term:
         elif token is not None:
             open_terms[-1].terms.append(Term(TEXT, TEXT, [], [Fill(page, position, *token)]))
         elif (element := open_terms.pop()).terms:
-            if element.label in _ANONYMOUS:
+            if element.tag in _GENERIC:
                 first = element.terms[0]
                 linked = any(2 * fill.link_chars > len(fill.text) for fill in first.fills)
                 element.key += f">{'a' if linked else first.key}"

@@ -32,6 +32,11 @@ UNNAMED_TEMPLATES = {
     "divisions": """<div>{links}</div><div><p>We use cookies to make this site better.</p></div>
         <div><h1>{title}</h1>{body}<div>Thanks for reading!</div></div><div>{comments}</div>
         <div><p>All rights reserved.</p></div>""",
+    "numbered names": """<div class="c1"><p>{noise}</p></div><div class="c2 x7ad3f" id="p1234">
+        <div class="c3"><h1>{title}</h1></div><div class="c4">{body}</div></div>
+        <div class="c5">{comments}</div>""",
+    "long comments": """<header><h1>{title}</h1></header><div>{body}</div>
+        <div>{comments}{comments}{comments}<div><b>bo</b><p>{noise}</p></div></div>""",
     "table": """<TABLE><TR><TD>{links}<TD><H1>{title}</H1>{body}<TR><TD>Since 1998</TABLE>""",
     "flat": "<p>Welcome to my pages</p><ul>{links}</ul><h1>{title}</h1>{body}<p>Sign my book</p>",
 }
