@@ -31,6 +31,8 @@ _SPACE_MARK = "▁"
 # A byte that no UTF-8 text holds.
 _CUT = b"\xff"
 _SLICE_BYTES = 4 << 20
+# Against the broadcast limit, a pre-token counts as a row for every so many of its bytes.
+_ROW_BYTES = 32
 
 
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
@@ -96,10 +98,11 @@ def _frequent_pre_tokens(docs: DataFrame) -> DataFrame:
     rank = F.floor(4 * F.log2(F.sum("n"))).alias("rank")
     ranked = materialize(repeats.groupBy("pre_token").agg(rank))
     room, lowest = limits.broadcast_rows(docs.sparkSession), None
-    for row in sorted(ranked.groupBy("rank").count().collect(), reverse=True):
-        room -= row["count"]
+    n_rows = F.expr(f"sum(1 + length(pre_token) div {_ROW_BYTES})")
+    for level, size in sorted(ranked.groupBy("rank").agg(n_rows).collect(), reverse=True):
+        room -= size
         if room >= 0:
-            lowest = row["rank"]
+            lowest = level
     return ranked.where(F.col("rank") >= F.lit(lowest))
 
 

@@ -32,6 +32,8 @@ CATEGORY_CUES = {
 _STEM_LENGTHS = (4, 5)
 # The likelihood-ratio statistic that a feature exceeds by chance once in 200 times.
 _LEAST_EVIDENCE = 7.88
+# Longer words count by their stems alone, which bounds the size of the model.
+_LONGEST_FEATURE = 100
 
 
 @dataclass(frozen=True)
@@ -155,8 +157,9 @@ def _bounded(marked: DataFrame, n_categories: int, max_rows: int) -> tuple[Sized
 def _telling_features(sample: DataFrame, rates: list[float], most: int) -> tuple[str, ...]:
     hits = [f"hits{n}" for n in range(len(rates))]
     schema = ", ".join(["feature string", *(f"{name} double" for name in ["n", *hits])])
-    counts = sample.mapInArrow(partial(_count_features, hits), schema).groupBy("feature")
-    totals = counts.agg(*(F.sum(name).alias(name) for name in ["n", *hits]))
+    counts = sample.mapInArrow(partial(_count_features, hits), schema)
+    by_feature = counts.where(F.length("feature") <= _LONGEST_FEATURE).groupBy("feature")
+    totals = by_feature.agg(*(F.sum(name).alias(name) for name in ["n", *hits]))
     evidence = F.greatest(F.lit(0.0), *map(_evidence, map(F.col, hits), rates)).alias("evidence")
     telling = totals.select("feature", evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
     return tuple(row.feature for row in telling.orderBy(F.desc("evidence"), "feature").take(most))
@@ -186,8 +189,8 @@ def _count_features(hits: list[str], batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _views(words: pa.Array) -> list[pa.Array]:
-    """The features of each word: itself, and its stems followed by a dash."""
-    stems = (pc.utf8_replace_slice(words, length, 2**31, "-") for length in _STEM_LENGTHS)
+    """The features of each word: itself, and its stems followed by a dash and their length."""
+    stems = (pc.utf8_replace_slice(words, length, 2**31, f"-{length}") for length in _STEM_LENGTHS)
     return [words, *stems]
 
 
