@@ -57,15 +57,13 @@ class KeyedTable(Table):
             change = change.unionByName(remove.select(*key), allowMissingColumns=True)
         with scratch(self.spark):
             change, size = counted(change)
-            # A folder that something else wrote without partitions gets them now.
-            touched = None
-            if self.labels():
-                touched = self._labels_between(change, self._key_text(), self._key_text())
+            if not size:
+                return
+            touched = self._labels_between(change, self._key_text(), self._key_text())
             keys = broadcast_if_small(Sized(change.select(*key), size))
             kept = self.read(touched).join(keys, key, "left_anti")
             merged = kept.unionByName(change.where("_is_written").drop("_is_written"))
-            if size:
-                self._write(counted(merged), touched, may_empty=remove is not None)
+            self._write(counted(merged), touched, may_empty=remove is not None)
 
     def _write(
         self, staged: Sized, touched: Sequence[str] | None = None, may_empty: bool = False
@@ -74,7 +72,10 @@ class KeyedTable(Table):
         borders = self._refined(touched or [_LOWEST], Sized(keyed, staged.size))
         label = _literal(borders)[_position(borders, F.col("_key"))]
         labelled = keyed.withColumn(PARTITION, label if borders[1:] else F.lit(borders[0]))
-        self._replace(labelled.drop("_key"), touched, may_empty)
+        is_small = staged.size <= limits.group_rows(self.spark)
+        self._replace(self.layout.arrange(labelled.drop("_key"), is_small), touched)
+        if touched and may_empty and (borders[1:] or not staged.size):
+            self._empty_unfilled(touched, labelled)
 
     def _refined(self, borders: Sequence[str], keyed: Sized) -> list[str]:
         """The borders, and further ones wherever a partition would be twice too large.
@@ -97,11 +98,11 @@ class KeyedTable(Table):
     def _borders(self) -> list[str]:
         return sorted({_LOWEST, *self.labels()})
 
-    def _labels_between(self, rows: DataFrame, low: Column, high: Column) -> list[str]:
-        """The partitions that overlap the range of any row."""
+    def _labels_between(self, rows: DataFrame, low: Column, high: Column) -> list[str] | None:
+        """The partitions that overlap the range of any row; None for a folder without any yet."""
         borders = self._borders()
         if len(borders) == 1:
-            return borders
+            return self.labels() or None
         ranges = rows.select(low.alias("low"), high.alias("high"))
         ends = (_position(borders, F.col(end)) for end in ranges.columns)
         positions = ranges.select(F.explode(F.sequence(*ends))).distinct().collect()

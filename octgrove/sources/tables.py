@@ -51,11 +51,13 @@ class Layout:
         rows = self.conform(rows)
         return rows.withColumn(PARTITION, F.expr(self.folder)) if self.folder else rows
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, is_small: bool = False) -> DataFrame:
         """The rows in writing order, which begins with their partition if they name one."""
         order = [*{PARTITION}.intersection(rows.columns), *(self.order or self.key)]
         if not order:
             return rows
+        if is_small:
+            return rows.coalesce(1).sortWithinPartitions(*order)
         # The input partition breaks ties, so that even a flood of copies is spread out.
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         spread = tagged.repartitionByRange(*order, "_origin").drop("_origin")
@@ -112,7 +114,7 @@ class Table:
 
     def fill(self, rows: DataFrame) -> None:
         """Replace all rows at once, for results that can be computed again after a failure."""
-        self._replace(self.layout.labelled(rows))
+        self._replace(self.layout.arrange(self.layout.labelled(rows)))
 
     def overwrite(self, rows: DataFrame, labels: Collection[str] | None = None) -> None:
         """Replace all rows, or those of the labelled partitions.
@@ -121,23 +123,25 @@ class Table:
         compute them changes nothing.
         """
         with scratch(self.spark):
-            self._replace(materialize(self.layout.labelled(rows)), labels)
+            staged = materialize(self.layout.labelled(rows))
+            self._replace(self.layout.arrange(staged), labels)
+            if labels:
+                self._empty_unfilled(labels, staged)
 
-    def _replace(
-        self, rows: DataFrame, labels: Collection[str] | None = None, may_empty: bool = True
-    ) -> None:
-        arranged = self.layout.arrange(rows)
+    def _replace(self, arranged: DataFrame, labels: Collection[str] | None = None) -> None:
         if labels is None or not self.labels():
             self._write_all(arranged)
-            if PARTITION in rows.columns and not self.labels():
+            if PARTITION in arranged.columns and not self.labels():
                 self.truncate()
             return
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, "overwrite", PARTITION)
-        if may_empty:
-            filled = {label for (label,) in rows.select(PARTITION).distinct().collect()}
-            for label in set(self.labels()).intersection(labels) - filled:
-                self.partition(label).truncate()
+
+    def _empty_unfilled(self, labels: Collection[str], written: DataFrame) -> None:
+        """Spark leaves a partition as it is if no row goes to it."""
+        filled = {label for (label,) in written.select(PARTITION).distinct().collect()}
+        for label in set(self.labels()).intersection(labels) - filled:
+            self.partition(label).truncate()
 
     def _write_all(self, rows: DataFrame) -> None:
         if foreign := [name for name in self._folder.names() if not name.startswith(_SPARK_OUTPUT)]:
