@@ -113,6 +113,8 @@ class _Positions:
     def __init__(self) -> None:
         self.bytes_of: list[list[bool]] = []
         self.follows: dict[int, set[int]] = defaultdict(set)
+        # The pattern that is being read, and how far.
+        self._lexemes, self._flags, self._at = [""], re.NOFLAG, 0
 
     def add(self, pattern: str) -> _Piece:
         self._flags = re.IGNORECASE if pattern.startswith("(?i)") else re.NOFLAG
