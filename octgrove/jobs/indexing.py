@@ -164,10 +164,11 @@ def report_on(store: Store) -> IndexReport:
 
 def _reload(reports: DataFrame, store: Store) -> DataFrame:
     """Empty the store, save the points, and return them as stored."""
-    store.create_tables()
-    stored_files = {*store.points.read().inputFiles(), *store.index.read().inputFiles()}
-    if stored_files.intersection(reports.inputFiles()):
+    tables = [(table, table.exists()) for table in (store.points, store.index)]
+    inputs = set(reports.inputFiles())
+    if any(exists and inputs.intersection(table.read().inputFiles()) for table, exists in tables):
         raise ValueError("the points cannot come from the tables that the job is about to empty")
-    store.truncate_tables()
+    emptying = (table.truncate if exists else table.create for table, exists in tables)
+    run_together(reports.sparkSession, *emptying)
     save_points(reports, store)
     return store.points.read()

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from octgrove.functions.coordinates import stored_point_fault
+from octgrove.functions.coordinates import AXES, stored_point_fault
 from octgrove.functions.times import clock_floor
 from octgrove.jobs.indexing import Store, save_points
 from octgrove.jobs.quarantine import screen
@@ -33,11 +33,13 @@ def upsert_points(reports: DataFrame, store: Store) -> DataFrame:
 
     That is ``inserted`` for a new id, ``updated`` for one that was written over, or ``kept``.
     """
-    ids = materialize(screen(reports, stored_point_fault()).accepted.select("id").distinct())
-    known = store.points.create().read_near(ids).selectExpr("id", "'updated' AS origin")
-    origins = materialize(ids.join(known, "id", "left").fillna("inserted"))
+    known = materialize(store.points.create().read().selectExpr("id", "true AS was_known"))
     save_points(reports, store)
-    return store.points.read().join(origins, "id", "left").fillna("kept")
+    accepted = screen(reports, stored_point_fault()).accepted
+    written = accepted.selectExpr("id", "true AS was_written").distinct()
+    origin = "nvl2(was_written, nvl2(was_known, 'updated', 'inserted'), 'kept') AS origin"
+    merged = store.points.read().join(written, "id", "left").join(known, "id", "left")
+    return merged.selectExpr("id", *AXES, origin)
 
 
 def apply_changes(changes: DataFrame, table: KeyedTable, quarantine: str) -> None:

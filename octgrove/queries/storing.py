@@ -11,7 +11,7 @@ from octgrove.jobs.indexing import Store
 from octgrove.jobs.live_index import LiveIndex
 from octgrove.jobs.quarantine import screen
 from octgrove.operators.changes import change_fault, newest_changes
-from octgrove.plans.checkpoints import counted, materialize, new_work_folder
+from octgrove.plans.checkpoints import Sized, counted, materialize, new_work_folder
 from octgrove.plans.concurrency import run_together
 from octgrove.queries import sql
 from octgrove.sources.datasets import read_dataset, typed_points
@@ -171,7 +171,7 @@ FROM ({SAVE_INDEX_SQL}) GROUP BY cell"""
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point table after merging the delivered points into it, with each row's origin."""
     store = _new_store(spark)
-    store.points.overwrite(read_dataset(spark, data_dir, "particles"))
+    _copy(read_dataset(spark, data_dir, "particles"), store.points)
     return upkeep.upsert_points(read_dataset(spark, data_dir, "raw_points"), store)
 
 
@@ -185,7 +185,7 @@ def apply_particle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point table after the feed of inserts, moves and removals."""
     folder = new_work_folder(spark)
     table = KeyedTable(spark, f"{folder}/points", upkeep.CHANGED_POINTS)
-    table.overwrite(read_dataset(spark, data_dir, "particles").withColumn("change_id", F.lit(None)))
+    _copy(read_dataset(spark, data_dir, "particles").withColumn("change_id", F.lit(None)), table)
     changes = read_dataset(spark, data_dir, "particle_changes")
     upkeep.apply_changes(changes, table, f"{folder}/quarantine")
     return table.read()
@@ -219,9 +219,13 @@ def _new_store(spark: SparkSession) -> Store:
     return Store.under(spark, new_work_folder(spark))
 
 
+def _copy(rows: DataFrame, table: KeyedTable) -> None:
+    table.overwrite(Sized(rows, rows.count()))
+
+
 def _old_index(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = _new_store(spark).index
-    table.overwrite(read_dataset(spark, data_dir, "stored_index"))
+    _copy(read_dataset(spark, data_dir, "stored_index"), table)
     return table
 
 

@@ -23,6 +23,9 @@ class CatalogTable:
     definition: str = "USING parquet"
     is_keyed: bool = False
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def create(self) -> "CatalogTable":
         """Create the namespace and the table if they are absent. Existing rows are kept."""
         if namespace := self.name.rpartition(".")[0]:

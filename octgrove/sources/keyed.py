@@ -9,12 +9,12 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
-from octgrove.functions.cells import is_well_formed
-from octgrove.functions.times import epoch_seconds
+from octgrove.functions.cells import MAX_DEPTH
+from octgrove.functions.times import EPOCH
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import Sized, counted, scratch
 from octgrove.plans.joins import broadcast_if_small
@@ -23,6 +23,7 @@ from octgrove.sources.tables import PARTITION, Table
 # Every label starts with this, so that no reader takes it for a number.
 _LOWEST = "k"
 _SAMPLED_PER_PARTITION = 20
+_FEW_BORDERS = 16
 
 
 class KeyedTable(Table):
@@ -30,12 +31,12 @@ class KeyedTable(Table):
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows of the partitions in which these keys would lie."""
-        return self.read(self._labels_between(keys, self._key_text(), self._key_text()))
+        return self.read(self._labels_between(keys, self._key_text, self._key_text))
 
     def read_under(self, cells: DataFrame) -> DataFrame:
         """For a key that begins with a cell: the partitions with rows in or under a ``cell``."""
-        low = F.concat(F.lit(_LOWEST), "cell")
-        return self.read(self._labels_between(cells, low, F.concat(low, F.lit("8"))))
+        low = f"'{_LOWEST}' || cell"
+        return self.read(self._labels_between(cells, low, f"{low} || '8'"))
 
     def overwrite(self, rows: DataFrame | Sized) -> None:
         """Replace all rows. They are staged first, unless they come counted from somewhere else."""
@@ -59,79 +60,83 @@ class KeyedTable(Table):
             change, size = counted(change)
             if not size:
                 return
-            touched = self._labels_between(change, self._key_text(), self._key_text())
-            keys = broadcast_if_small(Sized(change.select(*key), size))
-            kept = self.read(touched).join(keys, key, "left_anti")
-            merged = kept.unionByName(change.where("_is_written").drop("_is_written"))
-            self._write(counted(merged), touched, may_empty=remove is not None)
+            touched = self._labels_between(change, self._key_text, self._key_text)
+            stored, keys = self.read(touched), broadcast_if_small(Sized(change.select(*key), size))
+            written = change.where("_is_written").drop("_is_written")
+            merged = stored.join(keys, key, "left_anti").unionByName(written)
+            if touched is None:
+                self.overwrite(merged)
+            else:
+                self._write(Sized(merged, stored.count() + size), touched, remove is not None)
 
     def _write(
-        self, staged: Sized, touched: Sequence[str] | None = None, may_empty: bool = False
+        self, rows: Sized, touched: Sequence[str] | None = None, may_empty: bool = False
     ) -> None:
-        keyed = self.layout.conform(staged.rows).withColumn("_key", self._key_text())
-        borders = self._refined(touched or [_LOWEST], Sized(keyed, staged.size))
-        label = _literal(borders)[_position(borders, F.col("_key"))]
-        labelled = keyed.withColumn(PARTITION, label if borders[1:] else F.lit(borders[0]))
-        is_small = staged.size <= limits.group_rows(self.spark)
-        self._replace(self.layout.arrange(labelled.drop("_key"), is_small), touched)
-        if touched and may_empty and (borders[1:] or not staged.size):
-            self._empty_unfilled(touched, labelled)
-
-    def _refined(self, borders: Sequence[str], keyed: Sized) -> list[str]:
-        """The borders, and further ones wherever a partition would be twice too large.
-
-        Both the number of partitions and their size grow with the square root of the table.
-        """
+        # Both the number of partitions and their size grow with the square root of the table.
         step = max(1, limits.group_rows(self.spark) // 10)
-        size = max(step * len(self._borders()), math.isqrt(step * keyed.size))
-        if keyed.size < 2 * size:
-            return list(borders)
-        rate = min(1.0, _SAMPLED_PER_PARTITION / size)
-        sample = sorted(key for (key,) in keyed.rows.sample(rate, 0).select("_key").collect())
-        refined = set(borders)
-        for _, keys in itertools.groupby(sample, lambda key: bisect.bisect(borders, key)):
-            keys = list(keys)
-            pieces = int(len(keys) / rate / size)
-            refined.update(keys[len(keys) * n // pieces] for n in range(1, pieces))
-        return sorted(refined)
+        partition_rows = max(step * len(self._borders()), math.isqrt(step * rows.size))
+        keyed = self.layout.conform(rows.rows).selectExpr("*", f"{self._key_text} AS _key")
+        borders = _refined(touched or [_LOWEST], Sized(keyed, rows.size), partition_rows)
+        placed = keyed.selectExpr("*", f"{_position(borders, '_key')} AS _position").drop("_key")
+        labelled = placed.selectExpr("*", f"{_literal(borders)}[_position] AS {PARTITION}")
+
+        if 2 * partition_rows > limits.task_rows(self.spark):
+            arranged = self.layout.arrange(labelled.drop("_position"))
+        else:
+            dealt = labelled.repartitionById(len(borders), "_position").drop("_position")
+            arranged = dealt.sortWithinPartitions(*self.layout.writing_order(dealt))
+        self._replace(arranged, touched, self._unfilled(touched, labelled) if may_empty else ())
 
     def _borders(self) -> list[str]:
         return sorted({_LOWEST, *self.labels()})
 
-    def _labels_between(self, rows: DataFrame, low: Column, high: Column) -> list[str] | None:
+    def _labels_between(self, rows: DataFrame, low: str, high: str) -> list[str] | None:
         """The partitions that overlap the range of any row; None for a folder without any yet."""
         borders = self._borders()
         if len(borders) == 1:
             return self.labels() or None
-        ranges = rows.select(low.alias("low"), high.alias("high"))
-        ends = (_position(borders, F.col(end)) for end in ranges.columns)
-        positions = ranges.select(F.explode(F.sequence(*ends))).distinct().collect()
-        return sorted(borders[position] for (position,) in positions)
-
-    def _key_text(self) -> Column:
-        fields = StructType.fromDDL(self.layout.schema)
-        parts = (_sortable(fields[name]) for name in self.layout.key)
-        return F.concat(F.lit(_LOWEST), F.concat_ws("-", *parts))
-
-
-def _sortable(field: StructField) -> Column:
-    value = F.col(field.name)
+        ranges = rows.selectExpr(f"{low} AS low", f"{high} AS high")
+        between = f"explode(sequence({_position(borders, 'low')}, {_position(borders, 'high')}))"
+        positions = ranges.selectExpr(_position(borders, "low") if low == high else between)
+        return sorted(borders[position] for (position,) in positions.distinct().collect())
+
+    @property
+    def _key_text(self) -> str:
+        parts = (_sortable(self.layout.fields[name]) for name in self.layout.key)
+        return f"'{_LOWEST}' || concat_ws('-', {', '.join(parts)})"
+
+
+def _refined(borders: Sequence[str], keyed: Sized, partition_rows: int) -> list[str]:
+    """The borders, and further ones wherever a partition would be twice too large."""
+    if keyed.size < 2 * partition_rows:
+        return list(borders)
+    rate = min(1.0, _SAMPLED_PER_PARTITION / partition_rows)
+    sample = sorted(key for (key,) in keyed.rows.select("_key").sample(rate, 0).collect())
+    refined = set(borders)
+    for _, keys in itertools.groupby(sample, lambda key: bisect.bisect(borders, key)):
+        keys = list(keys)
+        pieces = int(len(keys) / rate / partition_rows)
+        refined.update(keys[len(keys) * n // pieces] for n in range(1, pieces))
+    return sorted(refined)
+
+
+def _sortable(field: StructField) -> str:
+    name = f"`{field.name}`"
     if field.dataType == StringType():
-        malformed = F.concat(F.lit("x"), F.md5(value))
-        return F.when(is_well_formed(field.name), value).otherwise(malformed)
-    number = epoch_seconds(field.name) if field.dataType == TimestampNTZType() else value
-    return F.lpad(F.hex(number.cast("long").bitwiseXOR(-(2**63))), 16, "0")
-
-
-def _literal(borders: Sequence[str]) -> Column:
-    return F.split(F.lit(",".join(borders)), ",")
+        is_key = f"length({name}) <= {MAX_DEPTH} AND trim(BOTH '01234567' FROM {name}) = ''"
+        return f"if({is_key}, {name}, 'x' || md5({name}))"
+    number = f"{name} - {EPOCH}" if field.dataType == TimestampNTZType() else name
+    return f"lpad(hex(bigint({number}) ^ {-(2**63)}L), 16, '0')"
 
 
-def _position(borders: Sequence[str], key: Column) -> Column:
-    """The last border that is not above the key, by bisection."""
+def _literal(borders: Sequence[str]) -> str:
+    return f"split('{','.join(borders)}', ',')"
 
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(_literal(borders), at + step) <= key, at + step).otherwise(at)
 
-    steps = [F.lit(2**bit) for bit in reversed(range(len(borders).bit_length()))]
-    return F.aggregate(F.array(*steps), F.lit(0), advance)
+def _position(borders: Sequence[str], key: str) -> str:
+    """The last border that is not above the key. Bisection pays only among many."""
+    if len(borders) <= _FEW_BORDERS:
+        return " + ".join(["0", *(f"int({key} >= '{border}')" for border in borders[1:])])
+    steps = ", ".join(str(2**bit) for bit in reversed(range(len(borders).bit_length())))
+    advance = f"if(get({_literal(borders)}, found + step) <= {key}, found + step, found)"
+    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"

@@ -8,6 +8,7 @@ from it is no longer valid once the table has been written to.
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,14 @@ class Layout:
     order: tuple[str, ...] = ()
     folder: str | None = None
 
+    @cached_property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name and cast them to its types."""
-        fields = StructType.fromDDL(self.schema)
         return rows.selectExpr(
-            *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.fields)
         )
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -51,18 +55,18 @@ class Layout:
         rows = self.conform(rows)
         return rows.withColumn(PARTITION, F.expr(self.folder)) if self.folder else rows
 
-    def arrange(self, rows: DataFrame, is_small: bool = False) -> DataFrame:
-        """The rows in writing order, which begins with their partition if they name one."""
-        order = [*{PARTITION}.intersection(rows.columns), *(self.order or self.key)]
-        if not order:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows in writing order, spread over tasks by range."""
+        if not (order := self.writing_order(rows)):
             return rows
-        if is_small:
-            return rows.coalesce(1).sortWithinPartitions(*order)
         # The input partition breaks ties, so that even a flood of copies is spread out.
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         spread = tagged.repartitionByRange(*order, "_origin").drop("_origin")
         return spread.sortWithinPartitions(*order)
 
+    def writing_order(self, rows: DataFrame) -> list[str]:
+        return [*{PARTITION}.intersection(rows.columns), *(self.order or self.key)]
+
 
 POINTS = Layout(SCHEMAS["particles"], key=("id",))
 INDEX = Layout(SCHEMAS["stored_index"], key=("cell", "id"))
@@ -124,25 +128,32 @@ class Table:
         """
         with scratch(self.spark):
             staged = materialize(self.layout.labelled(rows))
-            self._replace(self.layout.arrange(staged), labels)
-            if labels:
-                self._empty_unfilled(labels, staged)
-
-    def _replace(self, arranged: DataFrame, labels: Collection[str] | None = None) -> None:
+            self._replace(self.layout.arrange(staged), labels, self._unfilled(labels, staged))
+
+    def _replace(
+        self,
+        arranged: DataFrame,
+        labels: Collection[str] | None = None,
+        unfilled: Collection[str] = (),
+    ) -> None:
         if labels is None or not self.labels():
             self._write_all(arranged)
             if PARTITION in arranged.columns and not self.labels():
                 self.truncate()
             return
+        # Spark stages these partitions itself, and leaves those alone that no row goes to.
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, "overwrite", PARTITION)
-
-    def _empty_unfilled(self, labels: Collection[str], written: DataFrame) -> None:
-        """Spark leaves a partition as it is if no row goes to it."""
-        filled = {label for (label,) in written.select(PARTITION).distinct().collect()}
-        for label in set(self.labels()).intersection(labels) - filled:
+        for label in unfilled:
             self.partition(label).truncate()
 
+    def _unfilled(self, labels: Collection[str] | None, rows: DataFrame) -> set[str]:
+        """Which of the labelled partitions exist, but get none of the rows."""
+        if not labels:
+            return set()
+        filled = {label for (label,) in rows.select(PARTITION).distinct().collect()}
+        return set(self.labels()).intersection(labels) - filled
+
     def _write_all(self, rows: DataFrame) -> None:
         if foreign := [name for name in self._folder.names() if not name.startswith(_SPARK_OUTPUT)]:
             raise FileExistsError(f"{self.location} is not a table: it holds {foreign[0]}")
