@@ -8,6 +8,8 @@ from octgrove.plans.joins import hashed
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -17,7 +19,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` and bind it to its declared columns by name."""
+    """Read ``<data_dir>/<name>.parquet`` and bind it to its declared columns by name.
+
+    Unless the session has chosen a size for Arrow batches, they are made smaller: texts fill
+    Spark's own 64 MB, and the JVM and the worker each hold several at once.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "15m")
     fields = (field.split() for field in SCHEMAS[name].split(","))
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return rows.select(*(F.col(column).cast(kind) for column, kind in fields))

@@ -92,11 +92,15 @@ def xxh64(strings: pa.Array) -> np.ndarray:
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Even runs of whole texts of about ``slice_bytes`` or less, to bound a worker's memory."""
+    """Even runs of whole texts of about ``slice_bytes`` or less, to bound a worker's memory.
+
+    Workers outlive their tasks, so after the last run Arrow gives back what it no longer uses.
+    """
     offsets = running_sums(pc.binary_length(texts).to_numpy())
     borders = np.linspace(0, offsets[-1], offsets[-1] // slice_bytes + 2)[:-1]
     starts = np.unique([*np.searchsorted(offsets, borders), len(texts)])
-    return itertools.starmap(slice, itertools.pairwise(starts.tolist()))
+    yield from itertools.starmap(slice, itertools.pairwise(starts.tolist()))
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(
