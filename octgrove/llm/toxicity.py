@@ -32,6 +32,8 @@ CATEGORY_CUES = {
 _STEM_LENGTHS = (4, 5)
 # The likelihood-ratio statistic that a feature exceeds by chance once in 200 times.
 _LEAST_EVIDENCE = 7.88
+# Common words that raise the odds of a category by less than this would fill the matrix for little.
+_LEAST_ODDS_RATIO = 2
 # Longer words count by their stems alone, which bounds the size of the model.
 _LONGEST_FEATURE = 100
 
@@ -67,8 +69,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000)
     """
     toxic = F.max(F.col("toxic").cast("int") > 0).alias("toxic")
     known = labels.groupBy("doc_id").agg(toxic).dropna()
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = counted(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    present, size = counted(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # A first cut leaves about twice the rows wanted, so that few have to be sorted.
+    shortlist = present.where(F.pmod(F.xxhash64("doc_id"), F.lit(size + 1)) <= 2 * max_rows)
+    drawn = counted(shortlist.orderBy(F.xxhash64("doc_id")).limit(max_rows))
     texts = docs.select("doc_id", "text").join(hashed(drawn), "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.max(readable()).alias("text"))
 
@@ -110,7 +114,7 @@ def train_chain(
     sample, rates = _bounded(marked, len(categories), max_rows)
     features = _telling_features(sample.rows, rates, max_features)
 
-    found = per_text(partial(_present_lists, features), "array<long>").alias("found")
+    found = per_text(partial(_present_lists, features), "array<int>").alias("found")
     matrix = sample.rows.select("draw", "marks", found).toArrow().sort_by("draw")
     targets = pc.list_flatten(matrix["marks"]).to_numpy().reshape(-1, len(categories))
     fold = matrix["draw"].to_numpy() % folds
@@ -172,7 +176,7 @@ def _evidence(hits: Column, rate: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
 
     statistic = 2 * (term(hits, rate) + term(F.col("n") - hits, 1 - rate))
-    return F.when(hits > F.col("n") * rate, statistic)
+    return F.when(hits * (1 - rate) > _LEAST_ODDS_RATIO * (F.col("n") - hits) * rate, statistic)
 
 
 def _count_features(hits: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +210,14 @@ def _present(features: Sequence[str], texts: pa.Array) -> tuple[np.ndarray, np.n
 
 def _present_lists(features: Sequence[str], texts: pa.Array) -> pa.ListArray:
     owners, found = _present(features, texts)
-    return pa.ListArray.from_arrays(running_sums(np.bincount(owners, minlength=len(texts))), found)
+    offsets = running_sums(np.bincount(owners, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets, found.astype(np.int32))
 
 
 def _columns(found: pa.ListArray, n_features: int) -> list[Feature]:
     """Turn the features of each example into the examples of each feature."""
-    numbers, owners = found.flatten().to_numpy(), pc.list_parent_indices(found).to_numpy()
+    numbers, ones = found.flatten().to_numpy(), np.ones(len(found))
+    owners = np.arange(len(found), dtype=np.int32).repeat(found.value_lengths().to_numpy())
     ends = np.cumsum(np.bincount(numbers, minlength=n_features))
     by_feature = np.split(owners[np.argsort(numbers, kind="stable")], ends)[:-1]
-    return [Feature(rows, np.ones(len(rows))) for rows in by_feature]
+    return [Feature(rows, ones[: len(rows)]) for rows in by_feature]
