@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from octgrove.llm.documents import WORD, boxed, identity, readable
-from octgrove.plans.checkpoints import Sized, counted, materialize, measured
+from octgrove.plans.checkpoints import counted, materialize, measured
 from octgrove.plans.joins import hashed, lookup
 
 # Windows of up to this many characters emit their variants.
@@ -55,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 
 def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
-    per_document = (
+    removals = (
         _repeats(docs, max_edits)
         .groupBy("doc")
         .agg(
@@ -63,8 +63,8 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
             F.expr("size(collect_set(line_no) FILTER (WHERE edits > 0)) AS n_near"),
         )
     )
-    removals, seen = measured(per_document, n_lines="coalesce(sum(size(removed)), 0)")
-    joined = boxed(docs).join(hashed(Sized(removals, seen["n_lines"])), "doc", "left")
+    # Most documents lose some line, so the removals grow with the corpus and are never broadcast.
+    joined = boxed(docs).join(removals.hint("shuffle_hash"), "doc", "left")
     # The outer transform only names the split text, so that it is split once.
     remaining = r"""transform(array(split(row.text, '\n')), lines -> array_join(flatten(zip_with(
         array_prepend(removed, -1), array_append(removed, size(lines)),
