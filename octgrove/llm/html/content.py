@@ -14,6 +14,8 @@ from octgrove.llm.html.wrappers import Fill, Term
 
 # A text is template if this share of the different pages that use its slot have it there.
 _TEMPLATE_SHARE = 0.8
+# Among the plain paragraphs of an article, it also takes this many pages to be sure of that.
+_NOTICE_PAGES = 8
 # A slot is navigation if links make up more than this share of its text.
 _LINK_SHARE = 0.6
 # The share of the prose that makes an element the article: with other evidence, and without.
@@ -26,6 +28,7 @@ _ARTICLE_NAMES = frozenset(["article", "entry", "main", "post", "story"])
 class _Slot:
     around: tuple[Term, ...]
     fills: Sequence[Fill]
+    n_different: int
     template: frozenset[str]
     weight: float
     """Characters per page that are neither template nor links."""
@@ -36,7 +39,8 @@ class _Slot:
     @classmethod
     def of(cls, around: tuple[Term, ...], fills: Sequence[Fill], originals: set[int]) -> "_Slot":
         uses = {(fill.page, fill.text) for fill in fills if fill.page in originals}
-        needed = max(2, _TEMPLATE_SHARE * len({page for page, _ in uses}))
+        n_different = len({page for page, _ in uses})
+        needed = max(2, _TEMPLATE_SHARE * n_different)
         counts = Counter(text for _, text in uses)
         template = frozenset(text for text, n in counts.items() if n >= needed)
         prose = sum(len(fill.text) - fill.link_chars for fill in fills if fill.text not in template)
@@ -44,7 +48,7 @@ class _Slot:
         n_pages = len({fill.page for fill in fills})
         weight = max(0, prose) / n_pages
         is_running = weight > 0 and len(fills) > n_pages and not any(map(_is_record, around))
-        return cls(around, fills, template, weight, links > _LINK_SHARE, is_running)
+        return cls(around, fills, n_different, template, weight, links > _LINK_SHARE, is_running)
 
     @property
     def tag(self) -> str:
@@ -94,14 +98,16 @@ def _article(slots: Sequence[_Slot]) -> dict[_Slot, frozenset[str]]:
         if not _is_furniture(slot, frames) and (not slot.is_navigation or slot.is_headline)
     ]
     region, depth = _main_region(prose)
-    varies = _weight(region) > 0
+    total = _weight(region)
 
     def left_out(slot: _Slot) -> frozenset[str]:
-        """In the running text of an article, even a line that every page has is part of it."""
-        running = depth > 0 and len(slot.around) > depth and " " not in slot.around[-1].label
-        return slot.template if varies and not (running and slot.tag != "div") else frozenset()
+        is_plain = len(slot.around) > depth > 0 and slot.around[-1].label in FLOW_TAGS | {"td"}
+        # A few articles may share a paragraph by chance, and near copies share most of them.
+        is_notice = slot.n_different >= _NOTICE_PAGES and sum(map(len, slot.template)) < total
+        drops = total and (not is_plain or (slot.tag == "p" and is_notice))
+        return slot.template if drops else frozenset()
 
-    return {slot: left_out(slot) for slot in region if varies or depth > 0}
+    return {slot: left_out(slot) for slot in region if total or depth}
 
 
 def _main_region(slots: list[_Slot]) -> tuple[list[_Slot], int]:

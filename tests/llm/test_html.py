@@ -37,6 +37,7 @@ UNNAMED_TEMPLATES = {
         <div class="c5">{comments}</div>""",
     "long comments": """<header><h1>{title}</h1></header><div>{body}</div>
         <div>{comments}{comments}{comments}<div><b>bo</b><p>{noise}</p></div></div>""",
+    "notice in the text": "<article><h1>{title}</h1>{body}<p>Follow us for more.</p></article>",
     "table": """<TABLE><TR><TD>{links}<TD><H1>{title}</H1>{body}<TR><TD>Since 1998</TABLE>""",
     "flat": "<p>Welcome to my pages</p><ul>{links}</ul><h1>{title}</h1>{body}<p>Sign my book</p>",
 }
@@ -75,6 +76,12 @@ def test_a_lone_page_and_its_copies_are_no_template(name, copies):
     assert extracted(*[html] * copies) == [text] * copies
 
 
+def test_a_host_of_near_copies_keeps_what_they_share():
+    html, text = page(NAMED_TEMPLATES["semantic"], 2)
+    pages = [html.replace("</article>", f"<p>edition {n}</p></article>") for n in range(12)]
+    assert extracted(*pages) == [f"{text}\n\nedition {n}" for n in range(12)]
+
+
 @pytest.mark.parametrize(
     ("pages", "wrapper"),
     [
