@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier one up to one edit, in DataFrame operations only.
+"""Removing lines that repeat an earlier one up to a few edits, in DataFrame operations only.
 
 Two strings are within one edit only if deleting at most one character from each makes them equal
 (Bocek et al., 2007). Such variants are emitted as hashed keys and joined, and the edit distance
@@ -9,11 +9,14 @@ part of a line in which the edit may lie, and its *context* a hash of everything
 Windows start as halves and are cut into smaller ones for as long as some other line has the same
 context. No variant that could meet another is lost that way, and a line that resembles no other
 costs four keys.
+
+Several edits do not fit one window, so the variants for higher bounds come from ``deletions``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from octgrove.llm.deletions import with_earlier_match
 from octgrove.llm.documents import WORD, boxed, identity, readable
 from octgrove.plans.checkpoints import counted, materialize, measured
 from octgrove.plans.joins import hashed, lookup
@@ -29,7 +32,9 @@ _HALF_KEYS = [f"context{extra}{half}" for extra, half in _HALVES]
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """``doc_id, line_no, edits`` for each line within ``max_edits`` (0 or 1) of an earlier one.
+    """``doc_id, line_no, edits`` for each line within ``max_edits`` of an earlier one.
+
+    ``edits`` is the distance to the nearest earlier line.
 
     Lines end at line feeds and are numbered from 0. One line is earlier than another by ``doc_id``
     and then by number, whether or not it is itself a repeat. Different texts under one id are
@@ -79,8 +84,8 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
 
 def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     """``doc, line_no, edits``. Exact copies are merged first, so only distinct lines are joined."""
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits cannot be negative")
     lines = _lines(docs)
     contexts = (_half(*map(F.lit, half))[0].alias(key) for half, key in zip(_HALVES, _HALF_KEYS))
     # Together the contexts hash the whole line, so they also tell exact copies.
@@ -90,9 +95,12 @@ def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     )
     copies = lookup(keyed, distinct.where("uses > 1"), _HALF_KEYS).where("place > first")
     repeats = copies.select("place.*", F.lit(0).alias("edits"))
-    if max_edits:
+    if max_edits == 1:
         near = _with_earlier_variant(_narrowed(_shared_halves(lines, distinct)))
         repeats = repeats.unionByName(near.select("place.*", F.lit(1).alias("edits")))
+    elif max_edits > 1:
+        near = with_earlier_match(lines, max_edits)
+        repeats = repeats.unionByName(near.select("place.*", "edits"))
     return repeats
 
 

@@ -1,15 +1,14 @@
 """Counting the tokens of texts without tokenizing them.
 
-No piece of a SentencePiece BPE vocabulary reaches from a word into the spaces after it. A text's
-tokens are therefore those of its pre-tokens, the stretches between such places, and each distinct
-pre-token has to be encoded only once. Its number of pieces is then joined to how often each
-document has it.
+A tokenizer cuts texts into pre-tokens, roughly words, that none of its pieces crosses. A text's
+tokens are therefore those of its pre-tokens, and each distinct pre-token has to be encoded only
+once. Its number of pieces is then joined to how often each document has it.
 
 Frequent pre-tokens would be hot keys in that join, so a bounded table of them is broadcast. All
 others are shuffled, and counted where they meet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -19,17 +18,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from octgrove.llm.documents import identity, readable
-from octgrove.llm.words import Words, in_slices, utf8_bytes
+from octgrove.llm.vocabularies import Vocabulary, vocabulary_type
+from octgrove.llm.words import in_slices
 from octgrove.plans import limits
 from octgrove.plans.checkpoints import materialize
 
-# SentencePiece writes a space as this character, and cannot tell the two apart.
-_SPACE_MARK = "▁"
-# A byte that no UTF-8 text holds.
-_CUT = b"\xff"
 _SLICE_BYTES = 4 << 20
 # Against the broadcast limit, a pre-token counts as a row for every so many of its bytes.
 _ROW_BYTES = 32
@@ -38,21 +33,26 @@ _ROW_BYTES = 32
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row, as the model would encode its whole text.
 
-    No begin or end token is counted, and a null or empty text has none at all. Repeated rows each
-    get the count of one. A model whose pieces cross pre-tokens is refused.
+    The file is a SentencePiece ``.model`` or a ``.json`` of the ``tokenizers`` library. No begin or
+    end token is counted, nothing is truncated, and a null or empty text has no token at all.
+    Repeated rows each get the count of one. A model whose pieces cross pre-tokens is refused.
     """
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(_checked_model(Path(model_file).read_bytes()))
+    kind, model = vocabulary_type(model_file), context.broadcast(Path(model_file).read_bytes())
+
+    def load() -> Vocabulary:
+        return kind(model.value)
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(partial(_count_pieces, SentencePieceProcessor(model_proto=model.value)), batches)
+        return map(partial(_count_pieces, load()), batches)
 
-    frequent = _frequent_pre_tokens(docs).select("pre_token", pieces("pre_token").alias("pieces"))
+    load().check()
+    frequent = _frequent_pre_tokens(docs, load).withColumn("pieces", pieces("pre_token"))
 
     # Each row gives a head, with all that its frequent pre-tokens add up to, and its other ones.
     parts = docs.select(identity(), readable()).mapInArrow(
-        partial(_heads_and_rare_pre_tokens, context.broadcast(frequent.toArrow())),
+        partial(_heads_and_rare_pre_tokens, load, context.broadcast(frequent.toArrow())),
         "doc_id long, digest long, n_bytes long, pre_token binary, amount long",
     )
     is_head = F.col("pre_token").isNull()
@@ -67,34 +67,11 @@ def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     return each_row.selectExpr("doc_id", "n_bytes", "`sum(tokens)` div rows AS n_tokens")
 
 
-def pre_tokens(texts: pa.Array) -> Words:
-    """Cut texts at each space that follows a word and does not end the text.
-
-    That space is left out, because the encoder puts one before whatever it is given.
-    """
-    data, offsets = utf8_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
-    is_space = data == ord(" ")
-    cuts = is_space & ~np.roll(is_space, 1)
-    filled = np.diff(offsets) > 0
-    cuts[offsets[:-1][filled]] = cuts[offsets[1:][filled] - 1] = False
-    marked = np.where(cuts, np.uint8(_CUT[0]), data)
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(marked)]
-    cut = pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(texts), buffers), _CUT)
-    return Words.of_lists(cut)
-
-
-def _checked_model(model: bytes) -> bytes:
-    encoder = SentencePieceProcessor(model_proto=model)
-    pieces = encoder.id_to_piece(list(range(len(encoder))))
-    keeps_spaces = encoder.normalize("a  \n") == " a  \n".replace(" ", _SPACE_MARK)
-    if not keeps_spaces or any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
-        raise ValueError("the model must keep white space, and end every piece before a space")
-    return model
-
-
-def _frequent_pre_tokens(docs: DataFrame) -> DataFrame:
+def _frequent_pre_tokens(docs: DataFrame, load: Callable[[], Vocabulary]) -> DataFrame:
     """As many of the most frequent pre-tokens as may be broadcast."""
-    repeats = docs.select(readable()).mapInArrow(_repeated_pre_tokens, "pre_token binary, n long")
+    repeats = docs.select(readable()).mapInArrow(
+        partial(_repeated_pre_tokens, load), "pre_token binary, n long"
+    )
     rank = F.floor(4 * F.log2(F.sum("n"))).alias("rank")
     ranked = materialize(repeats.groupBy("pre_token").agg(rank))
     room, lowest = limits.broadcast_rows(docs.sparkSession), None
@@ -103,21 +80,25 @@ def _frequent_pre_tokens(docs: DataFrame) -> DataFrame:
         room -= size
         if room >= 0:
             lowest = level
-    return ranked.where(F.col("rank") >= F.lit(lowest))
+    return ranked.where(F.col("rank") >= F.lit(lowest)).select("pre_token")
 
 
-def _repeated_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_pre_tokens(
+    load: Callable[[], Vocabulary], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    vocabulary = load()
     for batch in in_slices(batches, _SLICE_BYTES):
-        words = pre_tokens(batch["text"])
+        words = vocabulary.pre_tokens(batch["text"])
         counts = np.bincount(words.ids)
         yield pa.record_batch({"pre_token": words.vocabulary, "n": counts}).filter(counts > 1)
 
 
 def _heads_and_rare_pre_tokens(
-    frequent: Broadcast, batches: Iterator[pa.RecordBatch]
+    load: Callable[[], Vocabulary], frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    vocabulary = load()
     for batch in in_slices(batches, _SLICE_BYTES):
-        words = pre_tokens(batch["text"])
+        words = vocabulary.pre_tokens(batch["text"])
         owners, ids, frequencies = words.frequencies()
         listed = pc.index_in(words.vocabulary, frequent.value["pre_token"])
         pieces = frequent.value["pieces"].take(listed).fill_null(0).to_numpy()[ids]
@@ -136,8 +117,8 @@ def _heads_and_rare_pre_tokens(
             yield pa.record_batch(dict(zip(["doc_id", "digest"], docs.flatten())) | columns)
 
 
-def _count_pieces(encoder: SentencePieceProcessor, words: pa.Array) -> pa.Array:
+def _count_pieces(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     coded = pc.dictionary_encode(words)
     distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    lengths = map(len, encoder.encode(distinct, num_threads=1))
+    lengths = vocabulary.count_pieces(distinct)
     return pa.array(np.fromiter(lengths, np.int64, len(distinct))).take(coded.indices)

@@ -14,6 +14,15 @@ def within_one_edit(one, other):
     return longer[same + 1 :] == shorter[same + (len(one) == len(other)) :]
 
 
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for n, mine in enumerate(one, 1):
+        above, row = row, [n]
+        for m, theirs in enumerate(other):
+            row.append(min(above[m] + (mine != theirs), above[m + 1] + 1, row[m] + 1))
+    return row[-1]
+
+
 def edited(line, rng):
     at = rng.choice([0, len(line) // 2, len(line) - 1, len(line), rng.randint(0, len(line))])
     return line[:at] + rng.choice(["", "a", "é", "😀"]) + line[at + rng.randint(0, 1) :]
@@ -35,6 +44,37 @@ def test_repeats_match_comparing_all_pairs(spark, either_limits):
     assert bag(line_dedup.repeated_lines(documents(spark, rows[::-1]))) == expected
 
 
+@pytest.mark.parametrize(
+    "max_edits, either_limits",
+    [(2, "tight limits"), (3, "default limits")],
+    indirect=["either_limits"],
+)
+def test_higher_bounds_match_comparing_all_pairs(spark, max_edits, either_limits):
+    rng, lines = random.Random(max_edits), []
+    for length in (1, 2, 4, 5, 9, 30, 31, 32, 33, 70):
+        family = ["".join(rng.choices("abé", k=length))]
+        for _ in range(60):
+            family.append(edited(rng.choice(family[-4:]), rng))
+        lines += filter(None, rng.sample(family, 14))
+    rng.shuffle(lines)
+    expected = Counter()
+    for number, line in enumerate(lines[1:], 1):
+        nearest = min(edit_distance(line, other) for other in lines[:number])
+        if nearest <= max_edits:
+            expected[number, 0, nearest] += 1
+    assert {edits for *_, edits in expected} == set(range(max_edits + 1))
+    assert bag(line_dedup.repeated_lines(documents(spark, enumerate(lines)), max_edits)) == expected
+
+
+def test_two_edits_among_odd_rows_and_in_very_long_periodic_lines(spark):
+    long_line = "long" * 50_000
+    near = long_line[:7] + long_line[8:177_777] + "!" + long_line[177_777:]
+    far = long_line[:-9] + "???" + long_line[-6:]
+    docs = documents(spark, [*odd_documents(), (950, near), (951, far)])
+    expected = documents(spark, [*odd_documents(), (951, far)])
+    assert bag(line_dedup.drop_repeated_lines(docs, max_edits=2)) == bag(expected)
+
+
 def test_texts_keep_the_earliest_and_all_blank_lines(spark):
     rows = [
         (2, "page 2 of 9\n\nown words\n\nab cd\nown words"),
@@ -65,7 +105,11 @@ def test_a_third_of_all_lines_from_one_template(spark):
     assert line_dedup.drop_repeated_lines(docs).count() == 6001
 
 
-def test_no_documents_and_an_unusable_bound(spark):
-    assert line_dedup.dedup_lines(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_no_documents(spark, max_edits):
+    assert line_dedup.dedup_lines(documents(spark, []), max_edits).count() == 0
+
+
+def test_an_unusable_bound(spark):
     with pytest.raises(ValueError, match="max_edits"):
         line_dedup.dedup_lines(documents(spark, []), max_edits=-1)

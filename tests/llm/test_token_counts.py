@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from octgrove.llm import queries
 from octgrove.llm.documents import read_table
@@ -24,15 +25,49 @@ def encoded(rows, model_file):
     return [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in rows]
 
 
-def test_counts_equal_encoding_whole_texts(spark, either_limits, model_file):
+def awkward_documents(*more_parts):
     parts = [*"    \n\t\r▁.;é😀\x00 ", " " * 19, "the", "ing", "<s>", "</s>", "<unk>", "123"]
+    parts += more_parts
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(parts, k=rng.randrange(n % 40 + 2)))) for n in range(800)]
-    rows += odd_documents()
+    return rows + odd_documents()
+
+
+def test_counts_equal_encoding_whole_texts(spark, either_limits, model_file):
+    rows = awkward_documents()
     counts = count_tokens(documents(spark, rows), model_file)
     assert bag(counts) == Counter(encoded(rows, model_file))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_count_as_their_library_does(spark, model_file, name):
+    rows = awkward_documents("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "E\u0301")
+    tokenizer = Tokenizer.from_file(str(model_file.with_name(name)))
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    expected = Counter((n, len(encoding)) for (n, _), encoding in zip(rows, encodings))
+    counts = count_tokens(documents(spark, rows), model_file.with_name(name))
+    assert bag(counts.drop("n_bytes")) == expected
+
+
+@pytest.mark.parametrize(
+    "pre_tokenizer, added, reason",
+    [
+        (None, [], "must have a pre-tokenizer"),
+        (pre_tokenizers.Metaspace(prepend_scheme="first"), [], "position in the text"),
+        (pre_tokenizers.Whitespace(), [AddedToken("<mask>", lstrip=True)], "only as written"),
+    ],
+)
+def test_tokenizers_that_would_be_miscounted_are_refused(
+    spark, tmp_path, pre_tokenizer, added, reason
+):
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizer
+    tokenizer.add_special_tokens(added)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    with pytest.raises(ValueError, match=reason):
+        count_tokens(documents(spark, []), tmp_path / "tokenizer.json")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_count(spark, model_file, rows):
     assert count_tokens(documents(spark, rows), model_file).collect() == [(1, 0, 0)] * len(rows)
