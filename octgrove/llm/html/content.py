@@ -22,6 +22,7 @@ _LINK_SHARE = 0.6
 _NOTABLE_SHARE = 0.2
 _MAIN_SHARE = 0.6
 _ARTICLE_NAMES = frozenset(["article", "entry", "main", "post", "story"])
+_LEAD_NAMES = frozenset(["abstract", "intro", "lead", "lede", "standfirst"])
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,6 +59,10 @@ class _Slot:
     def is_headline(self) -> bool:
         return self.tag == "h1" and not self.template
 
+    @property
+    def is_lead(self) -> bool:
+        return any(_LEAD_NAMES.intersection(element.label.split()) for element in self.around)
+
 
 def main_texts(wrapper: Term, n_pages: int) -> list[str]:
     """The article of each page of the wrapper, with blank lines between its blocks."""
@@ -92,11 +97,8 @@ def _original_pages(wrapper: Term) -> set[int]:
 def _article(slots: Sequence[_Slot]) -> dict[_Slot, frozenset[str]]:
     """Of the slots that a page uses, those of its article, each with the texts to leave out."""
     frames = _frames(slots)
-    prose = [
-        slot
-        for slot in slots
-        if not _is_furniture(slot, frames) and (not slot.is_navigation or slot.is_headline)
-    ]
+    if not _weight(prose := _prose(slots, frames)):
+        prose = _prose(slots, frames | _misnamed_frames(slots))
     region, depth = _main_region(prose)
     total = _weight(region)
 
@@ -110,16 +112,28 @@ def _article(slots: Sequence[_Slot]) -> dict[_Slot, frozenset[str]]:
     return {slot: left_out(slot) for slot in region if total or depth}
 
 
+def _prose(slots: Sequence[_Slot], frames: set[Term]) -> list[_Slot]:
+    return [
+        slot
+        for slot in slots
+        if not _is_furniture(slot, frames) and (not slot.is_navigation or slot.is_headline)
+    ]
+
+
 def _main_region(slots: list[_Slot]) -> tuple[list[_Slot], int]:
-    """Go down into the element that holds the article, keeping a headline passed on the way."""
+    """Go down to the element with the article, keeping a headline and lead passed on the way."""
     passed, depth = [], 0
     while inside := _article_branch(slots, depth):
-        passed += [slot for slot in slots if slot.is_headline and slot not in inside]
+        for slot in slots:
+            if slot.is_headline and slot not in inside:
+                passed = [slot]
+            elif passed and slot.is_lead and slot not in inside:
+                passed.append(slot)
         slots, depth = inside, depth + 1
         if slots[0].around[depth - 1].tag == "article":
             break
     is_headed = any(slot.tag == "h1" for slot in slots)
-    return slots if is_headed else passed[-1:] + slots, depth
+    return slots if is_headed else passed + slots, depth
 
 
 def _article_branch(slots: list[_Slot], depth: int) -> list[_Slot]:
@@ -166,6 +180,23 @@ def _frames(slots: Sequence[_Slot]) -> set[Term]:
     return frames
 
 
+def _misnamed_frames(slots: Sequence[_Slot]) -> set[Term]:
+    """Divisions and forms around an element that has a heading and is named as an article is.
+
+    Some sites wrap whole pages in a form, or in a division called "content-sidebar-wrap".
+    """
+    frames, names = set(), _ARTICLE_NAMES | {"content"}
+    for around in (slot.around for slot in slots if slot.tag in HEADINGS):
+        for depth, element in enumerate(around):
+            if names.intersection(element.label.split()) and not _furniture_names(element):
+                frames.update(
+                    outer
+                    for outer in around[:depth]
+                    if outer.tag == "form" or names.intersection(outer.label.split()[1:])
+                )
+    return frames
+
+
 def _is_furniture(slot: _Slot, frames: set[Term]) -> bool:
     elements = [element for element in slot.around if element not in frames]
     names = set().union(*map(_furniture_names, elements))

@@ -29,6 +29,7 @@ FURNITURE = frozenset(
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|template)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    | <(audio|button|canvas|iframe|object|select|svg|video)(?=[\s>])(?:(?!</?\2).)*+</\2\s*>
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -38,10 +39,27 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(
     r"(?<![^\W_])[^\W_]*\d[A-Za-z][^\W_]*|[A-Z]+(?![a-z])|[A-Z]?[a-z]+|(?<!\d)\d\d?(?!\d)"
 )
-# Class names such as "has-sidebar" or "tag-social" describe a page rather than name a part of it.
-_STATE_NAME = re.compile(r"(?<!\S)(has|with|no|is|tag|category)[-_]\S*")
+# Class names such as "has-sidebar" or "menu-open" describe a page rather than name a part of it.
+_STATE_NAME = re.compile(
+    r"(?<!\S)((has|with|no|is|tag|category)[-_]\S*|\S*[-_](open|closed|enabled|disabled)(?!\S))"
+)
+# The usual captions of furniture, in groups named by its kind.
+_CAPTION = re.compile(
+    r"""[\W\d]*+(?:
+      (?P<advert>ads?|advert|advertisements?|sponsored(?:\ content|\ links)?)
+    | (?P<comments>(?:reader\ )?comments|replies|leave\ a\ (?:comment|reply))
+    | (?P<related>related\ (?:articles|posts|stories)|you\ (?:may|might)\ also\ like)
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Inline elements that can be furniture by their names.
+_NAMED_INLINE = frozenset(["a", "ins", "small", "span"])
+_INLINE_FURNITURE = FURNITURE - {"header", "related", "search"}
+_NAMING = re.compile(r"\s(aria|class|hidden|id|itemprop|role|style)", re.IGNORECASE)
+_ANCHOR = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
+
 # The open elements that the start of an element ends.
 _ENDED_BY_ANY = HEADINGS | {"p"}
 _ENDED_BY = {
@@ -60,14 +78,15 @@ def tokenize(page: str) -> list[Token]:
     """The block elements and texts of a page.
 
     Inline markup is dissolved, character references are decoded and white space is collapsed.
-    Scripts, styles, comments and the title are left out. One line break is a space; two end a text.
+    Scripts, styles, comments, controls, embedded media and the title are left out. One line break
+    is a space; two end a text.
     """
     stream, done = _Stream(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
             stream.text(page[done : markup.start()])
         done = markup.end()
-        _, closes, tag, attributes = markup.groups()
+        *_, closes, tag, attributes = markup.groups()
         if closes:
             stream.end(tag.lower())
         elif tag:
@@ -77,15 +96,26 @@ def tokenize(page: str) -> list[Token]:
     return stream.tokens
 
 
+def announced_by(caption: str) -> str | None:
+    """The kind of furniture that a caption such as "3 Comments" stands above, if any."""
+    match = _CAPTION.fullmatch(caption)
+    return match and match.lastgroup
+
+
 def label_of(tag: str, attributes: str) -> str:
     """The tag, and the words that name the element, between spaces."""
     words = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
+        # The id of a heading is made from its text.
+        if name in ("class", "itemprop", "role") or (name == "id" and tag not in HEADINGS):
             words.update(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("hidden")
+        elif name == "aria-hidden" and value == "true" and tag in LAYOUT_TAGS:
+            words.add("hidden")
+        elif name == "aria-label" and (announced := announced_by(value)):
+            words.add(announced)
     return " ".join([tag, *sorted(words)])
 
 
@@ -96,7 +126,7 @@ class _Stream:
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
-        self._muted_by: str | None = None
+        self._muted_by: list[str] = []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in FLOW_TAGS or tag in LAYOUT_TAGS:
@@ -111,21 +141,20 @@ class _Stream:
         elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
+        elif self._mutes(tag, attributes):
+            self._muted_by.append(tag)
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in FURNITURE or (tag == "span" and attributes):
-            named = not FURNITURE.isdisjoint(label_of(tag, attributes).split())
-            if named and not self._muted_by and not attributes.endswith("/"):
-                self._muted_by = tag
+            is_anchor = not HEADINGS.isdisjoint(self._open[-1:]) and _ANCHOR.search(attributes)
+            self._in_link = "href" in attributes.lower() and not is_anchor
 
     def end(self, tag: str) -> None:
         if tag in self._open:
             self.close_down_to(len(self._open) - 1 - self._open[::-1].index(tag))
             self._in_link = False
+        elif tag in self._muted_by[-1:]:
+            self._muted_by.pop()
         elif tag == "a":
             self._in_link = False
-        elif tag == self._muted_by:
-            self._muted_by = None
         elif tag == "p":
             self._end_text()
 
@@ -141,8 +170,19 @@ class _Stream:
         self.tokens += [None] * (len(self._open) - depth)
         del self._open[depth:]
 
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is furniture, or has to be counted to find where that ends."""
+        if attributes.endswith("/"):
+            return False
+        if self._muted_by:
+            return tag == self._muted_by[0]
+        # In program text, names such as "comment" only choose colours.
+        if tag in _NAMED_INLINE and _NAMING.search(attributes) and "pre" not in self._open:
+            return not _INLINE_FURNITURE.isdisjoint(label_of(tag, attributes).split())
+        return tag in FURNITURE
+
     def _end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.tokens.append((text, self._link_chars))
         self._parts, self._link_chars = [], 0
-        self._muted_by, self._after_break = None, False
+        self._muted_by, self._after_break = [], False

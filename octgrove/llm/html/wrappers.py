@@ -9,12 +9,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from octgrove.llm.html.tokens import Token
+from octgrove.llm.html.tokens import HEADINGS, Token, announced_by
 
 TEXT, GROUP = "#text", "#group"
 
 # These elements serve any purpose, so they are also told apart by what they open with.
 _GENERIC = frozenset(["center", "div", "section", "table", "td", "tr"])
+# The caption of an advert, or one that is no heading, speaks only for a box of so many characters.
+_BOX_CHARS = 300
 
 
 class Fill(NamedTuple):
@@ -79,6 +81,8 @@ def _expression_of(page: int, tokens: list[Token]) -> Term:
         elif token is not None:
             open_terms[-1].terms.append(Term(TEXT, TEXT, [], [Fill(page, position, *token)]))
         elif (element := open_terms.pop()).terms:
+            if element.tag in ("div", "section") and (kind := _announced(element)):
+                element.label = element.key = f"{element.label} {kind}"
             if element.tag in _GENERIC:
                 first = element.terms[0]
                 linked = any(2 * fill.link_chars > len(fill.text) for fill in first.fills)
@@ -88,6 +92,17 @@ def _expression_of(page: int, tokens: list[Token]) -> Term:
     return Term("", terms=_folded(open_terms[0].terms))
 
 
+def _announced(element: Term) -> str | None:
+    """The kind of furniture that an element is, to go by the caption that it opens with."""
+    first = element.terms[0]
+    fills = first.fills or first.terms[0].fills
+    kind = announced_by(fills[0].text) if fills and first.tag not in _GENERIC else None
+    if kind and (kind == "advert" or first.tag not in HEADINGS):
+        n_chars = sum(len(fill.text) for _, slot in element.slots() for fill in slot.fills)
+        return kind if n_chars <= _BOX_CHARS else None
+    return kind
+
+
 def _united(mine: Term, other: Term) -> Term:
     """Generalise a term, in place unless it has to become a group, to match another as well."""
     optional = mine.optional or other.optional

@@ -27,6 +27,18 @@ NAMED_TEMPLATES = {
         <div class="body">{body}</div></div><div id="comments">{comments}</div></div></form>""",
     "headline above the text": """<div class="k1"><ul>{links}</ul></div><h1>{title}</h1>
         <div class="k2">{noise}</div><div class="text">{body}</div>""",
+    "a form around the page": """<form id="page"><nav>{links}</nav><div id="content">
+        <h2>{title}</h2>{body}</div><footer>{noise}</footer></form>""",
+    "a frame named after its parts": """<div class="content-sidebar-wrap"><div class="post">
+        <h2>{title}</h2>{body}</div><div class="sidebar">{noise}</div></div>""",
+    "names of states": '<article class="post comments-open"><h2>{title}</h2>{body}</article>',
+    "captions": """<article><h1>{title}</h1><div><small>Advertisement</small><p>{noise}</p></div>
+        {body}<section><h3>Comments (4)</h3>{comments}</section></article>""",
+    "accessible names": """<article><h1>{title}</h1><div aria-label="Sponsored">{noise}</div>{body}
+        <div aria-hidden="true">{noise}</div><div itemprop="comment">{noise}</div></article>""",
+    "inline and embedded furniture": """<article><h1>{title}<span class="ad"><span>Ad</span> {noise}
+        </span></h1><ins class="advert">{noise}</ins>{body}<a class="share" href="/s">Share</a>
+        <button><div>{noise}</div></button><video><p>{noise}</p></video></article>""",
 }
 UNNAMED_TEMPLATES = {
     "divisions": """<div>{links}</div><div><p>We use cookies to make this site better.</p></div>
@@ -103,6 +115,30 @@ def test_sloppy_markup_references_and_white_space():
     assert extracted(html) == ["\n\n".join([*blocks, "left", "right"])]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article><h1>one</h1><h2 id="related-work">two</h2><p>three more</p></article>',
+        '<article><h1>one</h1><h2><a class="header" href="#two">two</a></h2><p>three more',
+        '<article><h1>one</h1><pre><span class="comment">two</span></pre><p>three more',
+        '<h1>one</h1><div class="lead"><p>two</p></div><div class="body"><p>three more</p></div>',
+        "<article><h1>one<svg/></h1><p>two<button></p><p>three more<svg></svg></article>",
+    ],
+)
+def test_parts_of_an_article_that_look_like_furniture_stay(html):
+    assert extracted(html) == ["one\n\ntwo\n\nthree more"]
+
+
+def test_a_caption_does_not_turn_a_long_text_into_an_advert():
+    text = prose(0, 100).replace("\n", " ")
+    assert extracted(f"<div><p>Advertisement</p><p>{text}</p></div>")[0].endswith(text)
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    html = '<div class="sidebar"><div class="content"><h2>About</h2><p>Who we are</p></div></div>'
+    assert extracted(html) == [""]
+
+
 def test_very_deep_and_very_long_pages_lose_nothing():
     deep = "<article>" + "".join(f"<div>level {n}" for n in range(3000))
     wide = "<article>" + "".join(f"<h2>part {n}</h2><p>text {n}</p>" for n in range(10_000))
