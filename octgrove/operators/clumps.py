@@ -7,9 +7,8 @@ from octgrove.functions.cells import (
     GRID_AXES,
     MAX_CODE_DEPTH,
     cell_code,
-    grid_code,
+    cell_key,
     grid_position,
-    key_of_code,
     level_bound,
 )
 from octgrove.functions.coordinates import AXES, per_axis
@@ -52,10 +51,10 @@ def linked_groups(points: DataFrame, link: float | None = None) -> DataFrame:
 
     boxes = Sized(grains.drop(*GRID_AXES, "n"), seen["size"])
     labels = connected_components(_grain_links(boxes, sites, link))
-    groups = _with_component_totals(grains.selectExpr("group AS node", "n AS n_points"), labels)
+    nodes = grains.selectExpr("group AS node", "n AS n_points")
     groups = materialize(
-        groups.selectExpr(
-            "node AS group", "first_node AS group_id", "all_points AS group_size", "n_points"
+        _with_component_totals(nodes, labels, "node").selectExpr(
+            "node AS group", "first AS group_id", "all_points AS group_size", "n_points"
         )
     )
     of_others = lookup(others, Sized(groups.where("n_points > 1"), shared.size), ["group"])
@@ -71,25 +70,24 @@ def dense_regions(points: DataFrame, min_points: int = 4, depth: int | None = No
     number of cells and number of points as ``region_cell, region_size, region_points``.
     """
     depth = level_bound(points.count()) if depth is None else depth
+    centre = {axis: (F.col(index) + 0.5) / 2**depth for axis, index in zip(AXES, GRID_AXES)}
     dense = counted(
         points.withColumns(grid_position(depth))
         .groupBy(*GRID_AXES)
         .agg(F.expr("count(*) AS n_points"))
         .where(f"n_points >= {min_points}")
-        .withColumn("node", grid_code(depth))
+        .withColumns(centre)
+        .withColumns({"cell": cell_key(depth), "node": F.monotonically_increasing_id()})
+        .drop(*AXES)
     )
     above = "stack(3, i + 1, j, k, i, j + 1, k, i, j, k + 1) AS (i, j, k)"
-    is_dense = broadcast_if_small(Sized(dense.rows.selectExpr("node AS b"), dense.size))
-    edges = (
-        dense.rows.selectExpr("node AS a", "node AS place", above)
-        .where(f"greatest(i, j, k) < {2**depth}")
-        .select("a", grid_code(depth).alias("b"), "place")
-        .join(is_dense, "b", "left_semi")
-    )
-    return _with_component_totals(dense.rows, connected_components(edges)).select(
-        key_of_code("node").alias("cell"),
+    targets = broadcast_if_small(Sized(dense.rows.selectExpr(*GRID_AXES, "node AS b"), dense.size))
+    steps = dense.rows.selectExpr("node AS a", "cell AS place", above)
+    edges = steps.join(targets, list(GRID_AXES)).select("a", "b", "place")
+    return _with_component_totals(dense.rows, connected_components(edges), "cell").select(
+        "cell",
         "n_points",
-        key_of_code("first_node").alias("region_cell"),
+        F.col("first").alias("region_cell"),
         F.col("n_nodes").alias("region_size"),
         F.col("all_points").alias("region_points"),
     )
@@ -111,22 +109,22 @@ def _grain_links(grains: Sized, sites: DataFrame, link: float) -> DataFrame:
     return near.where("doubt IS NULL").drop("doubt").union(confirmed)
 
 
-def _with_component_totals(nodes: DataFrame, labels: Sized) -> DataFrame:
-    """To ``node, n_points``, add the component's ``first_node``, ``n_nodes`` and ``all_points``."""
+def _with_component_totals(nodes: DataFrame, labels: Sized, name: str) -> DataFrame:
+    """Each node's name and ``n_points``, with its component's ``first, n_nodes, all_points``."""
     labelled = materialize(nodes.join(broadcast_if_small(labels), "node", "left"))
     totals = (
         labelled.where("component IS NOT NULL")
         .groupBy("component")
         .agg(
-            F.expr("min(node) AS first"), F.expr("count(*) AS n"), F.expr("sum(n_points) AS total")
+            F.min(name).alias("first"), F.expr("count(*) AS n"), F.expr("sum(n_points) AS total")
         )
     )
     # A node without edges is its own component; as nulls they would all land in one task.
     keyed = labelled.withColumn("component", F.coalesce("component", "node"))
     return lookup(keyed, totals, ["component"], "left").selectExpr(
-        "node",
+        name,
         "n_points",
-        "coalesce(first, node) AS first_node",
+        f"coalesce(first, {name}) AS first",
         "coalesce(n, 1) AS n_nodes",
         "coalesce(total, n_points) AS all_points",
     )

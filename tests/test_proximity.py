@@ -153,3 +153,13 @@ def test_dense_regions_match_brute_force(spark, tables):
         for cell in region
     ]
     assert sorted(map(tuple, proximity.dense_regions(spark, tables).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("depth", [16, 30])
+def test_dense_regions_in_the_deepest_cells(spark, depth):
+    positions = [(0.5 + step / 2**depth, 0.25, 0.75) for step in (-1, 0, 2)]
+    first, second, apart = (brute_force.key(position, depth) for position in positions)
+    found = clumps.dense_regions(as_points(spark, positions * 4), depth=depth)
+    assert sorted(found.collect()) == [
+        (first, 4, first, 2, 8), (second, 4, first, 2, 8), (apart, 4, apart, 1, 4)
+    ]
