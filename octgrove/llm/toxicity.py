@@ -183,29 +183,41 @@ def _count_features(hits: list[str], batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in in_slices(batches):
         marks = batch["marks"].flatten().to_numpy().reshape(len(batch), -1)
         weights = dict(zip(["n", *hits], [np.ones(len(batch)), *marks.T]))
-        words = Words.terms_of(batch["text"])
-        for view in map(pc.dictionary_encode, _views(words.vocabulary)):
-            seen = Words(view.indices.to_numpy()[words.ids], view.dictionary, words.offsets)
-            owners, ids, _ = seen.frequencies()
+        for names, owners, ids in _views(batch["text"]):
             if len(ids):
-                sums = {name: np.bincount(ids, weight[owners]) for name, weight in weights.items()}
-                yield pa.record_batch({"feature": view.dictionary, **sums})
+                sums = {
+                    column: np.bincount(ids, weight[owners], len(names))
+                    for column, weight in weights.items()
+                }
+                yield pa.record_batch({"feature": names, **sums}).filter(sums["n"] > 0)
 
 
-def _views(words: pa.Array) -> list[pa.Array]:
-    """The features of each word: itself, and its stems followed by a dash and their length."""
-    stems = (pc.utf8_replace_slice(words, length, 2**31, f"-{length}") for length in _STEM_LENGTHS)
-    return [words, *stems]
+def _views(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per kind of feature its names, and the distinct pairs of a text and the number of a name.
+
+    A word is named by itself, and a stem is followed by a dash and its length. A harmless word can
+    begin like an abusive one, but two rarely do. So a stem that a text has in several different
+    words is a further feature, marked by a plus.
+    """
+    words = Words.terms_of(texts)
+    owners, ids, _ = words.frequencies()
+    yield words.vocabulary, owners, ids
+    for length in _STEM_LENGTHS:
+        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words.vocabulary, 0, length))
+        width = max(1, len(stems.dictionary))
+        pairs, forms = np.unique(owners * width + stems.indices.to_numpy()[ids], return_counts=True)
+        for mark, found in ("", pairs), ("+", pairs[forms > 1]):
+            names = pc.utf8_replace_slice(stems.dictionary, length, length, f"-{length}{mark}")
+            yield names, *np.divmod(found, width)
 
 
 def _present(features: Sequence[str], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of a feature in it, by text."""
-    words, known = Words.terms_of(texts), pa.array(features, texts.type)
-    owners, width, pairs = words.owners(), max(1, len(features)), []
-    for view in _views(words.vocabulary):
-        numbers = pc.index_in(view, known).fill_null(-1).to_numpy()[words.ids]
+    known, width, pairs = pa.array(features, texts.type), max(1, len(features)), []
+    for names, owners, ids in _views(texts):
+        numbers = pc.index_in(names, known).fill_null(-1).to_numpy()[ids]
         pairs.append(owners[numbers >= 0] * width + numbers[numbers >= 0])
-    return np.divmod(np.unique(np.concatenate(pairs)), width)
+    return np.divmod(np.sort(np.concatenate(pairs)), width)
 
 
 def _present_lists(features: Sequence[str], texts: pa.Array) -> pa.ListArray:

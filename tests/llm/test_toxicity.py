@@ -43,6 +43,18 @@ def test_unseen_texts_get_their_categories(spark, chain):
     assert likely[:3] == [{"insult", "toxic"}, {"contempt", "toxic"}, {"other_abuse", "toxic"}]
 
 
+def test_a_stem_in_several_words_is_told_from_one_harmless_word(spark):
+    def text(seed, n_forms):
+        forms = [f"grumf{seed}x{form % n_forms}" for form in range(2)] if n_forms else []
+        return " ".join([prose(seed), *forms])
+
+    rows = [(n, text(n, n % 3)) for n in range(360)]
+    labels = spark.createDataFrame([(n, int(n % 3 == 2)) for n in range(300)], LABELS)
+    trained = toxicity.train_on_labels(documents(spark, rows), labels)
+    unseen = toxicity.classify(documents(spark, rows[300:]), trained)
+    assert sorted(row.doc_id for row in unseen.where("toxic").collect()) == [*range(302, 360, 3)]
+
+
 def test_later_links_use_the_earlier_probabilities(chain):
     assert [len(weights) for weights in chain.chain_weights] == [0, 1, 2, 3, 4]
     insult, contempt, _, _ = chain.chain_weights[-1]
