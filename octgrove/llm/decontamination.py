@@ -3,6 +3,7 @@
 A seed is a run of ``min_match`` tokens, and every tile consists of seeds. One scan therefore cuts
 each document down to its excerpt, the tokens in seeds that a filter of fixed greatest size lets
 through. Excerpts are joined to items on their seeds, and the pairs that share enough are tiled.
+A document may hold a whole benchmark, so its excerpt meets its items in blocks, not one by one.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from octgrove.llm.documents import boxed, identity, readable, without
-from octgrove.llm.tiling import Tile, Tokens, greedy_tiles, rolling_hashes
+from octgrove.llm.tiling import SeedIndex, Tile, Tokens, rolling_hashes
 from octgrove.llm.words import Words, per_text, struct_of, xxh64
 from octgrove.plans.checkpoints import Sized, counted, materialize, measured
 from octgrove.plans.joins import hashed, lookup
@@ -28,6 +29,8 @@ _FILTER_PROBES = (8, 14, 20, 26)
 _FILTER_INDEX_BITS = 22
 # A seed that occurs more often than this in the benchmark is part of a template.
 _TEMPLATE_USES = 16
+# The most items that are tiled against one copy of an excerpt.
+_BLOCK_ITEMS = 512
 
 
 def find_leaks(
@@ -89,11 +92,14 @@ def _excerpts_and_leaks(
     suspects = excerpts.where("size(seeds) > 0").dropDuplicates(["doc"])
 
     pairs = _candidates(suspects, Sized(items, n_tokens), min_match, threshold)
-    patterns = items.select("item", "item_id", F.col("tokens").alias("item_tokens"))
-    paired = lookup(pairs, Sized(patterns, n_tokens), ["item"]).join(suspects, "doc")
-    covered = F.expr("aggregate(tiles, 0L, (total, tile) -> total + tile.length)")
-    scored = paired.withColumn("tiles", _tiles(min_match)).select(
-        "doc", "item_id", (covered / F.size("item_tokens")).alias("coverage"), "tiles"
+    paired = lookup(pairs, Sized(items.drop("seeds"), n_tokens), ["item"])
+    by_block = paired.groupBy("doc", F.expr(f"item div {_BLOCK_ITEMS}"))
+    blocks = by_block.agg(F.collect_list(F.struct("item_id", "tokens")).alias("items"))
+    tiled = blocks.join(suspects, "doc").select("doc", "items", _tiles(min_match).alias("tiles"))
+    covered = "aggregate(tiles, 0L, (total, tile) -> total + tile.length)"
+    each = tiled.selectExpr("doc", "inline(arrays_zip(items, tiles)) AS (item, tiles)")
+    scored = each.selectExpr(
+        "doc", "item.item_id", f"{covered} / size(item.tokens) AS coverage", "tiles"
     )
     return excerpts.select("doc"), scored.where(F.col("coverage") > threshold)
 
@@ -167,17 +173,20 @@ def _excerpts(min_match: int, seed_filter: Broadcast | None, texts: pa.Array) ->
 
 
 def _tiles(min_match: int) -> Column:
-    """The tiles of ``item_tokens`` in the excerpt ``tokens, positions``."""
+    """The tiles of each of the ``items`` in the excerpt ``tokens, positions``."""
 
     def arrays(lists: pa.Array, kind: type) -> Iterator[np.ndarray]:
         return (row.values.to_numpy().view(kind) for row in lists)
 
-    @F.arrow_udf("array<struct<item_start: long, doc_start: long, length: long>>")
-    def tile(items: pa.Array, docs: pa.Array, positions: pa.Array) -> pa.Array:
-        patterns = (Tokens(hashes, np.arange(len(hashes))) for hashes in arrays(items, np.uint64))
+    @F.arrow_udf("array<array<struct<item_start: long, doc_start: long, length: long>>>")
+    def tile(blocks: pa.Array, docs: pa.Array, positions: pa.Array) -> pa.Array:
         excerpts = map(Tokens, arrays(docs, np.uint64), arrays(positions, np.int64))
-        tiles = [greedy_tiles(*pair, min_match) for pair in zip(patterns, excerpts)]
-        return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64()))))
-
-    # Otherwise Spark would tile each pair a second time for the filter on coverage.
-    return tile.asNondeterministic()("item_tokens", "tokens", "positions")
+        tiles = [
+            list(map(SeedIndex(excerpt, min_match).tiles, arrays(block.values, np.uint64)))
+            for excerpt, block in zip(excerpts, blocks)
+        ]
+        tile_type = pa.struct(dict.fromkeys(Tile._fields, pa.int64()))
+        return pa.array(tiles, pa.list_(pa.list_(tile_type)))
+
+    # Otherwise Spark may tile each block a second time for a filter on the result.
+    return tile.asNondeterministic()("items.tokens", "tokens", "positions")

@@ -66,6 +66,42 @@ def greedy_tiles(item: Tokens, doc: Tokens, min_match: int) -> list[Tile]:
     return tiles
 
 
+class SeedIndex:
+    """A document's runs of ``min_match`` tokens, sorted, for tiling many items against it.
+
+    An item then costs as much as it shares with the document, however long that is.
+    """
+
+    def __init__(self, doc: Tokens, min_match: int):
+        starts, seeds = doc.windows(min_match)
+        order = np.argsort(seeds)
+        self._doc, self._min_match = doc, min_match
+        self._starts, self._seeds = starts[order], seeds[order]
+
+    def tiles(self, item_hashes: np.ndarray) -> list[Tile]:
+        """What ``greedy_tiles`` gives for an item with these tokens and the whole document."""
+        item = Tokens(item_hashes, np.arange(len(item_hashes)))
+        seeds = rolling_hashes(item_hashes, self._min_match)
+        firsts, ends = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        if (firsts == ends).all():
+            return []
+        # A whole copy lies around the item's rarest seed, however often the others occur.
+        rarest = np.argmin(ends - firsts)
+        around = self._runs(self._starts[firsts[rarest] : ends[rarest]] - rarest, len(item_hashes))
+        if whole := greedy_tiles(item, around, len(item_hashes)):
+            return whole
+        shared = np.concatenate([self._starts[first:end] for first, end in set(zip(firsts, ends))])
+        return greedy_tiles(item, self._runs(shared, self._min_match), self._min_match)
+
+    def _runs(self, starts: np.ndarray, length: int) -> Tokens:
+        """The tokens in those runs of ``length`` from these starts that lie within the document."""
+        n_tokens = len(self._doc.hashes)
+        starts = np.sort(starts[(starts >= 0) & (starts + length <= n_tokens)])
+        sizes = np.minimum(np.diff(starts, append=n_tokens), length)
+        skipped = starts - (np.cumsum(sizes) - sizes)
+        return self._doc.only(np.repeat(skipped, sizes) + np.arange(sizes.sum()))
+
+
 def _longest_match(item: Tokens, doc: Tokens, at_least: int, at_most: int) -> int:
     """Bisect for the greatest search length at which two windows agree; 0 if there is none."""
     best, low, high = 0, at_least, min(at_most, len(item.hashes), len(doc.hashes))

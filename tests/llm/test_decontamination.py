@@ -5,8 +5,8 @@ import re
 import numpy as np
 import pytest
 
-from octgrove.llm import decontamination
-from octgrove.llm.tiling import Tokens, greedy_tiles
+from octgrove.llm import decontamination, tiling
+from octgrove.llm.tiling import SeedIndex, Tokens, greedy_tiles
 from tests.llm.made_up import bag, documents, odd_documents, prose
 
 ITEMS = "item_id long, text string"
@@ -37,6 +37,38 @@ def test_tiling_matches_the_plain_greedy_search(min_match):
         assert greedy_tiles(*sides, min_match) == plain_tiles(item, doc, min_match)
 
 
+@pytest.mark.parametrize("min_match", [1, 2, 4])
+def test_the_index_gives_the_tiles_of_the_whole_document(min_match):
+    rng = np.random.default_rng(min_match)
+    for _ in range(300):
+        item, hashes = (rng.integers(1, 3, rng.integers(size), np.uint64) for size in (12, 80))
+        doc = Tokens(hashes, np.cumsum(1 + (rng.random(len(hashes)) < 0.1)))
+        whole = greedy_tiles(Tokens(item, np.arange(len(item))), doc, min_match)
+        assert SeedIndex(doc, min_match).tiles(item) == whole
+
+
+def test_an_item_is_tiled_against_only_what_it_shares(monkeypatch):
+    items = np.arange(20_000, dtype=np.uint64).reshape(-1, 20) ** 3
+    items[:, :6] = items[0, :6]
+    index, sizes = SeedIndex(Tokens(items.ravel(), np.arange(items.size)), 4), []
+
+    def recording(item, doc, min_match):
+        sizes.append(len(doc.hashes))
+        return greedy_tiles(item, doc, min_match)
+
+    monkeypatch.setattr(tiling, "greedy_tiles", recording)
+    assert index.tiles(items[700]) == [(0, 14_000, 20)]
+    assert index.tiles(np.roll(items[700, 6:], 5)) == [(5, 14_006, 9), (0, 14_015, 5)]
+    assert max(sizes) <= 20
+
+
+def test_a_document_that_holds_a_whole_benchmark(spark):
+    items = [(n, f"which of the following is true {prose(n, 34)}") for n in range(3000)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = decontamination.find_leaks(docs, documents(spark, items, ITEMS))
+    assert sorted(found.collect()) == [(1, n, 1.0, [(0, 40 * n, 40)]) for n in range(3000)]
+
+
 def test_the_seed_join_loses_no_pair(spark, either_limits):
     rng = random.Random(0)
 
