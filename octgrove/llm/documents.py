@@ -1,5 +1,7 @@
 """Reading documents, telling them apart, and joining facts about them back to their rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.select(*(F.col(column).cast(kind) for column, kind in fields))
 
 
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A label that changes when a file with rows of these tables comes, goes or is rewritten."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    tables = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in names)
+    files = reduce(DataFrame.union, (table.selectExpr(f"{stamp} AS stamp") for table in tables))
+    return files.distinct().selectExpr("hex(coalesce(bit_xor(stamp), 0))").first()[0]
+
+
 def readable(column: str = "text") -> Column:
     """A text column with nulls as empty texts and broken UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
