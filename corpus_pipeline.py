@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octgrove.llm import decontamination, line_dedup, mixing, simhash, toxicity
-from octgrove.llm.documents import read_table
+from octgrove.llm.documents import read_table, tables_version
 from octgrove.llm.queries import SOURCE_WEIGHTS
 from octgrove.plans.checkpoints import new_work_folder
+from octgrove.plans.folders import Folder
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark)
+def run(spark: SparkSession, sf_dir: str, resume_in: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Given ``resume_in``, the results go there instead, and a later run on the same input files goes
+    on after the stages that were finished. Nothing there is replaced or removed: every attempt at
+    a stage has a folder of its own.
+    """
+    folder = new_work_folder(spark)
+    if resume_in is not None:
+        folder = f"{resume_in}/{tables_version(spark, sf_dir, *INPUTS)}"
+    docs, is_resuming = read_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        attempts = Folder(spark, f"{folder}/{name}")
+        attempt = max(map(int, attempts.names()), default=0)
+        is_resuming = is_resuming and attempts.exists(f"{attempt}/_SUCCESS")
+        if not is_resuming:
+            attempt += 1
+            stage(spark, docs, sf_dir).write.parquet(attempts.path(f"{attempt}"))
+        docs = spark.read.parquet(attempts.path(f"{attempt}"))
     return docs
 
 
@@ -72,9 +87,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--resume-in", help="shared folder that keeps finished stages for a rerun")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(spark, arguments.tables).orderBy("slot", "start").write.parquet(arguments.output)
+    mixed = run(spark, arguments.tables, arguments.resume_in)
+    mixed.orderBy("slot", "start").write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
