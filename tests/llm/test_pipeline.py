@@ -1,6 +1,9 @@
 """The documents, insults and labels in these tests are made up."""
 
+from functools import partial
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -64,5 +67,30 @@ def test_the_mix_holds_only_what_all_stages_kept(spark, corpus):
     assert used <= {*CLEAN, 200} and len(used) > len(CLEAN) / 2
 
 
+def test_a_rerun_repeats_only_unfinished_stages_unless_the_input_changed(
+    spark, tmp_path, monkeypatch
+):
+    tables, kept = write_corpus(spark, tmp_path / "tables", CLEAN), str(tmp_path / "kept")
+    calls = []
+
+    def run_with(**conditions):
+        def stage(name, spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(conditions[name])
+
+        stages = [(name, partial(stage, name)) for name in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, tables, kept).collect())
+
+    with pytest.raises(PySparkException, match="made-up crash"):
+        run_with(low="doc_id < 36", even="raise_error('made-up crash ' || doc_id) IS NULL")
+    assert run_with(low="doc_id < 36", even="doc_id % 2 = 0") == [30, 32, 34]
+    assert calls == ["low", "even", "even"]
+
+    added = spark.createDataFrame(as_rows([(2, "new")]), SCHEMAS["documents"])
+    added.write.parquet(f"{tables}/documents.parquet", "append")
+    assert run_with(low="doc_id < 36", even="doc_id % 2 = 0") == [2, 30, 32, 34]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).count() == 0
