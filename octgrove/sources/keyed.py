@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 from octgrove.functions.cells import MAX_DEPTH
 from octgrove.functions.times import EPOCH
 from octgrove.plans import limits
-from octgrove.plans.checkpoints import Sized, counted, scratch
+from octgrove.plans.checkpoints import Sized, counted, measured, scratch
 from octgrove.plans.joins import broadcast_if_small
 from octgrove.sources.tables import PARTITION, Table
 
@@ -56,18 +56,25 @@ class KeyedTable(Table):
         change = self.layout.conform(rows).withColumn("_is_written", F.lit(True))
         if remove is not None:
             change = change.unionByName(remove.select(*key), allowMissingColumns=True)
+        borders = self._borders()
         with scratch(self.spark):
-            change, size = counted(change)
-            if not size:
+            change, seen = measured(
+                self._placed(change, borders),
+                size="count(*)",
+                touched="collect_set(_position)",
+                filled="collect_set(if(_is_written, _position, NULL))",
+            )
+            if not (size := seen["size"]):
                 return
-            touched = self._labels_between(change, self._key_text, self._key_text)
+            touched = [borders[at] for at in sorted(seen["touched"])] if self.labels() else None
             stored, keys = self.read(touched), broadcast_if_small(Sized(change.select(*key), size))
-            written = change.where("_is_written").drop("_is_written")
+            written = change.where("_is_written").drop("_is_written", "_position")
             merged = stored.join(keys, key, "left_anti").unionByName(written)
             if touched is None:
                 self.overwrite(merged)
             else:
-                self._write(Sized(merged, stored.count() + size), touched, remove is not None)
+                may_empty = len(seen["filled"]) < len(touched)
+                self._write(Sized(merged, stored.count() + size), touched, may_empty)
 
     def _write(
         self, rows: Sized, touched: Sequence[str] | None = None, may_empty: bool = False
@@ -75,9 +82,10 @@ class KeyedTable(Table):
         # Both the number of partitions and their size grow with the square root of the table.
         step = max(1, limits.group_rows(self.spark) // 10)
         partition_rows = max(step * len(self._borders()), math.isqrt(step * rows.size))
-        keyed = self.layout.conform(rows.rows).selectExpr("*", f"{self._key_text} AS _key")
-        borders = _refined(touched or [_LOWEST], Sized(keyed, rows.size), partition_rows)
-        placed = keyed.selectExpr("*", f"{_position(borders, '_key')} AS _position").drop("_key")
+        conformed = self.layout.conform(rows.rows)
+        keys = Sized(conformed.selectExpr(self._key_text), rows.size)
+        borders = _refined(touched or [_LOWEST], keys, partition_rows)
+        placed = self._placed(conformed, borders)
         labelled = placed.selectExpr("*", f"{_literal(borders)}[_position] AS {PARTITION}")
 
         if 2 * partition_rows > limits.task_rows(self.spark):
@@ -90,6 +98,11 @@ class KeyedTable(Table):
     def _borders(self) -> list[str]:
         return sorted({_LOWEST, *self.labels()})
 
+    def _placed(self, rows: DataFrame, borders: Sequence[str]) -> DataFrame:
+        """Add ``_position``, the number of the partition that each row belongs in."""
+        keyed = rows.selectExpr("*", f"{self._key_text} AS _key")
+        return keyed.selectExpr("*", f"{_position(borders, '_key')} AS _position").drop("_key")
+
     def _labels_between(self, rows: DataFrame, low: str, high: str) -> list[str] | None:
         """The partitions that overlap the range of any row; None for a folder without any yet."""
         borders = self._borders()
@@ -111,7 +124,7 @@ def _refined(borders: Sequence[str], keyed: Sized, partition_rows: int) -> list[
     if keyed.size < 2 * partition_rows:
         return list(borders)
     rate = min(1.0, _SAMPLED_PER_PARTITION / partition_rows)
-    sample = sorted(key for (key,) in keyed.rows.select("_key").sample(rate, 0).collect())
+    sample = sorted(key for (key,) in keyed.rows.sample(rate, 0).collect())
     refined = set(borders)
     for _, keys in itertools.groupby(sample, lambda key: bisect.bisect(borders, key)):
         keys = list(keys)
