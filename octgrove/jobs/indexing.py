@@ -16,6 +16,7 @@ from octgrove.operators.counts import cell_counts, count_rows
 from octgrove.operators.lookups import preview
 from octgrove.operators.octree import DEFAULT_CAPACITY, check_capacity
 from octgrove.operators.statistics import compare_builders, shape_stats
+from octgrove.plans.checkpoints import Sized, counted, scratch
 from octgrove.plans.concurrency import run_together
 from octgrove.sources.catalog import CatalogTable
 from octgrove.sources.generator import generate_points
@@ -120,13 +121,13 @@ def index_reports(
 
     The index is built from the points as read back, so that its keys fit the 32-bit coordinates
     that readers will see. The level bound defaults to the one for the number of stored points.
-    Unusable settings are refused before any table is changed.
+    Unusable settings, and input that cannot be read, fail before points or index are changed.
     """
     build = builder_named(builder, capacity, max_levels or 0)
-    points = _reload(reports, store)
+    points, n_points = _reload(reports, store)
     if max_levels is None:
-        build = builder_named(builder, capacity, level_bound(points.count()))
-    store.index.upsert(build(points))
+        build = builder_named(builder, capacity, level_bound(n_points))
+    store.index.overwrite(build(points))
     return report_on(store)
 
 
@@ -143,11 +144,11 @@ def index_and_compare(
 ) -> DataFrame:
     """Fill a store as :func:`index_reports` does, and compare the trees of all three builders."""
     check_capacity(capacity)
-    points = _reload(reports, store)
-    levels = level_bound(points.count())
+    points, n_points = _reload(reports, store)
+    levels = level_bound(n_points)
     builds = (partial(builder_named(name, capacity, levels), points) for name in BUILDERS)
     indexes = dict(zip(BUILDERS, run_together(points.sparkSession, *builds)))
-    store.index.upsert(indexes["bottom_up"])
+    store.index.overwrite(indexes["bottom_up"])
     return compare_builders(indexes | {"bottom_up": store.index.read()})
 
 
@@ -162,13 +163,22 @@ def report_on(store: Store) -> IndexReport:
     return IndexReport(*run_together(store.points.spark, *writes))
 
 
-def _reload(reports: DataFrame, store: Store) -> DataFrame:
-    """Empty the store, save the points, and return them as stored."""
-    tables = [(table, table.exists()) for table in (store.points, store.index)]
+def _reload(reports: DataFrame, store: Store) -> Sized:
+    """Stage the points, then empty the store and save them. Returns them as stored."""
+    spark = reports.sparkSession
+    existing = [table for table in (store.points, store.index) if table.exists()]
     inputs = set(reports.inputFiles())
-    if any(exists and inputs.intersection(table.read().inputFiles()) for table, exists in tables):
+    if any(inputs.intersection(table.read().inputFiles()) for table in existing):
         raise ValueError("the points cannot come from the tables that the job is about to empty")
-    emptying = (table.truncate if exists else table.create for table, exists in tables)
-    run_together(reports.sparkSession, *emptying)
-    save_points(reports, store)
-    return store.points.read()
+    accepted, rejected = screen(reports, stored_point_fault())
+    with scratch(spark):
+        staged, *_ = run_together(
+            spark,
+            lambda: counted(store.points.layout.conform(newest_reports(accepted))),
+            lambda: publish(rejected, store.quarantine),
+            store.create_tables,
+        )
+        if store.index in existing:
+            store.index.truncate()
+        store.points.overwrite(staged)
+    return Sized(store.points.read(), staged.size)

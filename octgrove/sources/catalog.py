@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from octgrove.plans.checkpoints import materialize, scratch
+from octgrove.plans.checkpoints import Sized, materialize, scratch
 from octgrove.sources.tables import Layout
 
 
@@ -40,6 +40,13 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.layout.conform(self.spark.table(self.name))
 
+    def overwrite(self, rows: DataFrame | Sized) -> None:
+        """Replace all rows. They are staged first, unless they come counted from somewhere else."""
+        with scratch(self.spark):
+            staged = rows.rows if isinstance(rows, Sized) else materialize(rows)
+            self.truncate()
+            self._insert(self.layout.conform(staged), overwrite=False)
+
     def upsert(self, rows: DataFrame) -> None:
         """Write rows that are unique on the key. A table without keys is rewritten whole."""
         rows = self.layout.conform(rows)

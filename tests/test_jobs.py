@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from octgrove import cli
 from octgrove.jobs import checks, exports, files, indexing, upkeep
@@ -90,6 +91,15 @@ def test_batch_job_survives_failing_tasks(spark, points, store):
     assert cells_by_id(store.index.read()) == dict(enumerate(expected))
 
 
+def test_input_that_cannot_be_read_leaves_the_store_as_it_was(points, store):
+    indexing.index_reports(points, store)
+    before = data_files(store.points.location), data_files(store.index.location)
+    failing = points.selectExpr("id", "if(id < 899, x, raise_error('made-up damage')) x", "y", "z")
+    with pytest.raises(PySparkException, match="made-up damage"):
+        indexing.index_reports(failing, store)
+    assert (data_files(store.points.location), data_files(store.index.location)) == before
+
+
 def test_generated_index_follows_from_the_stored_coordinates(store):
     indexing.index_generated(store, size=10_000, seed=3, capacity=40)
     index = store.index.read().toPandas()
